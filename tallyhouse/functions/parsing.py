@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import as_column, finite
 
 # \z, because $ would let a trailing line break through.
-_DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_YEAR = r"^ *(\+?0*[0-9]{1,4}|-0+)(\.0+)? *\z"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Days outside these whole years are typing errors, and overflow nanosecond timestamps.
@@ -14,23 +15,24 @@ EARLIEST_DAY = "1678-01-01"
 LATEST_DAY = "2261-12-31"
 
 
+def _decimal(text: Column) -> Column:
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+
+
 def parse_number(text: Column | str) -> Column:
     """A plain decimal number between optional spaces; ``'tbd'`` and ``'1e3'`` give null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    return _decimal(F.trim(text))
 
 
 def parse_grouped_number(text: Column | str) -> Column:
     """A number whose digits are grouped by commas in any way, such as ``' 9,00,00,000 '``."""
-    return parse_number(F.replace(text, F.lit(",")))
+    return _decimal(F.replace(F.trim(text), F.lit(",")))
 
 
 def parse_year(text: Column | str) -> Column:
     """A whole year from 0 to 9999, also when it was exported as ``'2006.0'``."""
     text = as_column(text)
-    number = text.try_cast("double")
-    is_year = text.rlike(_DECIMAL) & number.between(0, 9999) & (number % 1 == 0)
-    return F.when(is_year, number.try_cast("int"))
+    return F.when(text.rlike(_YEAR), text.try_cast("double").try_cast("int"))
 
 
 def parse_day(text: Column | str) -> Column:
@@ -47,6 +49,6 @@ def parse_price(text: Column | str) -> Column:
     """
     compact = F.regexp_replace(text, r"\p{IsWhite_Space}+", "")
     numbers = F.regexp_extract_all(compact, F.lit("[0-9]+"), 0)
-    first, second = (F.get(numbers, index).cast("double") for index in (0, 1))
-    found = F.size(numbers)
-    return finite(F.when(found == 1, first).when(found == 2, (first + second) / 2))
+    # Written without branches, so that Spark runs the patterns once and shares the result.
+    first, last = (F.try_element_at(numbers, F.lit(end)).cast("double") for end in (1, -1))
+    return finite((first + last) * F.when(F.size(numbers) <= 2, 0.5))

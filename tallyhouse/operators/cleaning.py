@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from tallyhouse.sources.scratch import materialize
 
+_IS_FINITE = "abs({0}) < double('inf')"
+_IS_FILLED = {"string": "{0} != ''", "double": _IS_FINITE, "float": _IS_FINITE}
+
 
 def quoted(name: str) -> str:
     """A column name as SQL must spell it, whatever characters it has."""
@@ -35,16 +37,13 @@ def normalise_names(df: DataFrame, aliases: Mapping[str, str] | None = None) ->
 
 def blanks_to_null(df: DataFrame) -> DataFrame:
     """Turn empty text, NaN and infinities into null, so that there is one kind of gap."""
-
-    def repaired(field: StructField) -> str:
-        name = quoted(field.name)
-        if isinstance(field.dataType, StringType):
-            return f"if({name} != '', {name}, null) AS {name}"
-        if isinstance(field.dataType, DoubleType | FloatType):
-            return f"if(abs({name}) < double('inf'), {name}, null) AS {name}"
-        return name
-
-    return df.selectExpr(*map(repaired, df.schema))
+    # Every column gets a test, even a trivial one. Spark then compiles the projection as a method
+    # of its own, which keeps the code for a wide table small enough for the JVM to optimise.
+    repaired = [
+        f"if({_IS_FILLED.get(kind, '{0} IS NOT NULL')}, {{0}}, null) AS {{0}}".format(quoted(name))
+        for name, kind in df.dtypes
+    ]
+    return df.selectExpr(*repaired)
 
 
 def impute_group_means(df: DataFrame, flags: Mapping[str, str], by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ homed in on instead. Values are counted in coarse cells on a logarithmic scale;
 tells which cell holds each rank; only that cell is cut into fine cells, and only the right fine
 cell into single values. The cells follow from the double format and not from the data, so no
 step sorts more than 2^23 rows in one task, whatever the size and shape of a group. The input
-is scanned once and nothing is sampled.
+is scanned once and nothing is sampled. Like any shuffle key, the values must come out the same
+if Spark has to compute them again.
 """
 
 from collections.abc import Sequence

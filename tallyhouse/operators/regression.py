@@ -60,7 +60,8 @@ def _eliminate(system: DataFrame, pivot: int, last: int) -> DataFrame:
     residual variance.
     """
     diagonal = f"m{pivot}_{pivot}"
-    divisor = f"if({diagonal} > {_COLLINEARITY} * variance{pivot}, {diagonal}, null)"
+    independent = f"n > {last} AND {diagonal} > {_COLLINEARITY} * variance{pivot}"
+    divisor = f"if({independent}, {diagonal}, null)"
     changes = {}
     for j in range(pivot + 1, last + 1):
         scaled = f"m{pivot}_{j} / {divisor}"

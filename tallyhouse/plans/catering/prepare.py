@@ -28,10 +28,8 @@ def parse_prices(prices: DataFrame) -> DataFrame:
     """The price records with the typical bill and the typical price of a coffee as numbers."""
 
     def figure_after(labels: tuple[str, ...]) -> Column:
-        labelled = F.lit(False)
-        for label in labels:
-            labelled |= F.col("avg_bill").startswith(label)
-        return F.when(labelled, parse_price("avg_bill"))
+        text = F.col("avg_bill")
+        return parse_price(F.coalesce(*[F.when(text.startswith(label), text) for label in labels]))
 
     figures = {name: figure_after(labels) for name, labels in PRICE_LABELS.items()}
     return blanks_to_null(prices).withColumns(figures)

@@ -12,11 +12,11 @@ def finite(value: str) -> str:
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
-def number(text: str) -> str:
-    """The text as a plain decimal number, or null."""
-    parsed = finite(f"TRY_CAST(trim({text}, ' ') AS DOUBLE)")
-    is_number = rf"regexp_full_match(trim({text}, ' '), '[+-]?[0-9]+(\.[0-9]+)?')"
-    return f"CASE WHEN {is_number} THEN {parsed} END"
+def number(text: str, grouped: bool = False) -> str:
+    """The text without outer spaces, and without commas if ``grouped``, as a number or null."""
+    bare = f"replace(trim({text}, ' '), ',', '')" if grouped else f"trim({text}, ' ')"
+    is_number = rf"regexp_full_match({bare}, '[+-]?[0-9]+(\.[0-9]+)?')"
+    return f"CASE WHEN {is_number} THEN {finite(f'TRY_CAST({bare} AS DOUBLE)')} END"
 
 
 def rounded(value: str, places: int) -> str:

@@ -16,7 +16,7 @@ CASE WHEN regexp_full_match({day}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
 
 TYPED_EXPORT = f"""
 SELECT * REPLACE (
-    {number("replace(trim(funding_total_usd, ' '), ',', '')")} AS funding_total_usd,
+    {number("funding_total_usd", grouped=True)} AS funding_total_usd,
     nullif(founded_month, '') AS founded_month, nullif(founded_quarter, '') AS founded_quarter,
     {", ".join(f"nullif({name}, '') AS {name}" for name in _TEXTS + _DATES)},
     {", ".join(f"{finite(name)} AS {name}" for name in FUNDING_TYPES + LETTERED_ROUNDS)})

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.joins import with_totals
 from tallyhouse.operators.profiling import column_profile, nullity_correlation, row_loss
 from tallyhouse.operators.reshaping import report_cells
-from tallyhouse.plans.funding import prepare, queries, reports, returns
+from tallyhouse.plans.funding import prepare, reports, returns
 from tallyhouse.sources.delimited import Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import read_table
 
 # Two funding types may go by shorter names in a header.
 _SHORT_NAMES = {"seed": "seed_funding", "grant": "grant_funding"}
@@ -30,7 +30,12 @@ REPORT_KEYS = {
 }
 
 
-def load_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dialect: Dialect = EXPORT_DIALECT,
+) -> DataFrame:
     """Publish ``investments.csv`` as the typed table ``funding_typed``, and return it.
 
     The files are semicolon-separated and may be compressed. Malformed records go to
@@ -38,9 +43,9 @@ def load_export(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     return load_delimited(
         Publisher(spark, output_dir),
-        table_path(data_dir, "investments", "csv"),
+        data_dir,
         "investments",
-        EXPORT_DIALECT,
+        dialect,
         target="funding_typed",
         convert=prepare.typed_export,
     )
@@ -65,7 +70,8 @@ def funding_final_set(
 ) -> DataFrame:
     """Return the companies left for analysis, and publish the active years and the filters' toll."""
     publisher = Publisher(spark, output_dir)
-    dated = queries.dated_companies(spark, data_dir, "name", *FUNDING_TYPES)
+    export = read_table(spark, data_dir, "investments")
+    dated = prepare.dated_companies(export, "name", *FUNDING_TYPES)
     tally = publisher.publish("funding_active_years", prepare.year_tally(dated))
     publisher.publish("funding_filter_loss", row_loss(reports.rows_left_by_filters(tally)))
     return prepare.final_set(dated, tally).select(*prepare.FINAL_COLUMNS)

@@ -15,6 +15,7 @@ from tallyhouse.operators.duplicates import count_copies
 from tallyhouse.operators.outliers import FENCE_REACH, flag_outliers
 from tallyhouse.operators.segments import SizeLimits, collapse_rare
 from tallyhouse.sources.schemas import FUNDING_TYPES
+from tallyhouse.sources.scratch import materialize
 
 TOTAL = "funding_total_usd"
 DATE_COLUMNS = ("founded_at", "first_funding_at", "mid_funding_at", "last_funding_at")
@@ -87,6 +88,11 @@ def trim_markets(companies: DataFrame) -> DataFrame:
     return companies.withColumn("market", strip_white_space("market"))
 
 
+def store_companies(export: DataFrame, *columns: str) -> DataFrame:
+    """The market, the total and ``columns`` of the clean companies, stored for repeated reading."""
+    return materialize(clean_companies(export).select("market", TOTAL, *columns), "companies")
+
+
 def flag_companies(companies: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
     """Add each company's ``segment``, the fences of that segment and ``is_outlier``.
 
@@ -101,6 +107,12 @@ def with_year(flagged: DataFrame, dated_by: str = "mid_funding_at") -> DataFrame
     return flagged.withColumn("mid_year", F.year(dated_by))
 
 
+def dated_companies(export: DataFrame, *columns: str) -> DataFrame:
+    """From the raw export to flagged companies with their year, their rounds and ``columns``."""
+    stored = store_companies(export, "mid_funding_at", "funding_rounds", *columns)
+    return with_year(flag_companies(stored))
+
+
 def year_tally(dated: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
     """Per ``mid_year``: its ``outliers``, the other ``companies``, their ``rounds``, ``is_active``.
 

@@ -9,33 +9,25 @@ from tallyhouse.operators.profiling import nullity_correlation, row_loss
 from tallyhouse.plans.funding import prepare, reports, returns
 from tallyhouse.plans.funding.prepare import TOTAL, USUAL_THRESHOLDS
 from tallyhouse.sources.schemas import FUNDING_TYPES
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
-def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.clean_companies(read_table(spark, data_dir, "investments"))
-
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "investments")
 
-def _stored_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The market, the total and ``columns`` of the clean companies, for reading repeatedly."""
-    return materialize(_companies(spark, data_dir).select("market", TOTAL, *columns), "companies")
 
-
-def dated_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The flagged companies with their year, their rounds and any further ``columns``."""
-    stored = _stored_companies(spark, data_dir, "mid_funding_at", "funding_rounds", *columns)
-    return prepare.with_year(prepare.flag_companies(stored))
+def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.clean_companies(_export(spark, data_dir))
 
 
 def _final_set(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    dated = dated_companies(spark, data_dir, *columns)
+    dated = prepare.dated_companies(_export(spark, data_dir), *columns)
     return prepare.final_set(dated, prepare.year_tally(dated))
 
 
 def funding_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export are duplicates or lack a total."""
-    records = prepare.distinct_records(read_table(spark, data_dir, "investments"))
+    records = prepare.distinct_records(_export(spark, data_dir))
     return row_loss(reports.rows_left_by_cleaning(records))
 
 
@@ -61,7 +53,7 @@ def funding_markets_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the tails of company funding and of market size are."""
-    return reports.histograms(_stored_companies(spark, data_dir))
+    return reports.histograms(prepare.store_companies(_export(spark, data_dir)))
 
 
 def funding_typical_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,18 +69,19 @@ def funding_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each company's funding is unusual for its segment."""
-    flagged = prepare.flag_companies(_stored_companies(spark, data_dir, "name"))
+    flagged = prepare.flag_companies(prepare.store_companies(_export(spark, data_dir), "name"))
     return flagged.select("name", "segment", TOTAL, "lower_fence", "upper_fence", "is_outlier")
 
 
 def funding_outlier_top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten segments in which unusual funding is most common."""
-    return reports.outlier_top_segments(prepare.flag_companies(_stored_companies(spark, data_dir)))
+    flagged = prepare.flag_companies(prepare.store_companies(_export(spark, data_dir)))
+    return reports.outlier_top_segments(flagged)
 
 
 def funding_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which years have enough ordinary companies to be analysed."""
-    return prepare.year_tally(dated_companies(spark, data_dir))
+    return prepare.year_tally(prepare.dated_companies(_export(spark, data_dir)))
 
 
 def funding_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +111,7 @@ def funding_returns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_return_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the money invested came back, by year and funding type."""
-    dated = dated_companies(spark, data_dir, *FUNDING_TYPES)
+    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES)
     return returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
 
 

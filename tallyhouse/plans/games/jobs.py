@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Years
 from tallyhouse.operators.reshaping import report_cells
 from tallyhouse.plans.games import prepare, reports
-from tallyhouse.sources.delimited import load_delimited, read_source
+from tallyhouse.sources.delimited import COMMA_SEPARATED, Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.sources.tables import read_table
 
 REPORT_KEYS = {
     "games_missing_report": ["stage", "column_name"],
@@ -17,15 +17,21 @@ REPORT_KEYS = {
 }
 
 
-def load_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dialect: Dialect = COMMA_SEPARATED,
+) -> DataFrame:
     """Publish ``video_games.csv`` as the typed table ``games_typed``, and return it.
 
     Malformed records go to ``video_games_rejects``.
     """
     return load_delimited(
         Publisher(spark, output_dir),
-        table_path(data_dir, "video_games", "csv"),
+        data_dir,
         "video_games",
+        dialect,
         target="games_typed",
         convert=prepare.typed_games,
     )

@@ -84,11 +84,13 @@ def score_category(score: str, scale: int, include_top: bool = True) -> Column:
     return band_label(score, bands, NO_SCORE)
 
 
-def scored_slice(games: DataFrame, years: Years = STUDY_YEARS) -> DataFrame:
+def scored_slice(
+    games: DataFrame, years: Years = STUDY_YEARS, include_top: bool = True
+) -> DataFrame:
     """The clean games released in ``years``, with a category for each of their two scores."""
     return games.where(years.holds("year_of_release")).withColumns(
         {
-            "user_score_category": score_category("user_score", scale=10),
-            "critic_score_category": score_category("critic_score", scale=100),
+            "user_score_category": score_category("user_score", 10, include_top),
+            "critic_score_category": score_category("critic_score", 100, include_top),
         }
     )

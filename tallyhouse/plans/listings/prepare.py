@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Band, band_label
 from tallyhouse.functions.dates import Years, add_days
-from tallyhouse.operators.cleaning import blanks_to_null
+from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.outliers import TrimRule, percentile_trim
 from tallyhouse.sources.tables import code_list
 
@@ -52,7 +52,8 @@ def trim_flats(flats: DataFrame) -> DataFrame:
 
     Give it all flats: the limits are percentiles of its input.
     """
-    return blanks_to_null(percentile_trim(flats, TRIM_RULES))
+    kept = percentile_trim(flats, TRIM_RULES)
+    return kept.withColumn("ceiling_height", finite("ceiling_height"))
 
 
 def activity_segment(days: Column) -> Column:
@@ -63,7 +64,7 @@ def activity_segment(days: Column) -> Column:
 def advertised_flats(adverts: DataFrame, flats: DataFrame) -> DataFrame:
     """Adverts with their flat, the price per square metre, ``costs``, and ``removed_on``."""
     return (
-        blanks_to_null(adverts)
+        adverts.withColumns({name: finite(name) for name in ("days_exposition", "last_price")})
         .join(flats, "id")
         .withColumn("costs", F.try_divide("last_price", "total_area"))
         .withColumn("removed_on", add_days("first_day_exposition", "days_exposition"))

@@ -7,12 +7,17 @@ from pyspark.sql import SparkSession
 # No result depends on these; they only decide how well the jobs cope with size and skew.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression triples the time to build a wide plan.
+    # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split the hot partitions of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per city and day in memory instead of sorting the events behind them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The live tables remember every distinct key, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -3,7 +3,7 @@
 import csv
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import table_path
 
 MALFORMED = "malformed_record"
-INPUT_FORMATS = ("parquet", "csv")
+# The last is CSV without line breaks inside values, which lets several tasks share a file.
+INPUT_FORMATS = ("parquet", "csv", "single-line-csv")
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -68,8 +69,8 @@ def read_delimited(
         sep=dialect.separator,
         escape='"',
         multiLine=dialect.multiline,
-        # Left to detect the line ending, the parser may also rewrite the ones inside quotes.
-        lineSep=None if line.endswith("\r") else "\n",
+        # Left to detect the line ending, the parser would also rewrite the ones inside quotes.
+        lineSep="\r\n" if line.endswith("\r") else "\n",
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED,
     )
@@ -80,18 +81,19 @@ def read_delimited(
 
 def load_delimited(
     publisher: Publisher,
-    path: str,
+    data_dir: str,
     name: str,
     dialect: Dialect = COMMA_SEPARATED,
     *,
     target: str,
     convert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Publish the files of the input table ``name`` as the table ``target``, and return it.
+    """Publish the input ``<name>.csv``, a file or a folder, as the table ``target``; return that.
 
     ``convert`` is applied to the sound records on their way. The others go, as text, to the table
     ``<name>_rejects``; the files are parsed a second time only if there are any.
     """
+    path = table_path(data_dir, name, "csv")
     records = read_delimited(publisher.spark, path, SCHEMAS[name], dialect)
     tally = Observation()
     sound = (
@@ -124,8 +126,8 @@ def read_source(
     """
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"the input format must be one of {INPUT_FORMATS}, not {input_format!r}")
-    path = table_path(data_dir, name, input_format)
-    if input_format == "csv":
-        return load_delimited(publisher, path, name, dialect, target=f"{name}_loaded")
-    stored = normalise_names(publisher.spark.read.parquet(path), dialect.aliases)
-    return stored.select(*SCHEMAS[name].names).to(SCHEMAS[name])
+    if input_format == "parquet":
+        stored = publisher.spark.read.parquet(table_path(data_dir, name))
+        return normalise_names(stored, dialect.aliases).select(*SCHEMAS[name].names).to(SCHEMAS[name])
+    dialect = replace(dialect, multiline=input_format == "csv")
+    return load_delimited(publisher, data_dir, name, dialect, target=f"{name}_loaded")

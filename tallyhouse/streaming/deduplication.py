@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -16,7 +17,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
+    # The state compares rows by their bytes; adding zero turns -0.0 into 0.0.
+    floats = {name: F.col(name) + 0 for name, kind in stream.dtypes if kind in ("float", "double")}
+    return stream.mapInArrow(thin_out, stream.schema).withColumns(floats).dropDuplicates()

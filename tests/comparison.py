@@ -1,11 +1,11 @@
 """Comparing a Spark result with expected rows, or with DuckDB's answer on the same tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -53,6 +53,15 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted)
 
 
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], data_type: str, cases: dict
+) -> None:
+    """A column function turns each key of ``cases`` into its value."""
+    inputs = spark.createDataFrame([(value,) for value in cases], f"x {data_type}")
+    found = [row[0] for row in inputs.select(function(inputs.x)).collect()]
+    assert dict(zip(cases, found, strict=True)) == cases
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the columns, types and rows that DuckDB gives for the statement."""
     with connect(data_dir) as connection:
