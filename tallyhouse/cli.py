@@ -86,7 +86,8 @@ def _option(spark: SparkSession, name: str, args: Namespace) -> object:
             selectors = (args.countries, args.conferences, args.tags, filmed)
             return Selection(*selectors) if any(selectors) else None
         case "thresholds":
-            return Thresholds(SizeLimits(*args.mid_market or ()), args.fence_reach, args.active_year)
+            market_sizes = SizeLimits(*args.mid_market or ())
+            return Thresholds(market_sizes, args.fence_reach, args.active_year)
         case "lookups":
             return read_table(spark, args.data_dir, "lookups")
     return getattr(args, name)

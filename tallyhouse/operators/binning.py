@@ -25,7 +25,8 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     position = F.coalesce(F.try_divide((F.col("x") - low) * bins, span), F.lit(0))
     counts = (
         with_totals(values, extent)
-        .groupBy("low", "span", F.least(F.floor(position) + 1, F.lit(bins)).cast("int").alias("bin"))
+        .withColumn("bin", F.least(F.floor(position) + 1, F.lit(bins)).cast("int"))
+        .groupBy("low", "span", "bin")
         .agg(F.count("*").alias("frequency"))
     )
     all_bins = F.sequence(F.lit(1), F.when(span > 0, bins).otherwise(1))

@@ -51,7 +51,8 @@ def with_clusters(
     axes = _standardised(df, numeric)
     names = [f"x{i}" for i in range(len(axes))]
     located = df.select(level, *axes).toDF("level", *names)
-    points = materialize(located.groupBy("level", *names).agg(F.count("*").alias("weight")), "points")
+    weighted = located.groupBy("level", *names).agg(F.count("*").alias("weight"))
+    points = materialize(weighted, "points")
     centres = _seeds(points, names, k, np.random.default_rng(seed))
     if not centres:
         return df.withColumn("cluster", F.lit(0))

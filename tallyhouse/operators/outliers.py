@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, sum_or_zero
 from tallyhouse.operators.joins import attach, with_totals
-from tallyhouse.operators.quantiles import column_percentiles, distribution, percentiles
+from tallyhouse.operators.quantiles import Distribution, column_percentiles
 from tallyhouse.sources.scratch import materialize
 
 # How many interquartile ranges the fences lie beyond the quartiles.
@@ -73,7 +73,7 @@ def flag_outliers(
 
     The fences are stored first, so that while groups are few the rows are not shuffled.
     """
-    quartiles = percentiles(distribution(df, value, by), (25, 75), by)
+    quartiles = Distribution(df, value, by).percentiles([25, 75])
     fences = fence_columns(F.col("p25"), F.col("p75"), reach)
     stored = materialize(quartiles.withColumns(fences).select(*by, *fences), "fences")
     return attach(df, stored, by).withColumn("is_outlier", outside_fences(value))
@@ -88,10 +88,9 @@ def box_plot(
     ``max``, the outermost values within the fences as ``whisker_low`` and ``whisker_high``, and
     the number of ``outliers`` beyond them.
     """
-    counts = distribution(df, value, by, weight)
-    quartiles = percentiles(counts, (25, 50, 75), by).withColumns(
-        fence_columns(F.col("p25"), F.col("p75"))
-    )
+    distribution = Distribution(df, value, by, weight)
+    counts, quartiles = distribution.counts, distribution.percentiles([25, 50, 75])
+    quartiles = quartiles.withColumns(fence_columns(F.col("p25"), F.col("p75")))
     joined = attach(counts, quartiles, by) if by else with_totals(counts, quartiles)
     frequency, mean = F.col("frequency"), F.try_divide("total", "n")
     seen = F.when(frequency > 0, F.col("value"))

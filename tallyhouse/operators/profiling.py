@@ -91,7 +91,8 @@ def nullity_correlation(df: DataFrame) -> DataFrame:
         df.groupBy(F.expr(f"concat_ws(',', {', '.join(gaps)}, '{always}') AS pattern"))
         .count()
         .selectExpr("count", "cast(split(pattern, ',') AS array<int>) AS gaps")
-        .selectExpr("count", "gaps", "posexplode(gaps) AS (skipped, a)")
+        # Outer, or Spark would build each row's pattern twice, to test that it is not empty.
+        .selectExpr("count", "gaps", "posexplode_outer(gaps) AS (skipped, a)")
         .selectExpr("count", "a", "explode(slice(gaps, skipped + 1, size(gaps))) AS b")
         .groupBy(F.expr(f"a * {always + 1} + b AS pair"))
         .agg(F.sum("count").alias("rows"))

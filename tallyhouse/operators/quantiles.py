@@ -1,12 +1,11 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here the wanted ranks are
-homed in on instead. Values are counted in coarse cells on a logarithmic scale; a running count
-tells which cell holds each rank; only that cell is cut into fine cells, and only the right fine
-cell into single values. The cells follow from the double format and not from the data, so no
-step sorts more than 2^23 rows in one task, whatever the size and shape of a group. The input
-is scanned once and nothing is sampled. Like any shuffle key, the values must come out the same
-if Spark has to compute them again.
+Spark's ``percentile`` gathers all values of a group in one task. Here the input is scanned once,
+into a stored count of each distinct value. If those are few, a running count over each group
+finds the wanted ranks. If not, the ranks are homed in on: the running count is taken over coarse
+cells of a logarithmic scale, then over fine cells within the coarse ones that hold a rank, and
+only then over single values. The cells follow from the double format and not from the data, so a
+task never sorts more than about 2^23 rows of a group, whatever its size and shape.
 """
 
 from collections.abc import Sequence
@@ -14,57 +13,69 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import as_column, finite
+from tallyhouse.functions.numbers import finite
+from tallyhouse.sources.scratch import materialize
 
-# Cells per factor of e. There are under 2^20 coarse cells, each holds at most 2^22 fine cells,
-# and each of those at most 2^23 different doubles.
+# Up to this many distinct values, over all groups, are sorted without narrowing them down first.
+FEW_VALUES = 100_000
+
+# Cells per factor of e. There are under 2^20 coarse cells, each holds 2^22 fine cells, and each
+# of those about 2^23 different doubles at most.
 _COARSE_CELLS = 2**8
 _FINE_CELLS = 2**30
 # Lifts the logarithm of the smallest double, about -744.4, above zero.
 _LOG_SHIFT = 746
 
 
-def distribution(
-    df: DataFrame, value: Column | str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """How often each value occurs in each group: ``by``, ``value`` and ``frequency``.
+class Distribution:
+    """How often each value of a column occurs in each group; counted and stored when created.
 
-    ``weight`` names a column that says how many rows a row stands for. Null and non-finite
-    values are filed under 0 with no frequency, so a group that has no others is not lost.
+    ``counts`` has the columns ``by``, ``value`` and ``frequency``. Null and non-finite values are
+    filed under 0 with no frequency, so a group that has no others is not lost. ``weight`` names a
+    column that says how many rows a row stands for.
     """
-    number = finite(as_column(value).cast("double"))
-    counted = F.when(number.isNull(), 0).otherwise(F.col(weight) if weight else F.lit(1))
-    return df.groupBy(*by, F.coalesce(number, F.lit(0.0)).alias("value")).agg(
-        F.sum(counted).alias("frequency")
-    )
-
 
-def percentiles(counts: DataFrame, percents: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """One row of exact figures for each group of a :func:`distribution`.
-
-    The columns are ``by``, ``n``, the ``total`` of the values, and two for each whole percent.
-    ``p25`` is interpolated at position 0.25 × (n − 1), counted from 0; ``p25_discrete`` is the
-    smallest value with at least 25% of the values at or below it. A group without values has
-    ``n`` 0 and null figures.
-    """
-    if not percents or any(not isinstance(pct, int) or not 0 <= pct <= 100 for pct in percents):
-        raise ValueError(f"percents must be whole numbers from 0 to 100, not {percents!r}")
-    percents = sorted(set(percents))
-    values = counts.select(
-        F.struct(*by, F.lit(0)).alias("grp"),
-        F.expr(_cell(_COARSE_CELLS)).alias("cell"),
-        "value",
-        "frequency",
-    )
-    ranks = [rank for pct in percents for rank in _neighbouring_ranks(pct)]
-    figures = [figure for pct in percents for figure in _percentile_pair(pct)]
-    return (
-        _values_at_ranks(values, ranks)
-        .groupBy("grp", "n")
-        .agg(F.expr("max(if(n > 0, total, null)) AS total"), *figures)
-        .select(*[F.col("grp")[key].alias(key) for key in by], "*")
-        .drop("grp")
-    )
+    def __init__(
+        self, df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+    ) -> None:
+        number = finite(F.col(value).cast("double"))
+        counted = F.when(number.isNull(), 0).otherwise(F.col(weight) if weight else F.lit(1))
+        counts = df.groupBy(*by, F.coalesce(number, F.lit(0.0)).alias("value")).agg(
+            F.sum(counted).alias("frequency")
+        )
+        self.by = list(by)
+        self.counts = materialize(counts, "values")
+
+    def percentiles(self, percents: Sequence[int]) -> DataFrame:
+        """One row of exact figures for each group.
+
+        The columns are ``by``, ``n``, the ``total`` of the values, and two for each whole percent.
+        ``p25`` is interpolated at position 0.25 × (n − 1), counted from 0; ``p25_discrete`` is the
+        smallest value with at least 25% of the values at or below it. A group without values has
+        ``n`` 0 and null figures.
+        """
+        if not percents or any(pct not in range(101) for pct in percents):
+            raise ValueError(f"percents must be whole numbers from 0 to 100, not {percents!r}")
+        percents = sorted({int(pct) for pct in percents})
+        # From here on a row is a range of values, from ``low`` to ``high``, with ``size`` rows.
+        values = self.counts.withColumn("grp", F.struct(*self.by, F.lit(0))).selectExpr(
+            "grp",
+            "value AS low",
+            "value AS high",
+            "frequency AS size",
+            "value * frequency AS amount",
+        )
+        ranks = [rank for pct in percents for rank in _neighbouring_ranks(pct)]
+        few = self.counts.count() <= FEW_VALUES
+        ranked = _count_through(values) if few else _home_in(values, ranks)
+        figures = [figure for pct in percents for figure in _percentile_pair(pct)]
+        return (
+            _holding(ranked, ranks)
+            .groupBy("grp", "n")
+            .agg(F.expr("max(if(n > 0, total, null)) AS total"), *figures)
+            .select(*[F.col("grp")[key].alias(key) for key in self.by], "*")
+            .drop("grp")
+        )
 
 
 def column_percentiles(
@@ -74,11 +85,10 @@ def column_percentiles(
     by: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """:func:`percentiles` of several columns in one search: a row per group and ``column``."""
+    """The percentiles of several columns from one scan: a row per group and ``column``."""
     kept = [*by, weight] if weight else list(by)
     readings = df.unpivot(kept, list(columns), "column", "reading")
-    groups = [*by, "column"]
-    return percentiles(distribution(readings, "reading", groups, weight), percents, groups)
+    return Distribution(readings, "reading", [*by, "column"], weight).percentiles(percents)
 
 
 def medians(
@@ -92,10 +102,53 @@ def medians(
     return column_percentiles(df, columns, [50], by, weight).groupBy(*by).agg(*picks)
 
 
-def _cell(cells_per_e: int) -> str:
-    """SQL for a cell number that never falls as ``value`` rises; zero has a cell of its own."""
-    magnitude = f"floor((ln(abs(value)) + {_LOG_SHIFT}) * {cells_per_e})"
-    return f"coalesce(if(value < 0, -1, 1) * {magnitude}, 0)"
+def _count_through(ranges: DataFrame) -> DataFrame:
+    """Add the group's ``n`` and ``total``, and the number of its rows ``before`` each range."""
+    from_first_to = "PARTITION BY grp ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return ranges.selectExpr(
+        "*",
+        f"sum(size) OVER ({from_first_to} UNBOUNDED FOLLOWING) AS n",
+        f"sum(amount) OVER ({from_first_to} UNBOUNDED FOLLOWING) AS total",
+        f"sum(size) OVER ({from_first_to} CURRENT ROW) - size AS before",
+    )
+
+
+def _home_in(values: DataFrame, ranks: Sequence[str]) -> DataFrame:
+    """What :func:`_count_through` gives, but only for the values close to the ``ranks``."""
+    values = values.withColumn("cell", _cell(_COARSE_CELLS))
+    extent = [F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")]
+    ranges = _count_through(
+        values.groupBy("grp", "cell").agg(*extent, F.sum("amount").alias("amount"))
+    )
+    for finer in (_cell(_FINE_CELLS), F.col("low")):
+        wanted = _holding(ranges, ranks).selectExpr(
+            "grp", "cell", "n", "total", "before AS skipped", "low AS lowest", "high AS highest"
+        )
+        running = F.expr("sum(size) OVER (PARTITION BY grp, lowest ORDER BY low) - size")
+        ranges = (
+            values.join(wanted, ["grp", "cell"])
+            .where("low >= lowest AND low <= highest")
+            .groupBy("grp", "cell", "n", "total", "skipped", "lowest", finer.alias("part"))
+            .agg(*extent)
+            .withColumn("before", F.col("skipped") + running)
+        )
+    return ranges
+
+
+def _cell(cells_per_e: int) -> Column:
+    """A cell number that never falls as ``low`` rises; zero has a cell of its own."""
+    magnitude = f"floor((ln(abs(low)) + {_LOG_SHIFT}) * {cells_per_e})"
+    return F.expr(f"coalesce(if(low < 0, -1, 1) * {magnitude}, 0)")
+
+
+def _holding(ranges: DataFrame, ranks: Sequence[str]) -> DataFrame:
+    """The ranges that hold one of the ranks, and the only range of a group without values."""
+    return ranges.where(" OR ".join(["n = 0", *map(_holds, ranks)]))
+
+
+def _holds(rank: str) -> str:
+    """SQL for whether a rank falls in the row's range."""
+    return f"(before < {rank} AND {rank} <= before + size)"
 
 
 def _neighbouring_ranks(pct: int) -> tuple[str, str]:
@@ -104,52 +157,13 @@ def _neighbouring_ranks(pct: int) -> tuple[str, str]:
 
 
 def _percentile_pair(pct: int) -> tuple[Column, Column]:
-    """Aggregates that derive both kinds of percentile from the values at the ranks found."""
+    """Aggregates that derive both kinds of percentile from a group's ranked values."""
 
     def value_at(rank: str) -> str:
-        return f"max(if(n > 0 AND rank = {rank}, low, null))"
+        return f"max(if({_holds(rank)}, low, null))"
 
     below, above = map(value_at, _neighbouring_ranks(pct))
     interpolated = f"{below} + ({above} - {below}) * ({pct} * (n - 1) % 100 / 100)"
     # This rank is always one of the two neighbours.
     discrete = value_at(f"greatest(({pct} * n + 99) div 100, 1)")
     return F.expr(f"{interpolated} AS p{pct}"), F.expr(f"{discrete} AS p{pct}_discrete")
-
-
-def _values_at_ranks(values: DataFrame, ranks: Sequence[str]) -> DataFrame:
-    """Narrow each group's ranks down to a range ``low``..``high`` that holds a single value."""
-    extent = [
-        F.sum("frequency").alias("size"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-    ]
-    search = ["grp", "cell", "n", "total", "rank", "remaining"]
-
-    def inside(ranges: DataFrame) -> DataFrame:
-        return values.join(ranges, ["grp", "cell"]).where("value >= low AND value <= high")
-
-    coarse = (
-        values.groupBy("grp", "cell")
-        .agg(*extent, F.expr("sum(value * frequency) AS subtotal"))
-        .selectExpr(
-            "*",
-            "sum(size) OVER (PARTITION BY grp) AS n",
-            "sum(subtotal) OVER (PARTITION BY grp) AS total",
-            "sum(size) OVER (PARTITION BY grp ORDER BY low) - size AS before",
-        )
-        .selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS rank")
-        .withColumn("remaining", F.col("rank"))
-    )
-    before = F.expr("sum(size) OVER (PARTITION BY grp, rank ORDER BY low) - size")
-    fine = inside(_holding_rank(coarse)).groupBy(*search, F.expr(_cell(_FINE_CELLS))).agg(*extent)
-    single = inside(_holding_rank(fine.withColumn("before", before))).selectExpr(
-        *search, "frequency AS size", "value AS low", "value AS high"
-    )
-    return _holding_rank(single.withColumn("before", before))
-
-
-def _holding_rank(ranges: DataFrame) -> DataFrame:
-    """Keep the range in which a search's ``remaining`` rank falls, and count on from its start."""
-    return ranges.where("n = 0 OR (before < remaining AND remaining <= before + size)").selectExpr(
-        "grp", "cell", "n", "total", "rank", "remaining - before AS remaining", "low", "high"
-    )

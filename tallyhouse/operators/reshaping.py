@@ -42,7 +42,7 @@ def with_blank_row(df: DataFrame) -> DataFrame:
 
 
 def fill_series(df: DataFrame, by: Sequence[str], step: str, steps: Column) -> DataFrame:
-    """Give each group a row for every value in the array ``steps``, with 0 for absent measures.
+    """Give each group a row for each of ``steps``, a non-empty array; absent measures are 0.
 
     ``df`` must be aggregated to one row per group and non-null ``step``, so a group is no longer
     than the series. All of its other columns are measures.
@@ -54,7 +54,8 @@ def fill_series(df: DataFrame, by: Sequence[str], step: str, steps: Column) -> D
         df.groupBy(*by)
         .agg(known.alias("_known"))
         .withColumn("_steps", steps)
-        .withColumn(step, F.explode("_steps"))
+        # Outer, or Spark would build the array for every input row, to test that it is not empty.
+        .withColumn(step, F.explode_outer("_steps"))
         .select(*by, step, *[F.coalesce(at_step[name], F.lit(0)).alias(name) for name in measures])
     )
 

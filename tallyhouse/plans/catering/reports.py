@@ -8,7 +8,7 @@ from tallyhouse.functions.predicates import known
 from tallyhouse.operators.duplicates import duplicates_on
 from tallyhouse.operators.joins import with_share
 from tallyhouse.operators.outliers import box_plot
-from tallyhouse.operators.quantiles import distribution, percentiles
+from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshaping import OVERALL, fan_out, with_blank_row, with_overall
 from tallyhouse.plans.catering.prepare import COPIES
@@ -94,8 +94,8 @@ def top_chains(venues: DataFrame, k: int = 15) -> DataFrame:
 
 def bill_by_district(venues: DataFrame) -> DataFrame:
     """The mean and exact median typical bill of every district, also of one without bills."""
-    bills = distribution(venues.where(known("district")), "middle_avg_bill", ["district"], COPIES)
-    return percentiles(bills, [50], ["district"]).select(
+    bills = Distribution(venues.where(known("district")), "middle_avg_bill", ["district"], COPIES)
+    return bills.percentiles([50]).select(
         "district",
         F.col("n").alias("priced_venues"),
         F.try_divide("total", "n").alias("mean_bill"),

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.functions.numbers import finite, sum_or_zero
-from tallyhouse.operators.quantiles import distribution, percentiles
+from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.reshaping import fill_series
 from tallyhouse.plans.delivery.prepare import first_channels, priced_orders
-from tallyhouse.sources.scratch import materialize
 
 
 def customer_values(orders: DataFrame) -> DataFrame:
@@ -26,9 +25,8 @@ def ltv_by_channel(events: DataFrame, period: Period) -> DataFrame:
     customers = customer_values(priced_orders(events, period)).join(
         first_channels(events), "user_id", "left"
     )
-    # Sums that were worked out again after a failure could differ in their last bits.
-    values = materialize(customers.select("channel", "ltv"), "customer-values")
-    return percentiles(distribution(values, "ltv", ["channel"]), [50], ["channel"]).select(
+    channels = Distribution(customers, "ltv", ["channel"]).percentiles([50])
+    return channels.select(
         "channel",
         F.col("n").alias("customers"),
         F.col("total").alias("total_ltv"),

@@ -68,7 +68,7 @@ def funding_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def funding_final_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Return the companies left for analysis, and publish the active years and the filters' toll."""
+    """Return the companies left for analysis; publish the active years and the rows removed."""
     publisher = Publisher(spark, output_dir)
     export = read_table(spark, data_dir, "investments")
     dated = prepare.dated_companies(export, "name", *FUNDING_TYPES)
@@ -84,10 +84,10 @@ def funding_market_study(
     thresholds: prepare.Thresholds = prepare.USUAL_THRESHOLDS,
     input_format: str = "parquet",
 ) -> DataFrame:
-    """Publish the companies, the final set, side tables and nine reports; return the latter's cells.
+    """Publish the companies, the final set, their side tables and nine reports.
 
-    The export is shuffled once, to remove duplicates. Every later step reads a few columns of a
-    stored table.
+    Returns the numeric cells of the reports. The export is shuffled once, to remove duplicates;
+    the later steps read the columns they need from a stored table.
     """
     publisher = Publisher(spark, output_dir)
     export = read_source(publisher, data_dir, "investments", input_format, EXPORT_DIALECT)

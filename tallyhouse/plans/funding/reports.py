@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Years, days_between
 from tallyhouse.functions.numbers import sum_or_zero
-from tallyhouse.functions.predicates import known
 from tallyhouse.operators.binning import histogram
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.outliers import box_plot
-from tallyhouse.operators.quantiles import distribution, percentiles
+from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshaping import fill_series, stack_labelled
 from tallyhouse.operators.segments import MID, NICHE, SizeLimits, key_segments
@@ -160,7 +159,7 @@ def yearly_activity(final: DataFrame) -> DataFrame:
         F.sum("funding_rounds").alias("rounds_sum"),
         F.sum(TOTAL).alias("total_funding"),
     )
-    typical = percentiles(distribution(final, "avg_round_usd", ["mid_year"]), [50], ["mid_year"])
+    typical = Distribution(final, "avg_round_usd", ["mid_year"]).percentiles([50])
     return attach(years, typical, ["mid_year"]).select(
         "mid_year",
         "company_count",

@@ -70,7 +70,7 @@ def check_clean(games: DataFrame) -> None:
         )
 
 
-def score_category(score: str, scale: int, include_top: bool = True) -> Column:
+def score_category(score: Column | str, scale: int, include_top: bool = True) -> Column:
     """Low below 30% of the scale, high from 80%; anything off the scale has no category.
 
     Without ``include_top``, a perfect score is off the scale too.

@@ -10,7 +10,7 @@ from tallyhouse.functions.sketches import (
     distinct_sketch,
 )
 from tallyhouse.operators.joins import with_totals
-from tallyhouse.operators.quantiles import distribution, percentiles
+from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.reshaping import with_overall
 from tallyhouse.sources.tables import code_list
 
@@ -73,7 +73,7 @@ def amount_stats(purchases: DataFrame) -> DataFrame:
         round_measure(F.avg(amount), PLACES).alias("avg_amount"),
         round_measure(F.stddev_samp(amount), PLACES).alias("stand_dev_amount"),
     )
-    median = percentiles(distribution(purchases, "amount"), [50]).select("p50")
+    median = Distribution(purchases, "amount").percentiles([50]).select("p50")
     return with_totals(moments, median).select(
         "total_count_transactions",
         "total_sum_amount",
@@ -176,8 +176,8 @@ def amount_percentiles(
 ) -> DataFrame:
     """Exact interpolated and discrete percentiles of the amounts, per item and overall."""
     groups = ["scope", "item_code"]
-    per_item = distribution(purchases, "amount", ["item_code"])
-    counts = distribution(with_overall(per_item, "item_code", "item"), "value", groups, "frequency")
+    counted = purchases.groupBy("item_code", "amount").count()
+    amounts = Distribution(with_overall(counted, "item_code", "item"), "amount", groups, "count")
     figures = [
         F.struct(
             F.lit(pct).alias("pct"),
@@ -187,7 +187,7 @@ def amount_percentiles(
         )
         for pct in percents
     ]
-    found = percentiles(counts, percents, groups).where(F.col("total").isNotNull())
+    found = amounts.percentiles(percents).where(F.col("n") > 0)
     return found.select(*groups, F.inline(F.array(*figures)))
 
 

@@ -128,6 +128,7 @@ def read_source(
         raise ValueError(f"the input format must be one of {INPUT_FORMATS}, not {input_format!r}")
     if input_format == "parquet":
         stored = publisher.spark.read.parquet(table_path(data_dir, name))
-        return normalise_names(stored, dialect.aliases).select(*SCHEMAS[name].names).to(SCHEMAS[name])
+        declared = SCHEMAS[name]
+        return normalise_names(stored, dialect.aliases).select(*declared.names).to(declared)
     dialect = replace(dialect, multiline=input_format == "csv")
     return load_delimited(publisher, data_dir, name, dialect, target=f"{name}_loaded")

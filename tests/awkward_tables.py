@@ -29,7 +29,7 @@ ODD_VALUES = {
     pa.float64(): [math.nan, math.inf, -math.inf, 0.0, -0.0, -3.5, 30.5, 4e9],
     pa.int32(): [0, -1, 2, 2**31 - 1],
     pa.int64(): [0, -1],
-    pa.date32(): [date(1600, 3, 1), date(2021, 6, 30), date(2200, 1, 1)],
+    pa.date32(): [date.min, date(1600, 3, 1), date(2021, 6, 30), date(2200, 1, 1), date.max],
 }
 
 

@@ -11,7 +11,8 @@ def solve(spark, tables):
 
 
 def test_the_correlation_is_recovered_from_its_chi_square(spark):
-    cases = [(rho, shape) for rho in (0.01, 0.2, 0.7, 0.999) for shape in ((2, 2), (10, 5), (3, 12))]
+    shapes = [(2, 2), (10, 5), (3, 12)]
+    cases = [(rho, shape) for rho in (0.01, 0.2, 0.7, 0.999) for shape in shapes]
     tables = [(chi2_at(rho, 5000, *shape), 5000, *shape) for rho, shape in cases]
     assert solve(spark, tables) == pytest.approx([rho for rho, _ in cases], rel=1e-3)
 

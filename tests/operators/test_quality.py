@@ -40,7 +40,8 @@ def test_a_triple_row_counts_as_two_duplicates(spark):
 
 
 def test_all_members_of_a_duplicate_group_are_listed(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "id int, g string")
+    rows = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)]
+    df = spark.createDataFrame(rows, "id int, g string")
     assert_rows(
         duplicates.duplicates_on(df, ["g"]), [(1, "a", 2), (2, "a", 2), (4, None, 2), (5, None, 2)]
     )

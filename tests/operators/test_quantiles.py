@@ -6,12 +6,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.operators.quantiles import distribution, medians, percentiles
+from tallyhouse.operators import quantiles
+from tallyhouse.operators.quantiles import Distribution, medians
 from tests.comparison import assert_rows
 
 PERCENTS = (0, 1, 25, 50, 99, 100)
 
 
+@pytest.fixture(autouse=True, params=["sorted at once", "homed in on"])
+def either_way(request, monkeypatch):
+    if request.param == "homed in on":
+        monkeypatch.setattr(quantiles, "FEW_VALUES", 0)
+
+
 def by_sorting(values, pct):
     ordered = sorted(values)
     position = Fraction(pct * (len(values) - 1), 100)
@@ -22,8 +29,8 @@ def by_sorting(values, pct):
 
 def assert_equals_sorting(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in values]
-    counts = distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
-    found = percentiles(counts, PERCENTS, ["name"]).collect()
+    counts = Distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
+    found = counts.percentiles(PERCENTS).collect()
     assert {row.name: row.n for row in found} == {name: len(v) for name, v in groups.items()}
     for row in found:
         for pct in PERCENTS:
@@ -54,10 +61,13 @@ def test_percentiles_are_exact_for_any_values(spark, groups):
 
 def test_a_group_without_finite_values_keeps_its_row(spark):
     rows = [("a", None), ("a", math.nan), ("b", math.inf), ("b", -4.0), ("b", 6.0)]
-    counts = distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
-    assert_rows(
-        percentiles(counts, [50], ["name"]), [("a", 0, None, None, None), ("b", 2, 2.0, 1.0, -4.0)]
-    )
+    counts = Distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
+    assert_rows(counts.percentiles([50]), [("a", 0, None, None, None), ("b", 2, 2.0, 1.0, -4.0)])
+
+
+def test_an_empty_table_has_no_groups(spark):
+    for empty in (spark.range(0), spark.range(9).where("id > 9"), spark.range(9).limit(0)):
+        assert_rows(Distribution(empty, "id").percentiles([50]), [])
 
 
 def test_weights_count_as_repeated_rows(spark):
@@ -69,4 +79,4 @@ def test_weights_count_as_repeated_rows(spark):
 @pytest.mark.parametrize("percents", [[], [0.5], [101]])
 def test_percents_must_be_whole_and_in_range(spark, percents):
     with pytest.raises(ValueError):
-        percentiles(distribution(spark.range(1), "id"), percents)
+        Distribution(spark.range(1), "id").percentiles(percents)

@@ -67,8 +67,8 @@ def test_a_constant_series_cannot_be_scaled(spark):
 
 
 def test_a_trend_skips_unknown_years(spark):
-    rows = [("a", 2000, 0.0), ("a", 2001, None), ("a", 2002, 1.0), ("b", 2000, 1.0), ("b", 2001, None)]
+    rows = [("a", 2000, 0.0), ("a", 2001, None), ("a", 2002, 1.0)]
+    rows += [("b", 2000, 1.0), ("b", 2001, None)]
     df = spark.createDataFrame(rows, "key string, year int, x double")
-    assert_rows(
-        series.linear_trend(df, "key", "year", "x"), [("a", 2, 1, 0.5, 1.0), ("b", 1, 0, None, None)]
-    )
+    trends = series.linear_trend(df, "key", "year", "x")
+    assert_rows(trends, [("a", 2, 1, 0.5, 1.0), ("b", 1, 0, None, None)])

@@ -40,7 +40,8 @@ def test_an_id_that_is_hot_in_both_files_is_counted_without_listing_its_pairs(ta
 
 
 def test_duplicates_ignore_case_but_not_padding_and_come_by_address(table):
-    places = [("Кафе", "B"), ("КАФЕ", "b"), ("кафе ", "b"), ("x", None), ("X", ""), *[("y", "a")] * 2]
+    places = [("Кафе", "B"), ("КАФЕ", "b"), ("кафе ", "b"), ("x", None), ("X", "")]
+    places += [("y", "a")] * 2
     venues = table("venues", *[{"name": name, "address": address} for name, address in places])
     found = reports.implicit_duplicates(prepare.merge_venues(venues, table("venue_prices")))
     listed = [(row.name, row.address) for row in found.collect()]

@@ -1,7 +1,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.plans.delivery import daily_store, duckdb_sql, queries, reports, value
@@ -35,13 +34,16 @@ def test_the_dashboard_counts_buyers_once_and_looks_a_day_past_the_period(table)
     )
     assert_rows(
         reports.daily_dashboard(events, TWO_DAYS),
-        [(DAY_1, 2, 2, 100.0, 10.0, 10.0, 10.0, 50.0), (DAY_2, 2, 2, 100.0, 50.0, 25.0, 30.0, 50.0)],
+        [
+            (DAY_1, 2, 2, 100.0, 10.0, 10.0, 10.0, 50.0),
+            (DAY_2, 2, 2, 100.0, 50.0, 25.0, 30.0, 50.0),
+        ],
     )
 
 
 def test_a_visitor_who_skips_a_stage_gets_no_further(table):
     paths = {1: ["menu_page", "main_page", "order"], 2: ["main_page"], 3: ["order", None]}
-    rows = [visit(None, DAY_1, visitor_id=who, event=e) for who, path in paths.items() for e in path]
+    rows = [visit(None, DAY_1, visitor_id=n, event=e) for n, path in paths.items() for e in path]
     assert_rows(
         reports.funnel(table("delivery_events", *rows), TWO_DAYS).drop("city_id", "event"),
         [(1, 2, None, 100.0), (2, 1, 50.0, 50.0), (3, 0, 0.0, 0.0), (4, 0, None, 0.0)],
@@ -67,7 +69,7 @@ def test_revenue_pays_back_the_channel_that_first_brought_the_customer(table):
 def test_payback_equals_sql(spark, data_dir, tmp_path):
     events = read_table(spark, data_dir, "delivery_events")
     events.write.parquet(table_path(tmp_path, "delivery_events"))
-    spend = events.select("channel", F.col("log_date").alias("spend_date"), F.lit(90.0).alias("spend"))
+    spend = events.selectExpr("channel", "log_date AS spend_date", "90d AS spend")
     spend.write.parquet(table_path(tmp_path, "advertising_spend"))
     payback = queries.delivery_acquisition_payback(spark, str(tmp_path))
     assert_matches_sql(payback, duckdb_sql.DELIVERY_ACQUISITION_PAYBACK, str(tmp_path))

@@ -72,7 +72,8 @@ def test_the_exposure_model_equals_a_direct_fit(spark, data_dir):
     terms, expected = ("intercept", "total_area", "costs", "rooms", "floors_total"), []
     for region, rows in regions:
         values, r_squared = brute_force.fit_line(np.array(rows)[:, :-1], np.array(rows)[:, -1])
-        expected += [(region, *fit, len(rows), r_squared) for fit in zip(terms, values, strict=True)]
+        for term, value in zip(terms, values, strict=True):
+            expected.append((region, term, value, len(rows), r_squared))
     assert_rows(listing_exposure_model(spark, data_dir), expected)
 
 

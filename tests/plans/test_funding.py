@@ -3,6 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.funding import prepare, reports, returns
+from tallyhouse.sources.schemas import FUNDING_TYPES
 from tests.comparison import assert_rows
 
 
@@ -28,7 +29,8 @@ def test_rows_that_differ_only_in_how_a_value_is_written_are_duplicates(table):
 
 
 def test_a_year_of_funding_is_365_days(table):
-    spans = [(1, None), (2, "2012-12-31"), (2, "2011-01-01"), (3, "2013-01-01"), (2, None), (0, None)]
+    spans = [(1, None), (2, "2012-12-31"), (2, "2011-01-01"), (3, "2013-01-01")]
+    spans += [(2, None), (0, None)]
     export = table("investments", *[company(funding_rounds=n, last_funding_at=d) for n, d in spans])
     assert_rows(
         reports.duration_groups(prepare.clean_companies(export)),
@@ -53,9 +55,10 @@ def test_a_year_is_active_by_its_companies_or_its_rounds_without_outliers(spark)
 
 
 def test_absurd_returns_are_dropped_from_the_share_but_clipped_in_the_index(table):
-    years = {2001: (1e6, 1.0), 2002: (1e6, 10.0), 2003: (1e6, 5e6), 2004: (0.0, 1.0), 2005: (1e6, -1.0)}
+    years = {2001: (1e6, 1.0), 2002: (1e6, 10.0), 2003: (1e6, 5e6)}
+    years |= {2004: (0.0, 1.0), 2005: (1e6, -1.0)}
     export = [company(mid_funding_at=f"{y}-06-01", angel=usd) for y, (usd, _) in years.items()]
-    dated = prepare.dated_companies(table("investments", *export), *prepare.FUNDING_TYPES)
+    dated = prepare.dated_companies(table("investments", *export), *FUNDING_TYPES)
     repaid = [{"year": y, "angel": musd} for y, (_, musd) in years.items()] + [{"year": 1999}]
     ratios = returns.return_ratios(dated, table("fund_returns", *repaid))
     assert_rows(

@@ -13,7 +13,8 @@ def test_score_categories_change_exactly_at_their_bounds(spark, unit, include_to
     cases = {0.0: LOW_SCORE, 2.99: LOW_SCORE, 3.0: MIDDLE_SCORE, 7.99: MIDDLE_SCORE}
     cases |= {8.0: HIGH_SCORE, 10.0: top, 10.1: NO_SCORE, -1.0: NO_SCORE}
     scaled = {score * unit: label for score, label in cases.items()} | {None: NO_SCORE}
-    assert_maps(spark, lambda x: prepare.score_category(x, 10 * unit, include_top), "double", scaled)
+    scale = 10 * unit
+    assert_maps(spark, lambda x: prepare.score_category(x, scale, include_top), "double", scaled)
 
 
 def test_gaps_are_filled_before_spellings_are_evened_out_and_duplicates_removed(table):

@@ -18,7 +18,8 @@ def run(spark, sample_dir, tmp_path):
 
 def test_a_report_takes_its_options(run):
     command = "report delivery_dau DATA OUT --period 2021-06-01 2021-06-30 --days 2"
-    assert [str(row.log_date) for row in run(command, "delivery_dau")] == ["2021-06-01", "2021-06-02"]
+    days = [str(row.log_date) for row in run(command, "delivery_dau")]
+    assert days == ["2021-06-01", "2021-06-02"]
 
 
 def test_a_job_takes_its_years(run):

@@ -25,12 +25,9 @@ NOTHING_IS_SMALL = {
     ("query", "first_column"),
     [
         ("item_popularity", "transaction_id"),
-        ("purchase_exact_percentiles", "item_code"),
-        ("funding_typical_range", "name"),
         ("funding_market_classes", "name"),
         ("games_platform_trend", "name"),
         ("listing_seasonality", "id#\\w+,first_day_exposition"),
-        ("venue_seats_summary", "id#\\w+,category"),
         ("venue_distribution", "id#\\w+,category"),
     ],
 )
@@ -39,6 +36,18 @@ def test_the_large_table_is_scanned_once(spark, sample_dir, query, first_column)
     assert len(set(re.findall(rf"FileScan parquet \[{first_column}#.*", plan))) == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "source"),
+    [
+        ("purchase_exact_percentiles", "purchases"),
+        ("funding_typical_range", "investments"),
+        ("venue_seats_summary", "venues"),
+    ],
+)
+def test_percentiles_do_not_go_back_to_the_table_they_counted(spark, sample_dir, query, source):
+    assert f"{source}.parquet" not in explained(QUERIES[query](spark, sample_dir), "formatted")
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     plan = explained(QUERIES["delivery_dau"](spark, sample_dir), "formatted")
     assert "EqualTo(event,order)" in plan
