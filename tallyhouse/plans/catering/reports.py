@@ -116,8 +116,7 @@ def implicit_duplicates(merged: DataFrame) -> DataFrame:
     """
     listed = merged.select("id", "name", "address", "category", "district", "price")
     return (
-        duplicates_on(listed, ["name", "address"])
-        .withColumn("_origin", F.spark_partition_id())
+        duplicates_on(listed.withColumn("_origin", F.spark_partition_id()), ["name", "address"])
         .orderBy(F.asc_nulls_last("address"), "name", "id", "_origin")
         .drop("_origin")
     )
