@@ -17,7 +17,7 @@ from tallyhouse.plans.talks.prepare import Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import INPUT_FORMATS
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_checked, read_table
 from tallyhouse.streaming import delivery, purchases
 
 SUBJECTS = (
@@ -121,7 +121,7 @@ def _run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def _run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of delivery events into the stored daily metrics."""
-    events = read_table(spark, args.data_dir, "delivery_events")
+    [events] = read_checked(spark, args.data_dir, "delivery_events")
     DailyStore(spark, args.output_dir).apply_load(events, args.load_name)
 
 

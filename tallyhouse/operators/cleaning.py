@@ -1,40 +1,17 @@
-"""Repairing a table: column names, disguised nulls and gaps."""
+"""Repairing a table's disguised nulls and gaps."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.names import quoted
 from tallyhouse.sources.scratch import materialize
 
 _IS_FINITE = "abs({0}) < double('inf')"
 _IS_FILLED = {"string": "{0} != ''", "double": _IS_FINITE, "float": _IS_FINITE}
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL must spell it, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def snake_case(names: Sequence[str], aliases: Mapping[str, str] | None = None) -> list[str]:
-    """Names trimmed, in lower case and with underscores for spaces; they must stay distinct.
-
-    ``aliases`` maps such a name to the one to use instead.
-    """
-    plain = [name.strip().lower().replace(" ", "_") for name in names]
-    renamed = [(aliases or {}).get(name, name) for name in plain]
-    collisions = sorted(name for name, times in Counter(renamed).items() if times > 1)
-    if collisions:
-        raise ValueError(f"column names collide once normalised: {collisions}")
-    return renamed
-
-
-def normalise_names(df: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
-    """Bring all column names to snake case."""
-    return df.toDF(*snake_case(df.columns, aliases))
-
-
 def blanks_to_null(df: DataFrame) -> DataFrame:
     """Turn empty text, NaN and infinities into null, so that there is one kind of gap."""
     # Every column gets a test, even a trivial one. Spark then compiles the projection as a method

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
-from tallyhouse.operators.cleaning import quoted
 from tallyhouse.operators.joins import attach
+from tallyhouse.sources.names import quoted
 
 
 def count_copies(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.functions.text import is_placeholder
-from tallyhouse.operators.cleaning import quoted
+from tallyhouse.sources.names import quoted
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:

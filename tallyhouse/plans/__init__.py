@@ -1,6 +1,6 @@
 """The studies and dashboards, one package per subject.
 
-Each package has the same parts:
+The packages name their modules alike:
 
 * ``prepare`` and ``reports`` take frames and return a frame;
 * ``queries`` runs a single report on a folder of input tables;

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.operators.profiling import column_profile
 from tallyhouse.operators.reshaping import report_cells
-from tallyhouse.plans.catering import models, prepare, queries, reports
+from tallyhouse.plans.catering import models, prepare, reports
 from tallyhouse.sources.delimited import read_source
 from tallyhouse.sources.publishing import Publisher
+from tallyhouse.sources.tables import read_checked
 
 REPORT_KEYS = {
     "venue_distribution": ["breakdown", "label"],
@@ -55,7 +56,7 @@ def catering_market_study(
 def venue_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish five groups of similar venues and a profile of each; return the grouped venues."""
     publisher = Publisher(spark, output_dir)
-    merged = queries.venues_merged(spark, data_dir)
+    merged = prepare.merge_venues(*read_checked(spark, data_dir, "venues", "venue_prices"))
     clustered = publisher.publish("venue_clusters", models.cluster_venues(merged))
     publisher.publish("venue_cluster_profiles", models.cluster_profiles(clustered))
     return clustered

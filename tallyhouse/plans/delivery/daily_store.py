@@ -1,7 +1,6 @@
 """Daily metrics per city, kept up to date load by load."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +42,16 @@ class DailyStore:
         self.activity_path = table_path(folder, "delivery_activity")
         self.metrics_path = table_path(folder, "delivery_daily_metrics")
 
-    def apply_load(self, events: DataFrame, load_name: str) -> list[date]:
-        """Merge a load of events into the store, and return the days that it refreshed."""
+    def apply_load(self, events: DataFrame, load_name: str) -> list[str]:
+        """Merge a load of events into the store, and return the days refreshed, as ISO text."""
         if not load_name.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a load is named with letters, digits, - and _, not {load_name!r}")
         # Sorted by day, so that Parquet's statistics let a refresh skip all other days.
         activity = prepare.activity(events).sortWithinPartitions("log_date")
         stored = write_table(activity, f"{self.activity_path}/load={load_name}")
-        days = sorted(row.log_date for row in stored.select("log_date").distinct().collect())
+        # As text, because a mistyped year need not survive the trip through a Python date.
+        dates = stored.select("log_date").distinct().select(F.col("log_date").cast("string"))
+        days = sorted(row.log_date for row in dates.collect())
         self._refresh(self.spark.read.schema(stored.schema).parquet(self.activity_path), days)
         return days
 
@@ -58,6 +59,7 @@ class DailyStore:
         """The metrics as they stand."""
         return read_if_present(self.spark, self.metrics_path, METRICS_SCHEMA)
 
-    def _refresh(self, all_loads: DataFrame, days: Sequence[date]) -> None:
-        touched = all_loads.where(F.col("log_date").isin(list(days))).drop("load").distinct()
+    def _refresh(self, all_loads: DataFrame, days: Sequence[str]) -> None:
+        is_touched = F.col("log_date").isin([F.lit(day).cast("date") for day in days])
+        touched = all_loads.where(is_touched).drop("load").distinct()
         replace_partitions(daily_metrics(touched), self.metrics_path, "log_date")

@@ -11,7 +11,7 @@ from tallyhouse.plans.delivery import prepare, reports
 from tallyhouse.plans.delivery.daily_store import DailyStore
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.tables import read_checked
 
 MONTHLY_CUTOFFS = (date(2021, 6, 1), date(2021, 7, 1))
 
@@ -24,7 +24,7 @@ def delivery_dashboard_build(
     period: Period = prepare.STUDY_PERIOD,
 ) -> DataFrame:
     """Publish one city's daily users, conversion, check, value and retention, and return them."""
-    events = prepare.in_city(*read_tables(spark, data_dir, "delivery_events", "lookups"), city)
+    events = prepare.in_city(*read_checked(spark, data_dir, "delivery_events", "lookups"), city)
     dashboard = reports.daily_dashboard(events, period)
     return Publisher(spark, output_dir).publish("delivery_dashboard", dashboard)
 
@@ -41,7 +41,7 @@ def delivery_daily_upsert(
     load takes the rest, with the events whose time of arrival is unknown.
     """
     store = DailyStore(spark, output_dir or scratch_path(spark, "output"))
-    waiting = read_table(spark, data_dir, "delivery_events")
+    [waiting] = read_checked(spark, data_dir, "delivery_events")
     received = F.col("received_at")
     for cutoff in sorted(set(cutoffs)):
         in_time = received < F.lit(cutoff).cast("timestamp_ntz")

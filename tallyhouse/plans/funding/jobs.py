@@ -10,12 +10,9 @@ from tallyhouse.sources.delimited import Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_checked
 
-# Two funding types may go by shorter names in a header.
-_SHORT_NAMES = {"seed": "seed_funding", "grant": "grant_funding"}
-EXPORT_DIALECT = Dialect(separator=";", aliases=_SHORT_NAMES)
-RETURNS_DIALECT = Dialect(separator=",", aliases=_SHORT_NAMES)
+EXPORT_DIALECT = Dialect(separator=";")
 
 REPORT_KEYS = {
     "funding_duration_groups": ["funding_group"],
@@ -53,7 +50,7 @@ def load_export(
 
 def funding_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Return the clean companies, and publish what cleaning removed and which gaps it left."""
-    export = read_table(spark, data_dir, "investments")
+    [export] = read_checked(spark, data_dir, "investments")
     records = materialize(prepare.distinct_records(export), "records")
     companies = prepare.funded_companies(records)
     Publisher(spark, output_dir).publish_all(
@@ -70,7 +67,7 @@ def funding_final_set(
 ) -> DataFrame:
     """Return the companies left for analysis; publish the active years and the rows removed."""
     publisher = Publisher(spark, output_dir)
-    export = read_table(spark, data_dir, "investments")
+    [export] = read_checked(spark, data_dir, "investments")
     dated = prepare.dated_companies(export, "name", *FUNDING_TYPES)
     tally = publisher.publish("funding_active_years", prepare.year_tally(dated))
     publisher.publish("funding_filter_loss", row_loss(reports.rows_left_by_filters(tally)))
@@ -91,7 +88,7 @@ def funding_market_study(
     """
     publisher = Publisher(spark, output_dir)
     export = read_source(publisher, data_dir, "investments", input_format, EXPORT_DIALECT)
-    repaid = read_source(publisher, data_dir, "fund_returns", input_format, RETURNS_DIALECT)
+    repaid = read_source(publisher, data_dir, "fund_returns", input_format)
     records = materialize(prepare.distinct_records(export), "records")
     companies = prepare.funded_companies(records)
     dated = prepare.with_year(prepare.flag_companies(companies, thresholds))

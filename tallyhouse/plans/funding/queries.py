@@ -9,6 +9,7 @@ from tallyhouse.operators.profiling import nullity_correlation, row_loss
 from tallyhouse.plans.funding import prepare, reports, returns
 from tallyhouse.plans.funding.prepare import TOTAL, USUAL_THRESHOLDS
 from tallyhouse.sources.schemas import FUNDING_TYPES
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 
 
@@ -91,7 +92,8 @@ def funding_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funding_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the number and the size of rounds have moved over the years."""
-    return reports.yearly_activity(_final_set(spark, data_dir))
+    final = _final_set(spark, data_dir).select("mid_year", "funding_rounds", TOTAL, "avg_round_usd")
+    return reports.yearly_activity(materialize(final, "final-set"))
 
 
 def funding_growing_markets(spark: SparkSession, data_dir: str) -> DataFrame:

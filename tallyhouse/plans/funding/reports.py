@@ -153,7 +153,10 @@ def type_totals(final: DataFrame) -> DataFrame:
 
 
 def yearly_activity(final: DataFrame) -> DataFrame:
-    """Each year's companies with known rounds, their rounds, the median round and all money."""
+    """Each year's companies with known rounds, their rounds, the median round and all money.
+
+    ``final`` is read twice, so pass a stored table.
+    """
     years = final.groupBy("mid_year").agg(
         F.count("funding_rounds").alias("company_count"),
         F.sum("funding_rounds").alias("rounds_sum"),

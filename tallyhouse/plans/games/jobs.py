@@ -7,7 +7,7 @@ from tallyhouse.operators.reshaping import report_cells
 from tallyhouse.plans.games import prepare, reports
 from tallyhouse.sources.delimited import COMMA_SEPARATED, Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_checked
 
 REPORT_KEYS = {
     "games_missing_report": ["stage", "column_name"],
@@ -39,7 +39,7 @@ def load_catalogue(
 
 def games_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean catalogue, check what was written, and return it."""
-    cleaned = prepare.clean_games(read_table(spark, data_dir, "video_games"))
+    cleaned = prepare.clean_games(*read_checked(spark, data_dir, "video_games"))
     games = Publisher(spark, output_dir).publish("games_clean", cleaned)
     prepare.check_clean(games)
     return games

@@ -7,7 +7,7 @@ from tallyhouse.operators.reshaping import report_cells
 from tallyhouse.plans.listings import dashboard, prepare, reports
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_checked
 
 REPORT_KEYS = {
     "listing_activity_segments": ["region", "activity_segment"],
@@ -40,7 +40,7 @@ def listings_market_study(
     The outlier limits come from all flats, before any other filter. The trimming and the join of
     adverts with flats are done once for both reports.
     """
-    adverts, flats, lookups = read_tables(spark, data_dir, "adverts", "flats", "lookups")
+    adverts, flats, lookups = read_checked(spark, data_dir, "adverts", "flats", "lookups")
     studied = materialize(
         prepare.town_adverts(adverts, flats, lookups, years).select(*_REPORT_INPUTS), "town-adverts"
     )
@@ -59,6 +59,6 @@ def listings_dashboard_build(
 ) -> DataFrame:
     """Publish the dashboard's detail dataset and its tiles, and return the tiles."""
     publisher = Publisher(spark, output_dir)
-    tables = read_tables(spark, data_dir, "adverts", "flats", "lookups")
+    tables = read_checked(spark, data_dir, "adverts", "flats", "lookups")
     detail = publisher.publish("listings_detail", dashboard.detail_dataset(*tables))
     return publisher.publish("listings_tiles", dashboard.tiles(detail))

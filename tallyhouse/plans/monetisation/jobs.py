@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.reshaping import report_cells
 from tallyhouse.plans.monetisation import reports
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_checked
 
 REPORT_KEYS = {
     "payer_share": [],
@@ -24,7 +24,7 @@ def monetisation_study(
 
     Free purchases are counted over the whole log; the item and race reports then leave them out.
     """
-    players, purchases, lookups = read_tables(spark, data_dir, "players", "purchases", "lookups")
+    players, purchases, lookups = read_checked(spark, data_dir, "players", "purchases", "lookups")
     published = Publisher(spark, output_dir).publish_all(
         {
             "purchase_amount_stats": lambda: reports.amount_stats(purchases),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.talks import prepare, reports
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.tables import read_checked
 
 
 def talks_dashboard_build(
@@ -14,7 +14,7 @@ def talks_dashboard_build(
     selection: prepare.Selection = prepare.EVERYTHING,
 ) -> DataFrame:
     """Publish the detail dataset and the eight tiles under a selection; return the dataset."""
-    all_talks, lookups = read_tables(spark, data_dir, "talks", "lookups")
+    all_talks, lookups = read_checked(spark, data_dir, "talks", "lookups")
     talks = prepare.select_talks(all_talks, lookups, selection)
     conferences = prepare.select_conferences(lookups, selection)
     published = Publisher(spark, output_dir).publish_all(

@@ -2,17 +2,17 @@
 
 import csv
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.operators.cleaning import normalise_names, quoted, snake_case
+from tallyhouse.sources.names import require_columns, snake_case
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.schemas import ALIASES, SCHEMAS
+from tallyhouse.sources.tables import read_checked, table_path
 
 MALFORMED = "malformed_record"
 # The last is CSV without line breaks inside values, which lets several tasks share a file.
@@ -29,12 +29,10 @@ class Dialect:
 
     Compression is told from the file names. With ``multiline``, quoted text may hold line
     breaks, and each file is read by one task; without it, large plain files are split.
-    ``aliases`` maps normalised header names to the declared ones.
     """
 
     separator: str = ","
     multiline: bool = True
-    aliases: Mapping[str, str] = field(default_factory=dict)
 
 
 COMMA_SEPARATED = Dialect()
@@ -52,14 +50,12 @@ def read_delimited(
     first_line = spark.read.text(path, lineSep="\n").first()
     line = first_line.value.removeprefix(_BYTE_ORDER_MARK) if first_line else ""
     header = next(csv.reader([line], delimiter=dialect.separator), [])
-    spelling = dict(zip(snake_case(header, dialect.aliases), header, strict=True))
-    missing = [name for name in schema.names if name not in spelling]
-    if missing:
-        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    names = snake_case(header, ALIASES)
+    require_columns(names, schema.names, path)
 
     as_written = [
         StructField(written, schema[name].dataType if name in schema.names else StringType())
-        for name, written in spelling.items()
+        for name, written in zip(names, header, strict=True)
     ]
     records = spark.read.csv(
         path,
@@ -74,9 +70,7 @@ def read_delimited(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=MALFORMED,
     )
-    return records.selectExpr(
-        *[f"{quoted(spelling[name])} AS {quoted(name)}" for name in schema.names], MALFORMED
-    )
+    return records.toDF(*names, MALFORMED).select(*schema.names, MALFORMED)
 
 
 def load_delimited(
@@ -127,8 +121,6 @@ def read_source(
     if input_format not in INPUT_FORMATS:
         raise ValueError(f"the input format must be one of {INPUT_FORMATS}, not {input_format!r}")
     if input_format == "parquet":
-        stored = publisher.spark.read.parquet(table_path(data_dir, name))
-        declared = SCHEMAS[name]
-        return normalise_names(stored, dialect.aliases).select(*declared.names).to(declared)
+        return read_checked(publisher.spark, data_dir, name)[0]
     dialect = replace(dialect, multiline=input_format == "csv")
     return load_delimited(publisher, data_dir, name, dialect, target=f"{name}_loaded")

@@ -37,6 +37,9 @@ FUNDING_TYPES = (
 )
 LETTERED_ROUNDS = tuple(f"round_{letter}" for letter in "abcdefgh")
 
+# Shorter names under which a declared column may arrive.
+ALIASES = {"seed": "seed_funding", "grant": "grant_funding"}
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

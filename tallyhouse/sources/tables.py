@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import exists
-from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.sources.names import require_columns, snake_case
+from tallyhouse.sources.schemas import ALIASES, SCHEMAS
 
 
 def table_path(folder: str, name: str, extension: str = "parquet") -> str:
@@ -14,7 +15,7 @@ def table_path(folder: str, name: str, extension: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which spares a job to infer one."""
+    """Read an input table with its declared schema, taking on trust that the files have it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -23,6 +24,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read input tables after a look at their stored schemas, as a job that publishes should.
+
+    Names are brought to snake case and types widened to the declared ones. A missing column,
+    which :func:`read_table` would fill with nulls, or one of the wrong kind is an error.
+    """
+    tables = []
+    for name in names:
+        path, declared = table_path(data_dir, name), SCHEMAS[name]
+        stored = spark.read.parquet(path)
+        columns = snake_case(stored.columns, ALIASES)
+        require_columns(columns, declared.names, path)
+        tables.append(stored.toDF(*columns).to(declared))
+    return tables
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet table and return a frame that reads what was written."""
     df.write.mode(mode).parquet(path)

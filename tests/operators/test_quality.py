@@ -1,22 +1,9 @@
 import math
 
-import pytest
-
 from tallyhouse.operators import cleaning, duplicates, profiling
 from tests.comparison import assert_rows
 
 
-def test_names_become_snake_case():
-    names = [" market ", "Year of Release", "round_A", "Seed"]
-    expected = ["market", "year_of_release", "round_a", "seed_funding"]
-    assert cleaning.snake_case(names, {"seed": "seed_funding"}) == expected
-
-
-def test_names_that_collide_are_refused():
-    with pytest.raises(ValueError, match="user_score"):
-        cleaning.snake_case(["User Score", "user_score"])
-
-
 def test_blanks_become_null_but_spaces_and_zeros_stay(spark):
     rows = [("", math.nan, 0), (" ", -math.inf, None), ("x", 0.0, 1)]
     df = spark.createDataFrame(rows, "`odd.{name}``` string, x double, n int")

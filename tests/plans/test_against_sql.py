@@ -1,5 +1,6 @@
 """Every report and job against its DuckDB statement, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -23,8 +24,21 @@ TESTED_ELSEWHERE = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(ENTRY_POINTS.keys() - TESTED_ELSEWHERE))
-def test_result_equals_sql(spark, data_dir, name):
+def compare(spark, data_dir, name):
     function = ENTRY_POINTS[name]
     statements = import_module("..duckdb_sql", function.__module__)
     assert_matches_sql(function(spark, data_dir), getattr(statements, name.upper()), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run side by side, since one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", sorted(ENTRY_POINTS.keys() - TESTED_ELSEWHERE))
+def test_result_equals_sql(comparisons, name):
+    comparisons[name].result()

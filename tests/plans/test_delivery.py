@@ -86,7 +86,7 @@ def test_a_load_refreshes_only_its_days_and_can_be_repeated(spark, table, tmp_pa
         stopped.setattr(daily_store, "replace_partitions", lambda *arguments: None)
         store.apply_load(late, "second")
     for load_name in ("second", "second", "same-again"):
-        assert store.apply_load(late, load_name) == [DAY_2, DAY_3]
+        assert store.apply_load(late, load_name) == [str(DAY_2), str(DAY_3)]
         assert_rows(
             store.metrics().drop("city_id"),
             [(DAY_1, 1, 1, 1, 5.0), (DAY_2, 2, 1, 1, 7.0), (DAY_3, 1, 0, 0, 0.0)],

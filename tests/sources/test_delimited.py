@@ -40,8 +40,8 @@ def test_quoted_text_survives_unchanged(load, ending):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_are_found_by_their_normalised_names(load, multiline):
-    text = "\N{ZERO WIDTH NO-BREAK SPACE}Avg Bill; ID ;note;Class\nbill;7;ignored;low\n"
-    dialect = Dialect(";", multiline, aliases={"class": "price"})
+    text = "\N{ZERO WIDTH NO-BREAK SPACE}Avg Bill; ID ;note;PRICE\nbill;7;ignored;low\n"
+    dialect = Dialect(";", multiline)
     loaded, _ = load("venue_prices", text, text, dialect=dialect, compress=True)
     assert loaded.columns == ["id", "price", "avg_bill"]
     assert_rows(loaded, [("7", "low", "bill")] * 2)
@@ -76,10 +76,6 @@ def test_files_with_different_headers_fail_instead_of_mixing_columns(load):
         load("venue_prices", "id,price,avg_bill\n1,a,b\n", "id,avg_bill,price\n1,b,a\n")
 
 
-def test_a_stored_table_is_brought_to_the_declared_names_and_order(spark, tmp_path):
-    stored = spark.createDataFrame([("b", "1", "a", 0)], ["Avg Bill", "ID", "price", "extra"])
-    stored.write.parquet(str(tmp_path / "venue_prices.parquet"))
-    source = read_source(Publisher(spark), str(tmp_path), "venue_prices", "parquet")
-    assert_rows(source, [("1", "a", "b")])
+def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="input format"):
         read_source(Publisher(spark), str(tmp_path), "venue_prices", "xlsx")
