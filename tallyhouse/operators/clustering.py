@@ -1,20 +1,22 @@
 """K-means over standardised numeric columns and one categorical column.
 
-The category stands for a 0/1 indicator per level. The indicators are never built: a centre keeps
-the share of each level, which is all that the Euclidean distance needs.
+The category stands for a 0/1 indicator per level. The indicators are never built: the Euclidean
+distance only needs each level's share of each cluster. Those shares stay in a table, so there may
+be any number of levels.
 
 A single k-means run often ends in a poor optimum, and restarts over a large table are costly. So
-the restarts are spent on a bounded grid summary, only to find good seeds. Lloyd's iterations
-then run over all rows, one aggregation each, and usually need just two or three.
+the restarts are spent on a grid summary of fixed size, only to find good seeds. Lloyd's
+iterations then run over all rows, and from such seeds they settle after very few.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import weighted_mean
 from tallyhouse.sources.scratch import materialize
 
 _GRID_STEP = 0.5
@@ -23,20 +25,8 @@ _RESTARTS = 24
 _MAX_ITERATIONS = 100
 # Iterations stop once no more than this share of the rows would change cluster.
 _SETTLED = 0.005
-
-
-@dataclass(frozen=True)
-class _Centre:
-    position: Sequence[float]
-    shares: dict[str, float]
-
-    def squared_distance(self, axes: Sequence[Column], level: Column) -> Column:
-        shares = F.map_from_arrays(F.lit(list(self.shares)), F.lit(list(self.shares.values())))
-        own_share = F.coalesce(F.try_element_at(shares, level), F.lit(0.0))
-        distance = 1 + sum(share**2 for share in self.shares.values()) - 2 * own_share
-        for axis, coordinate in zip(axes, self.position, strict=True):
-            distance += F.pow(axis - coordinate, 2)
-        return distance
+# A squared distance below this is floating-point error: the point lies on its centre.
+_ON_CENTRE = 1e-24
 
 
 def with_clusters(
@@ -44,111 +34,107 @@ def with_clusters(
 ) -> DataFrame:
     """Add each row's ``cluster``, from 0 to ``k`` − 1; the columns used must have no nulls.
 
-    Equal points share a cluster, and given ``k`` distinct points no cluster is empty. As with any
-    one-hot model, the centres grow with the number of levels of ``category``.
+    Equal points share a cluster, and given ``k`` distinct points no cluster is empty. ``df`` is
+    read three times, so pass a stored table; the iterations only read its distinct points.
     """
-    level = F.col(category).cast("string")
-    axes = _standardised(df, numeric)
-    names = [f"x{i}" for i in range(len(axes))]
-    located = df.select(level, *axes).toDF("level", *names)
-    weighted = located.groupBy("level", *names).agg(F.count("*").alias("weight"))
+    coordinates = _standardised(df, numeric)
+    axes = list(coordinates)
+    located = df.withColumns({"_level": F.col(category).cast("string"), **coordinates})
+    weighted = located.groupBy("_level", *axes).agg(F.count("*").alias("weight"))
     points = materialize(weighted, "points")
-    centres = _seeds(points, names, k, np.random.default_rng(seed))
-    if not centres:
+    if points.isEmpty():
         return df.withColumn("cluster", F.lit(0))
-    centres = _settle(points, names, centres, k)
-    return df.withColumn("cluster", _nearest(centres, axes, level)["cluster"])
+    seeds = _Centres(_seed_cells(points, axes, k, np.random.default_rng(seed)), axes)
+    return _settle(points, seeds, k).assign(located).select(*df.columns, "cluster")
 
 
-def _standardised(df: DataFrame, numeric: Sequence[str]) -> list[Column]:
-    """Each column scaled to mean 0 and standard deviation 1; a constant one becomes 0."""
+def _standardised(df: DataFrame, numeric: Sequence[str]) -> dict[str, Column]:
+    """An axis for each column, with mean 0 and standard deviation 1; all 0 if it is constant."""
     moments = df.agg(
         *[F.struct(F.avg(c), F.when(F.min(c) < F.max(c), F.stddev_pop(c))) for c in numeric]
     ).first()
-    return [
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(numeric, moments, strict=True)
-    ]
-
-
-def _nearest(centres: Sequence[_Centre], axes: Sequence[Column], level: Column) -> Column:
-    """The ``distance`` to the nearest centre and its number, ``cluster``."""
-    choices = [
-        F.struct(centre.squared_distance(axes, level).alias("distance"), F.lit(i).alias("cluster"))
-        for i, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*choices))
-
-
-def _weight_and_mean(names: Sequence[str]) -> list[Column]:
-    means = ", ".join(f"sum({name} * weight) / sum(weight)" for name in names)
-    return [F.sum("weight").alias("weight"), F.expr(f"array({means}) AS mean")]
-
-
-def _centre_of(parts: Sequence[Row]) -> _Centre:
-    """The centre of gravity of rows that each have a ``level``, a ``weight`` and a ``mean``."""
-    weights = [part.weight for part in parts]
-    total = sum(weights)
-    shares: dict[str, float] = {}
-    for part in parts:
-        shares[part.level] = shares.get(part.level, 0.0) + part.weight / total
-    position = np.average([part.mean for part in parts], axis=0, weights=weights)
-    return _Centre(position.tolist(), shares)
-
-
-def _settle(
-    points: DataFrame, names: Sequence[str], centres: list[_Centre], k: int
-) -> list[_Centre]:
-    """Lloyd's iterations; the centres returned give clusters whose means hardly move a row."""
-    axes, level = [F.col(name) for name in names], F.col("level")
-    previous, earlier = centres, F.lit(-1)
-    for _ in range(_MAX_ITERATIONS):
-        nearest = _nearest(centres, axes, level)
-        parts = (
-            points.withColumns({"nearest": nearest, "earlier": earlier})
-            .groupBy("nearest.cluster", "level")
-            .agg(
-                *_weight_and_mean(names),
-                F.expr("sum(if(nearest.cluster = earlier, 0, weight)) AS moved"),
-                F.max("nearest.distance").alias("reach"),
-            )
-            .collect()
+    return {
+        f"_axis{number}": (F.col(numeric[number]) - mean) / spread if spread else F.lit(0.0)
+        for number, (mean, spread) in enumerate(moments)
+    }
+
+
+def _merged(axes: Sequence[str]) -> list[Column]:
+    """Aggregates that merge weighted points into one at their centre of gravity."""
+    means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
+    return [F.sum("weight").alias("weight"), *means]
+
+
+class _Centres:
+    """The means of weighted points that have a ``cluster``."""
+
+    def __init__(self, members: DataFrame, axes: Sequence[str]) -> None:
+        parts = materialize(members.groupBy("cluster", "_level").agg(*_merged(axes)), "centres")
+        squared_shares = F.expr("sum(pow(weight, 2)) / pow(sum(weight), 2) AS squared_shares")
+        self.axes = axes
+        self.means = parts.groupBy("cluster").agg(*_merged(axes), squared_shares).collect()
+        self._levels = parts.groupBy("_level").agg(
+            F.map_from_entries(F.collect_list(F.struct("cluster", "weight"))).alias("_weights")
         )
-        filled = sorted({part.cluster for part in parts})
-        means = [_centre_of([part for part in parts if part.cluster == i]) for i in filled]
-        if len(means) < k and max(part.reach for part in parts) > 1e-24:
-            far = points.orderBy(nearest["distance"].desc(), "level", *names).first()
-            means.append(_Centre([far[name] for name in names], {far.level: 1.0}))
-            earlier = F.lit(-1)
-        elif sum(part.moved for part in parts) <= _SETTLED * sum(part.weight for part in parts):
-            return previous
-        else:
-            earlier = nearest["cluster"]
-        previous, centres = centres, means
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """Add the nearest centre's number, ``cluster``, and the squared ``_distance`` to it."""
+        choices = []
+        for mean in self.means:
+            share = f"coalesce(try_element_at(_weights, {mean.cluster}), 0) / {mean.weight}"
+            terms = [f"(1 - 2 * {share} + {mean.squared_shares}d)"]
+            terms += [f"pow({axis} - ({mean[axis]}d), 2)" for axis in self.axes]
+            choices.append(f"struct({' + '.join(terms)} AS _distance, {mean.cluster} AS cluster)")
+        return (
+            points.join(self._levels, "_level", "left")
+            .withColumn("_nearest", F.expr(f"array_min(array({', '.join(choices)}))"))
+            .select(*points.columns, "_nearest.*")
+        )
+
+
+def _settle(points: DataFrame, centres: _Centres, k: int) -> _Centres:
+    """Lloyd's iterations, until the means of the clusters would hardly move a row."""
+    for _ in range(_MAX_ITERATIONS):
+        members = centres.assign(points)
+        following = _Centres(members, centres.axes)
+        empty = set(range(k)) - {mean.cluster for mean in following.means}
+        strays = members.where(F.col("_distance") > _ON_CENTRE)
+        if empty and not strays.isEmpty():
+            farthest = strays.orderBy(F.desc("_distance"), *points.columns).limit(1)
+            founder = farthest.withColumn("cluster", F.lit(min(empty)))
+            following = _Centres(members.union(founder), centres.axes)
+        elif _share_moved(members, following) <= _SETTLED:
+            break
+        centres = following
     return centres
 
 
-def _seeds(
-    points: DataFrame, names: Sequence[str], k: int, random: np.random.Generator
-) -> list[_Centre]:
-    """The best of many restarts on the grid cells that weigh most on the k-means cost."""
-    influence = F.expr("weight * aggregate(mean, 1d, (total, x) -> total + x * x)")
-    grid = F.array(*[F.floor(F.col(name) / _GRID_STEP) for name in names])
+def _share_moved(members: DataFrame, centres: _Centres) -> float:
+    both = centres.assign(members.drop("_distance").withColumnRenamed("cluster", "earlier"))
+    moved = (F.col("cluster") != F.col("earlier")).cast("int")
+    return both.agg(weighted_mean(moved, "weight")).first()[0]
+
+
+def _seed_cells(
+    points: DataFrame, axes: Sequence[str], k: int, random: np.random.Generator
+) -> DataFrame:
+    """The grid cells that weigh most on the k-means cost, as the best restart clusters them."""
+    influence = F.col("weight") * (1 + sum(F.pow(axis, 2) for axis in axes))
+    grid = F.array(*[F.floor(F.col(axis) / _GRID_STEP) for axis in axes])
     cells = (
-        points.groupBy("level", grid.alias("grid"))
-        .agg(*_weight_and_mean(names))
-        .orderBy(influence.desc(), "level", "grid")
+        points.groupBy("_level", grid.alias("grid"))
+        .agg(*_merged(axes))
+        .orderBy(influence.desc(), "_level", "grid")
         .take(_SEED_CELLS)
     )
-    if not cells:
-        return []
-    cells.sort(key=lambda cell: (cell.level, cell.grid))
-    levels, level_numbers = np.unique([cell.level for cell in cells], return_inverse=True)
-    vectors = np.hstack([[cell.mean for cell in cells], np.eye(len(levels))[level_numbers]])
-    weights = np.array([cell.weight for cell in cells], dtype=float)
+    cells.sort(key=lambda cell: (cell["_level"], cell["grid"]))
+    columns = {name: [cell[name] for cell in cells] for name in ("_level", "weight", *axes)}
+    levels, level_numbers = np.unique(columns["_level"], return_inverse=True)
+    vectors = np.column_stack([*map(columns.get, axes), np.eye(len(levels))[level_numbers]])
+    weights = np.array(columns["weight"], dtype=float)
     runs = (_restart(vectors, weights, min(k, len(cells)), random) for _ in range(_RESTARTS))
     _, labels = min(runs, key=lambda run: run[0])
-    return [_centre_of([cells[i] for i in np.flatnonzero(labels == c)]) for c in np.unique(labels)]
+    return points.sparkSession.createDataFrame(pa.table({**columns, "cluster": labels}))
 
 
 def _restart(
@@ -158,7 +144,8 @@ def _restart(
     norms = (vectors**2).sum(axis=1)[:, None]
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.maximum(norms - 2 * vectors @ centres.T + (centres**2).sum(axis=1), 1e-30)
+        squared = norms - 2 * (vectors @ centres.T) + (centres**2).sum(axis=1)
+        return np.maximum(squared, _ON_CENTRE)
 
     picks, odds = [], weights
     for _ in range(k):

@@ -3,9 +3,9 @@
 Spark's ``percentile`` gathers all values of a group in one task. Here the input is scanned once,
 into a stored count of each distinct value. If those are few, a running count over each group
 finds the wanted ranks. If not, the ranks are homed in on: the running count is taken over coarse
-cells of a logarithmic scale, then over fine cells within the coarse ones that hold a rank, and
-only then over single values. The cells follow from the double format and not from the data, so a
-task never sorts more than about 2^23 rows of a group, whatever its size and shape.
+cells of a logarithmic scale, and only the cells that hold a rank are opened, by way of fine cells
+if they are crowded. The cells follow from the double format and not from the data, so a task never
+sorts more than about 2^23 rows of a group, whatever its size and shape.
 """
 
 from collections.abc import Sequence
@@ -57,13 +57,9 @@ class Distribution:
         if not percents or any(pct not in range(101) for pct in percents):
             raise ValueError(f"percents must be whole numbers from 0 to 100, not {percents!r}")
         percents = sorted({int(pct) for pct in percents})
-        # From here on a row is a range of values, from ``low`` to ``high``, with ``size`` rows.
+        # From here on a row is a range of values that starts at ``low`` and has ``size`` rows.
         values = self.counts.withColumn("grp", F.struct(*self.by, F.lit(0))).selectExpr(
-            "grp",
-            "value AS low",
-            "value AS high",
-            "frequency AS size",
-            "value * frequency AS amount",
+            "grp", "value AS low", "frequency AS size", "value * frequency AS amount"
         )
         ranks = [rank for pct in percents for rank in _neighbouring_ranks(pct)]
         few = self.counts.count() <= FEW_VALUES
@@ -114,25 +110,42 @@ def _count_through(ranges: DataFrame) -> DataFrame:
 
 
 def _home_in(values: DataFrame, ranks: Sequence[str]) -> DataFrame:
-    """What :func:`_count_through` gives, but only for the values close to the ``ranks``."""
+    """What :func:`_count_through` gives, but only for the values close to the ``ranks``.
+
+    The ranges still wanted are stored, so while groups are few the values are not shuffled.
+    """
     values = values.withColumn("cell", _cell(_COARSE_CELLS))
-    extent = [F.sum("size").alias("size"), F.min("low").alias("low"), F.max("high").alias("high")]
-    ranges = _count_through(
-        values.groupBy("grp", "cell").agg(*extent, F.sum("amount").alias("amount"))
+    cells = values.groupBy("grp", "cell").agg(*_extent(), F.sum("amount").alias("amount"))
+    wanted = materialize(_holding(_count_through(cells), ranks), "coarse-cells")
+    if not wanted.where(F.col("variety") > FEW_VALUES).isEmpty():
+        fine = _split(wanted, values, _cell(_FINE_CELLS))
+        wanted = materialize(_holding(fine, ranks), "fine-cells")
+    return _split(wanted, values, F.col("low"))
+
+
+def _split(ranges: DataFrame, values: DataFrame, part: Column) -> DataFrame:
+    """Cut ranges into smaller ones by ``part``, counting on from where each of them starts."""
+    parents = ranges.selectExpr(
+        "grp", "cell", "n", "total", "before AS skipped", "low AS lowest", "high AS highest"
     )
-    for finer in (_cell(_FINE_CELLS), F.col("low")):
-        wanted = _holding(ranges, ranks).selectExpr(
-            "grp", "cell", "n", "total", "before AS skipped", "low AS lowest", "high AS highest"
-        )
-        running = F.expr("sum(size) OVER (PARTITION BY grp, lowest ORDER BY low) - size")
-        ranges = (
-            values.join(wanted, ["grp", "cell"])
-            .where("low >= lowest AND low <= highest")
-            .groupBy("grp", "cell", "n", "total", "skipped", "lowest", finer.alias("part"))
-            .agg(*extent)
-            .withColumn("before", F.col("skipped") + running)
-        )
-    return ranges
+    running = F.expr("sum(size) OVER (PARTITION BY grp, lowest ORDER BY low) - size")
+    return (
+        values.join(parents, ["grp", "cell"])
+        .where("low >= lowest AND low <= highest")
+        .groupBy("grp", "cell", "n", "total", "skipped", "lowest", part.alias("part"))
+        .agg(*_extent())
+        .withColumn("before", F.col("skipped") + running)
+    )
+
+
+def _extent() -> list[Column]:
+    """Aggregates that merge single values into a range, with the ``variety`` of its values."""
+    return [
+        F.min("low").alias("low"),
+        F.max("low").alias("high"),
+        F.sum("size").alias("size"),
+        F.count("*").alias("variety"),
+    ]
 
 
 def _cell(cells_per_e: int) -> Column:

@@ -1,14 +1,16 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for; no result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only decide how well the jobs cope with size and skew.
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING_DEFAULTS = {
     # Split the hot partitions of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per city and day in memory instead of sorting the events behind them.
@@ -24,6 +26,10 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or start a session; ``settings`` win over the recommended ones."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Get or start a session; ``settings`` and the cluster's own win over the tuning defaults."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    for key, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -48,16 +48,15 @@ def embed(numbers: list[tuple], levels: list[str]) -> np.ndarray:
 
 def _distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     means = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-    return ((points[:, None] - means) ** 2).sum(axis=2)
+    return (points**2).sum(axis=1)[:, None] - 2 * (points @ means.T) + (means**2).sum(axis=1)
 
 
 def assert_good_clustering(points: np.ndarray, clusters: list[int], k: int) -> None:
     """All ``k`` clusters are used, they have settled, and ten k-means runs do no better."""
     labels = np.array(clusters)
     assert set(clusters) == set(range(k))
-    assert len({(*point, label) for point, label in zip(points, labels, strict=True)}) == len(
-        np.unique(points, axis=0)
-    )
+    distinct = [point.tobytes() for point in points]
+    assert len(set(zip(distinct, clusters, strict=True))) == len(set(distinct))
     distances = _distances_to_means(points, labels)
     own = distances[np.arange(len(points)), labels]
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.98
@@ -68,8 +67,9 @@ def assert_good_clustering(points: np.ndarray, clusters: list[int], k: int) -> N
         while apart.shape[1] < k:
             seed = random.choice(points, p=apart.min(axis=1) / apart.min(axis=1).sum())
             apart = np.column_stack([apart, ((points - seed) ** 2).sum(axis=1)])
-        for _ in range(60):
-            apart = _distances_to_means(points, apart.argmin(axis=1))
+        earlier = None
+        while not np.array_equal(earlier, earlier := apart.argmin(axis=1)):
+            apart = _distances_to_means(points, earlier)
         costs.append(apart.min(axis=1).sum())
     assert own.sum() <= 1.05 * min(costs) + 1e-9
 

@@ -75,6 +75,13 @@ def test_clustering_finds_a_good_optimum_despite_outliers_and_a_hot_point(spark)
     assert_good(found)
 
 
+def test_clustering_copes_with_more_levels_than_its_seeds_can_cover(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.clustering._SEED_CELLS", 150)
+    random = np.random.default_rng(3)
+    rows = [(random.normal(), random.normal(), str(i % 3 and i)) for i in range(300)]
+    assert_good(cluster(spark, rows))
+
+
 def test_five_distinct_points_fill_five_clusters_even_if_they_almost_coincide(spark):
     close = [(i * 1e-3, 2.0, "a") for i in range(4)]
     assert_good(cluster(spark, close * 3 + [(1000.0, 2.0, "a")]))

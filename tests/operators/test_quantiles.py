@@ -13,10 +13,10 @@ from tests.comparison import assert_rows
 PERCENTS = (0, 1, 25, 50, 99, 100)
 
 
-@pytest.fixture(autouse=True, params=["sorted at once", "homed in on"])
-def either_way(request, monkeypatch):
-    if request.param == "homed in on":
-        monkeypatch.setattr(quantiles, "FEW_VALUES", 0)
+@pytest.fixture(autouse=True, params=[quantiles.FEW_VALUES, 2500, 0], ids=["no", "coarse", "fine"])
+def cells(request, monkeypatch):
+    """Lowers the limit, so that small inputs also take the ways meant for large ones."""
+    monkeypatch.setattr(quantiles, "FEW_VALUES", request.param)
 
 
 def by_sorting(values, pct):
