@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.salting import attach_salted, hot_among_counted
 from tallyhouse.sources.names import quoted
+from tallyhouse.sources.scratch import materialize
 
 
 def count_copies(df: DataFrame) -> DataFrame:
@@ -28,5 +29,9 @@ def duplicate_audit(df: DataFrame) -> DataFrame:
 
 def duplicates_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every member of every group of rows that share ``keys``, with its ``group_size``."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
-    return attach(df, sizes.where(F.col("group_size") > 1), keys)
+    # The hash only gives a hot group a single value to be known by; the keys still decide.
+    rows, group = df.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
+    repeated = materialize(sizes.where(F.col("group_size") > 1), "repeated-keys")
+    hot = hot_among_counted(repeated, "_hash", "group_size")
+    return attach_salted(rows, repeated, group, hot=hot).drop("_hash")

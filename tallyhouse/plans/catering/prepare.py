@@ -11,7 +11,7 @@ from tallyhouse.functions.parsing import parse_price
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.text import contains_phrase
 from tallyhouse.operators.cleaning import blanks_to_null
-from tallyhouse.operators.joins import attach
+from tallyhouse.operators.salting import attach_salted, hot_values
 
 # How the text of an average bill and of the price of a cappuccino begins.
 PRICE_LABELS = {
@@ -48,8 +48,9 @@ def normalise_venues(venues: DataFrame) -> DataFrame:
 
 def merge_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per venue: each directory row with each of its price records, or with nulls."""
-    records = parse_prices(prices).where(known("id"))
-    merged = attach(normalise_venues(venues), records, ["id"], "left")
+    directory, records = normalise_venues(venues), parse_prices(prices).where(known("id"))
+    hot_ids = hot_values(directory, "id"), hot_values(records, "id")
+    merged = attach_salted(directory, records, ["id"], "left", *hot_ids)
     return merged.select(*[name for name in merged.columns if name != "is_24_7"], "is_24_7")
 
 
@@ -66,4 +67,6 @@ def count_venues(venues: DataFrame, prices: DataFrame, *price_columns: str) -> D
         .groupBy("id", *price_columns)
         .agg(F.count("*").alias(COPIES))
     )
-    return attach(normalise_venues(venues), records, ["id"], "left").fillna({COPIES: 1})
+    directory = normalise_venues(venues)
+    counted = attach_salted(directory, records, ["id"], "left", hot_values(directory, "id"))
+    return counted.fillna({COPIES: 1})

@@ -46,9 +46,10 @@ class DailyStore:
         """Merge a load of events into the store, and return the days refreshed, as ISO text."""
         if not load_name.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a load is named with letters, digits, - and _, not {load_name!r}")
-        # Sorted by day, so that Parquet's statistics let a refresh skip all other days.
-        activity = prepare.activity(events).sortWithinPartitions("log_date")
-        stored = write_table(activity, f"{self.activity_path}/load={load_name}")
+        # A refresh skips other months by their folders and other days by Parquet's statistics.
+        activity = prepare.activity(events).withColumn("month", F.trunc("log_date", "month"))
+        load_path = f"{self.activity_path}/load={load_name}"
+        stored = write_table(activity.sortWithinPartitions("month", "log_date"), load_path, "month")
         # As text, because a mistyped year need not survive the trip through a Python date.
         dates = stored.select("log_date").distinct().select(F.col("log_date").cast("string"))
         days = sorted(row.log_date for row in dates.collect())
@@ -60,6 +61,8 @@ class DailyStore:
         return read_if_present(self.spark, self.metrics_path, METRICS_SCHEMA)
 
     def _refresh(self, all_loads: DataFrame, days: Sequence[str]) -> None:
-        is_touched = F.col("log_date").isin([F.lit(day).cast("date") for day in days])
-        touched = all_loads.where(is_touched).drop("load").distinct()
-        replace_partitions(daily_metrics(touched), self.metrics_path, "log_date")
+        dates = [F.lit(day).cast("date") for day in days]
+        months = [F.trunc(day, "month") for day in dates]
+        touched = all_loads.where(F.col("month").isin(months) & F.col("log_date").isin(dates))
+        metrics = daily_metrics(touched.drop("load", "month").distinct())
+        replace_partitions(metrics, self.metrics_path, "log_date")

@@ -12,6 +12,7 @@ from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tallyhouse.operators.outliers import fence_columns, outside_fences
+from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.reshaping import fan_out, fill_series
 from tallyhouse.plans.delivery import prepare
 from tallyhouse.plans.delivery.prepare import city_names, is_order
@@ -131,7 +132,7 @@ def estimated_active_users(events: DataFrame) -> DataFrame:
     Only the daily sketches are made from events; the coarser ones are their unions.
     """
     days = (
-        events.where(known("user_id", "log_date"))
+        pooled(events.where(known("user_id", "log_date")))
         .groupBy("city_id", "log_date")
         .agg(distinct_sketch("user_id").alias("users"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import finite, percent, round_measure
 from tallyhouse.functions.sketches import approximate_percentiles
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.quantiles import medians
 from tallyhouse.operators.regression import least_squares
 from tallyhouse.operators.reshaping import fan_out
@@ -121,4 +122,4 @@ def estimated_trim_limits(flats: DataFrame) -> DataFrame:
             )
             for index, pct in enumerate(rule.percents)
         ]
-    return flats.agg(F.array(*limits).alias("limits")).select(F.inline("limits"))
+    return pooled(flats).agg(F.array(*limits).alias("limits")).select(F.inline("limits"))

@@ -10,6 +10,7 @@ from tallyhouse.functions.sketches import (
     distinct_sketch,
 )
 from tallyhouse.operators.joins import with_totals
+from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.reshaping import with_overall
 from tallyhouse.sources.tables import code_list
@@ -194,7 +195,7 @@ def amount_percentiles(
 def estimated_item_profile(purchases: DataFrame) -> DataFrame:
     """Each item's buyers and the quartiles of its paid amounts, from sketches of fixed size."""
     items = (
-        purchases.where(is_paid())
+        pooled(purchases.where(is_paid()))
         .groupBy("item_code")
         .agg(
             F.count("*").alias("n"),

@@ -8,6 +8,12 @@ from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.names import require_columns, snake_case
 from tallyhouse.sources.schemas import ALIASES, SCHEMAS
 
+# Whatever the cluster's defaults: replace every partition, and mark a finished write.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def table_path(folder: str, name: str, extension: str = "parquet") -> str:
     """Where a table lies; the path may be one file or a folder of files."""
@@ -40,9 +46,9 @@ def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     return tables
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table and return a frame that reads what was written."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, *partitions: str, mode: str = "overwrite") -> DataFrame:
+    """Write or wholly replace a Parquet table, and return a frame that reads it."""
+    df.write.options(**_WHOLE_TABLE).parquet(path, mode, list(partitions))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.tables import read_if_present, replace_partitions, table_path
+from tallyhouse.sources.tables import read_if_present, replace_partitions, table_path, write_table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -101,8 +101,4 @@ class LiveTable:
         touched = batch.agg(F.collect_set(shard)).first()[0]
         stored = self._read_shards(batch.sparkSession, table).where(F.col(_SHARD).isin(touched))
         merged = self.merge(stored.drop(_SHARD), batch)
-        (
-            merged.withColumns({_SHARD: shard, "batch": F.lit(number)})
-            .write.option("partitionOverwriteMode", "static")
-            .parquet(staging, mode="overwrite", partitionBy="batch")
-        )
+        write_table(merged.withColumns({_SHARD: shard, "batch": F.lit(number)}), staging, "batch")

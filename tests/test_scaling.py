@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import entry_points
-from tallyhouse.operators.duplicates import duplicates_on
+from tallyhouse.operators.joins import with_group_sum
 from tests.comparison import assert_rows
 from tests.plan_shapes import explained, final_plan, settings
 
@@ -57,10 +57,10 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
 
 def test_a_key_with_a_third_of_the_rows_is_split_when_it_meets_its_aggregate(spark):
     key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
-    rows = spark.range(0, 90_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    wide = rows.withColumn("text", F.sha2(F.col("payload").cast("string"), 256))
+    rows = spark.range(0, 90_000, numPartitions=8).select("id", key)
+    wide = rows.withColumn("text", F.sha2(F.col("id").cast("string"), 256))
     with settings(spark, NOTHING_IS_SMALL):
-        assert "skew=true" in final_plan(duplicates_on(wide, ["key"]))
+        assert "skew=true" in final_plan(with_group_sum(wide, "id", "total", ["key"]))
 
 
 def test_the_widest_generated_code_stays_small_enough_for_the_jit(spark, sample_dir):
