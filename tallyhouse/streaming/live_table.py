@@ -85,20 +85,15 @@ class LiveTable:
     def _apply(self, spark: SparkSession, output_dir: str, batch: DataFrame, number: int) -> None:
         table = table_path(output_dir, self.name)
         staging = table_path(output_dir, self.name, "staging")
-        if exists(spark, f"{staging}/batch={number}") and exists(spark, f"{staging}/_SUCCESS"):
-            # The stream only saves the state of a batch whose rows were read.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            batch.persist()
-            try:
-                self._stage(batch, number, table, staging)
-            finally:
-                batch.unpersist()
+        # Always read the batch, and only once: the stream saves its state as the rows go by.
+        changed = write_table(batch, table_path(output_dir, self.name, "changes"))
+        if not all(exists(spark, f"{staging}/{part}") for part in (f"batch={number}", "_SUCCESS")):
+            self._stage(changed, number, table, staging)
         replace_partitions(self._read_shards(spark, staging), table, _SHARD)
 
-    def _stage(self, batch: DataFrame, number: int, table: str, staging: str) -> None:
+    def _stage(self, changed: DataFrame, number: int, table: str, staging: str) -> None:
         shard = F.expr(self.shard).cast("int")
-        touched = batch.agg(F.collect_set(shard)).first()[0]
-        stored = self._read_shards(batch.sparkSession, table).where(F.col(_SHARD).isin(touched))
-        merged = self.merge(stored.drop(_SHARD), batch)
+        touched = changed.agg(F.collect_set(shard)).first()[0]
+        stored = self._read_shards(changed.sparkSession, table).where(F.col(_SHARD).isin(touched))
+        merged = self.merge(stored.drop(_SHARD), changed)
         write_table(merged.withColumns({_SHARD: shard, "batch": F.lit(number)}), staging, "batch")
