@@ -42,6 +42,8 @@ _RANGE = {"nargs": 2, "metavar": ("FIRST", "LAST")}
 # The flags that a command gets for each keyword parameter of its function.
 _FLAGS = {
     "city": {"--city": {}},
+    "centre": {"--centre": {"help": "the district to look at on its own"}},
+    "top": {"--top": {"type": int, "help": "the length of the list"}},
     "days": {"--days": {"type": int, "help": "how many days to report"}},
     "period": {"--period": {**_RANGE, "type": date.fromisoformat}},
     "years": {"--years": {**_RANGE, "type": int}},

@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.predicates import known
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.sources.names import quoted
-from tallyhouse.sources.scratch import materialize
 
 _IS_FINITE = "abs({0}) < double('inf')"
 _IS_FILLED = {"string": "{0} != ''", "double": _IS_FINITE, "float": _IS_FINITE}
@@ -27,15 +28,14 @@ def impute_group_means(df: DataFrame, flags: Mapping[str, str], by: Sequence[str
     """Fill nulls with the mean of the known values in the same group.
 
     ``flags`` maps each column to fill to a new column that says where a mean was put in. A gap
-    stays if the row has a null key or its group has no known value. The means are stored first,
-    so that while they are few they are broadcast and the rows are not shuffled.
+    stays if the row has a null key or its group has no known value.
     """
-    averages = [F.avg(name).alias(f"_mean_{name}") for name in flags]
-    means = materialize(df.groupBy(*by).agg(*averages), "group-means")
+    averages = [F.when(known(*by), F.avg(name)).alias(f"_mean_{name}") for name in flags]
+    means = df.groupBy(*by).agg(F.count("*").alias("_rows"), *averages)
     changes = {}
     for name, flag in flags.items():
         value, mean = F.col(name), F.col(f"_mean_{name}")
         changes[name] = F.coalesce(value, mean)
         changes[flag] = value.isNull() & mean.isNotNull()
-    filled = df.join(means, list(by), "left").withColumns(changes)
+    filled = with_group_figures(df, means, by, "left", group_size="_rows").withColumns(changes)
     return filled.select(*df.columns, *flags.values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
-from tallyhouse.operators.salting import attach_salted, hot_among_counted
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.sources.names import quoted
 from tallyhouse.sources.scratch import materialize
 
@@ -27,11 +27,23 @@ def duplicate_audit(df: DataFrame) -> DataFrame:
     return counts.withColumn("duplicate_percent", percent("duplicate_rows", "row_count"))
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """The rows of :func:`count_copies` that repeat, for a stored table that should have none.
+
+    A hash of each row is shuffled in place of the row. Only rows that share their hash with
+    another are then compared in full, so a collision costs time but never changes the answer.
+    """
+    row_hash = F.xxhash64(*map(quoted, df.columns))
+    shared = df.groupBy(row_hash.alias("_hash")).count().where(F.col("count") > 1)
+    suspects = materialize(shared.select("_hash"), "shared-hashes")
+    if suspects.isEmpty():
+        return count_copies(df.limit(0))
+    compared = count_copies(df.join(suspects, row_hash == F.col("_hash"), "left_semi"))
+    return compared.where(F.col("copies") > 1)
+
+
 def duplicates_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every member of every group of rows that share ``keys``, with its ``group_size``."""
-    # The hash only gives a hot group a single value to be known by; the keys still decide.
-    rows, group = df.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size"))
-    repeated = materialize(sizes.where(F.col("group_size") > 1), "repeated-keys")
-    hot = hot_among_counted(repeated, "_hash", "group_size")
-    return attach_salted(rows, repeated, group, hot=hot).drop("_hash")
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    repeated = sizes.where(F.col("group_size") > 1)
+    return with_group_figures(df, repeated, keys, group_size="group_size")

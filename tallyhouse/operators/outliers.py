@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, sum_or_zero
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.operators.joins import attach, with_totals
 from tallyhouse.operators.quantiles import Distribution, column_percentiles
-from tallyhouse.sources.scratch import materialize
 
 # How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_REACH = 1.5
@@ -69,14 +69,12 @@ def outside_fences(value: str) -> Column:
 def flag_outliers(
     df: DataFrame, value: str, by: Sequence[str], reach: float = FENCE_REACH
 ) -> DataFrame:
-    """Add the fences of each row's group and ``is_outlier``; a group of one has no outlier.
-
-    The fences are stored first, so that while groups are few the rows are not shuffled.
-    """
+    """Add the fences of each row's group and ``is_outlier``; a group of one has no outlier."""
     quartiles = Distribution(df, value, by).percentiles([25, 75])
-    fences = fence_columns(F.col("p25"), F.col("p75"), reach)
-    stored = materialize(quartiles.withColumns(fences).select(*by, *fences), "fences")
-    return attach(df, stored, by).withColumn("is_outlier", outside_fences(value))
+    columns = fence_columns(F.col("p25"), F.col("p75"), reach) | {"_rows": F.col("n")}
+    fences = quartiles.withColumns(columns).select(*by, *columns)
+    fenced = with_group_figures(df, fences, by, group_size="_rows").drop("_rows")
+    return fenced.withColumn("is_outlier", outside_fences(value))
 
 
 def box_plot(

@@ -9,9 +9,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent
+from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.functions.text import is_placeholder
+from tallyhouse.operators.joins import with_totals
 from tallyhouse.sources.names import quoted
+from tallyhouse.sources.scratch import materialize
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
@@ -80,48 +82,41 @@ def nullity_correlation(df: DataFrame) -> DataFrame:
     """For every two columns, the Pearson correlation of their being null.
 
     Columns that are null in no row or in every row are left out. Rows are first reduced to their
-    patterns of gaps; what is left after the second aggregation is bounded by the schema's width.
+    patterns of gaps, so the pairs of columns are only formed once per pattern.
     """
-    names = sorted(df.columns)
-    # An extra position, present in every pattern, turns "null together with it" into plain null
-    # counts, and its pairing with itself into the row count.
-    always = len(names)
-    gaps = [f"if({quoted(name)} IS NULL, '{i}', null)" for i, name in enumerate(names)]
-    together = (
-        df.groupBy(F.expr(f"concat_ws(',', {', '.join(gaps)}, '{always}') AS pattern"))
-        .count()
-        .selectExpr("count", "cast(split(pattern, ',') AS array<int>) AS gaps")
-        # Outer, or Spark would build each row's pattern twice, to test that it is not empty.
-        .selectExpr("count", "gaps", "posexplode_outer(gaps) AS (skipped, a)")
-        .selectExpr("count", "a", "explode(slice(gaps, skipped + 1, size(gaps))) AS b")
-        .groupBy(F.expr(f"a * {always + 1} + b AS pair"))
-        .agg(F.sum("count").alias("rows"))
-        .selectExpr("map_from_entries(collect_list(struct(pair, rows))) AS together")
-    )
+    is_null = ", ".join(f"{quoted(name)} IS NULL" for name in df.columns)
+    patterns = materialize(df.groupBy(F.expr(f"array({is_null}) AS gaps")).count(), "gap-patterns")
+    columns = F.explode(F.map_from_arrays(F.lit(df.columns), "gaps"))
+    missing, other = F.col("missing"), F.col("other")
 
-    def null_in(a: str | int, b: str | int) -> str:
-        rows = f"try_element_at(together, {a} * {always + 1} + {b})"
-        return f"cast(coalesce({rows}, 0) AS decimal(18, 0))"
+    # Counts are taken as decimals: their products overflow a long and must cancel exactly.
+    def rows_where(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count"))).cast("decimal(18,0)")
 
     pairs = (
-        together.selectExpr("together", f"explode(sequence(0, {always - 1})) AS a")
-        .selectExpr("*", f"explode(sequence(a, {always - 1})) AS b")
-        .selectExpr(
-            "a",
-            "b",
-            f"{null_in(always, always)} AS n",
-            f"{null_in('a', always)} AS in_a",
-            f"{null_in('b', always)} AS in_b",
-            f"{null_in('a', 'b')} AS in_both",
+        patterns.select("*", columns.alias("missing", "is_missing"))
+        .where("is_missing")
+        .select("count", "missing", columns.alias("other", "also_missing"))
+        .groupBy(
+            F.least(missing, other).alias("column_a"), F.greatest(missing, other).alias("column_b")
+        )
+        .agg(
+            rows_where(missing < other).alias("in_a"),
+            rows_where(missing > other).alias("in_b"),
+            rows_where((missing < other) & F.col("also_missing")).alias("in_both"),
         )
-        .where("a < b AND in_a > 0 AND in_a < n AND in_b > 0 AND in_b < n")
     )
-    spread = "sqrt(double(in_a * (n - in_a)) * double(in_b * (n - in_b)))"
-    return pairs.select(
-        _nth(names, "a").alias("column_a"),
-        _nth(names, "b").alias("column_b"),
-        F.col("in_both").cast("bigint").alias("both_missing"),
-        F.expr(f"double(n * in_both - in_a * in_b) / {spread} AS correlation"),
+    n, in_a, in_b, in_both = map(F.col, ("n", "in_a", "in_b", "in_both"))
+    spread = (in_a * (n - in_a)).cast("double") * (in_b * (n - in_b)).cast("double")
+    return (
+        with_totals(pairs, patterns.agg(rows_where(F.lit(True)).alias("n")))
+        .where(spread > 0)
+        .select(
+            "column_a",
+            "column_b",
+            in_both.cast("bigint").alias("both_missing"),
+            ((n * in_both - in_a * in_b).cast("double") / F.sqrt(spread)).alias("correlation"),
+        )
     )
 
 

@@ -1,11 +1,16 @@
-"""Top lists, and ranks over tables too large to order in one task."""
+"""Top lists, and ranks and running sums over tables too large to order in one task.
+
+A window without partitions would send every row through one task. Here the rows are sorted into
+slices in parallel, and each slice only needs to know what the slices before it add up to.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
+from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.sources.scratch import materialize
 
 
@@ -19,29 +24,48 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3 and so on in the given order.
-
-    The rows are sorted into slices in parallel and stored, which fixes the slices for good. A
-    row's position is then its offset in its slice plus the sizes of the slices before it.
-    """
-    sliced = materialize(
-        df.orderBy(*order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        ),
-        "sorted",
-    )
+    """Number all rows 1, 2, 3 and so on in the given order, which must end with a key."""
+    sliced = _sorted_slices(df, order)
     slices = sliced.groupBy("_slice").agg(
         F.count("*").alias("size"), F.max("_serial").alias("last_serial")
     )
     last_position = F.sum("size").over(Window.orderBy("_slice"))
     shifts = slices.select("_slice", (last_position - F.col("last_serial")).alias("_shift"))
-    # One row per shuffle partition, however large the table.
-    return sliced.join(F.broadcast(shifts), "_slice").select(
-        *df.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    return _shifted(sliced, shifts, F.col("_serial"), name)
+
+
+def with_running_sum(
+    df: DataFrame, value: str, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row; ``order`` must end with a key."""
+    sliced = _sorted_slices(df, order)
+    slices = sliced.groupBy("_slice").agg(sum_or_zero(value).alias("total"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = slices.select("_slice", F.zeroifnull(F.sum("total").over(earlier)).alias("_shift"))
+    in_slice = F.sum(F.zeroifnull(value)).over(Window.partitionBy("_slice").orderBy("_serial"))
+    return _shifted(sliced, shifts, in_slice, name)
 
 
 def with_dense_rank(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Rank all rows by ``value``, highest first and null last; equal values share a rank."""
-    ranks = with_position(df.select(value).distinct(), [F.desc(value)], name)
-    return attach(df, ranks, [value])
+    """Rank all rows by ``value``, highest first and null last; equal values share a rank.
+
+    ``df`` is read twice, so store it first if it is costly.
+    """
+    values = df.groupBy(value).agg(F.count("*").alias("_rows"))
+    ranks = with_position(values, [F.desc(value)], name)
+    return with_group_figures(df, ranks, [value], group_size="_rows").drop("_rows")
+
+
+def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows with their ``_slice``, and a ``_serial`` that rises by 1 within a slice.
+
+    They are stored, because sorting again might cut the slices elsewhere.
+    """
+    numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(df.orderBy(*order).withColumns(numbers), "sorted")
+
+
+def _shifted(sliced: DataFrame, shifts: DataFrame, in_slice: Column, name: str) -> DataFrame:
+    # One shift per shuffle partition, however large the table, so they are safe to broadcast.
+    joined = sliced.join(F.broadcast(shifts), "_slice")
+    return joined.withColumn(name, in_slice + F.col("_shift")).drop("_slice", "_serial", "_shift")

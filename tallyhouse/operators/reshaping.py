@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -35,6 +35,12 @@ def with_overall(df: DataFrame, key: str, scope: str) -> DataFrame:
     return doubled.withColumn(key, F.when(F.col("scope") == scope, F.col(key)))
 
 
+def one_row(spark: SparkSession, values: Mapping[str, object], data_type: str) -> DataFrame:
+    """Named values of one type, such as observed counts, as the columns of a single row."""
+    columns = [F.lit(value).cast(data_type).alias(name) for name, value in values.items()]
+    return spark.range(0, 1, numPartitions=1).select(*columns)
+
+
 def with_blank_row(df: DataFrame) -> DataFrame:
     """Add a row of nulls, so that a grand total appears even when there is no input."""
     blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in df.schema]

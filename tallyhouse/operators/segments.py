@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import attach
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.group_figures import with_group_figures
 
 MID = "mid"
 NICHE = "niche"
@@ -19,6 +18,10 @@ class SizeLimits:
     mid_from: int = 35
     mid_to: int = 120
 
+    def __post_init__(self) -> None:
+        if self.mid_from > self.mid_to:
+            raise ValueError(f"middling sizes cannot run from {self.mid_from} to {self.mid_to}")
+
     def choose(self, size: Column, mass: Column | str, mid: str, niche: str) -> Column:
         """Whichever of the three values goes with the class of ``size``."""
         return F.when(size > self.mid_to, mass).when(size >= self.mid_from, mid).otherwise(niche)
@@ -31,10 +34,9 @@ def key_segments(df: DataFrame, key: str, limits: SizeLimits) -> DataFrame:
 
 
 def collapse_rare(df: DataFrame, key: str, limits: SizeLimits) -> DataFrame:
-    """Add each row's ``segment``.
-
-    The long tail needs no entry in the mapping, since it is the default. The rest is stored
-    first, so that while it is small it is broadcast and the rows are not shuffled.
-    """
-    common = key_segments(df, key, limits).where(F.col("segment") != NICHE).drop("size")
-    return attach(df, materialize(common, "segments"), [key], "left").fillna({"segment": NICHE})
+    """Add each row's ``segment``. The long tail is the default, so it stays out of the join."""
+    segments = key_segments(df, key, limits).withColumnRenamed("size", "_rows")
+    common = segments.where(F.col("_rows") >= limits.mid_from)
+    mapped = with_group_figures(df, common, [key], "left", group_size="_rows")
+    segment = F.when(F.col("_rows").isNull(), NICHE).otherwise(F.col("segment"))
+    return mapped.withColumn("segment", segment).drop("_rows")

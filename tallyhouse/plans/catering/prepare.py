@@ -11,6 +11,7 @@ from tallyhouse.functions.parsing import parse_price
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.text import contains_phrase
 from tallyhouse.operators.cleaning import blanks_to_null
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.operators.salting import attach_salted, hot_values
 
 # How the text of an average bill and of the price of a cappuccino begins.
@@ -59,7 +60,8 @@ def count_venues(venues: DataFrame, prices: DataFrame, *price_columns: str) -> D
 
     Price records that agree in ``price_columns`` are merged before the join, and ``copies`` says
     how many venues a row stands for. An id that repeats in both files thus multiplies a number
-    instead of the rows.
+    instead of the rows. Without ``price_columns``, only the ids with several records change
+    anything, and the others stay out of the join.
     """
     records = (
         parse_prices(prices)
@@ -67,6 +69,7 @@ def count_venues(venues: DataFrame, prices: DataFrame, *price_columns: str) -> D
         .groupBy("id", *price_columns)
         .agg(F.count("*").alias(COPIES))
     )
-    directory = normalise_venues(venues)
-    counted = attach_salted(directory, records, ["id"], "left", hot_values(directory, "id"))
+    if not price_columns:
+        records = records.where(F.col(COPIES) > 1)
+    counted = with_group_figures(normalise_venues(venues), records, ["id"], "left")
     return counted.fillna({COPIES: 1})

@@ -26,9 +26,11 @@ def venue_implicit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.implicit_duplicates(venues_merged(spark, data_dir))
 
 
-def venue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def venue_distribution(
+    spark: SparkSession, data_dir: str, centre: str = reports.CENTRAL_DISTRICT
+) -> DataFrame:
     """What kinds of venues there are, and where."""
-    return reports.venue_shares(_counted(spark, data_dir))
+    return reports.venue_shares(_counted(spark, data_dir), centre)
 
 
 def venue_chain_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +48,9 @@ def venue_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rating_means(_counted(spark, data_dir, "price"))
 
 
-def venue_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen largest chains and how they are rated."""
-    return reports.top_chains(_counted(spark, data_dir))
+def venue_top_chains(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
+    """The largest chains and how they are rated."""
+    return reports.top_chains(_counted(spark, data_dir), top)
 
 
 def venue_bill_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

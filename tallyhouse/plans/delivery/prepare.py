@@ -69,9 +69,15 @@ def user_days(active: DataFrame, *by: str) -> DataFrame:
 
 
 def first_channels(events: DataFrame) -> DataFrame:
-    """The ``channel`` of each user's earliest event that has one; ties go to the smaller name."""
+    """The ``channel`` of each user's earliest event that has one; ties go to the smaller name.
+
+    Spark sorts its input to find the least of a pair, so the events are first reduced, by hashing,
+    to one row per user and channel.
+    """
     return (
         events.where(known("user_id", "event_time", "channel"))
+        .groupBy("user_id", "channel")
+        .agg(F.min("event_time").alias("event_time"))
         .groupBy("user_id")
         .agg(F.min(F.struct("event_time", "channel"))["channel"].alias("channel"))
     )

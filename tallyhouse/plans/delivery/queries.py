@@ -24,31 +24,39 @@ def delivery_dau(
     return reports.ordering_users(events, period).orderBy("log_date").limit(days)
 
 
-def delivery_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_conversion(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """How many of the users who show up go on to order."""
     events, lookups = read_tables(spark, data_dir, "delivery_events", "lookups")
-    return reports.conversion(events, lookups, STUDY_PERIOD)
+    return reports.conversion(events, lookups, period)
 
 
-def delivery_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_average_check(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Whether buyers and orders are becoming more valuable."""
     events, lookups = read_tables(spark, data_dir, "delivery_events", "lookups")
-    return reports.average_check(events, lookups, STUDY_PERIOD)
+    return reports.average_check(events, lookups, period)
 
 
-def delivery_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_retention_cohorts(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Whether new users come back."""
-    return reports.retention_cohorts(_events(spark, data_dir), STUDY_PERIOD)
+    return reports.retention_cohorts(_events(spark, data_dir), period)
 
 
-def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_funnel(spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD) -> DataFrame:
     """Where visitors are lost between the main page and an order."""
-    return reports.funnel(_events(spark, data_dir), STUDY_PERIOD)
+    return reports.funnel(_events(spark, data_dir), period)
 
 
-def delivery_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_metric_anomalies(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """The days on which unusually many or few customers ordered in a city."""
-    return reports.dau_anomalies(_events(spark, data_dir), STUDY_PERIOD)
+    return reports.dau_anomalies(_events(spark, data_dir), period)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +64,23 @@ def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.estimated_active_users(_events(spark, data_dir))
 
 
-def delivery_customer_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_customer_ltv(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """What each customer spent in the period."""
-    return value.customer_values(prepare.priced_orders(_events(spark, data_dir), STUDY_PERIOD))
+    return value.customer_values(prepare.priced_orders(_events(spark, data_dir), period))
 
 
-def delivery_ltv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_ltv_by_channel(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Which channels bring valuable customers."""
-    return value.ltv_by_channel(_events(spark, data_dir), STUDY_PERIOD)
+    return value.ltv_by_channel(_events(spark, data_dir), period)
 
 
-def delivery_acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_acquisition_payback(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Whether, and when, each channel earns back its ``advertising_spend``."""
     events, spend = read_tables(spark, data_dir, "delivery_events", "advertising_spend")
-    return value.acquisition_payback(events, spend, STUDY_PERIOD)
+    return value.acquisition_payback(events, spend, period)

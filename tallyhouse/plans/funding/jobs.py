@@ -1,19 +1,17 @@
 """Loading, cleaning and studying the company export, as repeatable jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallyhouse.operators.joins import with_totals
 from tallyhouse.operators.profiling import column_profile, nullity_correlation, row_loss
-from tallyhouse.operators.reshaping import report_cells
+from tallyhouse.operators.reshaping import one_row, report_cells
 from tallyhouse.plans.funding import prepare, reports, returns
-from tallyhouse.sources.delimited import Dialect, load_delimited, read_source
+from tallyhouse.sources.delimited import DIALECTS, Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_checked
 
-EXPORT_DIALECT = Dialect(separator=";")
-
 REPORT_KEYS = {
     "funding_duration_groups": ["funding_group"],
     "funding_typical_range": [],
@@ -31,7 +29,7 @@ def load_export(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    dialect: Dialect = EXPORT_DIALECT,
+    dialect: Dialect = DIALECTS["investments"],
 ) -> DataFrame:
     """Publish ``investments.csv`` as the typed table ``funding_typed``, and return it.
 
@@ -49,13 +47,17 @@ def load_export(
 
 
 def funding_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Return the clean companies, and publish what cleaning removed and which gaps it left."""
+    """Publish the clean companies, what cleaning removed and the gaps it left; return the first.
+
+    The removed rows are counted on their way out, so the export is read and shuffled once.
+    """
+    publisher, counts = Publisher(spark, output_dir), Observation()
     [export] = read_checked(spark, data_dir, "investments")
-    records = materialize(prepare.distinct_records(export), "records")
-    companies = prepare.funded_companies(records)
-    Publisher(spark, output_dir).publish_all(
+    records = prepare.distinct_records(export).observe(counts, *reports.cleaning_counts())
+    companies = publisher.publish("funding_clean", prepare.funded_companies(records))
+    publisher.publish_all(
         {
-            "funding_cleaning_loss": lambda: row_loss(reports.rows_left_by_cleaning(records)),
+            "funding_cleaning_loss": lambda: row_loss(one_row(spark, counts.get, "bigint")),
             "funding_missing_values": lambda: column_profile(companies),
         }
     )
@@ -63,15 +65,24 @@ def funding_clean(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def funding_final_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: prepare.Thresholds = prepare.USUAL_THRESHOLDS,
 ) -> DataFrame:
-    """Return the companies left for analysis; publish the active years and the rows removed."""
-    publisher = Publisher(spark, output_dir)
+    """Publish and return the companies left for analysis, with the active years and the losses."""
     [export] = read_checked(spark, data_dir, "investments")
-    dated = prepare.dated_companies(export, "name", *FUNDING_TYPES)
-    tally = publisher.publish("funding_active_years", prepare.year_tally(dated))
-    publisher.publish("funding_filter_loss", row_loss(reports.rows_left_by_filters(tally)))
-    return prepare.final_set(dated, tally).select(*prepare.FINAL_COLUMNS)
+    dated = prepare.dated_companies(export, thresholds, "name", *FUNDING_TYPES)
+    publisher = Publisher(spark, output_dir)
+    tally = publisher.publish("funding_active_years", prepare.year_tally(dated, thresholds))
+    final = prepare.final_set(dated, tally).select(*prepare.FINAL_COLUMNS)
+    published = publisher.publish_all(
+        {
+            "funding_final_set": lambda: final,
+            "funding_filter_loss": lambda: row_loss(reports.rows_left_by_filters(tally)),
+        }
+    )
+    return published["funding_final_set"]
 
 
 def funding_market_study(
@@ -87,7 +98,7 @@ def funding_market_study(
     the later steps read the columns they need from a stored table.
     """
     publisher = Publisher(spark, output_dir)
-    export = read_source(publisher, data_dir, "investments", input_format, EXPORT_DIALECT)
+    export = read_source(publisher, data_dir, "investments", input_format)
     repaid = read_source(publisher, data_dir, "fund_returns", input_format)
     records = materialize(prepare.distinct_records(export), "records")
     companies = prepare.funded_companies(records)

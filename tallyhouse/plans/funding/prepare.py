@@ -107,10 +107,10 @@ def with_year(flagged: DataFrame, dated_by: str = "mid_funding_at") -> DataFrame
     return flagged.withColumn("mid_year", F.year(dated_by))
 
 
-def dated_companies(export: DataFrame, *columns: str) -> DataFrame:
+def dated_companies(export: DataFrame, thresholds: Thresholds, *columns: str) -> DataFrame:
     """From the raw export to flagged companies with their year, their rounds and ``columns``."""
     stored = store_companies(export, "mid_funding_at", "funding_rounds", *columns)
-    return with_year(flag_companies(stored))
+    return with_year(flag_companies(stored, thresholds))
 
 
 def year_tally(dated: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:

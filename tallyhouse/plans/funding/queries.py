@@ -5,9 +5,10 @@ Every one of them has to clean the export first. To get several, run the whole s
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import Years
 from tallyhouse.operators.profiling import nullity_correlation, row_loss
 from tallyhouse.plans.funding import prepare, reports, returns
-from tallyhouse.plans.funding.prepare import TOTAL, USUAL_THRESHOLDS
+from tallyhouse.plans.funding.prepare import TOTAL, USUAL_THRESHOLDS, Thresholds
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
@@ -21,9 +22,11 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.clean_companies(_export(spark, data_dir))
 
 
-def _final_set(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    dated = prepare.dated_companies(_export(spark, data_dir), *columns)
-    return prepare.final_set(dated, prepare.year_tally(dated))
+def _final_set(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds, *columns: str
+) -> DataFrame:
+    dated = prepare.dated_companies(_export(spark, data_dir), thresholds, *columns)
+    return prepare.final_set(dated, prepare.year_tally(dated, thresholds))
 
 
 def funding_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +45,18 @@ def funding_duration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duration_groups(_companies(spark, data_dir))
 
 
-def funding_market_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_market_classes(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """Which markets are mass, middling and niche."""
-    return reports.market_classes(_companies(spark, data_dir), USUAL_THRESHOLDS.market_sizes)
+    return reports.market_classes(_companies(spark, data_dir), thresholds.market_sizes)
 
 
-def funding_markets_collapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_markets_collapsed(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """The segments that the later reports compare: the mass markets, 'mid' and 'niche'."""
-    return reports.collapsed_markets(_companies(spark, data_dir), USUAL_THRESHOLDS.market_sizes)
+    return reports.collapsed_markets(_companies(spark, data_dir), thresholds.market_sizes)
 
 
 def funding_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,48 +69,73 @@ def funding_typical_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.typical_range(_companies(spark, data_dir))
 
 
-def funding_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_month_completeness(
+    spark: SparkSession, data_dir: str, years: Years = reports.CHECKED_YEARS
+) -> DataFrame:
     """Whether any year has holes that would distort a comparison of years."""
     fund_returns = read_table(spark, data_dir, "fund_returns")
-    return reports.month_completeness(_companies(spark, data_dir), fund_returns)
+    return reports.month_completeness(_companies(spark, data_dir), fund_returns, years)
 
 
-def funding_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_outlier_flags(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """Whether each company's funding is unusual for its segment."""
-    flagged = prepare.flag_companies(prepare.store_companies(_export(spark, data_dir), "name"))
+    companies = prepare.store_companies(_export(spark, data_dir), "name")
+    flagged = prepare.flag_companies(companies, thresholds)
     return flagged.select("name", "segment", TOTAL, "lower_fence", "upper_fence", "is_outlier")
 
 
-def funding_outlier_top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten segments in which unusual funding is most common."""
-    flagged = prepare.flag_companies(prepare.store_companies(_export(spark, data_dir)))
-    return reports.outlier_top_segments(flagged)
+def funding_outlier_top_markets(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS, top: int = 10
+) -> DataFrame:
+    """The segments in which unusual funding is most common."""
+    companies = prepare.store_companies(_export(spark, data_dir))
+    return reports.outlier_top_segments(prepare.flag_companies(companies, thresholds), top)
 
 
-def funding_active_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_active_years(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """Which years have enough ordinary companies to be analysed."""
-    return prepare.year_tally(prepare.dated_companies(_export(spark, data_dir)))
+    dated = prepare.dated_companies(_export(spark, data_dir), thresholds)
+    return prepare.year_tally(dated, thresholds)
 
 
-def funding_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_type_totals(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """Which funding types are rare but large, and which frequent but small."""
-    return reports.type_totals(_final_set(spark, data_dir, *FUNDING_TYPES))
+    return reports.type_totals(_final_set(spark, data_dir, thresholds, *FUNDING_TYPES))
 
 
-def funding_yearly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_yearly_activity(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """How the number and the size of rounds have moved over the years."""
-    final = _final_set(spark, data_dir).select("mid_year", "funding_rounds", TOTAL, "avg_round_usd")
-    return reports.yearly_activity(materialize(final, "final-set"))
-
-
-def funding_growing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mass markets that drew more money in 2014 than in 2013."""
-    return reports.growing_segments(_final_set(spark, data_dir))
-
-
-def funding_growing_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    final = _final_set(spark, data_dir, thresholds)
+    rounds = final.select("mid_year", "funding_rounds", TOTAL, "avg_round_usd")
+    return reports.yearly_activity(materialize(rounds, "final-set"))
+
+
+def funding_growing_markets(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = USUAL_THRESHOLDS,
+    years: Years = reports.GROWTH_YEARS,
+) -> DataFrame:
+    """The mass markets that drew more money in the last of the years than in the first."""
+    return reports.growing_segments(_final_set(spark, data_dir, thresholds), years)
+
+
+def funding_growing_market_series(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = USUAL_THRESHOLDS,
+    years: Years = reports.GROWTH_YEARS,
+) -> DataFrame:
     """The history of the growing markets, to tell steady growth from a single good year."""
-    return reports.growing_segment_series(_final_set(spark, data_dir))
+    return reports.growing_segment_series(_final_set(spark, data_dir, thresholds), years)
 
 
 def funding_returns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +143,16 @@ def funding_returns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.returns_by_type(read_table(spark, data_dir, "fund_returns"))
 
 
-def funding_return_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_return_ratios(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """How much of the money invested came back, by year and funding type."""
-    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES)
+    dated = prepare.dated_companies(_export(spark, data_dir), thresholds, *FUNDING_TYPES)
     return returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
 
 
-def funding_return_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def funding_return_trend(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """Which of the main funding types has the steadiest growth in returns."""
-    return returns.return_trend(funding_return_ratios(spark, data_dir))
+    return returns.return_trend(funding_return_ratios(spark, data_dir, thresholds))

@@ -1,6 +1,6 @@
 """Reports on funded companies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Years, days_between
@@ -29,13 +29,18 @@ CHECKED_YEARS = Years(2005, 2014)
 GROWTH_YEARS = Years(2013, 2014)
 
 
-def rows_left_by_cleaning(records: DataFrame) -> DataFrame:
-    """The rows of the export, then those left without ``duplicates`` and ``missing_totals``."""
-    return records.agg(
+def cleaning_counts() -> list[Column]:
+    """Aggregates over the distinct records that give :func:`rows_left_by_cleaning`."""
+    return [
         sum_or_zero("copies").alias("exported"),
         F.count("*").alias("duplicates"),
         F.count(TOTAL).alias("missing_totals"),
-    )
+    ]
+
+
+def rows_left_by_cleaning(records: DataFrame) -> DataFrame:
+    """The rows of the export, then those left without ``duplicates`` and ``missing_totals``."""
+    return records.agg(*cleaning_counts())
 
 
 def rows_left_by_filters(tally: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.functions.parsing import parse_number, parse_year
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.text import replace_text
 from tallyhouse.operators.cleaning import blanks_to_null, impute_group_means
-from tallyhouse.operators.duplicates import count_copies
+from tallyhouse.operators.duplicates import repeated_rows
 
 STUDY_YEARS = Years(2000, 2013)
 
@@ -57,12 +57,9 @@ def clean_games(catalogue: DataFrame) -> DataFrame:
 
 
 def check_clean(games: DataFrame) -> None:
-    """Raise ``ValueError`` if a duplicate, a null score or a null rating is left."""
-    faults = count_copies(games).agg(
-        F.count_if(F.col("copies") > 1).alias("repeated"),
-        F.count_if(~known(*MISSING_MARKERS)).alias("unmarked"),
-    )
-    repeated, unmarked = faults.first()
+    """Raise ``ValueError`` if a stored catalogue has a duplicate, or a null score or rating."""
+    repeated = repeated_rows(games).count()
+    unmarked = games.where(~known(*MISSING_MARKERS)).count()
     if repeated or unmarked:
         raise ValueError(
             f"the catalogue is not clean: {repeated} rows repeat "

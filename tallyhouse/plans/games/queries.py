@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import Years
 from tallyhouse.plans.games import prepare, reports
+from tallyhouse.plans.games.prepare import STUDY_YEARS
 from tallyhouse.sources.tables import read_table
 
 
@@ -27,31 +29,41 @@ def games_sales_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_by_platform_and_year(prepare.typed_games(_catalogue(spark, data_dir)))
 
 
-def games_scored_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_scored_slice(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """The clean games of the years under study, with their score categories."""
-    return prepare.scored_slice(prepare.clean_games(_catalogue(spark, data_dir)))
+    return prepare.scored_slice(prepare.clean_games(_catalogue(spark, data_dir)), years)
 
 
-def games_score_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_score_category_counts(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """How many games users and critics rate low, middling and high."""
-    return reports.score_category_counts(games_scored_slice(spark, data_dir))
+    return reports.score_category_counts(games_scored_slice(spark, data_dir, years))
 
 
-def games_top_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven platforms that saw the most releases."""
-    return reports.top_platforms(games_scored_slice(spark, data_dir))
+def games_top_platforms(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, top: int = 7
+) -> DataFrame:
+    """The platforms that saw the most releases."""
+    return reports.top_platforms(games_scored_slice(spark, data_dir, years), top)
 
 
-def games_platform_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_platform_trend(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """The rise and fall of each platform."""
-    return reports.platform_trend(games_scored_slice(spark, data_dir), prepare.STUDY_YEARS)
+    return reports.platform_trend(games_scored_slice(spark, data_dir, years), years)
 
 
-def games_genre_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_genre_region_sales(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """Which genres each sales region favours."""
-    return reports.genre_region_sales(games_scored_slice(spark, data_dir))
+    return reports.genre_region_sales(games_scored_slice(spark, data_dir, years))
 
 
-def games_rpg_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def games_rpg_evolution(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """How the place of role-playing games in the market has changed."""
-    return reports.role_playing_evolution(games_scored_slice(spark, data_dir))
+    return reports.role_playing_evolution(games_scored_slice(spark, data_dir, years))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import Years
 from tallyhouse.plans.listings import prepare, reports
+from tallyhouse.plans.listings.prepare import STUDY_YEARS
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -17,23 +19,29 @@ def approx_flat_trim_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.estimated_trim_limits(read_table(spark, data_dir, "flats"))
 
 
-def listings_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_clean(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
     """The town adverts under study, with region, segment and price per square metre."""
     adverts, flats, lookups = read_tables(spark, data_dir, "adverts", "flats", "lookups")
-    return prepare.clean_listings(prepare.town_adverts(adverts, flats, lookups), lookups)
+    return prepare.clean_listings(prepare.town_adverts(adverts, flats, lookups, years), lookups)
 
 
-def listing_activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_activity_segments(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """What kinds of flats sell quickly or slowly in the city and in the province."""
-    return reports.activity_segments(listings_clean(spark, data_dir))
+    return reports.activity_segments(listings_clean(spark, data_dir, years))
 
 
-def listing_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_seasonality(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """The months in which sellers and buyers are most active."""
     tables = read_tables(spark, data_dir, "adverts", "flats", "lookups")
-    return reports.seasonality(prepare.town_adverts(*tables))
+    return reports.seasonality(prepare.town_adverts(*tables, years))
 
 
-def listing_exposure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_exposure_model(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
     """How size, price and building height go with the time it takes to sell."""
-    return reports.exposure_model(listings_clean(spark, data_dir))
+    return reports.exposure_model(listings_clean(spark, data_dir, years))

@@ -5,24 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.profiling import column_profile, preview
 from tallyhouse.operators.reshaping import stack_labelled
+from tallyhouse.sources.delimited import read_source
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import read_as_stored
 
 RAW_FILES = ("video_games", "venues", "venue_prices", "investments", "fund_returns")
 
 
 def source_column_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, input_format: str = "parquet"
 ) -> DataFrame:
     """Publish a profile of every raw column and five rows of each table; return the profile.
 
-    The tables are read as they are stored, not as they are declared, so that a changed type
-    shows. Empty text and non-finite numbers count as missing.
+    Tables are read as they are stored, not as they are declared, so that a changed type shows;
+    text files are loaded first. Empty text and non-finite numbers count as missing.
     """
-    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in RAW_FILES}
+    publisher = Publisher(spark, output_dir)
+    if input_format == "parquet":
+        tables = {name: read_as_stored(spark, data_dir, name) for name in RAW_FILES}
+    else:
+        tables = {name: read_source(publisher, data_dir, name, input_format) for name in RAW_FILES}
     profiles = {name: column_profile(blanks_to_null(table)) for name, table in tables.items()}
     previews = {name: preview(table) for name, table in tables.items()}
-    published = Publisher(spark, output_dir).publish_all(
+    published = publisher.publish_all(
         {
             "source_column_profile": lambda: stack_labelled(profiles, "table_name"),
             "source_preview": lambda: stack_labelled(previews, "table_name"),

@@ -37,14 +37,14 @@ def talks_conference_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.conference_format(*_talks_and_conferences(spark, data_dir))
 
 
-def talks_top_funniest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten talks that drew the most laughs."""
-    return reports.top_funniest(read_table(spark, data_dir, "talks"))
+def talks_top_funniest(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The talks that drew the most laughs."""
+    return reports.top_funniest(read_table(spark, data_dir, "talks"), top)
 
 
-def talks_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty topics that are spoken about most."""
-    return reports.top_tags(read_table(spark, data_dir, "talks"))
+def talks_top_tags(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The topics that are spoken about most."""
+    return reports.top_tags(read_table(spark, data_dir, "talks"), top)
 
 
 def talks_tag_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,8 @@ class Dialect:
 
 
 COMMA_SEPARATED = Dialect()
+# The inputs that are not comma-separated.
+DIALECTS = {"investments": Dialect(separator=";")}
 
 
 def read_delimited(
@@ -107,13 +109,7 @@ def load_delimited(
     return table
 
 
-def read_source(
-    publisher: Publisher,
-    data_dir: str,
-    name: str,
-    input_format: str,
-    dialect: Dialect = COMMA_SEPARATED,
-) -> DataFrame:
+def read_source(publisher: Publisher, data_dir: str, name: str, input_format: str) -> DataFrame:
     """A study's input, from ``<name>.parquet`` or ``<name>.csv``, with snake-case names.
 
     Text files are first loaded into the study's output, so that they are not parsed again.
@@ -122,5 +118,5 @@ def read_source(
         raise ValueError(f"the input format must be one of {INPUT_FORMATS}, not {input_format!r}")
     if input_format == "parquet":
         return read_checked(publisher.spark, data_dir, name)[0]
-    dialect = replace(dialect, multiline=input_format == "csv")
+    dialect = replace(DIALECTS.get(name, COMMA_SEPARATED), multiline=input_format == "csv")
     return load_delimited(publisher, data_dir, name, dialect, target=f"{name}_loaded")

@@ -22,8 +22,8 @@ def snake_case(names: Sequence[str], aliases: Mapping[str, str] | None = None) -
     return renamed
 
 
-def require_columns(found: Sequence[str], declared: Sequence[str], path: str) -> None:
-    """Raise ``ValueError`` unless the input at ``path`` has every declared column."""
+def require_columns(found: Sequence[str], declared: Sequence[str], source: str) -> None:
+    """Raise ``ValueError`` unless the input ``source`` has every declared column."""
     missing = [name for name in declared if name not in found]
     if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
+        raise ValueError(f"{source} lacks the columns {missing}")

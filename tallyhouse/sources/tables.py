@@ -1,4 +1,8 @@
-"""Parquet tables, kept side by side in one folder as ``<name>.parquet``."""
+"""Parquet tables, kept side by side in one folder as ``<name>.parquet``.
+
+Wherever a folder of inputs is asked for, ``catalog:<namespace>`` may stand instead. The inputs are
+then the tables or views of that namespace, in whatever format or database the catalog keeps them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +12,8 @@ from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.names import require_columns, snake_case
 from tallyhouse.sources.schemas import ALIASES, SCHEMAS
 
+CATALOG_PREFIX = "catalog:"
+
 # Whatever the cluster's defaults: replace every partition, and mark a finished write.
 _WHOLE_TABLE = {
     "partitionOverwriteMode": "static",
@@ -20,9 +26,20 @@ def table_path(folder: str, name: str, extension: str = "parquet") -> str:
     return f"{str(folder).rstrip('/')}/{name}.{extension}"
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with the columns and types that it really has."""
+    if _in_catalog(data_dir):
+        return spark.table(f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, taking on trust that the files have it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema, taking on trust that its files have it."""
+    if _in_catalog(data_dir):
+        return read_checked(spark, data_dir, name)[0]
+    declared = SCHEMAS[name]
+    # The reader puts the partition columns of a folder last.
+    return spark.read.schema(declared).parquet(table_path(data_dir, name)).to(declared)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,10 +55,9 @@ def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFr
     """
     tables = []
     for name in names:
-        path, declared = table_path(data_dir, name), SCHEMAS[name]
-        stored = spark.read.parquet(path)
+        stored, declared = read_as_stored(spark, data_dir, name), SCHEMAS[name]
         columns = snake_case(stored.columns, ALIASES)
-        require_columns(columns, declared.names, path)
+        require_columns(columns, declared.names, f"{name} in {data_dir}")
         tables.append(stored.toDF(*columns).to(declared))
     return tables
 
@@ -77,3 +93,7 @@ def code_list(lookups: DataFrame, kind: str, code_as: str, name_as: str) -> Data
     return lookups.where(F.col("kind") == kind).select(
         F.col("code").alias(code_as), F.col("name").alias(name_as)
     )
+
+
+def _in_catalog(data_dir: str) -> bool:
+    return str(data_dir).startswith(CATALOG_PREFIX)

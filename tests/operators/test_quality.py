@@ -26,6 +26,14 @@ def test_a_triple_row_counts_as_two_duplicates(spark):
     assert_rows(audit, [(8, 5, 3, 3, 37.5)])
 
 
+def test_rows_that_only_share_their_hash_do_not_repeat(spark):
+    # Spark's hash skips nulls, so the first two rows collide.
+    colliding, twice = [("a", None, 1.0), (None, "a", 1.0)], [("b", "c", 0.0), ("b", "c", -0.0)]
+    for rows, repeated in ((colliding, []), (colliding + twice, [("b", "c", 0.0, 2)]), ([], [])):
+        df = spark.createDataFrame(rows, "g string, h string, x double")
+        assert_rows(duplicates.repeated_rows(df), repeated)
+
+
 def test_all_members_of_a_duplicate_group_are_listed(spark):
     rows = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)]
     df = spark.createDataFrame(rows, "id int, g string")

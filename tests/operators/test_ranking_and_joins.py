@@ -3,7 +3,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach, with_share, with_totals
-from tallyhouse.operators.ranking import top_k, with_dense_rank, with_position
+from tallyhouse.operators.ranking import top_k, with_dense_rank, with_position, with_running_sum
 from tests.comparison import assert_rows
 from tests.plan_shapes import settings
 
@@ -29,6 +29,14 @@ def test_positions_across_slices_equal_a_single_window(spark, scores):
         assert_rows(with_position(scores, order, "place"), expected)
 
 
+def test_running_sums_across_slices_equal_a_single_window(spark, scores):
+    order = [F.asc_nulls_first("score"), "id"]
+    so_far = F.zeroifnull(F.sum("score").over(Window.orderBy(*order)))
+    expected = scores.select("*", so_far).collect()
+    with settings(spark, MANY_SLICES):
+        assert_rows(with_running_sum(scores, "score", order, "so_far"), expected)
+
+
 def test_dense_ranks_across_slices_equal_a_single_window(spark, scores):
     rank = F.dense_rank().over(Window.orderBy(F.desc("score")))
     with settings(spark, MANY_SLICES):

@@ -1,11 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.cleaning import impute_group_means
 from tallyhouse.operators.duplicates import duplicates_on
+from tallyhouse.operators.group_figures import broadcast_threshold, with_group_figures
 from tallyhouse.operators.joins import attach
+from tallyhouse.operators.outliers import flag_outliers
+from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.operators.salting import attach_salted, hot_values
+from tallyhouse.operators.segments import SizeLimits, collapse_rare
 from tests.comparison import assert_rows
-from tests.plan_shapes import settings
+from tests.plan_shapes import explained, settings
 
 PLAIN_SHUFFLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,3 +66,39 @@ def test_a_huge_group_of_duplicates_is_listed_by_many_tasks(spark):
         listed = duplicates_on(rows, ["key"])
         assert_rows(listed.groupBy("group_size").count(), [(2, 40_000), (20_000, 20_000)])
         assert largest_share(listed) < 0.1
+
+
+def with_own_maximum(rows):
+    return with_group_figures(rows, rows.groupBy("key").agg(F.max("a").alias("most")), ["key"])
+
+
+RETURNING_GROUP_FIGURES = {
+    "means": lambda rows: impute_group_means(rows, {"a": "filled"}, ["key"]),
+    "fences": lambda rows: flag_outliers(rows, "a", ["key"]),
+    "segments": lambda rows: collapse_rare(rows, "key", SizeLimits(1, 5)),
+    "ranks": lambda rows: with_dense_rank(rows, "key", "rank"),
+    "uncounted": with_own_maximum,
+}
+
+
+@pytest.mark.parametrize("hot_key", ["7", "null"])
+@pytest.mark.parametrize("figures", RETURNING_GROUP_FIGURES)
+def test_figures_too_large_to_broadcast_reach_a_hot_group_in_many_tasks(spark, figures, hot_key):
+    rows = keyed(spark, hot_key, "a").withColumn("key", F.col("key").cast("string"))
+    with settings(spark, PLAIN_SHUFFLES):
+        result = RETURNING_GROUP_FIGURES[figures](rows)
+        assert result.count() == 60_000
+        assert largest_share(result) < 0.1
+
+
+def test_small_figures_leave_the_rows_where_they_are(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS key", "id AS a")
+    assert "hashpartitioning" not in explained(with_own_maximum(rows))
+
+
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("2048", 2048), ("10485760b", 10 << 20), ("1GB", 1 << 30)]
+)
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, setting, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_threshold(spark) == size

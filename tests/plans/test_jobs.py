@@ -6,6 +6,7 @@ from tallyhouse.cli import entry_points
 from tallyhouse.plans.catering import duckdb_sql as catering_sql
 from tallyhouse.plans.funding import duckdb_sql as funding_sql
 from tallyhouse.plans.games import duckdb_sql as games_sql
+from tallyhouse.plans.quality import duckdb_sql as quality_sql
 from tallyhouse.plans.talks import duckdb_sql as talks_sql
 from tallyhouse.sources.tables import read_table, table_path
 from tests.awkward_tables import write_corrupted
@@ -20,6 +21,8 @@ PUBLISHED_TABLES = {
     "listings_dashboard_build": 2,
     "games_market_study": 6,
     "catering_market_study": 12,
+    "funding_clean": 3,
+    "funding_final_set": 3,
     "funding_market_study": 17,
     "delivery_dashboard_build": 1,
     "source_column_profile": 2,
@@ -84,6 +87,17 @@ def test_a_load_gives_back_every_row_that_was_written(spark, text_dir, job, sql)
     assert_matches_sql(JOBS[job](spark, text_dir), sql, text_dir)
 
 
+def test_text_files_are_profiled_like_the_tables_they_were_written_from(spark, text_dir):
+    profile = JOBS["source_column_profile"](spark, text_dir, input_format="csv")
+    assert_matches_sql(profile, quality_sql.SOURCE_COLUMN_PROFILE, text_dir)
+
+
+def test_rows_counted_while_cleaning_equal_sql(spark, data_dir, tmp_path):
+    JOBS["funding_clean"](spark, data_dir, str(tmp_path))
+    loss = published(spark, tmp_path)["funding_cleaning_loss"]
+    assert_matches_sql(loss, funding_sql.FUNDING_CLEANING_LOSS, data_dir)
+
+
 def test_every_published_talks_tile_equals_sql(spark, sample_dir, tmp_path):
     JOBS["talks_dashboard_build"](spark, sample_dir, str(tmp_path))
     for name, tile in published(spark, tmp_path).items():

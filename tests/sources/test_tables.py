@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import AnalysisException
 
+from tallyhouse.plans.delivery.queries import delivery_conversion
+from tallyhouse.plans.monetisation.queries import payer_share
 from tallyhouse.sources.names import snake_case
 from tallyhouse.sources.schemas import SCHEMAS
-from tallyhouse.sources.tables import read_checked, table_path
+from tallyhouse.sources.tables import read_checked, read_table, table_path
 from tests.comparison import assert_rows
+from tests.plan_shapes import explained
 
 
 @pytest.fixture
@@ -43,3 +46,23 @@ def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(read_players):
 def test_text_is_not_taken_for_a_number(read_players):
     with pytest.raises(AnalysisException, match="payer"):
         read_players((7, 3, "yes"), "id long, race_id long, payer string")
+
+
+def test_a_report_reads_the_tables_of_a_catalog_namespace(spark, tmp_path):
+    spark.sql(f"CREATE NAMESPACE game LOCATION '{tmp_path}'")
+    players = spark.createDataFrame([(1, 5, 1), (2, 5, 0)], "ID int, Race_Id int, payer smallint")
+    players.write.format("orc").saveAsTable("game.players")
+    assert_rows(payer_share(spark, "catalog:game"), [(2, 1, 50.0)])
+
+
+def test_a_log_in_daily_folders_keeps_its_columns_and_is_pruned(spark, small_dir, tmp_path):
+    read_table(spark, small_dir, "lookups").write.parquet(table_path(tmp_path, "lookups"))
+    events = read_table(spark, small_dir, "delivery_events")
+    events.write.parquet(table_path(tmp_path, "delivery_events"), partitionBy="log_date")
+    assert read_table(spark, str(tmp_path), "delivery_events").dtypes == events.dtypes
+
+    conversion = delivery_conversion(spark, str(tmp_path))
+    plan = explained(conversion, "formatted").splitlines()
+    [pruning] = [line for line in plan if line.startswith("PartitionFilters")]
+    assert ">= 2021-05-01" in pruning and "<= 2021-06-30" in pruning
+    assert_rows(conversion, delivery_conversion(spark, small_dir).collect())

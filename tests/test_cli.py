@@ -22,6 +22,11 @@ def test_a_report_takes_its_options(run):
     assert days == ["2021-06-01", "2021-06-02"]
 
 
+def test_a_top_list_takes_its_length_and_years(run):
+    command = "report games_top_platforms DATA OUT --top 2 --years 1990 1999"
+    assert [row.place for row in run(command, "games_top_platforms")] == [1, 2]
+
+
 def test_a_job_takes_its_years(run):
     games = run("job games_market_study DATA OUT --years 1995 1996", "games_scored_slice")
     assert {game.year_of_release for game in games} == {1995, 1996}
