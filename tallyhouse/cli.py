@@ -43,9 +43,11 @@ _RANGE = {"nargs": 2, "metavar": ("FIRST", "LAST")}
 _FLAGS = {
     "city": {"--city": {}},
     "centre": {"--centre": {"help": "the district to look at on its own"}},
+    "confidence": {"--confidence": {"type": float, "help": "between 0 and 1"}},
     "top": {"--top": {"type": int, "help": "the length of the list"}},
     "days": {"--days": {"type": int, "help": "how many days to report"}},
     "period": {"--period": {**_RANGE, "type": date.fromisoformat}},
+    "as_of": {"--as-of": {"metavar": "DAY", "type": date.fromisoformat}},
     "years": {"--years": {**_RANGE, "type": int}},
     "cutoffs": {"--cutoffs": {"nargs": "+", "metavar": "DAY", "type": date.fromisoformat}},
     "input_format": {"--input-format": {"choices": INPUT_FORMATS}},

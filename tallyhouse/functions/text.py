@@ -19,6 +19,11 @@ def strip_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def plain_form(text: Column | str) -> Column:
+    """The text in lower case with single spaces between its words, to compare spellings by."""
+    return F.lower(F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")))
+
+
 def replace_text(text: Column | str, old: str, new: str) -> Column:
     """Replace every literal occurrence of ``old``, also inside longer values."""
     return F.replace(text, F.lit(old), F.lit(new))

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
-from tallyhouse.functions.text import is_placeholder
+from tallyhouse.functions.text import is_placeholder, plain_form
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.operators.joins import with_totals
 from tallyhouse.sources.names import quoted
 from tallyhouse.sources.scratch import materialize
@@ -57,6 +58,30 @@ def value_scan(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def spelling_variants(values: DataFrame, by: Sequence[str] = ("column_name",)) -> DataFrame:
+    """The rows of :func:`value_scan` that differ from a commoner one only in case or white space.
+
+    Each gets that ``usual_value`` and its ``usual_count``, so the result is a mapping that would
+    even the spellings out. Between equally common ones, the smaller is the usual one.
+    """
+    spellings = materialize(
+        values.where(F.col("raw_value").isNotNull()).withColumn("_form", plain_form("raw_value")),
+        "spellings",
+    )
+    commonest = F.min(F.struct(-F.col("row_count"), "raw_value"))
+    forms = spellings.groupBy(*by, "_form").agg(
+        F.count("*").alias("_spellings"),
+        commonest["raw_value"].alias("usual_value"),
+        F.max("row_count").alias("usual_count"),
+    )
+    varied = forms.where(F.col("_spellings") > 1)
+    return (
+        with_group_figures(spellings, varied, [*by, "_form"], group_size="_spellings")
+        .where(F.col("raw_value") != F.col("usual_value"))
+        .select(*by, "raw_value", "row_count", "usual_value", "usual_count")
+    )
+
+
 def row_loss(rows_left: DataFrame) -> DataFrame:
     """Account for the rows that a series of steps removes, one row per ``step``.
 

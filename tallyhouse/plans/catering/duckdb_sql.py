@@ -31,6 +31,29 @@ SELECT id, name, address, category, district, price,
 FROM ({VENUES_MERGED}) QUALIFY group_size > 1
 """
 
+VENUE_GAPS_BY_CATEGORY = "UNION ALL".join(
+    f"""
+    SELECT category, count(*) AS venues, '{column}' AS column_name,
+           count(*) - count({column}) AS missing_count, missing_count / count(*) AS missing_share
+    FROM ({VENUES_MERGED}) GROUP BY category
+    """
+    for column in "hours rating seats price middle_avg_bill middle_coffee_cup".split()
+)
+
+VENUE_CHAIN_FLAG_AUDIT = """
+SELECT lower(name) AS name, count(DISTINCT lower(address)) AS addresses,
+       count(*) FILTER (chain = 1) AS chain_rows, count(*) FILTER (chain = 0) AS independent_rows,
+       CASE WHEN min(chain) < max(chain) THEN 'flags disagree'
+            WHEN min(chain) = 1 AND addresses = 1 THEN 'chain at one address'
+            WHEN max(chain) = 0 AND addresses > 1 THEN 'independent at several addresses'
+       END AS finding
+FROM venues
+WHERE chain IN (0, 1)
+  AND lower(trim(name, ' ')) NOT IN ('', '-', 'unknown', 'tbd', 'n/a', 'n/d')
+  AND lower(trim(address, ' ')) NOT IN ('', '-', 'unknown', 'tbd', 'n/a', 'n/d')
+GROUP BY lower(name) HAVING finding IS NOT NULL
+"""
+
 VENUE_DISTRIBUTION = f"""
 SELECT breakdown, label, count(*) AS venues,
        count(*) / sum(count(*)) OVER (PARTITION BY breakdown) AS share
@@ -85,6 +108,12 @@ SELECT district, count(middle_avg_bill) AS priced_venues, avg(middle_avg_bill) A
 FROM ({VENUES_MERGED}) WHERE district IS NOT NULL GROUP BY district
 """
 
+VENUE_COFFEE_BY_DISTRICT = f"""
+SELECT district, count(middle_coffee_cup) AS priced_venues, avg(middle_coffee_cup) AS mean_cup,
+       median(middle_coffee_cup) AS median_cup
+FROM ({VENUES_MERGED}) WHERE district IS NOT NULL GROUP BY district
+"""
+
 VENUE_ROUND_THE_CLOCK = f"""
 SELECT is_24_7, count(*) AS venues FROM ({VENUES_MERGED}) GROUP BY is_24_7
 """

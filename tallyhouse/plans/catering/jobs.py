@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.operators.profiling import column_profile
 from tallyhouse.operators.reshaping import report_cells
-from tallyhouse.plans.catering import models, prepare, reports
+from tallyhouse.plans.catering import audits, models, prepare, reports
 from tallyhouse.sources.delimited import read_source
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.tables import read_checked
@@ -40,7 +40,7 @@ def catering_market_study(
             "venue_rating_phik": lambda: models.rating_phi_k(venues),
             "venue_seats_summary": lambda: reports.seats_summary(venues),
             "venue_bill_by_district": lambda: reports.bill_by_district(venues),
-            "venue_implicit_duplicates": lambda: reports.implicit_duplicates(merged),
+            "venue_implicit_duplicates": lambda: audits.implicit_duplicates(merged),
             "venue_missing_values": lambda: column_profile(merged),
             "venue_exact_duplicates": lambda: duplicate_audit(merged),
             "venue_distribution": lambda: reports.venue_shares(venues),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.catering import models, prepare, reports
+from tallyhouse.plans.catering import audits, models, prepare, reports
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -23,7 +23,18 @@ def venues_merged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_implicit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venues that seem to be listed more than once, for someone to look at."""
-    return reports.implicit_duplicates(venues_merged(spark, data_dir))
+    return audits.implicit_duplicates(venues_merged(spark, data_dir))
+
+
+def venue_gaps_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether some kinds of venues leave out their seats, hours or prices more than others."""
+    return audits.gaps_by_category(_counted(spark, data_dir, *audits.PRICE_FACTS))
+
+
+def venue_chain_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are probably flagged wrongly as a chain or as independent."""
+    directory = prepare.normalise_venues(read_table(spark, data_dir, "venues"))
+    return audits.doubtful_chain_flags(directory)
 
 
 def venue_distribution(
@@ -58,6 +69,11 @@ def venue_bill_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.bill_by_district(_counted(spark, data_dir, "middle_avg_bill"))
 
 
+def venue_coffee_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cup of coffee costs in each district."""
+    return reports.coffee_by_district(_counted(spark, data_dir, "middle_coffee_cup"))
+
+
 def venue_round_the_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many venues never close."""
     return reports.round_the_clock(_counted(spark, data_dir))

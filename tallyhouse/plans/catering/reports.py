@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero, weighted_mean
 from tallyhouse.functions.predicates import known
-from tallyhouse.operators.duplicates import duplicates_on
 from tallyhouse.operators.joins import with_share
 from tallyhouse.operators.outliers import box_plot
 from tallyhouse.operators.quantiles import Distribution
@@ -94,29 +93,24 @@ def top_chains(venues: DataFrame, k: int = 15) -> DataFrame:
 
 def bill_by_district(venues: DataFrame) -> DataFrame:
     """The mean and exact median typical bill of every district, also of one without bills."""
-    bills = Distribution(venues.where(known("district")), "middle_avg_bill", ["district"], COPIES)
-    return bills.percentiles([50]).select(
+    return _prices_by_district(venues, "middle_avg_bill", "bill")
+
+
+def coffee_by_district(venues: DataFrame) -> DataFrame:
+    """The mean and exact median price of a cappuccino in every district."""
+    return _prices_by_district(venues, "middle_coffee_cup", "cup")
+
+
+def _prices_by_district(venues: DataFrame, price: str, noun: str) -> DataFrame:
+    prices = Distribution(venues.where(known("district")), price, ["district"], COPIES)
+    return prices.percentiles([50]).select(
         "district",
         F.col("n").alias("priced_venues"),
-        F.try_divide("total", "n").alias("mean_bill"),
-        F.col("p50").alias("median_bill"),
+        F.try_divide("total", "n").alias(f"mean_{noun}"),
+        F.col("p50").alias(f"median_{noun}"),
     )
 
 
 def round_the_clock(venues: DataFrame) -> DataFrame:
     """The number of venues that never close, and of those that do."""
     return venues.groupBy("is_24_7").agg(F.sum(COPIES).alias("venues"))
-
-
-def implicit_duplicates(merged: DataFrame) -> DataFrame:
-    """All rows of the merged table that share name and address with another, by address.
-
-    The partition a row came from is the last sort key. Without it, the sort could not spread the
-    copies of one very common row over several tasks.
-    """
-    listed = merged.select("id", "name", "address", "category", "district", "price")
-    return (
-        duplicates_on(listed.withColumn("_origin", F.spark_partition_id()), ["name", "address"])
-        .orderBy(F.asc_nulls_last("address"), "name", "id", "_origin")
-        .drop("_origin")
-    )

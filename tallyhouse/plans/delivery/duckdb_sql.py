@@ -40,6 +40,18 @@ FROM (SELECT city_id, city, date_trunc('month', log_date)::DATE AS month_start,
       WHERE log_date {_IN_PERIOD} GROUP BY ALL)
 """
 
+DELIVERY_ORDER_DELAYS = """
+WITH orders AS (
+    SELECT *, first_received::DATE - log_date AS delay
+    FROM (SELECT * EXCLUDE (received_at), min(received_at) AS first_received, count(*) AS copies
+          FROM delivery_events WHERE event = 'order' AND log_date IS NOT NULL GROUP BY ALL)),
+delays AS (
+    SELECT delay::INT AS days_late, count(*) AS orders,
+           (sum(copies) - count(*))::BIGINT AS resent_copies
+    FROM orders GROUP BY delay)
+SELECT *, (SELECT 100 * avg((delay <= days_late)::INT) FROM orders) AS arrived_percent FROM delays
+"""
+
 DELIVERY_CUSTOMER_LTV = f"""
 SELECT user_id, count(*) AS orders, sum(revenue) AS ltv, min(log_date) AS first_order_date,
        max(log_date) AS last_order_date

@@ -59,6 +59,11 @@ def delivery_metric_anomalies(
     return reports.dau_anomalies(_events(spark, data_dir), period)
 
 
+def delivery_order_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often orders reach the log, and so when a day's figures can be trusted."""
+    return reports.order_delays(_events(spark, data_dir))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated audiences by day, month and in all, without shuffling a single user id."""
     return reports.estimated_active_users(_events(spark, data_dir))

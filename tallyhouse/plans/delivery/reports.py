@@ -126,6 +126,28 @@ def dau_anomalies(events: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def order_delays(events: DataFrame) -> DataFrame:
+    """Dated orders by the days from their ``log_date`` to the day they first reached the log.
+
+    ``arrived_percent`` of the orders had come after that many days, which tells how long a day's
+    figures keep changing. ``resent_copies`` are their further rows. Orders whose time of arrival is
+    unknown form a row with a null delay, and stay out of the percentages.
+    """
+    delay, timed = F.col("days_late"), F.when(known("days_late"), F.col("orders"))
+    # One row per number of days, so the windows are short.
+    so_far, everything = Window.orderBy(delay.asc_nulls_first()), Window.partitionBy()
+    return (
+        events.where(is_order() & known("log_date"))
+        .groupBy(*events.drop("received_at").columns)
+        .agg(F.min("received_at").cast("date").alias("arrived"), F.count("*").alias("copies"))
+        .groupBy(F.datediff("arrived", "log_date").alias("days_late"))
+        .agg(F.count("*").alias("orders"), F.sum(F.col("copies") - 1).alias("resent_copies"))
+        .withColumn(
+            "arrived_percent", percent(F.sum(timed).over(so_far), F.sum(timed).over(everything))
+        )
+    )
+
+
 def estimated_active_users(events: DataFrame) -> DataFrame:
     """Estimated distinct users of each city per day, per month and over the whole log.
 

@@ -99,6 +99,27 @@ FROM (SELECT *,
 GROUP BY tile, region, label
 """
 
+LISTING_TIME_TO_SALE = f"""
+WITH timed AS (
+    SELECT region, days_exposition IS NOT NULL AS gone,
+           if(gone, removed_on, (SELECT max(first_day_exposition) FROM adverts))
+               - first_day_exposition AS days
+    FROM ({_TOWN_ADVERTS}) WHERE is_located),
+weeks AS (
+    SELECT region, (days // 7 + 1)::INT AS week, count(*) FILTER (gone) AS removed,
+           count(*) FILTER (NOT gone) AS still_listed
+    FROM timed WHERE days >= 0 GROUP BY ALL),
+risks AS (
+    SELECT region, week,
+           (SELECT sum(removed + still_listed)::BIGINT FROM weeks later
+            WHERE later.region = weeks.region AND later.week >= weeks.week) AS on_market,
+           removed, still_listed
+    FROM weeks)
+SELECT *, 100 - 100 * product(1 - removed / on_market) OVER (PARTITION BY region ORDER BY week)
+              AS removed_percent
+FROM risks
+"""
+
 LISTINGS_MARKET_STUDY = cells(
     (
         "listing_activity_segments",

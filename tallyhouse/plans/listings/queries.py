@@ -1,6 +1,9 @@
 """The property reports, each run on a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Years
 from tallyhouse.plans.listings import prepare, reports
@@ -40,6 +43,19 @@ def listing_seasonality(
     return reports.seasonality(prepare.town_adverts(*tables, years))
 
 
+def listing_time_to_sale(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, as_of: date | None = None
+) -> DataFrame:
+    """How many weeks it takes to sell a flat, allowing for those that are still on sale.
+
+    ``as_of`` is the day the archive was taken; by default, that of its latest publication.
+    """
+    adverts, flats, lookups = read_tables(spark, data_dir, "adverts", "flats", "lookups")
+    studied = prepare.town_adverts(adverts, flats, lookups, years)
+    last_day = F.lit(as_of) if as_of else adverts.agg(F.max("first_day_exposition")).scalar()
+    return reports.time_to_sale(prepare.with_region_and_segment(studied, lookups), last_day)
+
+
 def listing_exposure_model(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
 ) -> DataFrame:

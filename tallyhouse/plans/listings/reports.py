@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite, percent, round_measure
+from tallyhouse.functions.predicates import known
 from tallyhouse.functions.sketches import approximate_percentiles
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.quantiles import medians
 from tallyhouse.operators.regression import least_squares
 from tallyhouse.operators.reshaping import fan_out
+from tallyhouse.operators.survival import survival_curve
 from tallyhouse.plans.listings.prepare import TRIM_RULES
 from tallyhouse.sources.scratch import materialize
 
@@ -100,6 +102,27 @@ def seasonality(adverts: DataFrame) -> DataFrame:
     )
 
 
+def time_to_sale(adverts: DataFrame, as_of: Column) -> DataFrame:
+    """For each region and week on the market, the percentage of adverts removed by its end.
+
+    An advert that is still up counts for as long as it had been up on the day ``as_of``. Leaving
+    it out would make flats seem to sell faster than they do. Week 1 is days 0 to 6, and adverts
+    whose time is negative or runs past the calendar are left out.
+    """
+    removed = known("days_exposition")
+    last_seen = F.when(removed, F.col("removed_on")).otherwise(as_of)
+    week = F.floor(F.datediff(last_seen, "first_day_exposition") / 7).cast("int") + 1
+    timed = adverts.withColumn("week", week).where(F.col("week") >= 1)
+    return survival_curve(timed, "week", removed, ["region"]).select(
+        "region",
+        "week",
+        F.col("at_risk").alias("on_market"),
+        F.col("ended").alias("removed"),
+        F.col("cut_off").alias("still_listed"),
+        ((1 - F.col("survival")) * 100).alias("removed_percent"),
+    )
+
+
 def exposure_model(listings: DataFrame) -> DataFrame:
     """A linear model per region of the logarithm of the days that removed adverts stayed up."""
     removed = listings.where(F.col("days_exposition") >= 1)

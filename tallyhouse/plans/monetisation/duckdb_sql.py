@@ -15,6 +15,26 @@ FROM players LEFT JOIN lookups ON kind = 'race' AND code = race_id
 GROUP BY race_id, name
 """
 
+RACE_PAYER_SIGNIFICANCE = """
+WITH races AS (
+    SELECT race_id, name AS race, count(*) AS n, sum(payer)::BIGINT AS payers, avg(payer) AS p,
+           nullif(sum(count(*)) OVER () - count(*), 0) AS other_n,
+           sum(sum(payer)) OVER () - sum(payer) AS other_payers, 1.959963984540054::DOUBLE AS z
+    FROM players LEFT JOIN lookups ON kind = 'race' AND code = race_id
+    WHERE payer IN (0, 1) GROUP BY race_id, name),
+terms AS (
+    SELECT *, (p + z * z / (2 * n)) / (1 + z * z / n) AS middle,
+           z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS half_width,
+           (payers + other_payers) / (n + other_n) AS overall,
+           nullif(sqrt(overall * (1 - overall) * (1 / n + 1 / other_n)), 0) AS standard_error
+    FROM races)
+SELECT race_id, race, n AS players, payers, 100 * p AS payer_percent,
+       100 * (middle - half_width) AS low_percent, 100 * (middle + half_width) AS high_percent,
+       (p - other_payers / other_n) / standard_error AS z_score,
+       coalesce(abs(z_score) > z, false) AS differs
+FROM terms
+"""
+
 PURCHASE_AMOUNT_STATS = f"""
 SELECT count(transaction_id) AS total_count_transactions, sum(x) AS total_sum_amount,
        min(x) AS min_amount, max(x) AS max_amount, {rounded("avg(x)", 4)} AS avg_amount,
@@ -43,6 +63,19 @@ SELECT name AS game_items, sales AS count_items,
 FROM items
 """
 
+ITEM_REVENUE_CLASSES = f"""
+SELECT *, 100 * revenue / sum(revenue) OVER () AS revenue_percent,
+       100 * sum(revenue) OVER (ORDER BY revenue DESC, item_code NULLS FIRST)
+           / sum(revenue) OVER () AS running_percent,
+       CASE WHEN {rounded("running_percent - revenue_percent", 4)} < 80 THEN 'A'
+            WHEN {rounded("running_percent - revenue_percent", 4)} < 95 THEN 'B'
+            ELSE 'C' END AS revenue_class
+FROM (SELECT item_code, name AS game_items, count(*) AS sales,
+             {rounded("sum(amount)", 4)} AS revenue
+      FROM purchases LEFT JOIN lookups ON kind = 'item' AND code = item_code
+      WHERE isfinite(amount) AND amount > 0 GROUP BY item_code, name)
+"""
+
 RACE_PURCHASE_ACTIVITY = f"""
 WITH bought AS (SELECT *, isfinite(amount) AND amount <> 0 AS paid FROM purchases),
 races AS (

@@ -16,6 +16,14 @@ def payer_share_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payer_share_by_race(*read_tables(spark, data_dir, "players", "lookups"))
 
 
+def race_payer_significance(
+    spark: SparkSession, data_dir: str, confidence: float = 0.95
+) -> DataFrame:
+    """Whether the races' differences in the share of payers are more than chance."""
+    players, lookups = read_tables(spark, data_dir, "players", "lookups")
+    return reports.payer_share_significance(players, lookups, confidence)
+
+
 def purchase_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a purchase usually costs, and how widely that varies."""
     return reports.amount_stats(read_table(spark, data_dir, "purchases"))
@@ -31,6 +39,11 @@ def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_popularity(*read_tables(spark, data_dir, "purchases", "lookups"))
 
 
+def item_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how few items the game's revenue depends."""
+    return reports.revenue_classes(*read_tables(spark, data_dir, "purchases", "lookups"))
+
+
 def race_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether playing some races takes more purchases than others."""
     return reports.race_activity(*read_tables(spark, data_dir, "players", "purchases", "lookups"))

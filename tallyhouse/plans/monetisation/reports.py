@@ -3,20 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bands import Band, band_label
 from tallyhouse.functions.numbers import finite, percent, round_measure
+from tallyhouse.functions.proportions import critical_z, wilson_interval, z_against_rest
 from tallyhouse.functions.sketches import (
     approximate_percentiles,
     distinct_estimate,
     distinct_sketch,
 )
-from tallyhouse.operators.joins import with_totals
+from tallyhouse.operators.joins import with_group_sum, with_totals
 from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.ranking import with_running_sum
 from tallyhouse.operators.reshaping import with_overall
 from tallyhouse.sources.tables import code_list
 
 PLACES = 4
 AMOUNT_PERCENTS = (1, 25, 50, 75, 99)
+# An item's class, by the percentage of all revenue that the better-selling items bring in.
+REVENUE_CLASSES = (
+    Band("A", high=80, include_high=False),
+    Band("B", high=95, include_high=False),
+    Band("C"),
+)
 
 
 def is_paid() -> Column:
@@ -63,6 +72,40 @@ def payer_share_by_race(players: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def payer_share_significance(
+    players: DataFrame, lookups: DataFrame, confidence: float = 0.95
+) -> DataFrame:
+    """For each race id, whether its share of payers is further from the rest than chance explains.
+
+    Only players whose flag is 0 or 1 count. ``low_percent`` and ``high_percent`` bound the true
+    share at the given ``confidence``. Each race is tested on its own, so with many races raise it.
+    """
+    races = (
+        players.where(F.col("payer").isin(0, 1))
+        .groupBy("race_id")
+        .agg(F.count("*").alias("players"), F.sum("payer").alias("payers"))
+    )
+    totals = races.agg(F.sum("players").alias("all_players"), F.sum("payers").alias("all_payers"))
+    payers, size = F.col("payers"), F.col("players")
+    low, high = wilson_interval(payers, size, confidence)
+    z_score = z_against_rest(payers, size, F.col("all_payers"), F.col("all_players"))
+    return (
+        with_totals(races, totals)
+        .join(_race_names(lookups), "race_id", "left")
+        .select(
+            "race_id",
+            "race",
+            "players",
+            "payers",
+            percent(payers, size).alias("payer_percent"),
+            (low * 100).alias("low_percent"),
+            (high * 100).alias("high_percent"),
+            z_score.alias("z_score"),
+            (F.abs(F.zeroifnull(z_score)) > critical_z(confidence)).alias("differs"),
+        )
+    )
+
+
 def amount_stats(purchases: DataFrame) -> DataFrame:
     """Count, sum, range, mean, exact median and spread of all finite purchase amounts."""
     amount = finite("amount")
@@ -127,6 +170,34 @@ def item_popularity(
     )
 
 
+def revenue_classes(purchases: DataFrame, lookups: DataFrame) -> DataFrame:
+    """An ABC analysis of the item codes, by the sum of their positive amounts.
+
+    ``running_percent`` is the revenue of an item and of all that earn more, with ties going to the
+    smaller code. Class A holds the fewest items that make up 80% of it, and B takes that to 95%.
+    """
+    items = (
+        purchases.where(is_paid() & (F.col("amount") > 0))
+        .groupBy("item_code")
+        .agg(F.count("*").alias("sales"), round_measure(F.sum("amount"), PLACES).alias("revenue"))
+    )
+    ordered = with_running_sum(items, "revenue", [F.desc("revenue"), "item_code"], "so_far")
+    ahead = round_measure(percent(F.col("so_far") - F.col("revenue"), "total"), PLACES)
+    return (
+        with_group_sum(ordered, "revenue", "total")
+        .join(item_names(lookups), "item_code", "left")
+        .select(
+            "item_code",
+            "game_items",
+            "sales",
+            "revenue",
+            percent("revenue", "total").alias("revenue_percent"),
+            percent("so_far", "total").alias("running_percent"),
+            band_label(ahead, REVENUE_CLASSES).alias("revenue_class"),
+        )
+    )
+
+
 def race_activity(
     players: DataFrame, purchases: DataFrame, lookups: DataFrame, paid_only: bool = False
 ) -> DataFrame:

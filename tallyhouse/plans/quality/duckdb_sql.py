@@ -8,6 +8,24 @@ _SCANNED = {
     "video_games": "platform genre rating year_of_release eu_sales jp_sales user_score",
     "venues": "category district hours",
 }
+_LABELS = {
+    "talks": "main_tag speaker_occupation",
+    "video_games": "platform genre",
+    "venues": "category district",
+    "investments": "market",
+    "delivery_events": "event channel",
+}
+_TARGETS = {
+    "purchases.id": "id FROM players",
+    "adverts.id": "id FROM flats",
+    "venue_prices.id": "id FROM venues WHERE id IS NOT NULL",
+    "players.race_id": "code FROM lookups WHERE kind = 'race'",
+    "purchases.item_code": "code FROM lookups WHERE kind = 'item'",
+    "talks.event_id": "code FROM lookups WHERE kind = 'conference'",
+    "flats.city_id": "code FROM lookups WHERE kind = 'settlement'",
+    "flats.type_id": "code FROM lookups WHERE kind = 'settlement_type'",
+    "delivery_events.city_id": "code FROM lookups WHERE kind = 'delivery_city'",
+}
 _IS_FILLED = {"string": "{} <> ''", "double": "isfinite({})", "int": "{} IS NOT NULL"}
 
 SOURCE_DUPLICATE_AUDIT = "UNION ALL".join(
@@ -21,6 +39,32 @@ SOURCE_DUPLICATE_AUDIT = "UNION ALL".join(
     for table in _KEYLESS.split()
 )
 
+SOURCE_FOREIGN_KEY_AUDIT = "UNION ALL".join(
+    f"""
+    SELECT '{key}' AS foreign_key, count(*) AS row_count, count(*) FILTER (blank) AS null_rows,
+           count(*) FILTER (lost) AS unmatched_rows,
+           count(DISTINCT key) FILTER (lost) AS unmatched_keys,
+           100 * unmatched_rows / nullif(row_count, 0) AS unmatched_percent
+    FROM (SELECT {key} AS key, coalesce({key}::VARCHAR, '') = '' AS blank,
+                 NOT blank AND {key} NOT IN (SELECT {target}) AS lost
+          FROM {key.split(".")[0]})
+    """
+    for key, target in _TARGETS.items()
+)
+
+CATEGORY_SPELLING_VARIANTS = "UNION ALL".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, raw_value, row_count,
+           first(raw_value) OVER alike AS usual_value, first(row_count) OVER alike AS usual_count
+    FROM (SELECT {column} AS raw_value, count(*) AS row_count FROM {table} GROUP BY ALL)
+    WINDOW alike AS (PARTITION BY regexp_extract_all(lower(raw_value), '[^\pZ\t-\r\x85]+')
+                     ORDER BY row_count DESC, raw_value)
+    QUALIFY raw_value <> usual_value
+    """
+    for table, columns in _LABELS.items()
+    for column in columns.split()
+)
+
 CATEGORY_VALUE_SCAN = "UNION ALL".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS raw_value,

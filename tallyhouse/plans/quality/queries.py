@@ -1,11 +1,15 @@
 """Audits of the raw inputs, each run on a folder of input tables."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.duplicates import duplicate_audit
-from tallyhouse.operators.profiling import value_scan
+from tallyhouse.operators.foreign_keys import foreign_key_audit
+from tallyhouse.operators.profiling import spelling_variants, value_scan
 from tallyhouse.operators.reshaping import stack_labelled
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import code_list, read_table
 
 KEYLESS_TABLES = (
     "purchases",
@@ -31,6 +35,26 @@ SCANNED_COLUMNS = {
     "venues": ("category", "district", "hours"),
 }
 
+# The text columns by whose exact values some report groups or filters.
+LABEL_COLUMNS = {
+    "talks": ("main_tag", "speaker_occupation"),
+    "video_games": ("platform", "genre"),
+    "venues": ("category", "district"),
+    "investments": ("market",),
+    "delivery_events": ("event", "channel"),
+}
+
+# The columns that hold the ``id`` of another table, and those that hold a code of some kind.
+ID_KEYS = {"purchases.id": "players", "adverts.id": "flats", "venue_prices.id": "venues"}
+CODE_KEYS = {
+    "players.race_id": "race",
+    "purchases.item_code": "item",
+    "talks.event_id": "conference",
+    "flats.city_id": "settlement",
+    "flats.type_id": "settlement_type",
+    "delivery_events.city_id": "delivery_city",
+}
+
 
 def source_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many exact duplicates each input without a guaranteed key has."""
@@ -38,10 +62,36 @@ def source_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(audits, "table_name")
 
 
+def source_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each input point to a player, flat, venue or code that does not exist."""
+
+    def column(table: str, name: str) -> DataFrame:
+        return blanks_to_null(read_table(spark, data_dir, table).select(name))
+
+    lookups = read_table(spark, data_dir, "lookups")
+    targets = {key: column(table, "id") for key, table in ID_KEYS.items()}
+    for key, kind in CODE_KEYS.items():
+        targets[key] = code_list(lookups, kind, "code", "name").select("code")
+    audits = {
+        key: foreign_key_audit(column(*key.split(".")), target)
+        for key, target in targets.items()
+    }
+    return stack_labelled(audits, "foreign_key")
+
+
 def category_value_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw values of the categorical columns, to spot odd spellings and disguised gaps."""
-    scans = {
-        name: value_scan(read_table(spark, data_dir, name), columns)
-        for name, columns in SCANNED_COLUMNS.items()
-    }
+    return _scan_values(spark, data_dir, SCANNED_COLUMNS)
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that would split a group in the reports, each with its usual spelling."""
+    values = _scan_values(spark, data_dir, LABEL_COLUMNS)
+    return spelling_variants(values, ["table_name", "column_name"])
+
+
+def _scan_values(
+    spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    scans = {name: value_scan(read_table(spark, data_dir, name), columns[name]) for name in columns}
     return stack_labelled(scans, "table_name")

@@ -50,6 +50,16 @@ SELECT main_tag, count(*) AS talks, sum(views_count)::BIGINT AS total_views,
 FROM talks GROUP BY main_tag
 """
 
+TALKS_LENGTH_REACTION = """
+SELECT duration // 300 * 5 AS from_minutes, count(*) AS talks,
+       600 * sum(laughter_count) / sum(duration) FILTER (laughter_count IS NOT NULL)
+           AS laughs_per_10_minutes,
+       600 * sum(applause_count) / sum(duration) FILTER (applause_count IS NOT NULL)
+           AS applause_per_10_minutes,
+       median(views_count) AS median_views
+FROM talks WHERE duration > 0 GROUP BY from_minutes
+"""
+
 TALKS_OCCUPATION_APPLAUSE = """
 SELECT (row_number() OVER (ORDER BY applause DESC, speaker_occupation))::INT AS place, *
 FROM (SELECT speaker_occupation, count(*) AS talks, count(DISTINCT speaker_id) AS speakers,

@@ -52,6 +52,11 @@ def talks_tag_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tag_reaction(read_table(spark, data_dir, "talks"))
 
 
+def talks_length_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a slot should be: how talks of each length fare online and in the hall."""
+    return reports.length_reaction(read_table(spark, data_dir, "talks"))
+
+
 def talks_occupation_applause(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the most applauded speakers do for a living."""
     return reports.occupation_applause(read_table(spark, data_dir, "talks"))

@@ -1,10 +1,11 @@
 """The tiles of the talks dashboard. Tags and occupations compare exactly as they are spelt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.predicates import known
+from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.ranking import top_k, with_dense_rank, with_position
 from tallyhouse.operators.reshaping import with_blank_row
 from tallyhouse.plans.talks.prepare import Selection, idle_conferences, select_talks
@@ -109,6 +110,28 @@ def tag_reaction(talks: DataFrame) -> DataFrame:
     )
 
 
+def length_reaction(talks: DataFrame, band_minutes: int = 5) -> DataFrame:
+    """Median views, and laughs and applause per ten minutes, for talks of each band of length.
+
+    Longer talks have more time to be laughed at, hence the rates. Each is over the talks for
+    which that count is known; talks without a positive duration are left out.
+    """
+    band = F.floor(F.col("duration") / (60 * band_minutes)) * band_minutes
+    timed = talks.where(F.col("duration") > 0).withColumn("from_minutes", band.cast("int"))
+
+    def per_ten_minutes(count: str) -> Column:
+        return F.try_divide(F.sum(count) * 600.0, F.sum(F.when(known(count), F.col("duration"))))
+
+    reactions = timed.groupBy("from_minutes").agg(
+        F.count("*").alias("talks"),
+        per_ten_minutes("laughter_count").alias("laughs_per_10_minutes"),
+        per_ten_minutes("applause_count").alias("applause_per_10_minutes"),
+    )
+    views = Distribution(timed, "views_count", ["from_minutes"]).percentiles([50])
+    medians = views.select("from_minutes", F.col("p50").alias("median_views"))
+    return reactions.join(medians, "from_minutes")
+
+
 def occupation_applause(talks: DataFrame) -> DataFrame:
     """All occupations, placed by applause. They are free text, so there may be any number."""
     occupations = (

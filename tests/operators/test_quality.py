@@ -1,6 +1,6 @@
 import math
 
-from tallyhouse.operators import cleaning, duplicates, profiling
+from tallyhouse.operators import cleaning, duplicates, foreign_keys, profiling
 from tests.comparison import assert_rows
 
 
@@ -70,3 +70,18 @@ def test_gaps_correlate_fully_when_they_coincide_or_alternate(spark):
         profiling.nullity_correlation(df),
         [("a", "b", 1, 1.0), ("a", "c", 0, -1.0), ("b", "c", 0, -1.0)],
     )
+
+
+def test_a_repeated_target_multiplies_nothing_and_null_never_matches(spark):
+    keys = spark.createDataFrame([(key,) for key in (1, 1, 2, 2, 3, None, None, None)], "id int")
+    targets = spark.createDataFrame([(1,), (1,), (9,), (None,)], "code int")
+    assert_rows(foreign_keys.foreign_key_audit(keys, targets), [(8, 3, 3, 2, 37.5)])
+
+
+def test_odd_spellings_point_to_the_commonest_and_then_to_the_smallest(spark):
+    spellings = ["fast food"] * 2 + ["Fast\N{NO-BREAK SPACE} Food\t", "fastfood", "b", "B", None]
+    values = profiling.value_scan(spark.createDataFrame(zip(spellings), "tag string"), ["tag"])
+    assert_rows(
+        profiling.spelling_variants(values),
+        [("tag", spellings[2], 1, "fast food", 2), ("tag", "b", 1, "B", 1)],
+    )

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.catering import prepare, reports
+from tallyhouse.plans.catering import audits, prepare, reports
 from tests.comparison import assert_rows
 
 # The venues and prices in this module are made up for the tests.
@@ -43,6 +43,27 @@ def test_duplicates_ignore_case_but_not_padding_and_come_by_address(table):
     places = [("Кафе", "B"), ("КАФЕ", "b"), ("кафе ", "b"), ("x", None), ("X", "")]
     places += [("y", "a")] * 2
     venues = table("venues", *[{"name": name, "address": address} for name, address in places])
-    found = reports.implicit_duplicates(prepare.merge_venues(venues, table("venue_prices")))
+    found = audits.implicit_duplicates(prepare.merge_venues(venues, table("venue_prices")))
     listed = [(row.name, row.address) for row in found.collect()]
     assert listed == [("y", "a")] * 2 + [("кафе", "b")] * 2 + [("x", None)] * 2
+
+
+def test_only_names_whose_flags_do_not_fit_their_addresses_are_doubted(table):
+    listings = {
+        "Chain": [("1 Oak", 1), ("2 Elm", 1)],
+        "Single": [("1 Oak", 0), ("1 OAK", 0), ("n/d", 0), ("2 Elm", None)],
+        "Lonely": [("1 Oak", 1)],
+        "Mixed": [("1 Oak", 1)],
+        "MIXED": [("2 Elm", 0)],
+        "Twins": [("1 Oak", 0), ("2 Elm", 0)],
+        "-": [("1 Oak", 1)],
+    }
+    rows = [{"name": n, "address": a, "chain": c} for n, at in listings.items() for a, c in at]
+    assert_rows(
+        audits.doubtful_chain_flags(prepare.normalise_venues(table("venues", *rows))),
+        [
+            ("lonely", 1, 1, 0, "chain at one address"),
+            ("mixed", 2, 1, 1, "flags disagree"),
+            ("twins", 2, 0, 2, "independent at several addresses"),
+        ],
+    )

@@ -50,6 +50,19 @@ def test_a_visitor_who_skips_a_stage_gets_no_further(table):
     )
 
 
+def test_an_order_is_as_late_as_its_first_copy(table):
+    events = table(
+        "delivery_events",
+        order(1, DAY_1, 5.0, received_at=datetime(2021, 5, 1, 23, 59)),
+        order(1, DAY_1, 5.0, **LATER),
+        order(2, DAY_1, 5.0, received_at=datetime(2021, 5, 3)),
+        order(3, DAY_1, 5.0),
+        order(4, None, 5.0, **LATER),
+    )
+    expected = [(0, 1, 1, 50.0), (2, 1, 0, 100.0), (None, 1, 0, None)]
+    assert_rows(reports.order_delays(events), expected)
+
+
 def test_revenue_pays_back_the_channel_that_first_brought_the_customer(table):
     events = table(
         "delivery_events",

@@ -1,7 +1,9 @@
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tallyhouse.plans.listings import prepare, reports
-from tests.comparison import assert_maps
+from tests.comparison import assert_maps, assert_rows
 
 
 def test_segments_change_exactly_at_their_bounds(spark):
@@ -38,3 +40,14 @@ def test_a_month_without_removals_ranks_first_and_one_without_publications_is_ab
         (1, "Январь", 2, 1, 80.0, 30.0, 2, 1, 100.0, 40.0),
         (12, "Декабрь", 1, 2, 100.0, 20.0, 1, None, None, None),
     ]
+
+
+def test_an_advert_that_is_still_up_counts_only_for_the_weeks_it_has_been_up(table):
+    days = [0.0, 6.0, 20.0, 27.0, None, -1.0, 1e12]
+    adverts = table("adverts", *[(n, date(2018, 1, 1), d, None) for n, d in enumerate(days)])
+    flats = table("flats", *[{"id": number} for number in range(len(days))])
+    advertised = prepare.advertised_flats(adverts, flats).withColumn("region", F.lit("north"))
+    assert_rows(
+        reports.time_to_sale(advertised, F.lit(date(2018, 1, 8))).drop("region"),
+        [(1, 5, 2, 0, 40.0), (2, 3, 0, 1, 40.0), (3, 2, 1, 0, 70.0), (4, 1, 1, 0, 100.0)],
+    )

@@ -41,3 +41,35 @@ def test_takers_of_free_items_are_buyers_unless_only_paid_purchases_count(table,
         reports.race_activity(players, purchases, lookups, paid_only=True),
         [("Elf", 2, 1, 0.5, 1.0, 2.0, 3.0, 6.0), *others],
     )
+
+
+def test_the_same_gap_in_payers_is_chance_among_few_players_and_not_among_many(table, lookups):
+    def verdicts(times):
+        flags = ([(1, 1)] * 3 + [(1, 0)] * 7 + [(2, 1)] * 2 + [(2, 0)] * 8) * times
+        rows = [(number, *flag) for number, flag in enumerate([*flags, (1, None), (2, 5)])]
+        races = reports.payer_share_significance(table("players", *rows), lookups)
+        return {row.race: row for row in races.collect()}
+
+    few, many = verdicts(1), verdicts(100)
+    assert few["Elf"][2:7] == pytest.approx((10, 3, 30, 10.779, 60.322), abs=1e-3)
+    assert [race.differs for race in (*few.values(), *many.values())] == [False] * 2 + [True] * 2
+    assert many["Elf"].z_score == pytest.approx(-many["Orc"].z_score)
+
+
+def test_a_lone_race_differs_from_nothing(table, lookups):
+    races = reports.payer_share_significance(table("players", (1, 1, 1), (2, 1, 0)), lookups)
+    assert_rows(races.select("z_score", "differs"), [(None, False)])
+
+
+def test_a_revenue_class_ends_with_the_item_that_reaches_its_limit(table, lookups):
+    sales = [(7, 50.0), (7, 30.0), (7, -9.0), (8, 9.0), (9, 9.0), (None, 2.0), (3, 0.0)]
+    purchases = table("purchases", *[(None, None, *sale) for sale in sales])
+    assert_rows(
+        reports.revenue_classes(purchases, lookups).drop("game_items", "revenue_percent"),
+        [
+            (7, 2, 80.0, 80.0, "A"),
+            (8, 1, 9.0, 89.0, "B"),
+            (9, 1, 9.0, 98.0, "B"),
+            (None, 1, 2.0, 100.0, "C"),
+        ],
+    )

@@ -62,3 +62,10 @@ def test_a_selected_conference_stays_when_none_of_its_talks_is_selected(talks, l
         prepare.select_conferences(lookups, selection),
     )
     assert_rows(detail.select("conf_id", "talk_id"), [(1, 1), (2, None)])
+
+
+def test_a_rate_of_laughter_is_over_the_minutes_in_which_it_was_counted(table):
+    rows = [(300, 2, 10), (599, None, 30), (600, 1, None), (0, 9, 9), (None, 9, 9)]
+    columns = ("duration", "laughter_count", "views_count")
+    talks = table("talks", *[dict(zip(columns, row, strict=True)) for row in rows])
+    assert_rows(reports.length_reaction(talks), [(5, 2, 4.0, None, 20.0), (10, 1, 1.0, None, None)])
