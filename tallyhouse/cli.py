@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Period, Years
 from tallyhouse.operators.segments import SizeLimits
 from tallyhouse.plans.delivery.daily_store import DailyStore
-from tallyhouse.plans.funding.prepare import USUAL_THRESHOLDS, Thresholds
+from tallyhouse.plans.funding.prepare import USUAL_THRESHOLDS, YEAR_MEASURES, Thresholds
 from tallyhouse.plans.talks.prepare import Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import INPUT_FORMATS
@@ -61,6 +61,7 @@ _FLAGS = {
         "--mid-market": {**_RANGE, "type": int, "help": "the companies of a middling market"},
         "--fence-reach": {"type": float, "default": USUAL_THRESHOLDS.fence_reach},
         "--active-year": {"type": int, "default": USUAL_THRESHOLDS.active_year},
+        "--year-measure": {"choices": YEAR_MEASURES, "default": USUAL_THRESHOLDS.year_measure},
     },
     "shards": {"--shards": {"type": int, "help": "must stay the same for the table's life"}},
     "lookups": {"--data-dir": {"required": True, "help": "the folder that holds the lookups"}},
@@ -91,7 +92,7 @@ def _option(spark: SparkSession, name: str, args: Namespace) -> object:
             return Selection(*selectors) if any(selectors) else None
         case "thresholds":
             market_sizes = SizeLimits(*args.mid_market or ())
-            return Thresholds(market_sizes, args.fence_reach, args.active_year)
+            return Thresholds(market_sizes, args.fence_reach, args.active_year, args.year_measure)
         case "lookups":
             return read_table(spark, args.data_dir, "lookups")
     return getattr(args, name)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import known
-from tallyhouse.operators.group_figures import with_group_figures
+from tallyhouse.operators.group_figures import look_up, with_group_figures
 from tallyhouse.sources.names import quoted
+from tallyhouse.sources.scratch import materialize
 
 _IS_FINITE = "abs({0}) < double('inf')"
 _IS_FILLED = {"string": "{0} != ''", "double": _IS_FINITE, "float": _IS_FINITE}
@@ -24,6 +25,12 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
     return df.selectExpr(*repaired)
 
 
+def map_values(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+    """Replace a column's values by a table of distinct old values and new ones; others stay."""
+    mapped = look_up(df, materialize(mapping.toDF(column, "_new"), "mapping"), column)
+    return mapped.withColumn(column, F.coalesce("_new", column)).select(*df.columns)
+
+
 def impute_group_means(df: DataFrame, flags: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """Fill nulls with the mean of the known values in the same group.
 

@@ -1,18 +1,19 @@
-"""Returning the figures of a group, such as its mean or its size, to each of its rows."""
+"""Giving each row what is known of its key: a group's mean, say, or a code's name.
+
+The other side of these joins has one row per key, and its stored size decides the plan. Under the
+session's broadcast threshold, Spark broadcasts it and the rows stay where they are. Beyond that,
+both sides are shuffled and the commonest keys are salted.
+"""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.salting import attach_salted, hot_among_counted, hot_values
-from tallyhouse.sources.filesystem import size_in_bytes
-from tallyhouse.sources.scratch import scratch_path
-from tallyhouse.sources.tables import write_table
-
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import fits_broadcast
 
 
 def with_group_figures(
@@ -22,17 +23,13 @@ def with_group_figures(
     how: str = "inner",
     group_size: str | None = None,
 ) -> DataFrame:
-    """Join rows to ``figures``, which has one row per value of ``keys``; null equals null.
+    """An inner or left join to ``figures``, which are computed and stored now; null equals null.
 
-    The figures are computed and stored now, and their size decides the join. While they are under
-    the session's broadcast threshold, Spark broadcasts them and ``df`` is not shuffled. Beyond it
-    both sides are shuffled, and the largest groups are salted. ``group_size`` names a column of
-    ``figures`` that counts the group's rows; without one, ``df`` is scanned to find those groups.
+    ``group_size`` names a column of ``figures`` that counts the group's rows. Without one, ``df``
+    is scanned for its largest groups if they have to be salted.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "group-figures")
-    stored = write_table(figures, path, mode="errorifexists")
-    if size_in_bytes(spark, path) <= broadcast_threshold(spark):
+    stored = materialize(figures, "group-figures")
+    if fits_broadcast(stored):
         return attach(df, stored, keys, how)
 
     # The hash only gives a hot group a single value to be known by; the keys still decide.
@@ -44,8 +41,12 @@ def with_group_figures(
     return attach_salted(rows, stored, ["_group", *keys], how, hot).drop("_group")
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting).groups()
-    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
+def look_up(df: DataFrame, entries: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """An inner or left join to ``entries``, whose ``key`` is unique and never null.
+
+    They should be a selection or summary of a stored table. If that table is small enough as a
+    whole, they are not stored again.
+    """
+    if fits_broadcast(entries):
+        return df.join(entries, key, how)
+    return with_group_figures(df, entries, [key], how)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import finite, sum_or_zero
 from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.operators.joins import attach, with_totals
-from tallyhouse.operators.quantiles import Distribution, column_percentiles
+from tallyhouse.operators.quantiles import column_percentiles, count_values, percentiles
+from tallyhouse.sources.scratch import materialize
 
 # How many interquartile ranges the fences lie beyond the quartiles.
 FENCE_REACH = 1.5
@@ -69,8 +70,11 @@ def outside_fences(value: str) -> Column:
 def flag_outliers(
     df: DataFrame, value: str, by: Sequence[str], reach: float = FENCE_REACH
 ) -> DataFrame:
-    """Add the fences of each row's group and ``is_outlier``; a group of one has no outlier."""
-    quartiles = Distribution(df, value, by).percentiles([25, 75])
+    """Add the fences of each row's group and ``is_outlier``; a group of one has no outlier.
+
+    ``df`` is read several times, so pass a stored table.
+    """
+    quartiles = percentiles(df, value, [25, 75], by, rescan=True)
     columns = fence_columns(F.col("p25"), F.col("p75"), reach) | {"_rows": F.col("n")}
     fences = quartiles.withColumns(columns).select(*by, *columns)
     fenced = with_group_figures(df, fences, by, group_size="_rows").drop("_rows")
@@ -86,8 +90,8 @@ def box_plot(
     ``max``, the outermost values within the fences as ``whisker_low`` and ``whisker_high``, and
     the number of ``outliers`` beyond them.
     """
-    distribution = Distribution(df, value, by, weight)
-    counts, quartiles = distribution.counts, distribution.percentiles([25, 50, 75])
+    counts = materialize(count_values(df, value, by, weight), "values")
+    quartiles = percentiles(counts, "value", [25, 50, 75], by, "frequency", rescan=True)
     quartiles = quartiles.withColumns(fence_columns(F.col("p25"), F.col("p75")))
     joined = attach(counts, quartiles, by) if by else with_totals(counts, quartiles)
     frequency, mean = F.col("frequency"), F.try_divide("total", "n")

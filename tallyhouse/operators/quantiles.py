@@ -1,23 +1,27 @@
 """Exact percentiles of groups of any size.
 
-Spark's ``percentile`` gathers all values of a group in one task. Here the input is scanned once,
-into a stored count of each distinct value. If those are few, a running count over each group
-finds the wanted ranks. If not, the ranks are homed in on: the running count is taken over coarse
-cells of a logarithmic scale, and only the cells that hold a rank are opened, by way of fine cells
-if they are crowded. The cells follow from the double format and not from the data, so a task never
-sorts more than about 2^23 rows of a group, whatever its size and shape.
+Spark's ``percentile`` gathers all values of a group in one task. Here a running count finds the
+wanted ranks instead, and only on small inputs does it run over the values themselves. Otherwise it
+runs over coarse cells of a logarithmic scale, and only the cells that hold a rank are opened, by
+way of fine cells if they are crowded. The cells follow from the double format and not from the
+data, so a task never sorts more than about 2^23 rows of a group, whatever its size and shape.
+
+Throughout, a row stands for ``frequency`` values: one ``value``, or a cell that starts at it. Its
+group has ``n`` values, of which ``before`` are smaller.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.sizes import reads_at_most
 
-# Up to this many distinct values, over all groups, are sorted without narrowing them down first.
-FEW_VALUES = 100_000
+# The values in this many bytes of files are sorted without narrowing them down first.
+SORTABLE_BYTES = 2 * 1024**2
 
 # Cells per factor of e. There are under 2^20 coarse cells, each holds 2^22 fine cells, and each
 # of those about 2^23 different doubles at most.
@@ -27,51 +31,58 @@ _FINE_CELLS = 2**30
 _LOG_SHIFT = 746
 
 
-class Distribution:
-    """How often each value of a column occurs in each group; counted and stored when created.
+def count_values(
+    df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The ``frequency`` of each ``value`` of a numeric column in each group.
 
-    ``counts`` has the columns ``by``, ``value`` and ``frequency``. Null and non-finite values are
-    filed under 0 with no frequency, so a group that has no others is not lost. ``weight`` names a
-    column that says how many rows a row stands for.
+    Null and non-finite values are filed under 0 with no frequency, so a group that has no others
+    is not lost. ``weight`` names a column that says how many rows a row stands for.
     """
+    return _merge_equal(df.select(*by, *_reading(value, weight)))
+
 
-    def __init__(
-        self, df: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
-    ) -> None:
-        number = finite(F.col(value).cast("double"))
-        counted = F.when(number.isNull(), 0).otherwise(F.col(weight) if weight else F.lit(1))
-        counts = df.groupBy(*by, F.coalesce(number, F.lit(0.0)).alias("value")).agg(
-            F.sum(counted).alias("frequency")
-        )
-        self.by = list(by)
-        self.counts = materialize(counts, "values")
-
-    def percentiles(self, percents: Sequence[int]) -> DataFrame:
-        """One row of exact figures for each group.
-
-        The columns are ``by``, ``n``, the ``total`` of the values, and two for each whole percent.
-        ``p25`` is interpolated at position 0.25 × (n − 1), counted from 0; ``p25_discrete`` is the
-        smallest value with at least 25% of the values at or below it. A group without values has
-        ``n`` 0 and null figures.
-        """
-        if not percents or any(pct not in range(101) for pct in percents):
-            raise ValueError(f"percents must be whole numbers from 0 to 100, not {percents!r}")
-        percents = sorted({int(pct) for pct in percents})
-        # From here on a row is a range of values that starts at ``low`` and has ``size`` rows.
-        values = self.counts.withColumn("grp", F.struct(*self.by, F.lit(0))).selectExpr(
-            "grp", "value AS low", "frequency AS size", "value * frequency AS amount"
-        )
-        ranks = [rank for pct in percents for rank in _neighbouring_ranks(pct)]
-        few = self.counts.count() <= FEW_VALUES
-        ranked = _count_through(values) if few else _home_in(values, ranks)
-        figures = [figure for pct in percents for figure in _percentile_pair(pct)]
-        return (
-            _holding(ranked, ranks)
-            .groupBy("grp", "n")
-            .agg(F.expr("max(if(n > 0, total, null)) AS total"), *figures)
-            .select(*[F.col("grp")[key].alias(key) for key in self.by], "*")
-            .drop("grp")
-        )
+def percentiles(
+    df: DataFrame,
+    value: str,
+    percents: Sequence[int],
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    rescan: bool = False,
+) -> DataFrame:
+    """One row of exact figures for each group.
+
+    The columns are ``by``, ``n``, the ``total`` of the values, and two for each whole percent.
+    ``p25`` is interpolated at position 0.25 × (n − 1), counted from 0; ``p25_discrete`` is the
+    smallest value with at least 25% of the values at or below it. A group without finite values
+    has ``n`` 0 and null figures.
+
+    A large ``df`` is read once, into stored counts of its values. With ``rescan`` it is read twice
+    and hardly shuffled, which is cheaper for a stored table with many different values.
+    """
+    if not percents or any(pct not in range(101) for pct in percents):
+        raise ValueError(f"percents must be whole numbers from 0 to 100, not {percents!r}")
+    percents = sorted({int(pct) for pct in percents})
+    holds_rank = " OR ".join(
+        ["n = 0", *[_holds(rank) for pct in percents for rank in _neighbouring_ranks(pct)]]
+    )
+
+    # The keys go by other names in between, so that they cannot clash with the working columns.
+    keys = {f"key{number}": name for number, name in enumerate(by)}
+    values = df.select(*[F.col(keys[key]).alias(key) for key in keys], *_reading(value, weight))
+    if not rescan and not _is_sortable(values):
+        values = materialize(_merge_equal(values), "values")
+    if _is_sortable(values):
+        ranked = _count_through(_merge_equal(values), list(keys), "value * frequency")
+    else:
+        ranked = _home_in(values, list(keys), holds_rank)
+
+    figures = [figure for pct in percents for figure in _percentile_pair(pct)]
+    return (
+        ranked.where(holds_rank)
+        .groupBy(*[F.col(key).alias(name) for key, name in keys.items()], "n")
+        .agg(F.expr("max(if(n > 0, total, null)) AS total"), *figures)
+    )
 
 
 def column_percentiles(
@@ -84,7 +95,7 @@ def column_percentiles(
     """The percentiles of several columns from one scan: a row per group and ``column``."""
     kept = [*by, weight] if weight else list(by)
     readings = df.unpivot(kept, list(columns), "column", "reading")
-    return Distribution(readings, "reading", [*by, "column"], weight).percentiles(percents)
+    return percentiles(readings, "reading", percents, [*by, "column"], weight)
 
 
 def medians(
@@ -98,70 +109,70 @@ def medians(
     return column_percentiles(df, columns, [50], by, weight).groupBy(*by).agg(*picks)
 
 
-def _count_through(ranges: DataFrame) -> DataFrame:
-    """Add the group's ``n`` and ``total``, and the number of its rows ``before`` each range."""
-    from_first_to = "PARTITION BY grp ORDER BY low ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return ranges.selectExpr(
-        "*",
-        f"sum(size) OVER ({from_first_to} UNBOUNDED FOLLOWING) AS n",
-        f"sum(amount) OVER ({from_first_to} UNBOUNDED FOLLOWING) AS total",
-        f"sum(size) OVER ({from_first_to} CURRENT ROW) - size AS before",
-    )
+def _reading(value: str, weight: str | None) -> tuple[Column, Column]:
+    number = finite(F.col(value).cast("double"))
+    frequency = F.when(number.isNull(), 0).otherwise(F.col(weight) if weight else F.lit(1))
+    return F.coalesce(number, F.lit(0.0)).alias("value"), frequency.alias("frequency")
 
 
-def _home_in(values: DataFrame, ranks: Sequence[str]) -> DataFrame:
-    """What :func:`_count_through` gives, but only for the values close to the ``ranks``.
+def _merge_equal(values: DataFrame) -> DataFrame:
+    alike = [name for name in values.columns if name != "frequency"]
+    return values.groupBy(*alike).agg(F.sum("frequency").alias("frequency"))
 
-    The ranges still wanted are stored, so while groups are few the values are not shuffled.
-    """
-    values = values.withColumn("cell", _cell(_COARSE_CELLS))
-    cells = values.groupBy("grp", "cell").agg(*_extent(), F.sum("amount").alias("amount"))
-    wanted = materialize(_holding(_count_through(cells), ranks), "coarse-cells")
-    if not wanted.where(F.col("variety") > FEW_VALUES).isEmpty():
-        fine = _split(wanted, values, _cell(_FINE_CELLS))
-        wanted = materialize(_holding(fine, ranks), "fine-cells")
-    return _split(wanted, values, F.col("low"))
-
-
-def _split(ranges: DataFrame, values: DataFrame, part: Column) -> DataFrame:
-    """Cut ranges into smaller ones by ``part``, counting on from where each of them starts."""
-    parents = ranges.selectExpr(
-        "grp", "cell", "n", "total", "before AS skipped", "low AS lowest", "high AS highest"
-    )
-    running = F.expr("sum(size) OVER (PARTITION BY grp, lowest ORDER BY low) - size")
-    return (
-        values.join(parents, ["grp", "cell"])
-        .where("low >= lowest AND low <= highest")
-        .groupBy("grp", "cell", "n", "total", "skipped", "lowest", part.alias("part"))
-        .agg(*_extent())
-        .withColumn("before", F.col("skipped") + running)
+
+def _is_sortable(values: DataFrame) -> bool:
+    return reads_at_most(values, SORTABLE_BYTES)
+
+
+def _count_through(rows: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Add ``n``, ``before`` and the group's ``total`` of the SQL expression ``amount``."""
+    ascending = Window.partitionBy(*keys).orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "n": F.sum("frequency").over(whole),
+            "total": F.sum(F.expr(amount)).over(whole),
+            "before": F.sum("frequency").over(ascending) - F.col("frequency"),
+        }
     )
 
 
-def _extent() -> list[Column]:
-    """Aggregates that merge single values into a range, with the ``variety`` of its values."""
-    return [
-        F.min("low").alias("low"),
-        F.max("low").alias("high"),
-        F.sum("size").alias("size"),
-        F.count("*").alias("variety"),
-    ]
+def _home_in(values: DataFrame, keys: Sequence[str], holds_rank: str) -> DataFrame:
+    """What :func:`_count_through` gives, but only for the values close to the wanted ranks."""
+    as_cell = F.min("value").alias("value"), F.sum("frequency").alias("frequency")
 
+    def opened(rows: DataFrame, cells: DataFrame, cell: str) -> DataFrame:
+        """The rows in the wanted cells, each with the figures of its cell."""
+        wanted = cells.where(holds_rank).select(*keys, cell, "n", "total", "before")
+        inside = rows.select(*keys, cell, "value", "frequency")
+        return with_group_figures(inside, wanted, [*keys, cell])
 
-def _cell(cells_per_e: int) -> Column:
-    """A cell number that never falls as ``low`` rises; zero has a cell of its own."""
-    magnitude = f"floor((ln(abs(low)) + {_LOG_SHIFT}) * {cells_per_e})"
-    return F.expr(f"coalesce(if(low < 0, -1, 1) * {magnitude}, 0)")
+    def counted_on(rows: DataFrame, cell: str) -> DataFrame:
+        """Move ``before`` on from the start of each row's cell to the row itself."""
+        so_far = F.sum("frequency").over(Window.partitionBy(*keys, cell).orderBy("value"))
+        return rows.withColumn("before", F.col("before") + so_far - F.col("frequency"))
 
+    values = values.withColumn("coarse", _cell(_COARSE_CELLS))
+    coarse = values.groupBy(*keys, "coarse").agg(*as_cell, F.expr("sum(value * frequency) AS sum"))
+    near = opened(values, _count_through(coarse, keys, "sum"), "coarse")
+    near = materialize(_merge_equal(near), "near-values")
+    if _is_sortable(near):
+        return counted_on(near, "coarse")
 
-def _holding(ranges: DataFrame, ranks: Sequence[str]) -> DataFrame:
-    """The ranges that hold one of the ranks, and the only range of a group without values."""
-    return ranges.where(" OR ".join(["n = 0", *map(_holds, ranks)]))
+    near = near.withColumn("fine", _cell(_FINE_CELLS))
+    fine = near.groupBy(*keys, "coarse", "n", "total", "before", "fine").agg(*as_cell)
+    return counted_on(opened(near, counted_on(fine, "coarse"), "fine"), "fine")
+
+
+def _cell(cells_per_e: int) -> Column:
+    """A cell number that never falls as ``value`` rises; zero has a cell of its own."""
+    magnitude = f"floor((ln(abs(value)) + {_LOG_SHIFT}) * {cells_per_e})"
+    return F.expr(f"coalesce(if(value < 0, -1, 1) * {magnitude}, 0)")
 
 
 def _holds(rank: str) -> str:
-    """SQL for whether a rank falls in the row's range."""
-    return f"(before < {rank} AND {rank} <= before + size)"
+    """SQL for whether a rank falls among the values that a row stands for."""
+    return f"(before < {rank} AND {rank} <= before + frequency)"
 
 
 def _neighbouring_ranks(pct: int) -> tuple[str, str]:
@@ -173,7 +184,7 @@ def _percentile_pair(pct: int) -> tuple[Column, Column]:
     """Aggregates that derive both kinds of percentile from a group's ranked values."""
 
     def value_at(rank: str) -> str:
-        return f"max(if({_holds(rank)}, low, null))"
+        return f"max(if({_holds(rank)}, value, null))"
 
     below, above = map(value_at, _neighbouring_ranks(pct))
     interpolated = f"{below} + ({above} - {below}) * ({pct} * (n - 1) % 100 / 100)"

@@ -11,8 +11,9 @@ from tallyhouse.functions.parsing import parse_price
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.text import contains_phrase
 from tallyhouse.operators.cleaning import blanks_to_null
-from tallyhouse.operators.group_figures import with_group_figures
+from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.salting import attach_salted, hot_values
+from tallyhouse.sources.sizes import fits_broadcast
 
 # How the text of an average bill and of the price of a cappuccino begins.
 PRICE_LABELS = {
@@ -50,7 +51,8 @@ def normalise_venues(venues: DataFrame) -> DataFrame:
 def merge_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per venue: each directory row with each of its price records, or with nulls."""
     directory, records = normalise_venues(venues), parse_prices(prices).where(known("id"))
-    hot_ids = hot_values(directory, "id"), hot_values(records, "id")
+    shuffled = () if fits_broadcast(records) else (directory, records)
+    hot_ids = [hot_values(side, "id") for side in shuffled]
     merged = attach_salted(directory, records, ["id"], "left", *hot_ids)
     return merged.select(*[name for name in merged.columns if name != "is_24_7"], "is_24_7")
 
@@ -71,5 +73,4 @@ def count_venues(venues: DataFrame, prices: DataFrame, *price_columns: str) -> D
     )
     if not price_columns:
         records = records.where(F.col(COPIES) > 1)
-    counted = with_group_figures(normalise_venues(venues), records, ["id"], "left")
-    return counted.fillna({COPIES: 1})
+    return look_up(normalise_venues(venues), records, "id").fillna({COPIES: 1})

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import sum_or_zero, weighted_mean
 from tallyhouse.functions.predicates import known
 from tallyhouse.operators.joins import with_share
 from tallyhouse.operators.outliers import box_plot
-from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshaping import OVERALL, fan_out, with_blank_row, with_overall
 from tallyhouse.plans.catering.prepare import COPIES
@@ -102,8 +102,8 @@ def coffee_by_district(venues: DataFrame) -> DataFrame:
 
 
 def _prices_by_district(venues: DataFrame, price: str, noun: str) -> DataFrame:
-    prices = Distribution(venues.where(known("district")), price, ["district"], COPIES)
-    return prices.percentiles([50]).select(
+    prices = percentiles(venues.where(known("district")), price, [50], ["district"], COPIES)
+    return prices.select(
         "district",
         F.col("n").alias("priced_venues"),
         F.try_divide("total", "n").alias(f"mean_{noun}"),

@@ -61,8 +61,10 @@ class DailyStore:
         return read_if_present(self.spark, self.metrics_path, METRICS_SCHEMA)
 
     def _refresh(self, all_loads: DataFrame, days: Sequence[str]) -> None:
-        dates = [F.lit(day).cast("date") for day in days]
-        months = [F.trunc(day, "month") for day in dates]
-        touched = all_loads.where(F.col("month").isin(months) & F.col("log_date").isin(dates))
+        if not days:
+            return
+        dates = ", ".join(f"DATE '{day}'" for day in days)
+        months = ", ".join(f"trunc(DATE '{day}', 'month')" for day in days)
+        touched = all_loads.where(f"month IN ({months}) AND log_date IN ({dates})")
         metrics = daily_metrics(touched.drop("load", "month").distinct())
         replace_partitions(metrics, self.metrics_path, "log_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Period
 from tallyhouse.functions.numbers import finite
 from tallyhouse.functions.predicates import known
-from tallyhouse.sources.tables import code_list
+from tallyhouse.plans.codes import code_list, where_named
 
 STUDY_PERIOD = Period(date(2021, 5, 1), date(2021, 6, 30))
 STUDY_CITY = "Саранск"
@@ -32,7 +32,7 @@ def city_names(lookups: DataFrame) -> DataFrame:
 
 def in_city(events: DataFrame, lookups: DataFrame, city: str) -> DataFrame:
     """The events of every city id that has the given name."""
-    return events.join(city_names(lookups).where(F.col("city") == city), "city_id", "left_semi")
+    return where_named(events, "city_id", lookups, "delivery_city", city)
 
 
 def priced_order_events(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.functions.numbers import finite, sum_or_zero
-from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.reshaping import fill_series
 from tallyhouse.plans.delivery.prepare import first_channels, priced_orders
 
@@ -25,7 +25,7 @@ def ltv_by_channel(events: DataFrame, period: Period) -> DataFrame:
     customers = customer_values(priced_orders(events, period)).join(
         first_channels(events), "user_id", "left"
     )
-    channels = Distribution(customers, "ltv", ["channel"]).percentiles([50])
+    channels = percentiles(customers, "ltv", [50], ["channel"])
     return channels.select(
         "channel",
         F.col("n").alias("customers"),

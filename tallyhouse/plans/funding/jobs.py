@@ -72,7 +72,7 @@ def funding_final_set(
 ) -> DataFrame:
     """Publish and return the companies left for analysis, with the active years and the losses."""
     [export] = read_checked(spark, data_dir, "investments")
-    dated = prepare.dated_companies(export, thresholds, "name", *FUNDING_TYPES)
+    dated = prepare.dated_companies(export, "name", *FUNDING_TYPES, thresholds=thresholds)
     publisher = Publisher(spark, output_dir)
     tally = publisher.publish("funding_active_years", prepare.year_tally(dated, thresholds))
     final = prepare.final_set(dated, tally).select(*prepare.FINAL_COLUMNS)

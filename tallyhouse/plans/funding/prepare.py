@@ -32,6 +32,8 @@ TEXT_COLUMNS = (
 )
 # Stands for missing text. As a market it is counted and classed like any other.
 NO_DATA = "n/d"
+# What the activity of a year can be measured in.
+YEAR_MEASURES = ("companies", "rounds")
 
 FINAL_COLUMNS = (
     "name",
@@ -107,7 +109,9 @@ def with_year(flagged: DataFrame, dated_by: str = "mid_funding_at") -> DataFrame
     return flagged.withColumn("mid_year", F.year(dated_by))
 
 
-def dated_companies(export: DataFrame, thresholds: Thresholds, *columns: str) -> DataFrame:
+def dated_companies(
+    export: DataFrame, *columns: str, thresholds: Thresholds = USUAL_THRESHOLDS
+) -> DataFrame:
     """From the raw export to flagged companies with their year, their rounds and ``columns``."""
     stored = store_companies(export, "mid_funding_at", "funding_rounds", *columns)
     return with_year(flag_companies(stored, thresholds))

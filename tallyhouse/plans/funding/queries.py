@@ -25,7 +25,7 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _final_set(
     spark: SparkSession, data_dir: str, thresholds: Thresholds, *columns: str
 ) -> DataFrame:
-    dated = prepare.dated_companies(_export(spark, data_dir), thresholds, *columns)
+    dated = prepare.dated_companies(_export(spark, data_dir), *columns, thresholds=thresholds)
     return prepare.final_set(dated, prepare.year_tally(dated, thresholds))
 
 
@@ -98,7 +98,7 @@ def funding_active_years(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """Which years have enough ordinary companies to be analysed."""
-    dated = prepare.dated_companies(_export(spark, data_dir), thresholds)
+    dated = prepare.dated_companies(_export(spark, data_dir), thresholds=thresholds)
     return prepare.year_tally(dated, thresholds)
 
 
@@ -147,7 +147,7 @@ def funding_return_ratios(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """How much of the money invested came back, by year and funding type."""
-    dated = prepare.dated_companies(_export(spark, data_dir), thresholds, *FUNDING_TYPES)
+    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES, thresholds=thresholds)
     return returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
 
 

@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.binning import histogram
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.outliers import box_plot
-from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshaping import fill_series, stack_labelled
 from tallyhouse.operators.segments import MID, NICHE, SizeLimits, key_segments
@@ -160,14 +160,14 @@ def type_totals(final: DataFrame) -> DataFrame:
 def yearly_activity(final: DataFrame) -> DataFrame:
     """Each year's companies with known rounds, their rounds, the median round and all money.
 
-    ``final`` is read twice, so pass a stored table.
+    ``final`` is read several times, so pass a stored table.
     """
     years = final.groupBy("mid_year").agg(
         F.count("funding_rounds").alias("company_count"),
         F.sum("funding_rounds").alias("rounds_sum"),
         F.sum(TOTAL).alias("total_funding"),
     )
-    typical = Distribution(final, "avg_round_usd", ["mid_year"]).percentiles([50])
+    typical = percentiles(final, "avg_round_usd", [50], ["mid_year"], rescan=True)
     return attach(years, typical, ["mid_year"]).select(
         "mid_year",
         "company_count",

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
+from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.reshaping import fan_out
+from tallyhouse.plans.codes import code_list
 from tallyhouse.plans.listings import prepare
-from tallyhouse.sources.tables import code_list
 
 # Each tile splits a region's adverts by the column of the same name.
 TILES = (
@@ -27,19 +28,15 @@ TILES = (
 
 def detail_dataset(adverts: DataFrame, flats: DataFrame, lookups: DataFrame) -> DataFrame:
     """One row per advert in a known settlement, with all that a viewer may filter by."""
-    advertised = prepare.advertised_flats(adverts, prepare.trim_flats(flats))
     types = code_list(lookups, "settlement_type", "type_id", "settlement_type")
-    return (
-        prepare.with_region_and_segment(advertised, lookups)
-        .join(types, "type_id", "left")
-        .select(
-            *prepare.LISTING_COLUMNS,
-            "settlement",
-            "settlement_type",
-            "is_apartment",
-            F.trunc("first_day_exposition", "month").alias("publication_month"),
-            F.trunc("removed_on", "month").alias("removal_month"),
-        )
+    kept = look_up(prepare.trim_flats(flats), types, "type_id")
+    return prepare.with_region_and_segment(prepare.advertised_flats(adverts, kept), lookups).select(
+        *prepare.LISTING_COLUMNS,
+        "settlement",
+        "settlement_type",
+        "is_apartment",
+        F.trunc("first_day_exposition", "month").alias("publication_month"),
+        F.trunc("removed_on", "month").alias("removal_month"),
     )
 
 

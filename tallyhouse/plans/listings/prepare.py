@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bands import Band, band_label
 from tallyhouse.functions.dates import Years, add_days
 from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.outliers import TrimRule, percentile_trim
-from tallyhouse.sources.tables import code_list
+from tallyhouse.plans.codes import code_list, where_named
 
 # The years that the advert archive covers in full.
 STUDY_YEARS = Years(2015, 2018)
@@ -75,8 +76,7 @@ def town_adverts(
     adverts: DataFrame, flats: DataFrame, lookups: DataFrame, years: Years = STUDY_YEARS
 ) -> DataFrame:
     """The adverts published in ``years`` for flats in towns, without the outliers."""
-    types = code_list(lookups, "settlement_type", "type_id", "type")
-    in_towns = trim_flats(flats).join(types.where(F.col("type") == TOWN), "type_id", "left_semi")
+    in_towns = where_named(trim_flats(flats), "type_id", lookups, "settlement_type", TOWN)
     published = adverts.where(years.as_period().holds("first_day_exposition"))
     return advertised_flats(published, in_towns)
 
@@ -84,7 +84,7 @@ def town_adverts(
 def with_region_and_segment(adverts: DataFrame, lookups: DataFrame) -> DataFrame:
     """The advertised flats in a known ``settlement``, with ``region`` and ``activity_segment``."""
     settlements = code_list(lookups, "settlement", "city_id", "settlement")
-    return adverts.join(settlements, "city_id").withColumns(
+    return look_up(adverts, settlements, "city_id", "inner").withColumns(
         {
             "region": F.when(F.col("settlement") == CITY, CITY).otherwise(PROVINCE),
             "activity_segment": activity_segment(F.col("days_exposition")),

@@ -11,12 +11,13 @@ from tallyhouse.functions.sketches import (
     distinct_estimate,
     distinct_sketch,
 )
+from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.joins import with_group_sum, with_totals
 from tallyhouse.operators.pooling import pooled
-from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import with_running_sum
 from tallyhouse.operators.reshaping import with_overall
-from tallyhouse.sources.tables import code_list
+from tallyhouse.plans.codes import code_list
 
 PLACES = 4
 AMOUNT_PERCENTS = (1, 25, 50, 75, 99)
@@ -117,7 +118,7 @@ def amount_stats(purchases: DataFrame) -> DataFrame:
         round_measure(F.avg(amount), PLACES).alias("avg_amount"),
         round_measure(F.stddev_samp(amount), PLACES).alias("stand_dev_amount"),
     )
-    median = Distribution(purchases, "amount").percentiles([50]).select("p50")
+    median = percentiles(purchases, "amount", [50], rescan=True).select("p50")
     return with_totals(moments, median).select(
         "total_count_transactions",
         "total_sum_amount",
@@ -147,8 +148,7 @@ def item_popularity(
     shuffle is by item and buyer, which spreads a best-seller, and the totals reuse it.
     """
     baskets = (
-        purchases.where(is_paid())
-        .join(item_names(lookups), "item_code", "left")
+        look_up(purchases.where(is_paid()), item_names(lookups), "item_code")
         .groupBy("game_items", "id")
         .agg(F.count("transaction_id").alias("sales"))
     )
@@ -215,8 +215,8 @@ def race_activity(
         F.sum(F.when(is_paid(), F.col("amount"))).alias("spent"),
     )
     races = (
-        players.join(buyers, "id", "left")
-        .join(_race_names(lookups), "race_id", "left")
+        look_up(players, _race_names(lookups), "race_id")
+        .join(buyers, "id", "left")
         .groupBy("race")
         .agg(
             F.count("*").alias("count_users"),
@@ -248,8 +248,7 @@ def amount_percentiles(
 ) -> DataFrame:
     """Exact interpolated and discrete percentiles of the amounts, per item and overall."""
     groups = ["scope", "item_code"]
-    counted = purchases.groupBy("item_code", "amount").count()
-    amounts = Distribution(with_overall(counted, "item_code", "item"), "amount", groups, "count")
+    amounts = with_overall(purchases, "item_code", "item")
     figures = [
         F.struct(
             F.lit(pct).alias("pct"),
@@ -259,7 +258,7 @@ def amount_percentiles(
         )
         for pct in percents
     ]
-    found = amounts.percentiles(percents).where(F.col("n") > 0)
+    found = percentiles(amounts, "amount", percents, groups, rescan=True).where(F.col("n") > 0)
     return found.select(*groups, F.inline(F.array(*figures)))
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.operators.foreign_keys import foreign_key_audit
-from tallyhouse.operators.profiling import spelling_variants, value_scan
+from tallyhouse.operators.profiling import value_scan
 from tallyhouse.operators.reshaping import stack_labelled
-from tallyhouse.sources.tables import code_list, read_table
+from tallyhouse.operators.spellings import spelling_variants
+from tallyhouse.plans.codes import code_list
+from tallyhouse.sources.tables import read_table
 
 KEYLESS_TABLES = (
     "purchases",

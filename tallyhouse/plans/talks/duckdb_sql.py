@@ -50,6 +50,14 @@ SELECT main_tag, count(*) AS talks, sum(views_count)::BIGINT AS total_views,
 FROM talks GROUP BY main_tag
 """
 
+TALKS_TOPIC_REACTION = r"""
+SELECT first(main_tag ORDER BY uses DESC, main_tag) AS main_tag, count(*) AS talks,
+       sum(views_count)::BIGINT AS total_views, avg(views_count) AS avg_views,
+       avg(laughter_count) AS avg_laughter, avg(applause_count) AS avg_applause
+FROM (SELECT *, count(*) OVER (PARTITION BY main_tag) AS uses FROM talks)
+GROUP BY regexp_extract_all(lower(main_tag), '[^\pZ\t-\r\x85]+')
+"""
+
 TALKS_LENGTH_REACTION = """
 SELECT duration // 300 * 5 AS from_minutes, count(*) AS talks,
        600 * sum(laughter_count) / sum(duration) FILTER (laughter_count IS NOT NULL)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Period
 from tallyhouse.functions.predicates import all_of
+from tallyhouse.operators.group_figures import look_up
 
 DETAIL_COLUMNS = (
     "conf_id",
@@ -71,8 +72,8 @@ def select_talks(
     talks: DataFrame, lookups: DataFrame, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The selected talks with the columns of their conference, null where they have none."""
-    placed = talks.join(select_conferences(lookups), F.col("event_id") == F.col("conf_id"), "left")
-    return placed.where(selection.passes_talk())
+    conferences = select_conferences(lookups).withColumn("event_id", F.col("conf_id"))
+    return look_up(talks, conferences, "event_id").where(selection.passes_talk())
 
 
 def idle_conferences(talks: DataFrame, conferences: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Period
+from tallyhouse.operators.spellings import even_out_spellings
 from tallyhouse.plans.talks import reports
 from tallyhouse.plans.talks.prepare import Selection, select_conferences
 from tallyhouse.sources.tables import read_table, read_tables
@@ -48,10 +49,16 @@ def talks_top_tags(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
 
 
 def talks_tag_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each topic goes down with viewers and in the hall."""
+    """How each tag, exactly as it is spelt, goes down with viewers and in the hall."""
     return reports.tag_reaction(read_table(spark, data_dir, "talks"))
 
 
+def talks_topic_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reaction to each topic once the different spellings of its tag are counted together."""
+    talks = even_out_spellings(read_table(spark, data_dir, "talks"), "main_tag")
+    return reports.tag_reaction(talks)
+
+
 def talks_length_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a slot should be: how talks of each length fare online and in the hall."""
     return reports.length_reaction(read_table(spark, data_dir, "talks"))

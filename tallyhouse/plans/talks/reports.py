@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.predicates import known
-from tallyhouse.operators.quantiles import Distribution
+from tallyhouse.operators.group_figures import look_up
+from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import top_k, with_dense_rank, with_position
 from tallyhouse.operators.reshaping import with_blank_row
 from tallyhouse.plans.talks.prepare import Selection, idle_conferences, select_talks
@@ -28,17 +29,14 @@ def volume_kpis(talks: DataFrame, conferences: DataFrame) -> DataFrame:
 
 def _appearances(talks: DataFrame, conferences: DataFrame) -> DataFrame:
     """Talks summed per known conference and speaker, the grain that distinct speakers need."""
-    return (
-        talks.groupBy(F.col("event_id").alias("conf_id"), "speaker_id")
-        .agg(
-            F.count("*").alias("talks"),
-            F.count("duration").alias("timed_talks"),
-            F.sum("duration").alias("seconds"),
-            F.max("views_count").alias("max_views"),
-            F.sum("applause_count").alias("applause"),
-        )
-        .join(conferences, "conf_id")
+    appearances = talks.groupBy(F.col("event_id").alias("conf_id"), "speaker_id").agg(
+        F.count("*").alias("talks"),
+        F.count("duration").alias("timed_talks"),
+        F.sum("duration").alias("seconds"),
+        F.max("views_count").alias("max_views"),
+        F.sum("applause_count").alias("applause"),
     )
+    return look_up(appearances, conferences, "conf_id", "inner")
 
 
 def country_drilldown(talks: DataFrame, conferences: DataFrame) -> DataFrame:
@@ -127,7 +125,7 @@ def length_reaction(talks: DataFrame, band_minutes: int = 5) -> DataFrame:
         per_ten_minutes("laughter_count").alias("laughs_per_10_minutes"),
         per_ten_minutes("applause_count").alias("applause_per_10_minutes"),
     )
-    views = Distribution(timed, "views_count", ["from_minutes"]).percentiles([50])
+    views = percentiles(timed, "views_count", [50], ["from_minutes"], rescan=True)
     medians = views.select("from_minutes", F.col("p50").alias("median_views"))
     return reactions.join(medians, "from_minutes")
 

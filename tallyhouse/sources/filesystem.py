@@ -16,9 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
+    """The size of a file."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    return file_system.getFileStatus(location).getLen()
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

@@ -5,7 +5,6 @@ then the tables or views of that namespace, in whatever format or database the c
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import exists
@@ -85,15 +84,5 @@ def replace_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def code_list(lookups: DataFrame, kind: str, code_as: str, name_as: str) -> DataFrame:
-    """The codes and names of one kind in ``lookups``, renamed to suit the table they describe.
-
-    There is no broadcast hint: Spark broadcasts the list as long as its files are small.
-    """
-    return lookups.where(F.col("kind") == kind).select(
-        F.col("code").alias(code_as), F.col("name").alias(name_as)
-    )
-
-
 def _in_catalog(data_dir: str) -> bool:
     return str(data_dir).startswith(CATALOG_PREFIX)

@@ -1,6 +1,6 @@
 import math
 
-from tallyhouse.operators import cleaning, duplicates, foreign_keys, profiling
+from tallyhouse.operators import cleaning, duplicates, foreign_keys, profiling, spellings
 from tests.comparison import assert_rows
 
 
@@ -78,10 +78,13 @@ def test_a_repeated_target_multiplies_nothing_and_null_never_matches(spark):
     assert_rows(foreign_keys.foreign_key_audit(keys, targets), [(8, 3, 3, 2, 37.5)])
 
 
-def test_odd_spellings_point_to_the_commonest_and_then_to_the_smallest(spark):
-    spellings = ["fast food"] * 2 + ["Fast\N{NO-BREAK SPACE} Food\t", "fastfood", "b", "B", None]
-    values = profiling.value_scan(spark.createDataFrame(zip(spellings), "tag string"), ["tag"])
+def test_odd_spellings_give_way_to_the_commonest_and_then_to_the_smallest(spark):
+    odd = "Fast\N{NO-BREAK SPACE} Food\t"
+    tags = ["fast food", "fast food", odd, "fastfood", "b", "B", None]
+    df = spark.createDataFrame(zip(tags), "tag string")
     assert_rows(
-        profiling.spelling_variants(values),
-        [("tag", spellings[2], 1, "fast food", 2), ("tag", "b", 1, "B", 1)],
+        spellings.spelling_variants(profiling.value_scan(df, ["tag"])),
+        [("tag", odd, 1, "fast food", 2), ("tag", "b", 1, "B", 1)],
     )
+    evened = ["fast food"] * 3 + ["fastfood", "B", "B", None]
+    assert_rows(spellings.even_out_spellings(df, "tag"), zip(evened))

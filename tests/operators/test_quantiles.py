@@ -7,16 +7,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.operators import quantiles
-from tallyhouse.operators.quantiles import Distribution, medians
+from tallyhouse.operators.quantiles import medians, percentiles
 from tests.comparison import assert_rows
 
 PERCENTS = (0, 1, 25, 50, 99, 100)
 
 
-@pytest.fixture(autouse=True, params=[quantiles.FEW_VALUES, 2500, 0], ids=["no", "coarse", "fine"])
+@pytest.fixture(autouse=True, params=["no", "coarse", "fine"])
 def cells(request, monkeypatch):
-    """Lowers the limit, so that small inputs also take the ways meant for large ones."""
-    monkeypatch.setattr(quantiles, "FEW_VALUES", request.param)
+    """Makes small inputs take each of the ways, also those meant for large ones."""
+    verdicts = {
+        "no": lambda values: True,
+        "coarse": lambda values: "coarse" in values.columns,
+        "fine": lambda values: False,
+    }
+    monkeypatch.setattr(quantiles, "_is_sortable", verdicts[request.param])
 
 
 def by_sorting(values, pct):
@@ -27,17 +32,18 @@ def by_sorting(values, pct):
     return below + (above - below) * float(position % 1), ordered[rank - 1]
 
 
-def assert_equals_sorting(spark, groups):
+def assert_equals_sorting(spark, groups, rescan=True):
     rows = [(name, value) for name, values in groups.items() for value in values]
-    counts = Distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
-    found = counts.percentiles(PERCENTS).collect()
+    df = spark.createDataFrame(rows, "name string, x double")
+    found = percentiles(df, "x", PERCENTS, ["name"], rescan=rescan).collect()
     assert {row.name: row.n for row in found} == {name: len(v) for name, v in groups.items()}
     for row in found:
         for pct in PERCENTS:
             assert (row[f"p{pct}"], row[f"p{pct}_discrete"]) == by_sorting(groups[row.name], pct)
 
 
-def test_percentiles_are_exact_for_awkward_shapes(spark):
+@pytest.mark.parametrize("rescan", [False, True])
+def test_percentiles_are_exact_for_awkward_shapes(spark, rescan):
     chance = random.Random(3)
     assert_equals_sorting(
         spark,
@@ -50,6 +56,7 @@ def test_percentiles_are_exact_for_awkward_shapes(spark):
             "single": [2.7],
             None: [1.0, 2.0],
         },
+        rescan,
     )
 
 
@@ -61,13 +68,13 @@ def test_percentiles_are_exact_for_any_values(spark, groups):
 
 def test_a_group_without_finite_values_keeps_its_row(spark):
     rows = [("a", None), ("a", math.nan), ("b", math.inf), ("b", -4.0), ("b", 6.0)]
-    counts = Distribution(spark.createDataFrame(rows, "name string, x double"), "x", ["name"])
-    assert_rows(counts.percentiles([50]), [("a", 0, None, None, None), ("b", 2, 2.0, 1.0, -4.0)])
+    found = percentiles(spark.createDataFrame(rows, "value string, x double"), "x", [50], ["value"])
+    assert_rows(found, [("a", 0, None, None, None), ("b", 2, 2.0, 1.0, -4.0)])
 
 
 def test_an_empty_table_has_no_groups(spark):
     for empty in (spark.range(0), spark.range(9).where("id > 9"), spark.range(9).limit(0)):
-        assert_rows(Distribution(empty, "id").percentiles([50]), [])
+        assert_rows(percentiles(empty, "id", [50]), [])
 
 
 def test_weights_count_as_repeated_rows(spark):
@@ -79,4 +86,4 @@ def test_weights_count_as_repeated_rows(spark):
 @pytest.mark.parametrize("percents", [[], [0.5], [101]])
 def test_percents_must_be_whole_and_in_range(spark, percents):
     with pytest.raises(ValueError):
-        Distribution(spark.range(1), "id").percentiles(percents)
+        percentiles(spark.range(1), "id", percents)

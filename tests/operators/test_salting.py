@@ -3,12 +3,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import impute_group_means
 from tallyhouse.operators.duplicates import duplicates_on
-from tallyhouse.operators.group_figures import broadcast_threshold, with_group_figures
+from tallyhouse.operators.group_figures import look_up, with_group_figures
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.outliers import flag_outliers
 from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.operators.salting import attach_salted, hot_values
 from tallyhouse.operators.segments import SizeLimits, collapse_rare
+from tallyhouse.sources.sizes import broadcast_threshold
 from tests.comparison import assert_rows
 from tests.plan_shapes import explained, settings
 
@@ -78,6 +79,7 @@ RETURNING_GROUP_FIGURES = {
     "segments": lambda rows: collapse_rare(rows, "key", SizeLimits(1, 5)),
     "ranks": lambda rows: with_dense_rank(rows, "key", "rank"),
     "uncounted": with_own_maximum,
+    "names": lambda rows: look_up(rows, rows.select("key").dropna().distinct(), "key"),
 }
 
 

@@ -5,7 +5,8 @@ import pytest
 from tallyhouse.sources.filesystem import make_transient_folder
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
-from tallyhouse.sources.tables import read_if_present, replace_partitions
+from tallyhouse.sources.sizes import reads_at_most
+from tallyhouse.sources.tables import read_if_present, replace_partitions, write_table
 from tests.comparison import assert_rows
 
 
@@ -42,3 +43,12 @@ def test_only_the_partitions_written_are_replaced(spark, tmp_path):
     for rows in ([(1, "old"), (2, "old")], [(2, "new"), (3, "new")], []):
         replace_partitions(spark.createDataFrame(rows, schema), path, "part")
     assert_rows(read_if_present(spark, path, schema), [(1, "old"), (2, "new"), (3, "new")])
+
+
+def test_a_frame_is_as_large_as_all_its_files_and_never_small_without_any(spark, tmp_path):
+    folder = tmp_path / "100% odd näme"
+    stored = write_table(spark.range(0, 100, numPartitions=3), str(folder))
+    size = sum(file.stat().st_size for file in folder.glob("part-*"))
+    assert reads_at_most(stored.where("id < 5"), size)
+    assert not reads_at_most(stored.where("id < 5"), size - 1)
+    assert not reads_at_most(spark.range(1), size)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import entry_points
+from tallyhouse.operators import quantiles
 from tallyhouse.operators.joins import with_group_sum
+from tallyhouse.sources.scratch import materialize
 from tests.comparison import assert_rows
 from tests.plan_shapes import explained, final_plan, settings
 
@@ -25,6 +27,7 @@ NOTHING_IS_SMALL = {
     ("query", "first_column"),
     [
         ("item_popularity", "transaction_id"),
+        ("purchase_exact_percentiles", "item_code"),
         ("funding_market_classes", "name"),
         ("games_platform_trend", "name"),
         ("listing_seasonality", "id#\\w+,first_day_exposition"),
@@ -39,7 +42,6 @@ def test_the_large_table_is_scanned_once(spark, sample_dir, query, first_column)
 @pytest.mark.parametrize(
     ("query", "source"),
     [
-        ("purchase_exact_percentiles", "purchases"),
         ("funding_typical_range", "investments"),
         ("venue_seats_summary", "venues"),
     ],
@@ -48,6 +50,26 @@ def test_percentiles_do_not_go_back_to_the_table_they_counted(spark, sample_dir,
     assert f"{source}.parquet" not in explained(QUERIES[query](spark, sample_dir), "formatted")
 
 
+def test_percentiles_of_a_large_table_store_only_the_values_near_their_ranks(spark, monkeypatch):
+    stored_rows = []
+
+    def counting(df, label):
+        stored = materialize(df, label)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(quantiles, "materialize", counting)
+    median = quantiles.percentiles(spark.range(1_000_000), "id", [50], rescan=True)
+    assert "Range (0, 1000000" not in explained(median)
+    assert median.first().p50 == 499_999.5
+    assert 0 < sum(stored_rows) < 5_000
+
+
+def test_a_city_is_chosen_in_the_scan(spark, sample_dir):
+    plan = explained(QUERIES["delivery_dau"](spark, sample_dir), "formatted")
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(city_id", plan)
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     plan = explained(QUERIES["delivery_dau"](spark, sample_dir), "formatted")
     assert "EqualTo(event,order)" in plan
