@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for; no result depends on them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +20,6 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep a sketch per city and day in memory instead of sorting the events behind them.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # The live tables remember every distinct key, which would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -35,7 +29,28 @@ def build_session(
     """Get or start a session; ``settings`` and the cluster's own win over the tuning defaults."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    for key, value in TUNING_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, TUNING_DEFAULTS)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give a value to those of the settings that have none."""
+    filled = _fill_in(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

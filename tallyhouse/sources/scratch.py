@@ -10,6 +10,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources.filesystem import make_transient_folder
 from tallyhouse.sources.tables import write_table
 
@@ -18,11 +19,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share; only a local session may go without naming one."""
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.startswith("local"):
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.joins import attach
+from tallyhouse.session import is_local, with_defaults
 from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.tables import read_if_present, replace_partitions, table_path, write_table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+STATE_DEFAULTS = {
+    # The state remembers every distinct key, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _SHARD = "shard"
 
 
@@ -59,21 +70,24 @@ class LiveTable:
         """Start or resume the stream over the Parquet files in ``inbox``.
 
         It looks for new files ``every`` so often, such as ``'1 minute'``. Without that, it stops
-        once it has caught up. Its progress and state are kept under ``output_dir``.
+        once it has caught up. Its progress and state are kept under ``output_dir``. The state keeps
+        the number of shuffle partitions of its first start, so allow for growth on a cluster.
         """
         arrivals = (
             spark.readStream.schema(SCHEMAS[self.source])
             .option("maxFilesPerTrigger", files_per_batch)
             .parquet(inbox)
         )
-        return (
+        writer = (
             self.changes(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", table_path(output_dir, self.name, "checkpoint"))
             .foreachBatch(lambda batch, number: self._apply(spark, output_dir, batch, number))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        # A stream takes its own copy of the settings as it starts.
+        with with_defaults(spark, _state_defaults(spark)):
+            return writer.start()
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as it stands; empty before the first batch."""
@@ -97,3 +111,9 @@ class LiveTable:
         stored = self._read_shards(changed.sparkSession, table).where(F.col(_SHARD).isin(touched))
         merged = self.merge(stored.drop(_SHARD), changed)
         write_table(merged.withColumns({_SHARD: shard, "batch": F.lit(number)}), staging, "batch")
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Every partition commits a store in every batch, so one machine gets just one per core."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_DEFAULTS | per_core if is_local(spark) else STATE_DEFAULTS

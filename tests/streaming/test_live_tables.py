@@ -39,6 +39,14 @@ def test_daily_users_count_once_and_late_events_update_only_their_month(deliver,
     assert set(june.iterdir()) == june_files
 
 
+def test_the_state_is_kept_off_the_heap_without_changing_the_session(spark, deliver, tmp_path):
+    live = delivery.daily_active_users()
+    deliver(live, [order(1, MAY_3)])
+    first_batch = tmp_path / "out" / f"{live.name}.checkpoint" / "offsets" / "0"
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert not any(spark.conf.get(key, None) for key in live_table.STATE_DEFAULTS)
+
+
 def test_a_resent_order_adds_no_value_after_a_restart(deliver):
     live = delivery.customer_ltv()
     deliver(live, [order(1, MAY_10, order_id=7), order(2, None, revenue=0.0)])
