@@ -8,6 +8,7 @@ from tallyhouse.functions.numbers import finite, sum_or_zero
 from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.reshaping import fill_series
 from tallyhouse.plans.delivery.prepare import first_channels, priced_orders
+from tallyhouse.sources.scratch import materialize
 
 
 def customer_values(orders: DataFrame) -> DataFrame:
@@ -25,7 +26,10 @@ def ltv_by_channel(events: DataFrame, period: Period) -> DataFrame:
     customers = customer_values(priced_orders(events, period)).join(
         first_channels(events), "user_id", "left"
     )
-    channels = percentiles(customers, "ltv", [50], ["channel"])
+    # The last bits of a sum can change when a lost task is repeated, and with them the task that
+    # the value is sent to. Once stored, no customer can be missed or counted twice that way.
+    values = materialize(customers.select("channel", "ltv"), "customer-values")
+    channels = percentiles(values, "ltv", [50], ["channel"], rescan=True)
     return channels.select(
         "channel",
         F.col("n").alias("customers"),

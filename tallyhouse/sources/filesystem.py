@@ -1,7 +1,10 @@
 """The file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -15,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def input_file_sizes(df: DataFrame) -> Iterator[int]:
+    """The bytes of each file that a frame reads, fetched one by one: there may be millions."""
+    for uri in df._jdf.inputFiles():
+        file_system, location = _resolve(df.sparkSession, unquote(uri))
+        yield file_system.getFileStatus(location).getLen()
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:

@@ -1,21 +1,22 @@
 """Telling whether a frame is small from the files behind it, without running a job."""
 
 import re
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import size_in_bytes
+from tallyhouse.sources.filesystem import input_file_sizes
 
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def reads_at_most(df: DataFrame, limit: int) -> bool:
     """Whether a frame comes from files of ``limit`` bytes or less; false if not from files."""
-    files = df.inputFiles()
-    totals = accumulate(size_in_bytes(df.sparkSession, unquote(file)) for file in files)
-    return bool(files) and all(total <= limit for total in totals)
+    total = 0
+    for size in input_file_sizes(df):
+        total += size
+        if total > limit:
+            return False
+    return total > 0
 
 
 def fits_broadcast(df: DataFrame) -> bool:
