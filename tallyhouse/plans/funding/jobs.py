@@ -100,7 +100,7 @@ def funding_market_study(
     publisher = Publisher(spark, output_dir)
     export = read_source(publisher, data_dir, "investments", input_format)
     repaid = read_source(publisher, data_dir, "fund_returns", input_format)
-    records = materialize(prepare.distinct_records(export), "records")
+    records = materialize(prepare.trim_markets(prepare.distinct_records(export)), "records")
     companies = prepare.funded_companies(records)
     dated = prepare.with_year(prepare.flag_companies(companies, thresholds))
     tally = publisher.publish("funding_active_years", prepare.year_tally(dated, thresholds))

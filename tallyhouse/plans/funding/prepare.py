@@ -91,16 +91,17 @@ def trim_markets(companies: DataFrame) -> DataFrame:
 
 
 def store_companies(export: DataFrame, *columns: str) -> DataFrame:
-    """The market, the total and ``columns`` of the clean companies, stored for repeated reading."""
-    return materialize(clean_companies(export).select("market", TOTAL, *columns), "companies")
+    """The trimmed market, total and ``columns`` of the clean companies, stored for rereading."""
+    companies = trim_markets(clean_companies(export))
+    return materialize(companies.select("market", TOTAL, *columns), "companies")
 
 
 def flag_companies(companies: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:
     """Add each company's ``segment``, the fences of that segment and ``is_outlier``.
 
-    ``companies`` is read several times, so pass a stored table.
+    ``companies`` is read several times, so pass a stored table, with its markets trimmed.
     """
-    segmented = collapse_rare(trim_markets(companies), "market", thresholds.market_sizes)
+    segmented = collapse_rare(companies, "market", thresholds.market_sizes)
     return flag_outliers(segmented, TOTAL, ["segment"], thresholds.fence_reach)
 
 

@@ -88,8 +88,8 @@ def collapsed_markets(companies: DataFrame, limits: SizeLimits) -> DataFrame:
 
 
 def histograms(companies: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Histograms of the companies' totals and of the markets' sizes; pass a stored table."""
-    sizes = trim_markets(companies).groupBy("market").count()
+    """Histograms of the totals and the market sizes of stored companies with trimmed markets."""
+    sizes = companies.groupBy("market").count()
     subjects = {
         TOTAL: histogram(companies, TOTAL, bins),
         "market_size": histogram(sizes, "count", bins),

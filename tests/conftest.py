@@ -8,7 +8,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.schemas import SCHEMAS
 from tests import awkward_tables
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.plan_shapes")
 
 
 @pytest.fixture(scope="session")

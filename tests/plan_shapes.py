@@ -15,6 +15,14 @@ def explained(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def assert_scalable(df: DataFrame) -> None:
+    """The plan pairs no rows without a key, calls no Python per row and relies on no cache."""
+    # Not through explain(), whose printing cannot be captured in several threads at once.
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    banned = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "InMemoryTableScan")
+    assert [step for step in banned if step in plan] == []
+
+
 def final_plan(df: DataFrame) -> str:
     """Run the frame and return its plan and subqueries as adaptive execution left them."""
     df.collect()

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.cli import entry_points
 from tests.comparison import assert_matches_sql
+from tests.plan_shapes import assert_scalable
 
 ENTRY_POINTS = entry_points("queries") | entry_points("jobs")
 
@@ -27,7 +28,9 @@ TESTED_ELSEWHERE = {
 def compare(spark, data_dir, name):
     function = ENTRY_POINTS[name]
     statements = import_module("..duckdb_sql", function.__module__)
-    assert_matches_sql(function(spark, data_dir), getattr(statements, name.upper()), data_dir)
+    result = function(spark, data_dir)
+    assert_matches_sql(result, getattr(statements, name.upper()), data_dir)
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ from tallyhouse.cli import entry_points
 from tallyhouse.operators import quantiles
 from tallyhouse.operators.joins import with_group_sum
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import read_table
 from tests.comparison import assert_rows
 from tests.plan_shapes import explained, final_plan, settings
 
@@ -77,6 +78,20 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     assert "struct<user_id:bigint,event:string,city_id:bigint,log_date:date>" in plan
 
 
+def test_tables_bucketed_alike_are_joined_without_a_shuffle(spark, small_dir, tmp_path):
+    spark.sql(f"CREATE NAMESPACE estate LOCATION '{tmp_path}'")
+    read_table(spark, small_dir, "lookups").write.saveAsTable("estate.lookups")
+    for name in ("adverts", "flats"):
+        read_table(spark, small_dir, name).write.bucketBy(4, "id").saveAsTable(f"estate.{name}")
+    with settings(spark, NOTHING_IS_SMALL):
+        plain, bucketed = (
+            explained(QUERIES["listing_seasonality"](spark, inputs))
+            for inputs in (small_dir, "catalog:estate")
+        )
+    assert "hashpartitioning(id#" in plain
+    assert "hashpartitioning(id#" not in bucketed
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_when_it_meets_its_aggregate(spark):
     key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
     rows = spark.range(0, 90_000, numPartitions=8).select("id", key)
