@@ -17,9 +17,14 @@ from tallyhouse.sources.scratch import materialize
 
 
 def preview(df: DataFrame, rows: int = 5) -> DataFrame:
-    """Any few rows as JSON in the column ``record``, so previews of all tables fit together."""
-    record = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return df.limit(rows).select(record.alias("record"))
+    """Any few rows as JSON in the column ``record``, so previews of all tables fit together.
+
+    They are fetched now, from as few files as it takes. Left in the plan of a write, a limit would
+    start a task on every file.
+    """
+    as_json = df.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    records = F.lit([record for (record,) in as_json.take(rows)]).cast("array<string>")
+    return df.sparkSession.tvf.explode(records).toDF("record")
 
 
 def column_profile(df: DataFrame) -> DataFrame:

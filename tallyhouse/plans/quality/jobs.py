@@ -1,5 +1,7 @@
 """The first look at newly delivered files, as a repeatable job."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.cleaning import blanks_to_null
@@ -25,12 +27,14 @@ def source_column_profile(
         tables = {name: read_as_stored(spark, data_dir, name) for name in RAW_FILES}
     else:
         tables = {name: read_source(publisher, data_dir, name, input_format) for name in RAW_FILES}
-    profiles = {name: column_profile(blanks_to_null(table)) for name, table in tables.items()}
-    previews = {name: preview(table) for name, table in tables.items()}
+
+    def of_each(describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return stack_labelled({name: describe(tables[name]) for name in tables}, "table_name")
+
     published = publisher.publish_all(
         {
-            "source_column_profile": lambda: stack_labelled(profiles, "table_name"),
-            "source_preview": lambda: stack_labelled(previews, "table_name"),
+            "source_column_profile": lambda: of_each(lambda df: column_profile(blanks_to_null(df))),
+            "source_preview": lambda: of_each(preview),
         }
     )
     return published["source_column_profile"]

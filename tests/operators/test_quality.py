@@ -55,6 +55,13 @@ def test_a_preview_shows_nulls(spark):
     assert_rows(profiling.preview(df), [('{"id":1,"g":null}',)] * 5)
 
 
+def test_a_written_preview_leaves_the_later_partitions_unread(spark, tmp_path):
+    rows = spark.range(0, 400, numPartitions=40)
+    guarded = rows.selectExpr("if(id < 10, id, raise_error('read too far')) AS id")
+    profiling.preview(guarded).write.parquet(str(tmp_path / "preview"))
+    assert spark.read.parquet(str(tmp_path / "preview")).count() == 5
+
+
 def test_row_loss_is_per_step_and_its_percentage_cumulative(spark):
     left = spark.createDataFrame([(200, 150, 140)], "start long, duplicates long, gaps long")
     assert_rows(
