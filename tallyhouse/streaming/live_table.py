@@ -97,10 +97,13 @@ class LiveTable:
         return read_if_present(spark, path, f"{self.schema}, {_SHARD} int")
 
     def _apply(self, spark: SparkSession, output_dir: str, batch: DataFrame, number: int) -> None:
-        table = table_path(output_dir, self.name)
-        staging = table_path(output_dir, self.name, "staging")
+        table, changes, staging = (
+            table_path(output_dir, self.name, kind) for kind in ("parquet", "changes", "staging")
+        )
         # Always read the batch, and only once: the stream saves its state as the rows go by.
-        changed = write_table(batch, table_path(output_dir, self.name, "changes"))
+        write_table(batch, changes)
+        # In the caller's session, since the stream's own has adaptive execution turned off.
+        changed = spark.read.schema(batch.schema).parquet(changes)
         if not all(exists(spark, f"{staging}/{part}") for part in (f"batch={number}", "_SUCCESS")):
             self._stage(changed, number, table, staging)
         replace_partitions(self._read_shards(spark, staging), table, _SHARD)
