@@ -28,7 +28,17 @@ def with_group_figures(
     ``group_size`` names a column of ``figures`` that counts the group's rows. Without one, ``df``
     is scanned for its largest groups if they have to be salted.
     """
-    stored = materialize(figures, "group-figures")
+    return attach_stored(df, materialize(figures, "group-figures"), keys, how, group_size)
+
+
+def attach_stored(
+    df: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    group_size: str | None = None,
+) -> DataFrame:
+    """:func:`with_group_figures` for figures that are read from a stored table already."""
     if fits_broadcast(stored):
         return attach(df, stored, keys, how)
 

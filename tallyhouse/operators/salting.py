@@ -55,7 +55,9 @@ def attach_salted(
         return F.when(key.isNull(), None in values).otherwise(key.isin(set(values) - {None}))
 
     def salted(side: DataFrame, dealt: Collection, copied: Collection) -> DataFrame:
-        own = F.when(among(dealt), F.spark_partition_id() % salts).otherwise(0)
+        # A row's values part it from its neighbours, and its partition from its copies.
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), salts).cast("int")
+        own = F.when(among(dealt), spread).otherwise(0)
         last = F.when(among(copied), salts - 1).otherwise(F.col("_salt"))
         every = F.explode(F.sequence("_salt", last))
         return side.withColumn("_salt", own).withColumn("_salt", every)

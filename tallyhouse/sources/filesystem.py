@@ -1,6 +1,8 @@
 """The file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -35,3 +37,16 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove it when the block ends."""
+    path = f"{parent}/steps-{uuid.uuid4().hex}"
+    make_transient_folder(spark, path)
+    file_system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

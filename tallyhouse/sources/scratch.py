@@ -6,16 +6,22 @@ size, so Spark broadcasts it in a join only if it really is small.
 
 import tempfile
 import uuid
-from functools import lru_cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import lru_cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import is_local
-from tallyhouse.sources.filesystem import make_transient_folder
+from tallyhouse.session import is_local, with_defaults
+from tallyhouse.sources.filesystem import make_transient_folder, temporary_folder
 from tallyhouse.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step's table is written, nothing reads that step's shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share; only a local session may go without naming one."""
@@ -41,4 +47,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute a frame now and continue from its stored rows, cutting its lineage."""
-    return write_table(df, scratch_path(df.sparkSession, label), mode="errorifexists")
+    steps = _steps_folder.get()
+    path = f"{steps}/{label}-{uuid.uuid4().hex}" if steps else scratch_path(df.sparkSession, label)
+    return write_table(df, path, mode="errorifexists")
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps store its result and drop the tables stored on the way."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = df.sparkSession
+        parent = _run_folder(spark, shared_root(spark))
+        with temporary_folder(spark, parent) as steps, with_defaults(spark, _RELEASE_SHUFFLES):
+            outer = _steps_folder.set(steps)
+            try:
+                result = operator(df, *args, **kwargs)
+            finally:
+                _steps_folder.reset(outer)
+            return materialize(result, operator.__name__.strip("_"))
+
+    return run
