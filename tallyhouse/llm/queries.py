@@ -1,18 +1,146 @@
 """The corpus operators, applied with their production settings to the tables of one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import with_contamination
+from tallyhouse.llm.licence_scan import find_licences, licence_words
+from tallyhouse.llm.licence_templates import MENTIONS
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.near_dedup import near_duplicate_groups
+from tallyhouse.llm.quality import THRESHOLD, fit_quality_model, is_held_out, with_quality
+from tallyhouse.llm.rows import text_of
+from tallyhouse.llm.secret_scan import (
+    NOVEL,
+    SHAPES,
+    SecretScanner,
+    common_identifiers,
+    with_secrets,
+)
+from tallyhouse.llm.sharding import with_shards
+from tallyhouse.llm.tokenization import load_tokenizer, with_tokens
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_as_stored
 
+# The bytes that a stored document takes beside its text.
+_RECORD_OVERHEAD = 16
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that never saw the held-out labels."""
+    docs, held_out = _texts(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = fit_quality_model(docs, read_as_stored(spark, data_dir, "labels").where(~held_out))
+    return with_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("attention").alias("n_passages"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which benchmark items it contains, and the highest containment."""
+    items = read_as_stored(spark, data_dir, "benchmark")
+    return with_contamination(_texts(spark, data_dir), items).select(
+        "doc_id",
+        (F.size("contained") > 0).alias("contaminated"),
+        F.size("contained").cast("long").alias("n_items"),
+        F.concat_ws(",", F.col("contained.item").cast("array<string>")).alias("items"),
+        F.coalesce(F.array_max("contained.containment"), F.lit(0.0)).alias("containment"),
+    )
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of their decoding."""
+    encoded = with_tokens(_texts(spark, data_dir), load_tokenizer(), round_trip=True)
+    listed = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's place in equally long shards that cluster language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    described = read_as_stored(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(text).cast("long") + _RECORD_OVERHEAD).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    stored = materialize(described, "metadata")
+    sharded = with_shards(stored, ["lang", "source", "size"], shards, ["text_crc32", "doc_id"])
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials: counts by known shape, and all spans."""
+    docs = _texts(spark, data_dir)
+    scanned = with_secrets(docs, SecretScanner(common_identifiers(docs)))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long")
+
+    by_shape = F.filter("secrets", lambda span: span.kind != NOVEL)
+    return scanned.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(by_shape), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(NOVEL).alias(f"n_{NOVEL}"),
+    )
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences; the three plain mentions are also counted and placed."""
+    docs = _texts(spark, data_dir)
+    is_mention = F.col("template") < len(MENTIONS)
+
+    def listed(label: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_set(label)), ",")
+
+    found = find_licences(docs).groupBy("doc_id")
+    summary = found.agg(
+        F.count_if(is_mention).alias("n_base"),
+        F.min(F.when(is_mention, F.col("position"))).alias("first_word"),
+        F.max(F.when(is_mention, F.col("position"))).alias("last_word"),
+        listed(F.when(is_mention, F.col("label"))).alias("base_labels"),
+        listed(F.col("label")).alias("labels"),
+        F.max("score").alias("score"),
+    )
+    n_words = F.size(licence_words(text_of("text"))).cast("long")
+    every = docs.select("doc_id", n_words.alias("n_words")).join(summary, "doc_id", "left")
+    return every.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand earlier in the corpus, exactly or nearly."""
-    docs = read_as_stored(spark, data_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+    rewritten = drop_repeated_lines(_texts(spark, data_dir))
+    return rewritten.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
-    return near_duplicate_groups(read_as_stored(spark, data_dir, "documents"))
+    return near_duplicate_groups(_texts(spark, data_dir))
