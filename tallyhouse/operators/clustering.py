@@ -5,8 +5,9 @@ distance only needs each level's share of each cluster. Those shares stay in a t
 be any number of levels.
 
 A single k-means run often ends in a poor optimum, and restarts over a large table are costly. So
-the restarts are spent on a grid summary of fixed size, only to find good seeds. Lloyd's
-iterations then run over all rows, and from such seeds they settle after very few.
+Spark first merges all points into a bounded number of grid cells, each with its full weight and its
+centre of gravity, and the restarts are spent on those, only to find good seeds. Lloyd's
+iterations then run over all points, and from such seeds they settle after very few.
 """
 
 from collections.abc import Sequence
@@ -16,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import weighted_mean
 from tallyhouse.sources.scratch import materialize
 
-_GRID_STEP = 0.5
-_SEED_CELLS = 2048
+_FINEST_STEP, _COARSENING = 0.5, 1.5
+_GRID_CELLS = 4096
+# The grid tells this many of the heaviest levels apart. Each of the others is too rare to draw
+# a centre to itself, so they share their cells.
+_GRID_LEVELS = 32
 _RESTARTS = 24
 _MAX_ITERATIONS = 100
 # Iterations stop once no more than this share of the rows would change cluster.
@@ -36,6 +39,7 @@ def with_clusters(
 
     Equal points share a cluster, and given ``k`` distinct points no cluster is empty. ``df`` is
     read three times, so pass a stored table; the iterations only read its distinct points.
+    Raises ``RuntimeError`` if they do not settle.
     """
     coordinates = _standardised(df, numeric)
     axes = list(coordinates)
@@ -44,7 +48,8 @@ def with_clusters(
     points = materialize(weighted, "points")
     if points.isEmpty():
         return df.withColumn("cluster", F.lit(0))
-    seeds = _Centres(_seed_cells(points, axes, k, np.random.default_rng(seed)), axes)
+    cells = _clustered(_grid_cells(points, axes), axes, k, np.random.default_rng(seed))
+    seeds = _Centres(df.sparkSession.createDataFrame(cells), axes)
     return _settle(points, seeds, k).assign(located).select(*df.columns, "cluster")
 
 
@@ -66,13 +71,19 @@ def _merged(axes: Sequence[str]) -> list[Column]:
 
 
 class _Centres:
-    """The means of weighted points that have a ``cluster``."""
-
-    def __init__(self, members: DataFrame, axes: Sequence[str]) -> None:
-        parts = materialize(members.groupBy("cluster", "_level").agg(*_merged(axes)), "centres")
-        squared_shares = F.expr("sum(pow(weight, 2)) / pow(sum(weight), 2) AS squared_shares")
+    """The means of weighted points that have a ``cluster``, and the share of them that moved."""
+
+    def __init__(self, members: DataFrame, axes: Sequence[str], has_moved: str = "true") -> None:
+        moved = F.expr(f"sum(if({has_moved}, weight, 0)) AS moved")
+        parts = members.groupBy("cluster", "_level").agg(*_merged(axes), moved)
+        parts = materialize(parts, "centres")
+        figures = (
+            "sum(nvl2(_level, pow(weight, 2), 0)) / pow(sum(weight), 2) AS squared_shares",
+            "sum(moved) AS moved",
+        )
         self.axes = axes
-        self.means = parts.groupBy("cluster").agg(*_merged(axes), squared_shares).collect()
+        self.means = parts.groupBy("cluster").agg(*_merged(axes), *map(F.expr, figures)).collect()
+        self.share_moved = sum(m.moved for m in self.means) / sum(m.weight for m in self.means)
         self._levels = parts.groupBy("_level").agg(
             F.map_from_entries(F.collect_list(F.struct("cluster", "weight"))).alias("_weights")
         )
@@ -93,48 +104,50 @@ class _Centres:
 
 
 def _settle(points: DataFrame, centres: _Centres, k: int) -> _Centres:
-    """Lloyd's iterations, until the means of the clusters would hardly move a row."""
+    """Lloyd's iterations, one pass each, until the means of the clusters hardly move a row."""
+    earlier = None
     for _ in range(_MAX_ITERATIONS):
-        members = centres.assign(points)
-        following = _Centres(members, centres.axes)
+        before = earlier.assign(points) if earlier else points.withColumn("cluster", F.lit(-1))
+        members = centres.assign(before.select(*points.columns, F.col("cluster").alias("earlier")))
+        following = _Centres(members, centres.axes, has_moved="cluster != earlier")
+        if following.share_moved <= _SETTLED:
+            return earlier
+        earlier, centres = centres, following
         empty = set(range(k)) - {mean.cluster for mean in following.means}
         strays = members.where(F.col("_distance") > _ON_CENTRE)
         if empty and not strays.isEmpty():
             farthest = strays.orderBy(F.desc("_distance"), *points.columns).limit(1)
             founder = farthest.withColumn("cluster", F.lit(min(empty)))
-            following = _Centres(members.union(founder), centres.axes)
-        elif _share_moved(members, following) <= _SETTLED:
-            break
-        centres = following
-    return centres
-
-
-def _share_moved(members: DataFrame, centres: _Centres) -> float:
-    both = centres.assign(members.drop("_distance").withColumnRenamed("cluster", "earlier"))
-    moved = (F.col("cluster") != F.col("earlier")).cast("int")
-    return both.agg(weighted_mean(moved, "weight")).first()[0]
-
-
-def _seed_cells(
-    points: DataFrame, axes: Sequence[str], k: int, random: np.random.Generator
-) -> DataFrame:
-    """The grid cells that weigh most on the k-means cost, as the best restart clusters them."""
-    influence = F.col("weight") * (1 + sum(F.pow(axis, 2) for axis in axes))
-    grid = F.array(*[F.floor(F.col(axis) / _GRID_STEP) for axis in axes])
-    cells = (
-        points.groupBy("_level", grid.alias("grid"))
-        .agg(*_merged(axes))
-        .orderBy(influence.desc(), "_level", "grid")
-        .take(_SEED_CELLS)
-    )
-    cells.sort(key=lambda cell: (cell["_level"], cell["grid"]))
-    columns = {name: [cell[name] for cell in cells] for name in ("_level", "weight", *axes)}
-    levels, level_numbers = np.unique(columns["_level"], return_inverse=True)
-    vectors = np.column_stack([*map(columns.get, axes), np.eye(len(levels))[level_numbers]])
-    weights = np.array(columns["weight"], dtype=float)
+            earlier, centres = None, _Centres(members.union(founder), centres.axes)
+    raise RuntimeError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _grid_cells(points: DataFrame, axes: Sequence[str]) -> pa.Table:
+    """All points, merged into the cells of the finest grid that has few enough of them."""
+    levels = points.groupBy("_level").agg(F.sum("weight").alias("weight"))
+    heaviest = [row[0] for row in levels.orderBy(F.desc("weight"), "_level").take(_GRID_LEVELS)]
+    level = F.when(F.col("_level").isin(heaviest), F.col("_level")).alias("_level")
+    step = _FINEST_STEP
+    while True:
+        cell = F.array(*[F.rint(F.col(axis) / step) for axis in axes]).alias("cell")
+        cells = points.groupBy(level, cell).agg(*_merged(axes)).orderBy("_level", "cell")
+        fetched = cells.limit(_GRID_CELLS + 1).drop("cell").toArrow()
+        if fetched.num_rows <= _GRID_CELLS:
+            return fetched
+        step *= _COARSENING
+
+
+def _clustered(
+    cells: pa.Table, axes: Sequence[str], k: int, random: np.random.Generator
+) -> pa.Table:
+    """The cells with the ``cluster`` that the best of the restarts gives them."""
+    levels = cells["_level"].combine_chunks().dictionary_encode()
+    indicators = levels.indices.fill_null(-1).to_numpy()[:, None] == range(len(levels.dictionary))
+    vectors = np.column_stack([*(cells[axis].to_numpy() for axis in axes), indicators])
+    weights = cells["weight"].to_numpy().astype(float)
     runs = (_restart(vectors, weights, min(k, len(cells)), random) for _ in range(_RESTARTS))
     _, labels = min(runs, key=lambda run: run[0])
-    return points.sparkSession.createDataFrame(pa.table({**columns, "cluster": labels}))
+    return cells.append_column("cluster", pa.array(labels))
 
 
 def _restart(

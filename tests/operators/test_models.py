@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tallyhouse.operators import clustering
 from tallyhouse.operators.association import chi_square
 from tallyhouse.operators.clustering import with_clusters
 from tallyhouse.operators.regression import least_squares
@@ -75,8 +76,29 @@ def test_clustering_finds_a_good_optimum_despite_outliers_and_a_hot_point(spark)
     assert_good(found)
 
 
-def test_clustering_copes_with_more_levels_than_its_seeds_can_cover(spark, monkeypatch):
-    monkeypatch.setattr("tallyhouse.operators.clustering._SEED_CELLS", 150)
+def test_every_point_reaches_the_seeding_however_many_cells_are_occupied(spark, monkeypatch):
+    seen, restart = [], clustering._restart
+
+    def recording(vectors, weights, *rest):
+        seen.append((len(weights), weights.sum()))
+        return restart(vectors, weights, *rest)
+
+    monkeypatch.setattr(clustering, "_restart", recording)
+    monkeypatch.setattr(clustering, "_GRID_CELLS", 1000)
+    random = np.random.default_rng(4)
+    rows = [(random.normal(), random.normal(), str(i % 100)) for i in range(8000)]
+    assert len({(x // 0.5, y // 0.5, level) for x, y, level in rows}) > 4000
+    assert_good(cluster(spark, rows))
+    assert all(cells <= 1000 and weight == len(rows) for cells, weight in seen)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster(spark, [(float(i), 0.0, "a") for i in range(20)])
+
+
+def test_clustering_copes_with_more_levels_than_its_grid_tells_apart(spark):
     random = np.random.default_rng(3)
     rows = [(random.normal(), random.normal(), str(i % 3 and i)) for i in range(300)]
     assert_good(cluster(spark, rows))
