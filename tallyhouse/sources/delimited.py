@@ -2,13 +2,16 @@
 
 import csv
 import logging
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.sources.csv_records import frame_records
 from tallyhouse.sources.names import require_columns, snake_case
 from tallyhouse.sources.publishing import Publisher
 from tallyhouse.sources.schemas import ALIASES, SCHEMAS
@@ -18,7 +21,8 @@ MALFORMED = "malformed_record"
 # The last is CSV without line breaks inside values, which lets several tasks share a file.
 INPUT_FORMATS = ("parquet", "csv", "single-line-csv")
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# A quote that is still open this many characters after its line is taken for a stray one.
+LONGEST_QUOTED_TEXT = 1 << 24
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +31,9 @@ log = logging.getLogger(__name__)
 class Dialect:
     """How a set of UTF-8 files with a header is written; quotes follow RFC 4180.
 
-    Compression is told from the file names. With ``multiline``, quoted text may hold line
-    breaks, and each file is read by one task; without it, large plain files are split.
+    Compression is told from the file names, and line endings may be mixed. With ``multiline``,
+    quoted text may hold line breaks, and each file is read by one task; without it, large plain
+    files are split.
     """
 
     separator: str = ","
@@ -43,36 +48,57 @@ DIALECTS = {"investments": Dialect(separator=";")}
 def read_delimited(
     spark: SparkSession, path: str, schema: StructType, dialect: Dialect = COMMA_SEPARATED
 ) -> DataFrame:
-    """The declared columns of all records, and the text of those that don't fit the schema.
+    """The declared columns of all records, and the text of those that are malformed.
 
-    Columns are found by their normalised header names, in any order; others are ignored. A
+    A record is malformed if its quoting is broken, or its fields don't fit the header and the
+    schema. Columns are found by their normalised header names, in any order; others are ignored. A
     header that lacks a column or names one twice raises ``ValueError``. One file's header is read
     now, and the tasks fail on any file whose header differs from it.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    line = first_line.value.removeprefix(_BYTE_ORDER_MARK) if first_line else ""
-    header = next(csv.reader([line], delimiter=dialect.separator), [])
+    separator, longest_break = dialect.separator, LONGEST_QUOTED_TEXT * dialect.multiline
+
+    def header_of(line: str) -> list[str]:
+        return [name.strip().lower() for name in next(csv.reader([line], delimiter=separator), [])]
+
+    first_line = spark.read.text(path).first()
+    header = header_of(first_line.value if first_line else "")
     names = snake_case(header, ALIASES)
     require_columns(names, schema.names, path)
 
-    as_written = [
-        StructField(written, schema[name].dataType if name in schema.names else StringType())
-        for name, written in zip(names, header, strict=True)
-    ]
-    records = spark.read.csv(
+    def is_data(offset: int, line: str) -> bool:
+        if offset == 0 and header_of(line) != header:
+            raise ValueError(f"a header does not conform to {header}: {line!r}")
+        return offset > 0
+
+    def records_of(lines: Iterable[tuple[int, str]]) -> Iterator[tuple[str, bool]]:
+        data = (line for offset, line in lines if is_data(offset, line))
+        return frame_records(data, separator, len(header), longest_break)
+
+    framed = _lines(spark, path, dialect.multiline).mapPartitions(records_of)
+    records = spark.createDataFrame(framed, "text string, is_sound boolean", verifySchema=False)
+    declared = {field.name: field.dataType for field in schema}
+    fields = [StructField(name, declared.get(name, StringType())) for name in (*names, MALFORMED)]
+    options = {"sep": separator, "escape": '"', "columnNameOfCorruptRecord": MALFORMED}
+    parsed = F.when(F.col("is_sound"), F.from_csv("text", StructType(fields).toDDL(), options))
+    is_malformed = ~F.col("is_sound") | F.col("fields")[MALFORMED].isNotNull()
+    return records.withColumn("fields", parsed).select(
+        *[F.col("fields")[name].alias(name) for name in schema.names],
+        F.when(is_malformed, F.col("text")).alias(MALFORMED),
+    )
+
+
+def _lines(spark: SparkSession, path: str, whole_files: bool) -> RDD:
+    """Each line with its offset; unlike the text source, this can keep a file in one task."""
+    settings = {"textinputformat.record.delimiter": "\n"}
+    if whole_files:
+        settings["mapreduce.input.fileinputformat.split.minsize"] = str(sys.maxsize)
+    return spark.sparkContext.newAPIHadoopFile(
         path,
-        schema=StructType([*as_written, StructField(MALFORMED, StringType())]),
-        header=True,
-        enforceSchema=False,
-        sep=dialect.separator,
-        escape='"',
-        multiLine=dialect.multiline,
-        # Left to detect the line ending, the parser would also rewrite the ones inside quotes.
-        lineSep="\r\n" if line.endswith("\r") else "\n",
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=MALFORMED,
+        "org.apache.hadoop.mapreduce.lib.input.TextInputFormat",
+        "org.apache.hadoop.io.LongWritable",
+        "org.apache.hadoop.io.Text",
+        conf=settings,
     )
-    return records.toDF(*names, MALFORMED).select(*schema.names, MALFORMED)
 
 
 def load_delimited(
@@ -99,7 +125,6 @@ def load_delimited(
     )
     table = publisher.publish(target, convert(sound) if convert else sound)
 
-    # The parser only finds fault with the columns it is asked for, so the rejects keep them all.
     rejects = records.where(F.col(MALFORMED).isNotNull())
     if tally.get["rejected"]:
         log.warning("%d malformed records of %s are set aside", tally.get["rejected"], path)

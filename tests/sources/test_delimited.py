@@ -1,7 +1,9 @@
 import gzip
+from itertools import product
 
 import pytest
 
+from tallyhouse.sources.csv_records import frame_records
 from tallyhouse.sources.delimited import MALFORMED, Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
 from tests.comparison import assert_rows
@@ -79,3 +81,33 @@ def test_files_with_different_headers_fail_instead_of_mixing_columns(load):
 def test_an_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="input format"):
         read_source(Publisher(spark), str(tmp_path), "venue_prices", "xlsx")
+
+
+@pytest.mark.parametrize("separator", ",;")
+@pytest.mark.parametrize("last", ['"quoted, or; so"', "plain"])
+def test_a_stray_quote_costs_only_its_own_line(load, separator, last):
+    broken = [separator.join(fields) for fields in (("a", '"open', "y"), ("b", '5" disc', "y"))]
+    sound = [(str(number), "x", "y") for number in range(1000)]
+    header = ("id", "price", "avg_bill")
+    lines = [header, broken[:1], *sound, ("z", last, '"two\nlines"'), broken[1:]]
+    text = "\n".join(map(separator.join, lines))
+    unclosed = f"{separator.join(header)}\n{broken[0]}\n{separator.join('cxy')}"
+    loaded, rejects = load("venue_prices", text, unclosed, dialect=Dialect(separator))
+    assert_rows(loaded, [*sound, ("z", last.strip('"'), "two\nlines"), ("c", "x", "y")])
+    assert rejects == [broken[0], *broken]
+
+
+@pytest.mark.parametrize("separator", ",;")
+def test_line_endings_may_be_mixed_within_and_between_files(load, separator):
+    endings = product(["\n", "\r\n"], repeat=2)
+    texts = [f'id,price,avg_bill{head}1,x,y{body}2,x,"y\r\nz"{body}' for head, body in endings]
+    texts = [text.replace(",", separator) for text in texts]
+    loaded, rejects = load("venue_prices", *texts, dialect=Dialect(separator))
+    assert_rows(loaded, [("1", "x", "y"), ("2", "x", "y\r\nz")] * 4)
+    assert rejects == []
+
+
+def test_a_quote_that_stays_open_too_long_is_taken_for_a_stray_one():
+    lines = ['1,"a', "2,b", "3,c", 'd"']
+    assert list(frame_records(lines, ",", 2, 100)) == [("\n".join(lines), True)]
+    assert [sound for _, sound in frame_records(lines, ",", 2, 5)] == [False, True, True, False]
