@@ -1,7 +1,7 @@
 """The file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +27,19 @@ def input_file_sizes(df: DataFrame) -> Iterator[int]:
         yield file_system.getFileStatus(location).getLen()
 
 
+def footer_has_columns(spark: SparkSession, path: str, names: Iterable[str]) -> bool:
+    """Whether the first Parquet file at or directly in ``path`` has these columns; runs no job."""
+    file_system, location = _resolve(spark, path)
+    files = file_system.listFiles(location, False) if file_system.exists(location) else None
+    while files is not None and files.hasNext():
+        file = files.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+            footer = reader.readFooter(file_system.getConf(), file)
+            return all(map(footer.getFileMetaData().getSchema().containsField, names))
+    return False
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Make a new folder that is removed when the application ends.
 

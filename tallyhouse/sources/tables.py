@@ -7,7 +7,7 @@ then the tables or views of that namespace, in whatever format or database the c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources.filesystem import exists
+from tallyhouse.sources.filesystem import exists, footer_has_columns
 from tallyhouse.sources.names import require_columns, snake_case
 from tallyhouse.sources.schemas import ALIASES, SCHEMAS
 
@@ -33,12 +33,15 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, taking on trust that its files have it."""
-    if _in_catalog(data_dir):
+    """Read an input table with its declared schema; a missing column raises ``ValueError``.
+
+    Where a file's footer shows all columns under their declared names, this saves the job that
+    :func:`read_checked` needs to learn the stored schema.
+    """
+    path, declared = table_path(data_dir, name), SCHEMAS[name]
+    if _in_catalog(data_dir) or not footer_has_columns(spark, path, declared.names):
         return read_checked(spark, data_dir, name)[0]
-    declared = SCHEMAS[name]
-    # The reader puts the partition columns of a folder last.
-    return spark.read.schema(declared).parquet(table_path(data_dir, name)).to(declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -49,8 +52,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_checked(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read input tables after a look at their stored schemas, as a job that publishes should.
 
-    Names are brought to snake case and types widened to the declared ones. A missing column,
-    which :func:`read_table` would fill with nulls, or one of the wrong kind is an error.
+    Names are brought to snake case and types widened to the declared ones. A missing column or
+    one of the wrong kind is an error.
     """
     tables = []
     for name in names:

@@ -2,9 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyhouse.sources.filesystem import make_transient_folder
+from tallyhouse.sources.filesystem import exists, make_transient_folder
 from tallyhouse.sources.publishing import Publisher
-from tallyhouse.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
+from tallyhouse.sources.scratch import CHECKPOINT_SETTING, frees_scratch, materialize, shared_root
 from tallyhouse.sources.sizes import reads_at_most
 from tallyhouse.sources.tables import read_if_present, replace_partitions, write_table
 from tests.comparison import assert_rows
@@ -52,3 +52,15 @@ def test_a_frame_is_as_large_as_all_its_files_and_never_small_without_any(spark,
     assert reads_at_most(stored.where("id < 5"), size)
     assert not reads_at_most(stored.where("id < 5"), size - 1)
     assert not reads_at_most(spark.range(1), size)
+
+
+def test_an_operator_of_many_steps_leaves_only_its_result(spark):
+    steps = []
+
+    @frees_scratch
+    def doubled(df):
+        steps.append(materialize(df, "step"))
+        return steps[0].selectExpr("id * 2 AS id")
+
+    assert sorted(row.id for row in doubled(spark.range(3)).collect()) == [0, 2, 4]
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())

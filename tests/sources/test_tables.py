@@ -43,6 +43,13 @@ def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(read_players):
         read_players((7, 3), "id long, race_id long")
 
 
+def test_a_report_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    players = spark.createDataFrame([(7, 3, 1)], "id long, race_id long, has_paid int")
+    players.write.parquet(table_path(tmp_path, "players"))
+    with pytest.raises(ValueError, match="payer"):
+        payer_share(spark, str(tmp_path))
+
+
 def test_text_is_not_taken_for_a_number(read_players):
     with pytest.raises(AnalysisException, match="payer"):
         read_players((7, 3, "yes"), "id long, race_id long, payer string")
