@@ -11,8 +11,8 @@ from tallyhouse.functions.parsing import parse_price
 from tallyhouse.functions.predicates import known
 from tallyhouse.functions.text import contains_phrase
 from tallyhouse.operators.cleaning import blanks_to_null
-from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.salting import attach_salted, hot_values
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.sizes import fits_broadcast
 
 # How the text of an average bill and of the price of a cappuccino begins.
@@ -48,12 +48,16 @@ def normalise_venues(venues: DataFrame) -> DataFrame:
     )
 
 
-def merge_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per venue: each directory row with each of its price records, or with nulls."""
-    directory, records = normalise_venues(venues), parse_prices(prices).where(known("id"))
+def _with_records(directory: DataFrame, records: DataFrame) -> DataFrame:
+    """A left join on ``id`` that spreads the hot ids of either side over the tasks."""
     shuffled = () if fits_broadcast(records) else (directory, records)
     hot_ids = [hot_values(side, "id") for side in shuffled]
-    merged = attach_salted(directory, records, ["id"], "left", *hot_ids)
+    return attach_salted(directory, records, ["id"], "left", *hot_ids)
+
+
+def merge_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row per venue: each directory row with each of its price records, or with nulls."""
+    merged = _with_records(normalise_venues(venues), parse_prices(prices).where(known("id")))
     return merged.select(*[name for name in merged.columns if name != "is_24_7"], "is_24_7")
 
 
@@ -73,4 +77,6 @@ def count_venues(venues: DataFrame, prices: DataFrame, *price_columns: str) -> D
     )
     if not price_columns:
         records = records.where(F.col(COPIES) > 1)
-    return look_up(normalise_venues(venues), records, "id").fillna({COPIES: 1})
+    if not fits_broadcast(records):
+        records = materialize(records, "price-records")
+    return _with_records(normalise_venues(venues), records).fillna({COPIES: 1})

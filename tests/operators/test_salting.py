@@ -9,6 +9,7 @@ from tallyhouse.operators.outliers import flag_outliers
 from tallyhouse.operators.ranking import with_dense_rank
 from tallyhouse.operators.salting import attach_salted, hot_values
 from tallyhouse.operators.segments import SizeLimits, collapse_rare
+from tallyhouse.plans.catering.prepare import count_venues
 from tallyhouse.sources.sizes import broadcast_threshold
 from tests.comparison import assert_rows
 from tests.plan_shapes import explained, settings
@@ -69,6 +70,15 @@ def test_a_huge_group_of_duplicates_is_listed_by_many_tasks(spark):
         assert largest_share(listed) < 0.1
 
 
+def test_a_venue_with_very_many_different_bills_is_joined_in_many_tasks(spark, table):
+    bill = "concat('Средний счёт: ', id) AS avg_bill"
+    prices = spark.range(60_000).selectExpr("'hot' AS id", "'' AS price", bill)
+    with settings(spark, PLAIN_SHUFFLES):
+        counted = count_venues(table("venues", {"id": "hot"}, {}), prices, "middle_avg_bill")
+        assert counted.count() == 60_001
+        assert largest_share(counted) < 0.2
+
+
 def with_own_maximum(rows):
     return with_group_figures(rows, rows.groupBy("key").agg(F.max("a").alias("most")), ["key"])
 
