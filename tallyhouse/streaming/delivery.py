@@ -8,7 +8,7 @@ from tallyhouse.plans.delivery.prepare import is_order, priced_order_events
 from tallyhouse.plans.delivery.reports import with_cohort_size
 from tallyhouse.plans.delivery.value import customer_values
 from tallyhouse.streaming.deduplication import first_arrivals
-from tallyhouse.streaming.live_table import LiveTable, upsert_on
+from tallyhouse.streaming.live_table import LiveTable, LoggedTable, ShardedTable, upsert_on
 
 
 def daily_active_users() -> LiveTable:
@@ -22,7 +22,7 @@ def daily_active_users() -> LiveTable:
             .agg(F.count("user_id").alias("dau"))
         )
 
-    return LiveTable(
+    return ShardedTable(
         name="live_daily_active_users",
         source="delivery_events",
         schema="city_id bigint, log_date date, dau bigint",
@@ -32,20 +32,20 @@ def daily_active_users() -> LiveTable:
     )
 
 
-def customer_ltv(shards: int = 8) -> LiveTable:
-    """Each customer's priced orders and running value; choose ``shards`` to suit their number."""
+def customer_ltv(compact_every: int = 50) -> LiveTable:
+    """Each customer's priced orders and running value; a batch writes only its own customers."""
 
     def changes(events: DataFrame) -> DataFrame:
         orders = first_arrivals(priced_order_events(events))
         return customer_values(orders).drop("first_order_date")
 
-    return LiveTable(
+    return LoggedTable(
         name="live_customer_ltv",
         source="delivery_events",
         schema="user_id bigint, orders bigint, ltv double, last_order_date date",
         changes=changes,
-        merge=upsert_on("user_id"),
-        shard=f"pmod(xxhash64(user_id), {shards})",
+        keys=("user_id",),
+        compact_every=compact_every,
     )
 
 
@@ -55,7 +55,7 @@ def retention_cohorts() -> LiveTable:
     The state is each user's active weeks. A user who gains a week takes back what they had added
     to the cells and adds to them anew, so a batch costs in proportion to its own users.
     """
-    return LiveTable(
+    return ShardedTable(
         name="live_retention_cohorts",
         source="delivery_events",
         schema=(

@@ -1,6 +1,7 @@
-"""A plain Parquet table that a stream keeps current, exactly once, across restarts."""
+"""Plain Parquet tables that a stream keeps current, exactly once, across restarts."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,26 +39,16 @@ def upsert_on(*keys: str) -> Merge:
 
 
 @dataclass(frozen=True)
-class LiveTable:
+class LiveTable(ABC):
     """How to keep the table ``name`` current from arriving files of the input table ``source``.
 
-    ``changes`` turns the stream into changed rows, and ``merge`` applies one batch of them to the
-    stored rows. The table is partitioned by the SQL expression ``shard``, which must give a
-    bounded number of integers and stay the same for the life of the table. A batch reads and
-    rewrites only the shards that it changes.
-
-    Parquet has no transactions, so the new shards are written to a staging folder before they
-    replace the old ones. A batch that is repeated after a stop finds them there, and neither
-    applies its changes twice nor reads a half-replaced table. A reader may see a shard missing
-    for the moment in which it is replaced.
+    ``changes`` turns the stream into changed rows; a subclass says how they are stored.
     """
 
     name: str
     source: str
     schema: str
     changes: Callable[[DataFrame], DataFrame]
-    merge: Merge
-    shard: str = "0"
 
     def start(
         self,
@@ -89,8 +80,33 @@ class LiveTable:
         with with_defaults(spark, _state_defaults(spark)):
             return writer.start()
 
+    @abstractmethod
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The table as it stands; empty before the first batch."""
+
+    @abstractmethod
+    def _apply(self, spark: SparkSession, output_dir: str, batch: DataFrame, number: int) -> None:
+        """Store a batch of changes; after a stop, the same batch may come again."""
+
+
+@dataclass(frozen=True)
+class ShardedTable(LiveTable):
+    """A small table, or one whose changes fall into few shards, that is rewritten in place.
+
+    ``merge`` applies one batch of changes to the stored rows. The table is partitioned by the SQL
+    expression ``shard``, which must give a bounded number of integers and stay the same for the
+    life of the table. A batch reads and rewrites only the shards that it changes.
+
+    Parquet has no transactions, so the new shards are written to a staging folder before they
+    replace the old ones. A batch that is repeated after a stop finds them there, and neither
+    applies its changes twice nor reads a half-replaced table. A reader may see a shard missing
+    for the moment in which it is replaced.
+    """
+
+    merge: Merge
+    shard: str = "0"
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         return self._read_shards(spark, table_path(output_dir, self.name)).drop(_SHARD)
 
     def _read_shards(self, spark: SparkSession, path: str) -> DataFrame:
@@ -116,6 +132,53 @@ class LiveTable:
         write_table(merged.withColumns({_SHARD: shard, "batch": F.lit(number)}), staging, "batch")
 
 
+@dataclass(frozen=True)
+class LoggedTable(LiveTable):
+    """A large table with scattered changes, in which a batch writes just the rows it changes.
+
+    Each batch goes to a log under its number, and reading takes the latest row for the ``keys``.
+    Every ``compact_every`` batches, a number that must stay the same for the life of the table,
+    the log is folded into a snapshot and its folders are used again. Two snapshots take turns,
+    so whatever a stop leaves half written is ignored, and nothing that it replaces is still needed.
+    """
+
+    keys: tuple[str, ...]
+    compact_every: int = 50
+
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        return self._latest(spark, output_dir, turns=(0, 1)).drop("batch")
+
+    def _apply(self, spark: SparkSession, output_dir: str, batch: DataFrame, number: int) -> None:
+        cycle, slot = divmod(number, self.compact_every)
+        write_table(batch.withColumn("batch", F.lit(number)), self._part(output_dir, "log", slot))
+        if slot == self.compact_every - 1:
+            folded = self._latest(spark, output_dir, turns=[(cycle + 1) % 2])
+            snapshot = self._part(output_dir, "snapshot", cycle % 2)
+            write_table(folded.withColumn("batch", F.lit(number)), snapshot)
+
+    def _part(self, output_dir: str, kind: str, number: int) -> str:
+        return f"{table_path(output_dir, self.name, kind)}/{number}"
+
+    def _latest(self, spark: SparkSession, output_dir: str, turns: Iterable[int]) -> DataFrame:
+        """The newest of some snapshots, with the log's later rows in place of its own."""
+        reader = spark.read.schema(f"{self.schema}, batch bigint")
+
+        def finished(kind: str, numbers: Iterable[int]) -> list[str]:
+            paths = (self._part(output_dir, kind, number) for number in numbers)
+            return [path for path in paths if exists(spark, f"{path}/_SUCCESS")]
+
+        snapshots = [
+            (row.batch, [path])
+            for path in finished("snapshot", turns)
+            for row in reader.parquet(path).select("batch").take(1)
+        ]
+        taken_at, snapshot = max(snapshots, default=(-1, []))
+        log = reader.parquet(*finished("log", range(self.compact_every)))
+        newest = F.max_by(F.struct(*log.columns), "batch").alias("row")
+        changed = log.where(F.col("batch") > taken_at).groupBy(*self.keys).agg(newest)
+        return upsert_on(*self.keys)(reader.parquet(*snapshot), changed.select("row.*"))
+
+
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """Every partition commits a store in every batch, so one machine gets just one per core."""
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.functions.predicates import known
 from tallyhouse.plans.monetisation.reports import is_paid, item_names
 from tallyhouse.streaming.deduplication import first_arrivals
-from tallyhouse.streaming.live_table import LiveTable, upsert_on
+from tallyhouse.streaming.live_table import LiveTable, ShardedTable, upsert_on
 
 
 def item_sales(lookups: DataFrame) -> LiveTable:
@@ -33,7 +33,7 @@ def item_sales(lookups: DataFrame) -> LiveTable:
             .join(item_names(lookups), "item_code", "left")
         )
 
-    return LiveTable(
+    return ShardedTable(
         name="live_item_sales",
         source="purchases",
         schema=(

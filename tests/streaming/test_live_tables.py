@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +59,38 @@ def test_a_resent_order_adds_no_value_after_a_restart(deliver):
     assert_rows(deliver(live, resent, fresh), [(1, 2, 20.0, MAY_10), (2, 1, 0.0, None)])
 
 
+def test_a_batch_of_orders_writes_only_its_own_customers(spark, deliver, tmp_path):
+    live = delivery.customer_ltv()
+    deliver(live, [order(user, MAY_3) for user in range(10_000)])
+    before = set((tmp_path / "out").rglob("part-*"))
+    values = deliver(live, [order(user, MAY_10) for user in range(40)])
+    written = set((tmp_path / "out").rglob("part-*")) - before
+    assert spark.read.parquet(*map(str, written)).count() == 40
+    assert_rows(values.groupBy("orders").count(), [(1, 9960), (2, 40)])
+
+
+@pytest.mark.parametrize("part", ["log", "snapshot"])
+@pytest.mark.parametrize("stop", ["before", "halfway", "afterwards"])
+def test_a_stop_while_logging_or_compacting_loses_nothing(deliver, monkeypatch, part, stop):
+    live, write = delivery.customer_ltv(compact_every=2), live_table.write_table
+
+    def stopping_write(df, path):
+        if part not in path or df.where("user_id = 4").count() == 0:
+            return write(df, path)
+        if stop != "before":
+            write(df, path)
+        if stop == "halfway":
+            Path(path, "_SUCCESS").unlink()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(live_table, "write_table", stopping_write)
+        deliver(live, *([order(0, MAY_3, order_id=n), order(n, MAY_3)] for n in range(1, 5)))
+
+    resumed = deliver(live, [order(0, MAY_10), order(4, MAY_3)])
+    assert_rows(resumed.select("user_id", "orders"), [(0, 5), (1, 1), (2, 1), (3, 1), (4, 1)])
+
+
 def test_a_late_event_moves_a_user_and_empties_their_old_cohort(deliver):
     live = delivery.retention_cohorts()
     sunday = date(2021, 5, 16)
@@ -90,7 +123,7 @@ def test_a_stop_inside_a_batch_neither_loses_nor_doubles(deliver, monkeypatch, s
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(live_table, "replace_partitions", stopping_replace)
         if stop == "before staging":
-            patch.setattr(live_table.LiveTable, "_stage", stopping_stage)
+            patch.setattr(live_table.ShardedTable, "_stage", stopping_stage)
         deliver(live, [order(2, MAY_3), order(1, MAY_10)])
 
     resumed = deliver(live, [order(2, MAY_3), order(3, MAY_3), order(4, MAY_3)])
