@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.plans.delivery import prepare
+from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.tables import read_if_present, replace_partitions, table_path, write_table
 
 METRICS_SCHEMA = (
@@ -33,8 +34,8 @@ class DailyStore:
 
     Distinct counts cannot be added up, and a resent order must be recognised in a later load. So
     each load's activity is kept under the load's name, and the days it touches are worked out
-    anew from all loads. Both writes replace what they wrote before, which makes it safe to repeat
-    a load, wherever it stopped. Apply one load at a time.
+    anew from all loads. It is safe to repeat a load, wherever it stopped, but loads only add to
+    the store: a corrected log needs a new folder. Apply one load at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -43,13 +44,15 @@ class DailyStore:
         self.metrics_path = table_path(folder, "delivery_daily_metrics")
 
     def apply_load(self, events: DataFrame, load_name: str) -> list[str]:
-        """Merge a load of events into the store, and return the days refreshed, as ISO text."""
+        """Merge a load of events into the store, and return the days refreshed, as ISO text.
+
+        Raises ``ValueError`` if the store has a load of this name with other activity.
+        """
         if not load_name.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a load is named with letters, digits, - and _, not {load_name!r}")
         # A refresh skips other months by their folders and other days by Parquet's statistics.
         activity = prepare.activity(events).withColumn("month", F.trunc("log_date", "month"))
-        load_path = f"{self.activity_path}/load={load_name}"
-        stored = write_table(activity.sortWithinPartitions("month", "log_date"), load_path, "month")
+        stored = self._keep(activity, f"{self.activity_path}/load={load_name}")
         # As text, because a mistyped year need not survive the trip through a Python date.
         dates = stored.select("log_date").distinct().select(F.col("log_date").cast("string"))
         days = sorted(row.log_date for row in dates.collect())
@@ -60,6 +63,15 @@ class DailyStore:
         """The metrics as they stand."""
         return read_if_present(self.spark, self.metrics_path, METRICS_SCHEMA)
 
+    def _keep(self, activity: DataFrame, path: str) -> DataFrame:
+        if not exists(self.spark, f"{path}/_SUCCESS"):
+            return write_table(activity.sortWithinPartitions("month", "log_date"), path, "month")
+        stored = self.spark.read.schema(activity.schema).parquet(path)
+        versions = activity.unionByName(stored).groupBy(*activity.columns).count()
+        if not versions.where(F.col("count") != 2).isEmpty():
+            raise ValueError(f"{path} holds other events; rebuild a corrected log in a new folder")
+        return stored
+
     def _refresh(self, all_loads: DataFrame, days: Sequence[str]) -> None:
         if not days:
             return

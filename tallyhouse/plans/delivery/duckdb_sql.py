@@ -65,13 +65,14 @@ FROM ({DELIVERY_CUSTOMER_LTV}) LEFT JOIN ({_FIRST_CHANNELS}) USING (user_id) GRO
 """
 
 DELIVERY_ACQUISITION_PAYBACK = f"""
-WITH entries AS (
-    SELECT origin.channel, log_date, 0 AS spend, 0 AS is_new, revenue
-    FROM ({PRICED_ORDERS}) LEFT JOIN ({_FIRST_CHANNELS}) origin USING (user_id)
-    WHERE log_date {_IN_PERIOD}
+WITH won AS (
+    SELECT * FROM (SELECT user_id, min(log_date) AS won_on FROM ({PRICED_ORDERS}) GROUP BY user_id)
+    LEFT JOIN ({_FIRST_CHANNELS}) USING (user_id) WHERE won_on {_IN_PERIOD}),
+entries AS (
+    SELECT won.channel, log_date, 0 AS spend, 0 AS is_new, revenue
+    FROM ({PRICED_ORDERS}) JOIN won USING (user_id) WHERE log_date {_IN_PERIOD}
     UNION ALL
-    SELECT channel, first_order_date, 0, 1, 0
-    FROM ({DELIVERY_CUSTOMER_LTV}) LEFT JOIN ({_FIRST_CHANNELS}) USING (user_id)
+    SELECT channel, won_on, 0, 1, 0 FROM won
     UNION ALL
     SELECT channel, spend_date, if(isfinite(spend), spend, 0), 0, 0
     FROM advertising_spend WHERE spend_date {_IN_PERIOD}),
@@ -85,8 +86,9 @@ SELECT *,
        sum(spend) OVER so_far / nullif(sum(new_customers) OVER so_far, 0)
            AS cost_per_customer_to_date,
        sum(revenue) OVER so_far / nullif(sum(new_customers) OVER so_far, 0) AS ltv_to_date,
-       sum(revenue) OVER so_far / nullif(sum(spend) OVER so_far, 0) AS return_on_spend_to_date,
-       sum(revenue) OVER so_far >= sum(spend) OVER so_far AS paid_back
+       sum(revenue) OVER so_far / if(sum(spend) OVER so_far >= 5e-7, sum(spend) OVER so_far, NULL)
+           AS return_on_spend_to_date,
+       return_on_spend_to_date >= 1 AS paid_back
 FROM days WINDOW so_far AS (PARTITION BY channel ORDER BY log_date)
 """
 

@@ -38,7 +38,8 @@ def delivery_daily_upsert(
     """Backfill the daily metrics from the log in order of arrival, and return them.
 
     Each load holds what was received before a cutoff and not before the previous one. A last
-    load takes the rest, with the events whose time of arrival is unknown.
+    load takes the rest, with the events whose time of arrival is unknown. A folder that was filled
+    from another version of the log is refused.
     """
     store = DailyStore(spark, output_dir or scratch_path(spark, "output"))
     [waiting] = read_checked(spark, data_dir, "delivery_events")

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import Period
 from tallyhouse.functions.numbers import finite, sum_or_zero
 from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.reshaping import fill_series
-from tallyhouse.plans.delivery.prepare import first_channels, priced_orders
+from tallyhouse.plans.delivery.prepare import first_channels, priced_order_events, priced_orders
 from tallyhouse.sources.scratch import materialize
 
 
@@ -42,19 +42,25 @@ def ltv_by_channel(events: DataFrame, period: Period) -> DataFrame:
 def acquisition_payback(events: DataFrame, spend: DataFrame, period: Period) -> DataFrame:
     """For each channel and day of the period, the advertising spend against what it brought in.
 
-    ``spend`` has ``channel``, ``spend_date`` and ``spend``. All of a customer's revenue is
-    credited to the channel that first brought them, and they are new on the day of their first
-    priced order in the period. The ``_to_date`` figures run from the start of the period: cost
-    and value per customer, and revenue per unit spent. ``paid_back`` says whether the revenue so
-    far covers the spend so far.
+    ``spend`` has ``channel``, ``spend_date`` and ``spend``. A customer is won on the day of their
+    first priced order in the whole log. Only those won in the period count, since its spend did not
+    bring the others, and their revenue goes to the channel that first brought them. The
+    ``_to_date`` figures run from the start of the period: cost and value per customer, and revenue
+    per unit spent. ``paid_back`` says whether the revenue so far covers the spend so far. It and
+    the return are null while nothing has been spent, or all of it was refunded.
     """
-    is_first = F.row_number().over(Window.partitionBy("user_id").orderBy("log_date")) == 1
+    won = (
+        priced_order_events(events)
+        .groupBy("user_id")
+        .agg(F.min("log_date").alias("won_on"))
+        .where(period.holds("won_on"))
+    )
     income = (
         priced_orders(events, period)
         .groupBy("user_id", "log_date")
         .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("new_customers", is_first.cast("int"))
-        .join(first_channels(events), "user_id", "left")
+        .join(won.join(first_channels(events), "user_id", "left"), "user_id")
+        .withColumn("new_customers", (F.col("log_date") == F.col("won_on")).cast("int"))
     )
     outlay = spend.where(period.holds("spend_date")).select(
         "channel", F.col("spend_date").alias("log_date"), finite("spend").alias("spend")
@@ -69,11 +75,13 @@ def acquisition_payback(events: DataFrame, spend: DataFrame, period: Period) ->
         return F.sum(name).over(Window.partitionBy("channel").orderBy("log_date"))
 
     spent, customers, earned = map(to_date, ("spend", "new_customers", "revenue"))
+    # Charges and their refunds need not cancel out exactly in floating point.
+    has_spent = F.round(spent, 6) > 0
     return fill_series(days, ["channel"], "log_date", period.days()).withColumns(
         {
             "cost_per_customer_to_date": F.try_divide(spent, customers),
             "ltv_to_date": F.try_divide(earned, customers),
-            "return_on_spend_to_date": F.try_divide(earned, spent),
-            "paid_back": earned >= spent,
+            "return_on_spend_to_date": F.when(has_spent, earned / spent),
+            "paid_back": F.when(has_spent, earned >= spent),
         }
     )

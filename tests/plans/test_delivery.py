@@ -3,9 +3,9 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.functions.dates import Period
-from tallyhouse.plans.delivery import daily_store, duckdb_sql, queries, reports, value
-from tallyhouse.sources.tables import read_table, table_path
-from tests.comparison import assert_matches_sql, assert_rows
+from tallyhouse.plans.delivery import daily_store, jobs, reports, value
+from tallyhouse.sources.tables import table_path
+from tests.comparison import assert_rows
 
 DAY_1, DAY_2, DAY_3 = (date(2021, 5, day) for day in (1, 2, 3))
 TWO_DAYS = Period(DAY_1, DAY_2)
@@ -79,13 +79,34 @@ def test_revenue_pays_back_the_channel_that_first_brought_the_customer(table):
     )
 
 
-def test_payback_equals_sql(spark, data_dir, tmp_path):
-    events = read_table(spark, data_dir, "delivery_events")
-    events.write.parquet(table_path(tmp_path, "delivery_events"))
-    spend = events.selectExpr("channel", "log_date AS spend_date", "90d AS spend")
-    spend.write.parquet(table_path(tmp_path, "advertising_spend"))
-    payback = queries.delivery_acquisition_payback(spark, str(tmp_path))
-    assert_matches_sql(payback, duckdb_sql.DELIVERY_ACQUISITION_PAYBACK, str(tmp_path))
+def test_an_old_customer_pays_nothing_back_and_nothing_spent_gives_no_verdict(table):
+    ads = {"channel": "ads", "event_time": datetime(2020, 1, 1)}
+    events = table(
+        "delivery_events",
+        order(1, date(2020, 1, 1), 5.0, **ads),
+        order(1, DAY_2, 900.0, **ads),
+        order(2, DAY_1, 30.0, **ads),
+    )
+    spend = table("advertising_spend", ("ads", DAY_2, 60.0))
+    assert_rows(
+        value.acquisition_payback(events, spend, TWO_DAYS),
+        [
+            ("ads", DAY_1, 0.0, 1, 30.0, 0.0, 30.0, None, None),
+            ("ads", DAY_2, 60.0, 0, 0.0, 60.0, 30.0, 0.5, False),
+        ],
+    )
+
+
+def test_a_corrected_log_is_refused_in_a_used_folder(spark, table, tmp_path):
+    def upsert(*events):
+        path = table_path(tmp_path, "delivery_events")
+        table("delivery_events", *events).write.parquet(path, mode="overwrite")
+        return jobs.delivery_daily_upsert(spark, str(tmp_path), str(tmp_path / "out"), cutoffs=[])
+
+    both = [order(1, DAY_1, 5.0), order(1, DAY_2, 7.0)]
+    assert upsert(*both).count() == upsert(*both).count() == 2
+    with pytest.raises(ValueError, match="holds other events"):
+        upsert(both[1])
 
 
 def test_a_load_refreshes_only_its_days_and_can_be_repeated(spark, table, tmp_path, monkeypatch):
