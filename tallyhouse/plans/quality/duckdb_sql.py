@@ -12,12 +12,17 @@ _LABELS = {
     "talks": "main_tag speaker_occupation",
     "video_games": "platform genre",
     "venues": "category district",
+    "venue_prices": "price",
     "investments": "market",
     "delivery_events": "event channel",
+    "advertising_spend": "channel",
+    "lookups": "country name",
 }
+_SHOWN_AS = {"name": "'name of ' || kind"}
 _TARGETS = {
     "purchases.id": "id FROM players",
     "adverts.id": "id FROM flats",
+    "flats.id": "id FROM adverts",
     "venue_prices.id": "id FROM venues WHERE id IS NOT NULL",
     "players.race_id": "code FROM lookups WHERE kind = 'race'",
     "purchases.item_code": "code FROM lookups WHERE kind = 'item'",
@@ -54,10 +59,13 @@ SOURCE_FOREIGN_KEY_AUDIT = "UNION ALL".join(
 
 CATEGORY_SPELLING_VARIANTS = "UNION ALL".join(
     rf"""
-    SELECT '{table}' AS table_name, '{column}' AS column_name, raw_value, row_count,
+    SELECT '{table}' AS table_name, column_name, raw_value, row_count,
            first(raw_value) OVER alike AS usual_value, first(row_count) OVER alike AS usual_count
-    FROM (SELECT {column} AS raw_value, count(*) AS row_count FROM {table} GROUP BY ALL)
-    WINDOW alike AS (PARTITION BY regexp_extract_all(lower(raw_value), '[^\pZ\t-\r\x85]+')
+    FROM (SELECT {_SHOWN_AS.get(column, repr(column))} AS column_name, {column} AS raw_value,
+                 count(*) AS row_count
+          FROM {table} GROUP BY ALL)
+    WINDOW alike AS (PARTITION BY column_name,
+                                  regexp_extract_all(lower(raw_value), '[^\pZ\t-\r\x85]+')
                      ORDER BY row_count DESC, raw_value)
     QUALIFY raw_value <> usual_value
     """
@@ -90,3 +98,34 @@ SOURCE_COLUMN_PROFILE = "UNION ALL".join(
     for table in _RAW_FILES.split()
     for field in SCHEMAS[table]
 )
+
+_TYPED = " UNION ALL ".join(
+    rf"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+           lower(regexp_replace({column}, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS label
+    FROM {table}
+    """
+    for table, column in (
+        ("video_games", "name"),
+        ("video_games", "genre"),
+        ("venues", "name"),
+        ("investments", "market"),
+    )
+)
+
+SOURCE_TYPO_CANDIDATES = f"""
+WITH labels AS (
+    SELECT *, count(*) AS label_rows FROM ({_TYPED}) WHERE length(label) >= 5 GROUP BY ALL),
+gaps AS (
+    SELECT *, unnest([[left(label, place), substr(label, place + width + 1)] FOR width IN [0, 1]])
+                  AS around
+    FROM (SELECT *, unnest(range(length(label) + 1)) AS place FROM labels)),
+near AS (
+    SELECT DISTINCT table_name, column_name, a.label, a.label_rows, b.label AS usual_label,
+           b.label_rows AS usual_rows
+    FROM gaps a JOIN gaps b USING (table_name, column_name, around) WHERE a.label <> b.label)
+SELECT *, count(*) OVER own AS near_labels FROM near
+WINDOW own AS (PARTITION BY table_name, column_name, label)
+QUALIFY row_number() OVER (own ORDER BY usual_rows DESC, usual_label) = 1
+    AND usual_rows > label_rows
+"""

@@ -3,13 +3,16 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import strip_white_space
 from tallyhouse.operators.cleaning import blanks_to_null
 from tallyhouse.operators.duplicates import duplicate_audit
 from tallyhouse.operators.foreign_keys import foreign_key_audit
 from tallyhouse.operators.profiling import value_scan
 from tallyhouse.operators.reshaping import stack_labelled
 from tallyhouse.operators.spellings import spelling_variants
+from tallyhouse.operators.typos import typo_candidates
 from tallyhouse.plans.codes import code_list
 from tallyhouse.sources.tables import read_table
 
@@ -42,12 +45,24 @@ LABEL_COLUMNS = {
     "talks": ("main_tag", "speaker_occupation"),
     "video_games": ("platform", "genre"),
     "venues": ("category", "district"),
+    "venue_prices": ("price",),
     "investments": ("market",),
     "delivery_events": ("event", "channel"),
+    "advertising_spend": ("channel",),
+    "lookups": ("country",),
 }
 
+# The columns that people type by hand. Shorter labels are too often one edit apart by chance.
+TYPED_COLUMNS = {"video_games": ("name", "genre"), "venues": ("name",), "investments": ("market",)}
+SHORTEST_TYPED_LABEL = 5
+
 # The columns that hold the ``id`` of another table, and those that hold a code of some kind.
-ID_KEYS = {"purchases.id": "players", "adverts.id": "flats", "venue_prices.id": "venues"}
+ID_KEYS = {
+    "purchases.id": "players",
+    "adverts.id": "flats",
+    "flats.id": "adverts",
+    "venue_prices.id": "venues",
+}
 CODE_KEYS = {
     "players.race_id": "race",
     "purchases.item_code": "item",
@@ -65,7 +80,7 @@ def source_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each input point to a player, flat, venue or code that does not exist."""
+    """How many rows of each input point to a row or a code that does not exist."""
 
     def column(table: str, name: str) -> DataFrame:
         return blanks_to_null(read_table(spark, data_dir, table).select(name))
@@ -87,11 +102,32 @@ def category_value_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that would split a group in the reports, each with its usual spelling."""
-    values = _scan_values(spark, data_dir, LABEL_COLUMNS)
+    """The labels that would split a group in the reports, each with its usual spelling.
+
+    The names of codes are compared within their kind, and listed as ``name of item`` and so on.
+    """
+    names = read_table(spark, data_dir, "lookups").groupBy(
+        F.lit("lookups").alias("table_name"),
+        F.concat(F.lit("name of "), "kind").alias("column_name"),
+        F.col("name").alias("raw_value"),
+    )
+    values = _scan_values(spark, data_dir, LABEL_COLUMNS).unionByName(
+        names.agg(F.count("*").alias("row_count")), allowMissingColumns=True
+    )
     return spelling_variants(values, ["table_name", "column_name"])
 
 
+def source_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game titles, genres, venue names and markets that are one edit away from a commoner one."""
+    column, label = ["table_name", "column_name"], F.lower(strip_white_space("raw_value"))
+    labels = (
+        _scan_values(spark, data_dir, TYPED_COLUMNS)
+        .groupBy(*column, label.alias("label"))
+        .agg(F.sum("row_count").alias("label_rows"))
+    )
+    return typo_candidates(labels.where(F.length("label") >= SHORTEST_TYPED_LABEL), column)
+
+
 def _scan_values(
     spark: SparkSession, data_dir: str, columns: Mapping[str, Sequence[str]]
 ) -> DataFrame:
