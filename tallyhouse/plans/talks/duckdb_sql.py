@@ -97,3 +97,17 @@ SELECT conf_id, event_name, country, talk_id, title, url, film_date, duration, v
        main_tag, laughter_count, applause_count, speaker_id, speaker_name, speaker_occupation
 FROM talks FULL JOIN {_CONFERENCES} ON event_id = conf_id
 """
+
+TALKS_SELECTOR_CUBE = f"""
+SELECT country, event_name, main_tag, film_year, count(DISTINCT conf_id) AS conferences,
+       count(DISTINCT talk_id) AS talks, count(DISTINCT speaker_id) AS speakers,
+       count(DISTINCT tag) AS tags, avg(duration) AS avg_duration, max(views_count) AS max_views,
+       sum(laughter_count)::BIGINT AS laughter, sum(applause_count)::BIGINT AS applause
+FROM (SELECT *, main_tag AS tag, year(film_date)::INT AS film_year FROM ({TALKS_DASHBOARD_BUILD}))
+GROUP BY CUBE (country, event_name, main_tag, film_year)
+HAVING count(*) > 0
+   AND (grouping(country) = 1 OR country IS NOT NULL)
+   AND (grouping(event_name) = 1 OR event_name IS NOT NULL)
+   AND (grouping(main_tag) = 1 OR main_tag IS NOT NULL)
+   AND (grouping(film_year) = 1 OR film_year IS NOT NULL)
+"""

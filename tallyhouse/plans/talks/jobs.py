@@ -1,11 +1,15 @@
-"""The talks dashboard as one repeatable job."""
+"""The talks dashboard as repeatable jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.talks import prepare, reports
+from tallyhouse.plans.talks import cube, prepare, reports
 from tallyhouse.sources.publishing import Publisher
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_checked
 
+# All that six of the tiles tell talks apart by.
+_TILE_KEYS = ("event_id", "main_tag", "speaker_id", "speaker_name", "speaker_occupation")
+
 
 def talks_dashboard_build(
     spark: SparkSession,
@@ -17,17 +21,28 @@ def talks_dashboard_build(
     all_talks, lookups = read_checked(spark, data_dir, "talks", "lookups")
     talks = prepare.select_talks(all_talks, lookups, selection)
     conferences = prepare.select_conferences(lookups, selection)
+    tallies = materialize(prepare.merge_tallies(prepare.tallied(talks), *_TILE_KEYS), "tallies")
     published = Publisher(spark, output_dir).publish_all(
         {
-            "talks_speaker_appeal": lambda: reports.speaker_appeal(talks),
-            "talks_occupation_applause": lambda: reports.occupation_applause(talks),
+            "talks_speaker_appeal": lambda: reports.speaker_appeal(tallies),
+            "talks_occupation_applause": lambda: reports.occupation_applause(tallies),
             "talks_detail": lambda: prepare.detail_dataset(talks, conferences),
-            "talks_volume_kpis": lambda: reports.volume_kpis(talks, conferences),
-            "talks_country_drilldown": lambda: reports.country_drilldown(talks, conferences),
-            "talks_conference_format": lambda: reports.conference_format(talks, conferences),
+            "talks_volume_kpis": lambda: reports.volume_kpis(tallies, conferences),
+            "talks_country_drilldown": lambda: reports.country_drilldown(tallies, conferences),
+            "talks_conference_format": lambda: reports.conference_format(tallies, conferences),
             "talks_top_funniest": lambda: reports.top_funniest(talks),
-            "talks_top_tags": lambda: reports.top_tags(talks),
+            "talks_top_tags": lambda: reports.top_tags(tallies),
             "talks_tag_reaction": lambda: reports.tag_reaction(talks),
         }
     )
     return published["talks_detail"]
+
+
+def talks_selector_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish and return the figures of every choice of country, conference, tag and film year."""
+    talks, lookups = read_checked(spark, data_dir, "talks", "lookups")
+    conferences = prepare.select_conferences(lookups)
+    detail = prepare.detail_dataset(prepare.select_talks(talks, lookups), conferences)
+    return Publisher(spark, output_dir).publish("talks_selector_cube", cube.selector_cube(detail))

@@ -28,6 +28,17 @@ DETAIL_COLUMNS = (
     "speaker_occupation",
 )
 
+# The measures of a group of talks, and how those of two groups combine.
+TALLIES = {
+    "talks": F.sum,
+    "timed_talks": F.sum,
+    "duration": F.sum,
+    "views_count": F.sum,
+    "max_views": F.max,
+    "laughter_count": F.sum,
+    "applause_count": F.sum,
+}
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -76,6 +87,22 @@ def select_talks(
     return look_up(talks, conferences, "event_id").where(selection.passes_talk())
 
 
+def tallied(talks: DataFrame) -> DataFrame:
+    """The talks with the measures of ``TALLIES``, each talk as a group of its own."""
+    return talks.withColumns(
+        {
+            "talks": F.lit(1),
+            "timed_talks": F.col("duration").isNotNull().cast("int"),
+            "max_views": F.col("views_count"),
+        }
+    )
+
+
+def merge_tallies(tallies: DataFrame, *by: Column | str) -> DataFrame:
+    """Tallies summed into larger groups; any tile that needs only ``by`` can be made from them."""
+    return tallies.groupBy(*by).agg(*[merge(name).alias(name) for name, merge in TALLIES.items()])
+
+
 def idle_conferences(talks: DataFrame, conferences: DataFrame) -> DataFrame:
     """The conferences that none of the talks belongs to."""
     busy = talks.select(F.col("event_id").alias("conf_id")).distinct()

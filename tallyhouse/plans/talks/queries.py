@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Period
 from tallyhouse.operators.spellings import even_out_spellings
 from tallyhouse.plans.talks import reports
-from tallyhouse.plans.talks.prepare import Selection, select_conferences
+from tallyhouse.plans.talks.prepare import (
+    EVERYTHING,
+    Selection,
+    select_conferences,
+    select_talks,
+    tallied,
+)
 from tallyhouse.sources.tables import read_table, read_tables
 
 # What the detail view shows until the user picks something else.
@@ -18,60 +24,88 @@ OPENING_SELECTION = Selection(
 )
 
 
-def _talks_and_conferences(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    talks, lookups = read_tables(spark, data_dir, "talks", "lookups")
-    return talks, select_conferences(lookups)
+def _talks(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:
+    if selection == EVERYTHING:
+        return read_table(spark, data_dir, "talks")
+    return select_talks(*read_tables(spark, data_dir, "talks", "lookups"), selection)
+
 
+def _tallies_and_conferences(
+    spark: SparkSession, data_dir: str, selection: Selection
+) -> tuple[DataFrame, DataFrame]:
+    conferences = select_conferences(read_table(spark, data_dir, "lookups"), selection)
+    return tallied(_talks(spark, data_dir, selection)), conferences
 
-def talks_volume_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def talks_volume_kpis(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How many conferences, talks, speakers and tags there are."""
-    return reports.volume_kpis(*_talks_and_conferences(spark, data_dir))
+    return reports.volume_kpis(*_tallies_and_conferences(spark, data_dir, selection))
 
 
-def talks_country_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_country_drilldown(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The same figures for all conferences, each country and each conference."""
-    return reports.country_drilldown(*_talks_and_conferences(spark, data_dir))
+    return reports.country_drilldown(*_tallies_and_conferences(spark, data_dir, selection))
 
 
-def talks_conference_format(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_conference_format(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How many speakers and how much stage time an organiser should plan for."""
-    return reports.conference_format(*_talks_and_conferences(spark, data_dir))
+    return reports.conference_format(*_tallies_and_conferences(spark, data_dir, selection))
 
 
-def talks_top_funniest(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def talks_top_funniest(
+    spark: SparkSession, data_dir: str, top: int = 10, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The talks that drew the most laughs."""
-    return reports.top_funniest(read_table(spark, data_dir, "talks"), top)
+    return reports.top_funniest(_talks(spark, data_dir, selection), top)
 
 
-def talks_top_tags(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+def talks_top_tags(
+    spark: SparkSession, data_dir: str, top: int = 20, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The topics that are spoken about most."""
-    return reports.top_tags(read_table(spark, data_dir, "talks"), top)
+    return reports.top_tags(tallied(_talks(spark, data_dir, selection)), top)
 
 
-def talks_tag_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_tag_reaction(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How each tag, exactly as it is spelt, goes down with viewers and in the hall."""
-    return reports.tag_reaction(read_table(spark, data_dir, "talks"))
+    return reports.tag_reaction(_talks(spark, data_dir, selection))
 
 
-def talks_topic_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_topic_reaction(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """The reaction to each topic once the different spellings of its tag are counted together."""
-    talks = even_out_spellings(read_table(spark, data_dir, "talks"), "main_tag")
+    talks = even_out_spellings(_talks(spark, data_dir, selection), "main_tag")
     return reports.tag_reaction(talks)
 
 
-def talks_length_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_length_reaction(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """How long a slot should be: how talks of each length fare online and in the hall."""
-    return reports.length_reaction(read_table(spark, data_dir, "talks"))
+    return reports.length_reaction(_talks(spark, data_dir, selection))
 
 
-def talks_occupation_applause(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_occupation_applause(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """What the most applauded speakers do for a living."""
-    return reports.occupation_applause(read_table(spark, data_dir, "talks"))
+    return reports.occupation_applause(tallied(_talks(spark, data_dir, selection)))
 
 
-def talks_speaker_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
+def talks_speaker_appeal(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """Which speakers draw an audience."""
-    return reports.speaker_appeal(read_table(spark, data_dir, "talks"))
+    return reports.speaker_appeal(tallied(_talks(spark, data_dir, selection)))
 
 
 def talks_detail_selection(

@@ -1,4 +1,8 @@
-"""The tiles of the talks dashboard. Tags and occupations compare exactly as they are spelt."""
+"""The tiles of the talks dashboard. Tags and occupations compare exactly as they are spelt.
+
+A tile that takes ``tallies`` can be made from single talks or from groups of them, so that several
+tiles share one scan; see :func:`tallied` and :func:`merge_tallies`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,17 +13,18 @@ from tallyhouse.operators.group_figures import look_up
 from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import top_k, with_dense_rank, with_position
 from tallyhouse.operators.reshaping import with_blank_row
-from tallyhouse.plans.talks.prepare import Selection, idle_conferences, select_talks
+from tallyhouse.plans.talks.prepare import Selection, idle_conferences, merge_tallies, select_talks
+from tallyhouse.sources.scratch import materialize
 
 
-def volume_kpis(talks: DataFrame, conferences: DataFrame) -> DataFrame:
+def volume_kpis(tallies: DataFrame, conferences: DataFrame) -> DataFrame:
     """One row that says how much data the dashboard rests on."""
-    volumes = talks.agg(
-        F.count("*").alias("talks"),
+    volumes = tallies.agg(
+        sum_or_zero("talks").alias("talks"),
         F.count_distinct("speaker_id").alias("speakers"),
         F.count_distinct("main_tag").alias("tags"),
     )
-    idle = idle_conferences(talks, conferences)
+    idle = idle_conferences(tallies, conferences)
     return volumes.select(
         conferences.groupBy().count().scalar().alias("conferences"),
         idle.groupBy().count().scalar().alias("conferences_without_talks"),
@@ -27,24 +32,18 @@ def volume_kpis(talks: DataFrame, conferences: DataFrame) -> DataFrame:
     )
 
 
-def _appearances(talks: DataFrame, conferences: DataFrame) -> DataFrame:
+def _appearances(tallies: DataFrame, conferences: DataFrame) -> DataFrame:
     """Talks summed per known conference and speaker, the grain that distinct speakers need."""
-    appearances = talks.groupBy(F.col("event_id").alias("conf_id"), "speaker_id").agg(
-        F.count("*").alias("talks"),
-        F.count("duration").alias("timed_talks"),
-        F.sum("duration").alias("seconds"),
-        F.max("views_count").alias("max_views"),
-        F.sum("applause_count").alias("applause"),
-    )
+    appearances = merge_tallies(tallies, F.col("event_id").alias("conf_id"), "speaker_id")
     return look_up(appearances, conferences, "conf_id", "inner")
 
 
-def country_drilldown(talks: DataFrame, conferences: DataFrame) -> DataFrame:
+def country_drilldown(tallies: DataFrame, conferences: DataFrame) -> DataFrame:
     """Talk length, top views, applause and speakers per conference, per country and in total.
 
     Conferences without talks appear too. A speaker counts once on each level.
     """
-    rows = _appearances(talks, conferences).unionByName(conferences, allowMissingColumns=True)
+    rows = _appearances(tallies, conferences).unionByName(conferences, allowMissingColumns=True)
     level = F.col("level")
     return (
         with_blank_row(rows)
@@ -58,7 +57,7 @@ def country_drilldown(talks: DataFrame, conferences: DataFrame) -> DataFrame:
         )
         .agg(
             sum_or_zero("talks").alias("talks"),
-            F.try_divide(F.sum("seconds"), F.sum("timed_talks")).alias("avg_duration"),
+            F.try_divide(F.sum("duration"), F.sum("timed_talks")).alias("avg_duration"),
             F.max("max_views").alias("max_views"),
             F.sum("applause").alias("applause"),
             F.count_distinct("speaker_id").alias("speakers"),
@@ -66,22 +65,22 @@ def country_drilldown(talks: DataFrame, conferences: DataFrame) -> DataFrame:
     )
 
 
-def conference_format(talks: DataFrame, conferences: DataFrame) -> DataFrame:
+def conference_format(tallies: DataFrame, conferences: DataFrame) -> DataFrame:
     """One row on the average conference that has talks; durations are in seconds."""
     held = (
-        _appearances(talks, conferences)
+        _appearances(tallies, conferences)
         .groupBy("conf_id")
         .agg(
             F.count("speaker_id").alias("speakers"),
-            *[F.sum(name).alias(name) for name in ("talks", "timed_talks", "seconds")],
+            *[F.sum(name).alias(name) for name in ("talks", "timed_talks", "duration")],
         )
     )
     return held.agg(
         F.count("*").alias("conferences"),
         F.avg("speakers").alias("avg_speakers"),
         F.avg("talks").alias("avg_talks"),
-        F.try_divide(F.sum("seconds"), F.sum("timed_talks")).alias("avg_talk_duration"),
-        F.avg("seconds").alias("avg_conference_duration"),
+        F.try_divide(F.sum("duration"), F.sum("timed_talks")).alias("avg_talk_duration"),
+        F.avg("duration").alias("avg_conference_duration"),
     )
 
 
@@ -91,9 +90,9 @@ def top_funniest(talks: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counted.where(known("laughter_count")), k, [F.desc("laughter_count"), "talk_id"])
 
 
-def top_tags(talks: DataFrame, k: int = 20) -> DataFrame:
+def top_tags(tallies: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` tags with the most talks; ties go to the smaller tag."""
-    tags = talks.where(known("main_tag")).groupBy("main_tag").agg(F.count("*").alias("talks"))
+    tags = tallies.where(known("main_tag")).groupBy("main_tag").agg(F.sum("talks").alias("talks"))
     return top_k(tags, k, [F.desc("talks"), "main_tag"])
 
 
@@ -130,13 +129,13 @@ def length_reaction(talks: DataFrame, band_minutes: int = 5) -> DataFrame:
     return reactions.join(medians, "from_minutes")
 
 
-def occupation_applause(talks: DataFrame) -> DataFrame:
+def occupation_applause(tallies: DataFrame) -> DataFrame:
     """All occupations, placed by applause. They are free text, so there may be any number."""
     occupations = (
-        talks.where(known("speaker_occupation"))
+        tallies.where(known("speaker_occupation"))
         .groupBy("speaker_occupation")
         .agg(
-            F.count("*").alias("talks"),
+            F.sum("talks").alias("talks"),
             F.count_distinct("speaker_id").alias("speakers"),
             sum_or_zero("applause_count").alias("applause"),
         )
@@ -145,20 +144,20 @@ def occupation_applause(talks: DataFrame) -> DataFrame:
     return placed.select(F.col("place").cast("int"), *occupations.columns)
 
 
-def speaker_appeal(talks: DataFrame) -> DataFrame:
+def speaker_appeal(tallies: DataFrame) -> DataFrame:
     """All speakers, densely ranked by the views of their talks."""
     speakers = (
-        talks.where(known("speaker_id"))
+        tallies.where(known("speaker_id"))
         .groupBy("speaker_id")
         .agg(
             F.min("speaker_name").alias("speaker_name"),
-            F.count("*").alias("talks"),
+            F.sum("talks").alias("talks"),
             sum_or_zero("views_count").alias("total_views"),
             sum_or_zero("laughter_count").alias("laughter"),
             sum_or_zero("applause_count").alias("applause"),
         )
     )
-    return with_dense_rank(speakers, "total_views", "views_rank")
+    return with_dense_rank(materialize(speakers, "speakers"), "total_views", "views_rank")
 
 
 def detail_selection(talks: DataFrame, lookups: DataFrame, selection: Selection) -> DataFrame:

@@ -41,7 +41,8 @@ def test_a_talk_must_pass_every_selector_that_is_set(talks, lookups, selection,
 
 
 def test_a_country_counts_speakers_once_and_averages_over_talks(talks, lookups):
-    drilldown = reports.country_drilldown(talks, prepare.select_conferences(lookups))
+    tallies = prepare.tallied(talks)
+    drilldown = reports.country_drilldown(tallies, prepare.select_conferences(lookups))
     assert_rows(
         drilldown.select("level", "country", "conf_id", "talks", "avg_duration", "speakers"),
         [
