@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import Years
 from tallyhouse.functions.numbers import sum_or_zero
 
 
@@ -51,3 +52,35 @@ def linear_trend(df: DataFrame, key: str, year: str, value: str) -> DataFrame:
             F.regr_r2(value, year).alias("r_squared"),
         )
     )
+
+
+def pivot_years(df: DataFrame, key: str, year: str, value: str, years: Years) -> DataFrame:
+    """One row per ``key``, with its sum in a column such as ``y2014`` for each of ``years``.
+
+    Then come ``other_years``, unknown ones included, and the ``total``. The columns are fixed by
+    ``years``, so there is no pass to discover them and no bad date can add one.
+    """
+
+    def sum_where(chosen: Column) -> Column:
+        return sum_or_zero(F.when(chosen, F.col(value)))
+
+    numbers = range(years.first, years.last + 1)
+    return df.groupBy(key).agg(
+        *[sum_where(F.col(year) == number).alias(f"y{number}") for number in numbers],
+        sum_where(~years.holds(year) | F.col(year).isNull()).alias("other_years"),
+        sum_or_zero(value).alias("total"),
+    )
+
+
+def rising_years(df: DataFrame, key: str, year: str, value: str, last: int) -> DataFrame:
+    """For each series, for how many years in a row up to ``last`` it has beaten the year before."""
+    series = Window.partitionBy(key).orderBy(year)
+    follows = F.lag(year).over(series) == F.col(year) - 1
+    rose = F.coalesce(follows & (F.col(value) > F.lag(value).over(series)), F.lit(False))
+    run = last - F.max(F.when(~F.col("rose"), F.col(year)))
+    return (
+        df.where(F.col(year) <= last)
+        .withColumn("rose", rose)
+        .groupBy(key)
+        .agg(F.when(F.max(year) == last, run).otherwise(0).alias("rising_years"))
+    )

@@ -241,6 +241,40 @@ LEFT JOIN (SELECT funding_type, year, normalised_share AS y,
 GROUP BY funding_type
 """
 
+_YEAR_SUMS = ", ".join(
+    f"sum(if(mid_year = {year}, funding_total_usd, 0)) AS y{year}" for year in range(2000, 2015)
+)
+
+FUNDING_MARKET_YEAR_PIVOT = f"""
+SELECT segment, {_YEAR_SUMS},
+       sum(if(mid_year BETWEEN 2000 AND 2014, 0, funding_total_usd)) AS other_years,
+       sum(funding_total_usd) AS total_funding
+FROM ({FUNDING_FINAL_SET}) WHERE segment NOT IN ('mid', 'niche') GROUP BY segment
+"""
+
+FUNDING_INVESTMENT_SHORTLIST = f"""
+WITH series AS MATERIALIZED ({FUNDING_GROWING_MARKET_SERIES}),
+runs AS (
+    SELECT segment, (2014 - max(mid_year))::INT AS rising_years FROM series own
+    WHERE mid_year <= 2014 AND NOT EXISTS (
+        FROM series WHERE segment = own.segment AND mid_year = own.mid_year - 1
+                      AND total_funding < own.total_funding)
+    GROUP BY segment),
+leaders AS (
+    SELECT segment, funding_type, coalesce(sum(amount), 0) AS leading_type_usd
+    FROM (SELECT segment, {_BY_TYPE} FROM ({FUNDING_FINAL_SET}))
+    WHERE funding_type IN ('venture', 'debt_financing', 'private_equity', 'seed_funding', 'angel')
+    GROUP BY segment, funding_type
+    QUALIFY rank() OVER (PARTITION BY segment ORDER BY leading_type_usd DESC, funding_type) = 1)
+SELECT (row_number() OVER (ORDER BY growth DESC, segment))::INT AS place, segment, funding_2014,
+       growth, rising_years, funding_type AS leading_type, leading_type_usd,
+       normalised_share AS return_2014, slope AS return_slope
+FROM ({FUNDING_GROWING_MARKETS}) JOIN runs USING (segment) JOIN leaders USING (segment)
+LEFT JOIN (SELECT * FROM ({FUNDING_RETURN_RATIOS}) WHERE year = 2014) USING (funding_type)
+LEFT JOIN ({FUNDING_RETURN_TREND}) USING (funding_type)
+WHERE segment <> 'n/d'
+"""
+
 FUNDING_MARKET_STUDY = cells(
     (
         "funding_duration_groups",

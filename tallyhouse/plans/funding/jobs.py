@@ -102,7 +102,7 @@ def funding_market_study(
     repaid = read_source(publisher, data_dir, "fund_returns", input_format)
     records = materialize(prepare.trim_markets(prepare.distinct_records(export)), "records")
     companies = prepare.funded_companies(records)
-    dated = prepare.with_year(prepare.flag_companies(companies, thresholds))
+    dated = prepare.with_year(prepare.flag_companies(companies, thresholds), thresholds.dated_by)
     tally = publisher.publish("funding_active_years", prepare.year_tally(dated, thresholds))
     final = prepare.final_set(dated, tally).select(*prepare.FINAL_COLUMNS)
     final = publisher.publish("funding_final_set", final)

@@ -51,13 +51,14 @@ class Thresholds:
     """What the study takes for a mass market, an outlier and a year worth analysing.
 
     A year is active if its ``year_measure``, 'companies' or 'rounds', reaches ``active_year``
-    once the outliers are gone.
+    once the outliers are gone. A company belongs to the year of its date ``dated_by``.
     """
 
     market_sizes: SizeLimits = field(default_factory=SizeLimits)
     fence_reach: float = FENCE_REACH
     active_year: int = 50
     year_measure: str = "companies"
+    dated_by: str = "mid_funding_at"
 
 
 USUAL_THRESHOLDS = Thresholds()
@@ -114,8 +115,8 @@ def dated_companies(
     export: DataFrame, *columns: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """From the raw export to flagged companies with their year, their rounds and ``columns``."""
-    stored = store_companies(export, "mid_funding_at", "funding_rounds", *columns)
-    return with_year(flag_companies(stored, thresholds))
+    stored = store_companies(export, thresholds.dated_by, "funding_rounds", *columns)
+    return with_year(flag_companies(stored, thresholds), thresholds.dated_by)
 
 
 def year_tally(dated: DataFrame, thresholds: Thresholds = USUAL_THRESHOLDS) -> DataFrame:

@@ -9,6 +9,7 @@ from tallyhouse.functions.dates import Years
 from tallyhouse.operators.profiling import nullity_correlation, row_loss
 from tallyhouse.plans.funding import prepare, reports, returns
 from tallyhouse.plans.funding.prepare import TOTAL, USUAL_THRESHOLDS, Thresholds
+from tallyhouse.plans.funding.shortlist import investment_shortlist
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
@@ -29,6 +30,13 @@ def _final_set(
     return prepare.final_set(dated, prepare.year_tally(dated, thresholds))
 
 
+def _markets(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds, placeholder_market: bool
+) -> DataFrame:
+    final = _final_set(spark, data_dir, thresholds)
+    return final if placeholder_market else reports.without_placeholder(final)
+
+
 def funding_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the export are duplicates or lack a total."""
     records = prepare.distinct_records(_export(spark, data_dir))
@@ -123,9 +131,11 @@ def funding_growing_markets(
     data_dir: str,
     thresholds: Thresholds = USUAL_THRESHOLDS,
     years: Years = reports.GROWTH_YEARS,
+    placeholder_market: bool = True,
 ) -> DataFrame:
     """The mass markets that drew more money in the last of the years than in the first."""
-    return reports.growing_segments(_final_set(spark, data_dir, thresholds), years)
+    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    return reports.growing_segments(final, years)
 
 
 def funding_growing_market_series(
@@ -133,9 +143,23 @@ def funding_growing_market_series(
     data_dir: str,
     thresholds: Thresholds = USUAL_THRESHOLDS,
     years: Years = reports.GROWTH_YEARS,
+    placeholder_market: bool = True,
 ) -> DataFrame:
     """The history of the growing markets, to tell steady growth from a single good year."""
-    return reports.growing_segment_series(_final_set(spark, data_dir, thresholds), years)
+    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    return reports.growing_segment_series(final, years)
+
+
+def funding_market_year_pivot(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = USUAL_THRESHOLDS,
+    years: Years = reports.PIVOT_YEARS,
+    placeholder_market: bool = True,
+) -> DataFrame:
+    """Every mass market's funding, with the years side by side."""
+    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    return reports.segment_year_pivot(final, years)
 
 
 def funding_returns_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +180,16 @@ def funding_return_trend(
 ) -> DataFrame:
     """Which of the main funding types has the steadiest growth in returns."""
     return returns.return_trend(funding_return_ratios(spark, data_dir, thresholds))
+
+
+def funding_investment_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = USUAL_THRESHOLDS,
+    years: Years = reports.GROWTH_YEARS,
+) -> DataFrame:
+    """Which growing industries to invest in, and through which type of funding."""
+    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES, thresholds=thresholds)
+    final = prepare.final_set(dated, prepare.year_tally(dated, thresholds))
+    ratios = returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
+    return investment_shortlist(final, ratios, years)

@@ -12,8 +12,8 @@ from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import top_k
 from tallyhouse.operators.reshaping import fill_series, stack_labelled
 from tallyhouse.operators.segments import MID, NICHE, SizeLimits, key_segments
-from tallyhouse.operators.series import growing
-from tallyhouse.plans.funding.prepare import TOTAL, trim_markets
+from tallyhouse.operators.series import growing, pivot_years
+from tallyhouse.plans.funding.prepare import NO_DATA, TOTAL, trim_markets
 from tallyhouse.sources.schemas import FUNDING_TYPES
 from tallyhouse.sources.scratch import materialize
 
@@ -26,6 +26,7 @@ SIZE_CLASSES = ("Массовые", "Средние", "Нишевые")
 
 HISTOGRAM_BINS = 300
 CHECKED_YEARS = Years(2005, 2014)
+PIVOT_YEARS = Years(2000, 2014)
 GROWTH_YEARS = Years(2013, 2014)
 
 
@@ -177,6 +178,18 @@ def yearly_activity(final: DataFrame) -> DataFrame:
     )
 
 
+def without_placeholder(final: DataFrame) -> DataFrame:
+    """The companies outside the segment that stands for an unknown market."""
+    return final.where(F.col("segment") != NO_DATA)
+
+
+def segment_year_pivot(final: DataFrame, years: Years = PIVOT_YEARS) -> DataFrame:
+    """The funding of each mass segment, with a column for each of ``years``."""
+    mass = final.where(~F.col("segment").isin(MID, NICHE))
+    wide = pivot_years(mass, "segment", "mid_year", TOTAL, years)
+    return wide.withColumnRenamed("total", "total_funding")
+
+
 def growing_segments(final: DataFrame, years: Years = GROWTH_YEARS) -> DataFrame:
     """The mass segments whose funding grew from the first of ``years`` to the last."""
     mass = final.where(~F.col("segment").isin(MID, NICHE))
