@@ -44,6 +44,28 @@ SELECT * FROM ({_ADVERTISED})
 WHERE settlement_type = 'город' AND year(first_day_exposition) BETWEEN 2015 AND 2018
 """
 
+LISTING_MARKET_STOCK = f"""
+WITH stays AS (
+    SELECT region, costs, first_day_exposition AS day,
+           if(whole_days IS NULL, 'inf'::DOUBLE, greatest(whole_days, 0)) AS stay,
+           unnest(range(DATE '2015-01-01', DATE '2019-01-01', INTERVAL 1 MONTH))::DATE AS start
+    FROM ({_ADVERTISED})
+    WHERE settlement_type = 'город' AND is_located AND first_day_exposition IS NOT NULL),
+aged AS (
+    SELECT *, start - day AS at_start, last_day(start) - day AS at_end,
+           at_end >= 0 AND stay > at_end AS remains
+    FROM stays)
+SELECT region, start AS month_start,
+       count(*) FILTER (at_start > 0 AND stay >= at_start) AS opening_stock,
+       count(*) FILTER (0 BETWEEN at_start AND at_end) AS published,
+       count(*) FILTER (stay BETWEEN at_start AND at_end) AS removed,
+       count(*) FILTER (remains) AS closing_stock,
+       closing_stock / nullif(removed, 0) AS months_of_supply,
+       median(costs) FILTER (remains) AS median_costs,
+       median(at_end::DOUBLE) FILTER (remains) AS median_age_days
+FROM aged GROUP BY region, start
+"""
+
 FLATS_PERCENTILE_TRIM = f"""
 SELECT id, total_area, rooms, balcony, ceiling_height FROM ({_KEPT_FLATS})
 """

@@ -72,13 +72,17 @@ def advertised_flats(adverts: DataFrame, flats: DataFrame) -> DataFrame:
     )
 
 
+def town_flats(flats: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The flats in towns, without the outliers."""
+    return where_named(trim_flats(flats), "type_id", lookups, "settlement_type", TOWN)
+
+
 def town_adverts(
     adverts: DataFrame, flats: DataFrame, lookups: DataFrame, years: Years = STUDY_YEARS
 ) -> DataFrame:
-    """The adverts published in ``years`` for flats in towns, without the outliers."""
-    in_towns = where_named(trim_flats(flats), "type_id", lookups, "settlement_type", TOWN)
+    """The adverts published in ``years`` for the :func:`town_flats`."""
     published = adverts.where(years.as_period().holds("first_day_exposition"))
-    return advertised_flats(published, in_towns)
+    return advertised_flats(published, town_flats(flats, lookups))
 
 
 def with_region_and_segment(adverts: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Years
 from tallyhouse.plans.listings import prepare, reports
 from tallyhouse.plans.listings.prepare import STUDY_YEARS
+from tallyhouse.plans.listings.stock import market_stock
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -29,10 +30,10 @@ def listings_clean(spark: SparkSession, data_dir: str, years: Years = STUDY_YEAR
 
 
 def listing_activity_segments(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, share_within_region: bool = True
 ) -> DataFrame:
     """What kinds of flats sell quickly or slowly in the city and in the province."""
-    return reports.activity_segments(listings_clean(spark, data_dir, years))
+    return reports.activity_segments(listings_clean(spark, data_dir, years), share_within_region)
 
 
 def listing_seasonality(
@@ -43,6 +44,15 @@ def listing_seasonality(
     return reports.seasonality(prepare.town_adverts(*tables, years))
 
 
+def listing_market_stock(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+) -> DataFrame:
+    """How many flats are on sale each month, at what price and age, and how fast they clear."""
+    adverts, flats, lookups = read_tables(spark, data_dir, "adverts", "flats", "lookups")
+    in_towns = prepare.advertised_flats(adverts, prepare.town_flats(flats, lookups))
+    return market_stock(prepare.with_region_and_segment(in_towns, lookups), years)
+
+
 def listing_time_to_sale(
     spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, as_of: date | None = None
 ) -> DataFrame:
