@@ -76,6 +76,20 @@ FROM (SELECT item_code, name AS game_items, count(*) AS sales,
       WHERE isfinite(amount) AND amount > 0 GROUP BY item_code, name)
 """
 
+ITEM_PAIR_AFFINITY = """
+WITH bought AS (
+    SELECT *, count(*) OVER (PARTITION BY item_code) AS buyers
+    FROM (SELECT DISTINCT id, item_code, name
+          FROM purchases LEFT JOIN lookups ON kind = 'item' AND code = item_code
+          WHERE id IS NOT NULL AND item_code IS NOT NULL AND isfinite(amount) AND amount <> 0))
+SELECT a.item_code, b.item_code AS other_code, a.name AS item_name, b.name AS other_name,
+       a.buyers AS item_buyers, b.buyers AS other_buyers, count(*) AS common_buyers,
+       count(*) / a.buyers AS confidence,
+       count(*) / a.buyers * (SELECT count(DISTINCT id) FROM bought) / b.buyers AS lift
+FROM bought a JOIN bought b ON a.id = b.id AND a.item_code <> b.item_code
+GROUP BY a.item_code, b.item_code, a.name, b.name, a.buyers, b.buyers
+"""
+
 RACE_PURCHASE_ACTIVITY = f"""
 WITH bought AS (SELECT *, isfinite(amount) AND amount <> 0 AS paid FROM purchases),
 races AS (

@@ -18,7 +18,11 @@ REPORT_KEYS = {
 
 
 def monetisation_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    order_by: str = "count_items",
+    paid_only: bool = False,
 ) -> DataFrame:
     """Publish the six monetisation reports and return their numeric cells.
 
@@ -29,8 +33,10 @@ def monetisation_study(
         {
             "purchase_amount_stats": lambda: reports.amount_stats(purchases),
             "zero_purchase_share": lambda: reports.zero_purchase_share(purchases),
-            "item_popularity": lambda: reports.item_popularity(purchases, lookups),
-            "race_purchase_activity": lambda: reports.race_activity(players, purchases, lookups),
+            "item_popularity": lambda: reports.item_popularity(purchases, lookups, order_by),
+            "race_purchase_activity": lambda: reports.race_activity(
+                players, purchases, lookups, paid_only
+            ),
             "payer_share": lambda: reports.payer_share(players),
             "payer_share_by_race": lambda: reports.payer_share_by_race(players, lookups),
         }

@@ -34,9 +34,14 @@ def zero_purchase_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zero_purchase_share(read_table(spark, data_dir, "purchases"))
 
 
-def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_popularity(spark: SparkSession, data_dir: str, order_by: str = "count_items") -> DataFrame:
     """Which items sell, and how many of the buyers each one reaches."""
-    return reports.item_popularity(*read_tables(spark, data_dir, "purchases", "lookups"))
+    return reports.item_popularity(*read_tables(spark, data_dir, "purchases", "lookups"), order_by)
+
+
+def item_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items the same players buy, to know what to offer each item's buyers."""
+    return reports.item_affinity(*read_tables(spark, data_dir, "purchases", "lookups"))
 
 
 def item_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +49,12 @@ def item_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.revenue_classes(*read_tables(spark, data_dir, "purchases", "lookups"))
 
 
-def race_purchase_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_purchase_activity(
+    spark: SparkSession, data_dir: str, paid_only: bool = False
+) -> DataFrame:
     """Whether playing some races takes more purchases than others."""
-    return reports.race_activity(*read_tables(spark, data_dir, "players", "purchases", "lookups"))
+    tables = read_tables(spark, data_dir, "players", "purchases", "lookups")
+    return reports.race_activity(*tables, paid_only)
 
 
 def purchase_exact_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

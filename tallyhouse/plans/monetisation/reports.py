@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import Band, band_label
 from tallyhouse.functions.numbers import finite, percent, round_measure
+from tallyhouse.functions.predicates import known
 from tallyhouse.functions.proportions import critical_z, wilson_interval, z_against_rest
 from tallyhouse.functions.sketches import (
     approximate_percentiles,
     distinct_estimate,
     distinct_sketch,
 )
-from tallyhouse.operators.group_figures import look_up
+from tallyhouse.operators.cooccurrence import common_baskets
+from tallyhouse.operators.group_figures import attach_stored, look_up
 from tallyhouse.operators.joins import with_group_sum, with_totals
 from tallyhouse.operators.pooling import pooled
 from tallyhouse.operators.quantiles import percentiles
 from tallyhouse.operators.ranking import with_running_sum
 from tallyhouse.operators.reshaping import with_overall
 from tallyhouse.plans.codes import code_list
+from tallyhouse.sources.scratch import materialize
 
 PLACES = 4
+# What the items can be ordered by: their sales, or their popularity among players.
+ITEM_ORDERS = ("count_items", "share_users")
 AMOUNT_PERCENTS = (1, 25, 50, 75, 99)
 # An item's class, by the percentage of all revenue that the better-selling items bring in.
 REVENUE_CLASSES = (
@@ -198,6 +203,32 @@ def revenue_classes(purchases: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def item_affinity(purchases: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For every two items with a paying buyer in common, how much buying one goes with the other.
+
+    ``confidence`` is the share of the item's buyers who bought the other too, and ``lift`` how
+    many times that is the other's share among all buyers.
+    """
+    paid = purchases.where(is_paid() & known("id", "item_code"))
+    bought = materialize(paid.select("id", "item_code").distinct(), "bought")
+    named = bought.groupBy("item_code").count().join(item_names(lookups), "item_code", "left")
+    items = materialize(named, "items")
+
+    pairs = common_baskets(bought, "id", "item_code").where("item != other")
+    pairs = pairs.toDF("item_code", "other_code", "common_buyers")
+    for side in ("item", "other"):
+        described = items.toDF(f"{side}_code", f"{side}_buyers", f"{side}_name")
+        pairs = attach_stored(pairs, described, [f"{side}_code"], group_size=f"{side}_buyers")
+    confidence = F.col("common_buyers") / F.col("item_buyers")
+    all_buyers = bought.agg(F.count_distinct("id")).scalar()
+    return pairs.select(
+        *[f"{side}_{part}" for part in ("code", "name", "buyers") for side in ("item", "other")],
+        "common_buyers",
+        confidence.alias("confidence"),
+        (confidence * all_buyers / F.col("other_buyers")).alias("lift"),
+    )
+
+
 def race_activity(
     players: DataFrame, purchases: DataFrame, lookups: DataFrame, paid_only: bool = False
 ) -> DataFrame:
