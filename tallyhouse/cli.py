@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import Period, Years
 from tallyhouse.operators.segments import SizeLimits
 from tallyhouse.plans.delivery.daily_store import DailyStore
-from tallyhouse.plans.funding.prepare import USUAL_THRESHOLDS, YEAR_MEASURES, Thresholds
+from tallyhouse.plans.funding.prepare import (
+    DATE_COLUMNS,
+    USUAL_THRESHOLDS,
+    YEAR_MEASURES,
+    Thresholds,
+)
+from tallyhouse.plans.monetisation.reports import ITEM_ORDERS
 from tallyhouse.plans.talks.prepare import Selection
 from tallyhouse.session import build_session
 from tallyhouse.sources.delimited import INPUT_FORMATS
@@ -38,6 +44,7 @@ LIVE_TABLES = {
 }
 
 _RANGE = {"nargs": 2, "metavar": ("FIRST", "LAST")}
+_SWITCH = {"action": BooleanOptionalAction}
 
 # The flags that a command gets for each keyword parameter of its function.
 _FLAGS = {
@@ -51,6 +58,11 @@ _FLAGS = {
     "years": {"--years": {**_RANGE, "type": int}},
     "cutoffs": {"--cutoffs": {"nargs": "+", "metavar": "DAY", "type": date.fromisoformat}},
     "input_format": {"--input-format": {"choices": INPUT_FORMATS}},
+    "order_by": {"--order-by": {"choices": ITEM_ORDERS}},
+    "paid_only": {"--paid-only": {**_SWITCH, "help": "a buyer must have paid for something"}},
+    "include_top": {"--include-top": {**_SWITCH, "help": "a perfect score counts as high"}},
+    "share_within_region": {"--share-within-region": {**_SWITCH, "help": "or of all adverts"}},
+    "placeholder_market": {"--placeholder-market": {**_SWITCH, "help": "list the market n/d"}},
     "selection": {
         "--countries": {"nargs": "+"},
         "--conferences": {"nargs": "+"},
@@ -62,8 +74,9 @@ _FLAGS = {
         "--fence-reach": {"type": float, "default": USUAL_THRESHOLDS.fence_reach},
         "--active-year": {"type": int, "default": USUAL_THRESHOLDS.active_year},
         "--year-measure": {"choices": YEAR_MEASURES, "default": USUAL_THRESHOLDS.year_measure},
+        "--dated-by": {"choices": DATE_COLUMNS, "default": USUAL_THRESHOLDS.dated_by},
     },
-    "shards": {"--shards": {"type": int, "help": "must stay the same for the table's life"}},
+    "compact_every": {"--compact-every": {"type": int, "help": "batches; the same on every start"}},
     "lookups": {"--data-dir": {"required": True, "help": "the folder that holds the lookups"}},
 }
 
@@ -92,7 +105,8 @@ def _option(spark: SparkSession, name: str, args: Namespace) -> object:
             return Selection(*selectors) if any(selectors) else None
         case "thresholds":
             market_sizes = SizeLimits(*args.mid_market or ())
-            return Thresholds(market_sizes, args.fence_reach, args.active_year, args.year_measure)
+            years = (args.active_year, args.year_measure, args.dated_by)
+            return Thresholds(market_sizes, args.fence_reach, *years)
         case "lookups":
             return read_table(spark, args.data_dir, "lookups")
     return getattr(args, name)

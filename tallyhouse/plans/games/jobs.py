@@ -7,6 +7,7 @@ from tallyhouse.operators.reshaping import report_cells
 from tallyhouse.plans.games import prepare, reports
 from tallyhouse.sources.delimited import COMMA_SEPARATED, Dialect, load_delimited, read_source
 from tallyhouse.sources.publishing import Publisher
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_checked
 
 REPORT_KEYS = {
@@ -51,17 +52,19 @@ def games_market_study(
     output_dir: str | None = None,
     years: Years = prepare.STUDY_YEARS,
     input_format: str = "parquet",
+    include_top: bool = True,
 ) -> DataFrame:
     """Publish the clean catalogue, its scored slice and four reports; return the reports' cells.
 
-    No report is written unless the clean catalogue passes its check.
+    The raw text is parsed once. No report is written unless the clean catalogue passes its check.
     """
     publisher = Publisher(spark, output_dir)
-    typed = prepare.typed_games(read_source(publisher, data_dir, "video_games", input_format))
+    catalogue = read_source(publisher, data_dir, "video_games", input_format)
+    typed = materialize(prepare.typed_games(catalogue), "typed-games")
     filled = prepare.filled_games(typed)
     games = publisher.publish("games_clean", prepare.distinct_games(filled))
     prepare.check_clean(games)
-    scored = prepare.scored_slice(games, years)
+    scored = prepare.scored_slice(games, years, include_top)
     published = publisher.publish_all(
         {
             "games_scored_slice": lambda: scored,

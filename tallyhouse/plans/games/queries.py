@@ -29,16 +29,19 @@ def games_sales_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_by_platform_and_year(prepare.typed_games(_catalogue(spark, data_dir)))
 
 
-def games_scored_slice(spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS) -> DataFrame:
+def games_scored_slice(
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, include_top: bool = True
+) -> DataFrame:
     """The clean games of the years under study, with their score categories."""
-    return prepare.scored_slice(prepare.clean_games(_catalogue(spark, data_dir)), years)
+    games = prepare.clean_games(_catalogue(spark, data_dir))
+    return prepare.scored_slice(games, years, include_top)
 
 
 def games_score_category_counts(
-    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS
+    spark: SparkSession, data_dir: str, years: Years = STUDY_YEARS, include_top: bool = True
 ) -> DataFrame:
     """How many games users and critics rate low, middling and high."""
-    return reports.score_category_counts(games_scored_slice(spark, data_dir, years))
+    return reports.score_category_counts(games_scored_slice(spark, data_dir, years, include_top))
 
 
 def games_top_platforms(

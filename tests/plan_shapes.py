@@ -3,9 +3,10 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def explained(df: DataFrame, mode: str = "simple") -> str:
@@ -48,3 +49,17 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextlib.contextmanager
+def inspecting_writes(inspect: Callable[[DataFrame], object]) -> Iterator[None]:
+    """For the length of a block, show ``inspect`` every frame before it is written as Parquet."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        inspect(writer._df)
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield

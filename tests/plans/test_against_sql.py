@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.cli import entry_points
 from tests.comparison import assert_matches_sql
-from tests.plan_shapes import assert_scalable
+from tests.plan_shapes import assert_scalable, inspecting_writes
 
 ENTRY_POINTS = entry_points("queries") | entry_points("jobs")
 
@@ -19,7 +19,6 @@ TESTED_ELSEWHERE = {
     "listing_exposure_model",
     "venue_clusters",
     "venue_rating_phik",
-    "delivery_acquisition_payback",
     "load_catalogue",
     "load_export",
 }
@@ -38,7 +37,7 @@ def comparisons(request, spark, data_dir):
     """The selected comparisons, run side by side, since one alone leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     names = sorted({item.callspec.params["name"] for item in selected})
-    with ThreadPoolExecutor(6) as pool:
+    with inspecting_writes(assert_scalable), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, spark, data_dir, name) for name in names}
 
 

@@ -28,6 +28,9 @@ CHOOSING_BY_SIZE = (
     "delivery_dashboard_build",
     "delivery_ltv_by_channel",
     "category_spelling_variants",
+    "source_typo_candidates",
+    "item_pair_affinity",
+    "listing_market_stock",
 )
 
 

@@ -1,6 +1,8 @@
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli import _options, build_parser, main
+from tallyhouse.plans.funding.prepare import Thresholds
+from tallyhouse.plans.talks.prepare import Selection
 from tallyhouse.sources.tables import read_table, table_path
 
 
@@ -37,6 +39,27 @@ def test_selectors_reach_the_tiles(run):
     assert {tag.main_tag for tag in tags} == {"science", "design"}
 
 
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [
+        ("item_popularity", {}),
+        ("item_popularity --order-by share_users", {"order_by": "share_users"}),
+        ("race_purchase_activity --paid-only", {"paid_only": True}),
+        ("games_scored_slice --no-include-top", {"include_top": False}),
+        ("listing_activity_segments --no-share-within-region", {"share_within_region": False}),
+        ("talks_top_tags --countries North", {"selection": Selection(countries=["North"])}),
+        (
+            "funding_growing_markets --no-placeholder-market --dated-by last_funding_at",
+            {"placeholder_market": False, "thresholds": Thresholds(dated_by="last_funding_at")},
+        ),
+    ],
+)
+def test_a_variant_is_chosen_by_its_flag(spark, command, options):
+    name, *flags = command.split()
+    arguments = build_parser().parse_args(["report", name, "in", "out", *flags])
+    assert _options(spark, arguments) == options
+
+
 def test_thresholds_reach_the_funding_study(run):
     command = "job funding_market_study DATA OUT --mid-market 1 99999 --fence-reach 1e9"
     [segment] = run(command, "funding_outlier_top_markets")

@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import with_group_sum
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_table
 from tests.comparison import assert_rows
-from tests.plan_shapes import explained, final_plan, settings
+from tests.plan_shapes import explained, final_plan, inspecting_writes, settings
 
 QUERIES = entry_points("queries")
 
@@ -30,7 +30,6 @@ NOTHING_IS_SMALL = {
         ("item_popularity", "transaction_id"),
         ("purchase_exact_percentiles", "item_code"),
         ("funding_market_classes", "name"),
-        ("games_platform_trend", "name"),
         ("listing_seasonality", "id#\\w+,first_day_exposition"),
         ("venue_distribution", "id#\\w+,category"),
     ],
@@ -40,6 +39,26 @@ def test_the_large_table_is_scanned_once(spark, sample_dir, query, first_column)
     assert len(set(re.findall(rf"FileScan parquet \[{first_column}#.*", plan))) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "source", "most"),
+    [
+        ("talks_dashboard_build", "talks", 5),
+        ("games_market_study", "video_games", 1),
+        ("games_platform_trend", "video_games", 2),
+        ("funding_market_study", "investments", 1),
+    ],
+)
+def test_scans_stay_few_when_stored_steps_are_counted_too(spark, small_dir, name, source, most):
+    frames = []
+    with inspecting_writes(frames.append):
+        frames.append((QUERIES | entry_points("jobs"))[name](spark, small_dir))
+    reading = [df for df in frames if any(f"/{source}.parquet" in file for file in df.inputFiles())]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans = [final_plan(df) for df in reading]
+    scans = [set(re.findall(rf"FileScan.*/{source}\.parquet.*", plan)) for plan in plans]
+    assert 0 < sum(map(len, scans)) <= most
+
+
 @pytest.mark.parametrize(
     ("query", "source"),
     [
