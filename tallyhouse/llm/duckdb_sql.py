@@ -25,7 +25,8 @@ FROM reached GROUP BY doc_id
 BENCHMARK_CONTAMINATION = r"""
 WITH items AS (
     SELECT row_number() OVER () AS number, item_id, words, least(len(words), 5) AS width
-    FROM (SELECT item_id, regexp_extract_all(lower(text), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT item_id,
+                 regexp_extract_all(lower(text), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
           FROM (SELECT DISTINCT item_id, text FROM benchmark ORDER BY ALL))
     WHERE len(words) > 0),
 texts AS (

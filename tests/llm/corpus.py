@@ -3,7 +3,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 DOCS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \t\r\n", "x", "é😀 中文\x00", "a" * 300_000]
@@ -31,8 +34,15 @@ def edit(text: str, edits: int, seed: object) -> str:
     return " ".join(words)
 
 
+def frame(spark, rows, schema: str):
+    """A frame of two partitions that, unlike one from a list, is read without Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns)).coalesce(2)
+
+
 def numbered(spark, texts):
-    return spark.createDataFrame(list(enumerate(texts)), DOCS)
+    return frame(spark, enumerate(texts), DOCS)
 
 
 def with_clashes(df, *names: str):

@@ -18,7 +18,7 @@ from tallyhouse.llm.archive_writer import write_archives
 from tallyhouse.llm.warc_records import payload_digest
 from tallyhouse.llm.zip_directory import list_members
 from tests.comparison import assert_rows
-from tests.llm.corpus import prose, with_clashes
+from tests.llm.corpus import frame, prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
 
@@ -74,7 +74,7 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
         (6, "u", large),
         (6, "u", large),
     ]
-    pages = with_clashes(spark.createDataFrame(rows, PAGES), "digest", "payload", "original")
+    pages = with_clashes(frame(spark, rows, PAGES), "digest", "payload", "original")
     manifest = write_archives(pages.coalesce(1), str(tmp_path), package_bytes=1000).collect()
     assert len(manifest) > 1 and sum(package.records for package in manifest) == len(rows)
     for package in manifest:
@@ -99,7 +99,7 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
 
 def test_only_the_chosen_ranges_of_the_manifests_packages_are_read(spark, tmp_path):
     rows = [(number, f"http://example.com/{number}", "same") for number in range(50)]
-    pages = spark.createDataFrame(rows, PAGES).coalesce(1)
+    pages = frame(spark, rows, PAGES).coalesce(1)
     package = tmp_path / write_archives(pages, str(tmp_path), min_revisit_bytes=5).first().name
     (tmp_path / "left-by-a-lost-task.wacz").write_bytes(package.read_bytes())
     located = locate_records(list_archives(spark, str(tmp_path)))
@@ -158,5 +158,5 @@ def test_damage_is_reported_and_costs_no_sound_record(spark, tmp_path):
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
-    assert write_archives(spark.createDataFrame([], PAGES), str(tmp_path)).collect() == []
+    assert write_archives(frame(spark, [], PAGES), str(tmp_path)).collect() == []
     assert read_archives(spark, str(tmp_path)).collect() == []

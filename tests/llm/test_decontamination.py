@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.llm.containment_index import Containment
 from tallyhouse.llm.decontamination import drop_contaminated, with_contamination
-from tests.llm.corpus import DOCS, ODD_TEXTS, edit, numbered, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, edit, frame, numbered, prose, with_clashes
 
 ITEMS = "item_id long, text string"
 
@@ -30,7 +30,7 @@ def test_hits_equal_those_from_comparing_every_item(spark, block_bytes):
         for number, item in enumerate(items)
         for edits in range(3)
     ]
-    benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
     found = with_contamination(numbered(spark, texts), benchmark, block_bytes=block_bytes).collect()
     assert len(found) == len(texts) and len(items) < sum(len(row.contained) for row in found)
     for row in found:
@@ -45,23 +45,24 @@ def test_an_item_is_found_restyled_in_pieces_or_at_the_end_of_a_book(spark):
         f"{book} {' '.join(words)}",
         f"{book} {' '.join(words[:30])}",
     ]
-    benchmark = spark.createDataFrame([(1, " ".join(words))], ITEMS)
+    benchmark = frame(spark, [(1, " ".join(words))], ITEMS)
     kept = drop_contaminated(numbered(spark, texts), benchmark)
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
 def test_odd_rows_odd_items_and_clashing_columns(spark):
     rows = [*((None, text) for text in ODD_TEXTS), (1, "so, be it!"), (1, "so, be it!")]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "contained", "item_id")
+    docs = with_clashes(frame(spark, rows, DOCS), "contained", "item_id")
     items = [(1, None), (2, "?!"), (None, "So be"), (3, "be it"), (3, "be it")]
-    benchmark = spark.createDataFrame(items, ITEMS)
-    found = [[hit.item for hit in row.contained] for row in with_contamination(docs, benchmark).collect()]
+    benchmark = frame(spark, items, ITEMS)
+    searched = with_contamination(docs, benchmark).collect()
+    found = [[hit.item for hit in row.contained] for row in searched]
     assert found == [[]] * len(ODD_TEXTS) + [[None, 3]] * 2
     assert drop_contaminated(docs, benchmark).collect() == docs.collect()[:-2]
     assert drop_contaminated(docs, benchmark, rule=Containment(min_words=3)).count() == len(rows)
 
 
 def test_empty_tables(spark):
-    docs, benchmark = numbered(spark, ["a b"]), spark.createDataFrame([(1, "a b")], ITEMS)
+    docs, benchmark = numbered(spark, ["a b"]), frame(spark, [(1, "a b")], ITEMS)
     assert drop_contaminated(docs, benchmark.limit(0)).collect() == docs.collect()
     assert with_contamination(docs.limit(0), benchmark).collect() == []

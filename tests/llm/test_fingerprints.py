@@ -12,7 +12,7 @@ from tallyhouse.llm.fingerprints import (
     term_counts,
     weighted_signatures,
 )
-from tests.llm.corpus import DOCS, ODD_TEXTS, edit, numbered, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, edit, frame, numbered, prose, with_clashes
 
 
 def generalised_jaccard(one: dict, other: dict) -> float:
@@ -39,11 +39,11 @@ def test_collisions_estimate_the_generalised_jaccard_similarity_of_word_counts(s
 @pytest.mark.parametrize("factor", [0.1, 0.5, 1.25, 3.0])
 def test_weights_alone_decide_the_collision_rate_of_equal_term_sets(spark, factor):
     rows = [
-        (2 * pair + side, [(f"{pair} {term}", weight * scale) for term, weight in enumerate(weights)])
+        (2 * pair + side, [(f"{pair} {at}", weight * scale) for at, weight in enumerate(weights)])
         for pair, weights in enumerate(np.random.default_rng(0).lognormal(size=(150, 6)).tolist())
         for side, scale in enumerate((1.0, factor))
     ]
-    df = spark.createDataFrame(rows, "id int, terms array<struct<term: string, weight: double>>")
+    df = frame(spark, rows, "id int, terms array<struct<term: string, weight: double>>")
     found = dict(weighted_signatures(df, df.id, df.terms).collect())
     rate = np.mean([np.equal(found[2 * pair], found[2 * pair + 1]) for pair in range(150)])
     assert rate == pytest.approx(min(factor, 1 / factor), abs=0.02)
@@ -69,7 +69,7 @@ def test_texts_without_words_are_alike_and_unlike_all_others(spark):
 
 def test_null_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c")]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "term", "key", "signature")
+    docs = with_clashes(frame(spark, rows, DOCS), "term", "key", "signature")
     found = fingerprint_documents(docs, samples=4).collect()
     assert Counter(row.doc_id for row in found) == {None: 1, 1: 2}
     assert len({tuple(row.signature) for row in found}) == 2
@@ -77,6 +77,6 @@ def test_null_and_repeated_ids_clashing_columns_and_an_empty_table(spark):
 
 
 def test_likeness_and_text_form(spark):
-    df = spark.createDataFrame([([1, -1, 3, 4], [1, -1, 4, 3])], "a array<int>, b array<int>")
+    df = frame(spark, [([1, -1, 3, 4], [1, -1, 4, 3])], "a array<int>, b array<int>")
     found = df.select(likeness(df.a, df.b), as_text(df.a)).first()
     assert tuple(found) == (0.5, "00000001FFFFFFFF0000000300000004")

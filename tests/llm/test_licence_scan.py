@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.llm.licence_scan import find_licences, rarest_words
 from tallyhouse.llm.licence_templates import MENTIONS, TEMPLATES, Template, split_words
 from tests.comparison import assert_rows
-from tests.llm.corpus import DOCS, ODD_TEXTS, numbered, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, frame, numbered, prose, with_clashes
 
 
 def places_of_mentions(text):
@@ -25,10 +25,10 @@ def labels_of(spark, texts):
 
 
 def test_mentions_are_found_at_exactly_the_places_of_a_plain_search(spark):
-    pieces = ["under the", "MIT", "license", "Apache License,", "version 2", "CC", "by-nc", "é", "x"]
+    pieces = ["under the", "MIT", "license", "Apache License,", "version 2", "CC", "by-nc", "é"]
     draw = random.Random(0)
     texts = [draw.choice(" \n_").join(draw.choices(pieces, k=60)) for _ in range(200)]
-    expected = [(doc, *place) for doc, text in enumerate(texts) for place in places_of_mentions(text)]
+    expected = [(doc, *hit) for doc, text in enumerate(texts) for hit in places_of_mentions(text)]
     assert {label for _, label, _ in expected} == {"mit", "apache-2", "cc-by-nc"}
     found = find_licences(numbered(spark, texts), templates=MENTIONS)
     assert_rows(found.select("doc_id", "label", "position"), expected)
@@ -66,7 +66,7 @@ def test_the_words_with_the_highest_idf_are_posted():
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(0, text) for text in ODD_TEXTS] + [(None, "cc by nc")] * 2
     rows += [(1, "word " * 200_000 + "CC BY-NC"), (1, "cc by ncé"), (2, "cc by nc " * 5000)]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "words", "label", "score")
+    docs = with_clashes(frame(spark, rows, DOCS), "words", "label", "score")
     found = find_licences(docs).groupBy("doc_id").agg({"position": "max", "label": "count"})
     found = found.select("doc_id", "max(position)", "count(label)")
     assert_rows(found, [(None, 0, 1), (1, 200_000, 1), (2, 14_997, 5000)])

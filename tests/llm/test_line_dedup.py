@@ -7,6 +7,7 @@ from tests.llm.corpus import (
     DOCS,
     NO_BROADCASTS,
     edit,
+    frame,
     jaccard,
     make_words,
     numbered,
@@ -89,13 +90,13 @@ def test_blank_short_padded_and_very_long_lines(spark):
 
 
 def test_null_and_repeated_ids_clashing_columns_and_a_least_length(spark):
-    rows = [(None, "first\nlast"), (2, "first\n}"), (2, "first\n}"), (2, "}\nfirst")]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "numbers", "n_lines")
+    rows = [(None, "first\nlast"), (2, "first\n}"), (2, "first\n}"), (2, "}\nown\nown")]
+    docs = with_clashes(frame(spark, rows, DOCS), "numbers", "n_lines")
     found = drop_repeated_lines(docs, min_chars=2)
-    assert found.columns == ["doc_id", "text", "numbers", "row", "doc", "a.b", "n_lines", "n_removed"]
+    assert found.columns == "doc_id text numbers row doc a.b n_lines n_removed".split()
     assert_rows(
         found.where(F.col("`a.b`") == F.col("numbers")).select("doc_id", "text", "n_lines"),
-        [(None, "last", 2), (2, "first\n}", 2), (2, "first\n}", 2), (2, "}", 2)],
+        [(None, "last", 2), (2, "first\n}", 2), (2, "first\n}", 2), (2, "}\nown", 3)],
     )
 
 

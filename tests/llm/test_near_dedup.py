@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     NO_BROADCASTS,
     ODD_TEXTS,
     edit,
+    frame,
     make_words,
     numbered,
     prose,
@@ -85,7 +86,7 @@ def test_the_threshold_is_exact_and_only_ascii_case_and_spaces_are_ignored(spark
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other = prose(30, 1), prose(30_000, 2)
     rows = [(None, one), (7, one), (7, one), (7, other), (8, other + " end"), (9, None), (9, None)]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "size", "root", "kept")
+    docs = with_clashes(frame(spark, rows, DOCS), "size", "root", "kept")
     assert_rows(
         near_duplicate_groups(docs).drop("n_shingles"),
         [(None, 7, False), *[(7, 7, True)] * 3, (8, 7, False), *[(9, 9, True)] * 2],

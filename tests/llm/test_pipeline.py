@@ -2,7 +2,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm.tokenization import load_tokenizer, with_decoded
-from tests.llm.corpus import make_words, prose, with_clashes
+from tests.llm.corpus import frame, make_words, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, FOOTER = prose(30, "item"), prose(60, "footer")
@@ -15,9 +15,9 @@ def wrapped(words, width):
 def write_inputs(spark, folder, texts, labels):
     rows = [(doc, text, None, "web", len(text or "")) for doc, text in texts]
     tables = {
-        "documents": with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "n_removed"),
-        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
-        "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
+        "documents": with_clashes(frame(spark, rows, DOCUMENTS), "score", "n_removed"),
+        "labels": frame(spark, labels, "doc_id long, quality int"),
+        "benchmark": frame(spark, [(1, ITEM)], "item_id long, text string"),
     }
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))

@@ -4,7 +4,7 @@ import pytest
 from tallyhouse.llm.attention import Bags, GatedAttention
 from tallyhouse.llm.passages import PASSAGE_BYTES
 from tallyhouse.llm.quality import drop_low_quality, fit_quality_model, with_quality
-from tests.llm.corpus import DOCS, ODD_TEXTS, make_words, numbered, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, frame, make_words, numbered, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
 
@@ -29,7 +29,7 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    return spark.createDataFrame([(number, number % 2) for number in range(200)], LABELS)
+    return frame(spark, [(number, number % 2) for number in range(200)], LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,8 @@ def test_attention_finds_the_bad_passage_without_passage_labels(spark, model):
 
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(0)
-    network = GatedAttention(*(random.normal(0, 0.4, p.shape) for p in GatedAttention.untrained(3, random)))
+    shapes = [values.shape for values in GatedAttention.untrained(3, random)]
+    network = GatedAttention(*(random.normal(0, 0.4, shape) for shape in shapes))
     bags, labels = Bags(random.normal(size=(9, 3)), np.array([0, 1, 5, 9])), np.array([1, 0, 1])
 
     def loss():
@@ -66,14 +67,14 @@ def test_the_gradient_equals_finite_differences():
 
 
 def test_the_fit_depends_on_neither_partitions_nor_useless_labels(spark, docs, labels, model):
-    useless = spark.createDataFrame([(None, 1), (250, None), (251, 7), (999, 0), (0, 0)], LABELS)
+    useless = frame(spark, [(None, 1), (250, None), (251, 7), (999, 0), (0, 0)], LABELS)
     again = fit_quality_model(docs.repartition(3), labels.union(useless))
     assert np.allclose(again.network.encoder, model.network.encoder)
 
 
 def test_odd_rows_are_scored_and_clashing_columns_replaced_or_kept(spark, model):
     rows = [(None, text) for text in ODD_TEXTS * 2]
-    odd = with_clashes(spark.createDataFrame(rows, DOCS), "score", "label")
+    odd = with_clashes(frame(spark, rows, DOCS), "score", "label")
     scores = [row.score for row in with_quality(odd, model).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == pytest.approx(scores[1])
     assert scores[: len(ODD_TEXTS)] == pytest.approx(scores[len(ODD_TEXTS) :])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import hilbert_index, shard_bounds, with_shards, write_shards
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import frame, with_clashes
 
 
 def assert_gapless_runs(rows):
@@ -20,7 +20,7 @@ def assert_gapless_runs(rows):
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 3), (2, 4), (3, 3), (5, 2)])
 def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bits):
     cells = [(list(cell),) for cell in product(range(2**bits), repeat=dimensions)]
-    df = spark.createDataFrame(cells, "cell array<int>")
+    df = frame(spark, cells, "cell array<int>")
     path = sorted(df.select(hilbert_index(df.cell, dimensions, bits), "cell").collect())
     assert [index for index, _ in path] == list(range(len(cells)))
     for (_, one), (_, other) in pairwise(path):
@@ -28,7 +28,7 @@ def test_the_curve_visits_every_cell_once_by_single_steps(spark, dimensions, bit
 
 
 def test_a_filter_on_either_dimension_rules_out_most_shards(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("pow(1.2, id % 64) AS x", "format_string('%02d', id div 64) y")
+    grid = spark.range(4096).selectExpr("pow(1.2, id % 64) AS x", "lpad(id div 64, 2, '0') AS y")
     stored = write_shards(with_shards(grid, ["x", "y"], 16), str(tmp_path / "shards"))
     bounds = shard_bounds(stored, ["x", "y"]).collect()
     assert [row.rows for row in bounds] == [256] * 16
@@ -39,7 +39,7 @@ def test_a_filter_on_either_dimension_rules_out_most_shards(spark, tmp_path):
 
 def test_nulls_copies_of_one_row_and_clashing_columns_are_cut_evenly(spark):
     rows = [("hot", 1.0)] * 200 + [(None, None), ("a", float("nan")), ("b", None)] * 11
-    df = with_clashes(spark.createDataFrame(rows, "source string, amount double"), "shard", "value")
+    df = with_clashes(frame(spark, rows, "source string, amount double"), "shard", "value")
     found = with_shards(df, ["source", "amount", "a.b"], 7).collect()
     assert sorted(Counter(row.shard for row in found).values()) == [33] * 5 + [34] * 2
     assert {row.value for row in found} == {"extra"}

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import text_bytes
 from tallyhouse.llm.tokenization import load_tokenizer, with_decoded, with_tokens
-from tests.llm.corpus import DOCS, ODD_TEXTS, prose, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, frame, prose, with_clashes
 
 TRICKY_PIECES = [*" \n\t \x1c\x85'sStremvld!1é😀́", "  ", "aaa", "'ll", "<|endoftext|>", "<|"]
 
@@ -47,7 +47,7 @@ def test_every_script_is_split_as_the_library_splits_it(tokenizer, library):
 
 def test_very_long_texts_with_and_without_spaces(tokenizer, library):
     book = prose(350_000, "book")
-    texts = ["before", book, "=" * 100_001, "ab" * 50_000, book[:50_000].replace(" ", ""), " " * 999]
+    texts = ["first", book, "=" * 100_001, "ab" * 50_000, book[:50_000].replace(" ", ""), " " * 99]
     assert_like_library(tokenizer, library, texts)
 
 
@@ -61,7 +61,7 @@ def test_a_word_is_cut_where_no_token_joins_its_bytes(tokenizer):
 
 def test_odd_rows_and_clashing_columns(spark, tokenizer, library):
     rows = [(None, text) for text in ODD_TEXTS * 2]
-    docs = with_clashes(spark.createDataFrame(rows, DOCS), "token_ids", "decoded")
+    docs = with_clashes(frame(spark, rows, DOCS), "token_ids", "decoded")
     expected = [(library.encode(text or "").ids, text or "") for _, text in rows]
     in_one_pass = with_tokens(docs, tokenizer, round_trip=True)
     for found in (in_one_pass, with_decoded(with_tokens(docs, tokenizer), tokenizer)):
@@ -72,7 +72,7 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer, library):
 
 def test_any_ids_decode_as_in_the_library(spark, tokenizer, library):
     lists = [[127], [172, 253, 64], [50256, 60000, 15496], [*range(94, 256)], []]
-    df = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    df = frame(spark, [(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
     found = [row.decoded for row in with_decoded(df, tokenizer, "ids").collect()]
     assert found == [*library.decode_batch(lists, skip_special_tokens=False), "", "a"]
 

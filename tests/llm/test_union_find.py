@@ -2,7 +2,7 @@ import random
 
 from tallyhouse.llm import union_find
 from tallyhouse.llm.union_find import find_roots
-from tests.llm.corpus import NO_BROADCASTS
+from tests.llm.corpus import NO_BROADCASTS, frame
 from tests.plan_shapes import settings
 
 LINKS = "a long, b long"
@@ -16,7 +16,7 @@ def test_roots_equal_those_of_a_plain_search(spark):
         low, high = sorted((roots[one], roots[other]))
         roots = [low if root == high else root for root in roots]
     with settings(spark, NO_BROADCASTS):
-        found = dict(find_roots(spark.createDataFrame(links, LINKS)).collect())
+        found = dict(find_roots(frame(spark, links, LINKS)).collect())
     assert found == {node: root for node, root in enumerate(roots) if node != root}
 
 
@@ -30,5 +30,5 @@ def test_a_long_chain_is_flat_after_few_steps(spark, monkeypatch):
 
 def test_loops_nulls_repeats_and_no_links_at_all(spark):
     links = [(1, 1), (None, 2), (3, None), (5, 4), (4, 5), (5, 4)]
-    assert dict(find_roots(spark.createDataFrame(links, LINKS)).collect()) == {5: 4}
-    assert find_roots(spark.createDataFrame([], LINKS)).collect() == []
+    assert dict(find_roots(frame(spark, links, LINKS)).collect()) == {5: 4}
+    assert find_roots(frame(spark, [], LINKS)).collect() == []
