@@ -21,6 +21,9 @@ from tallyhouse.sources.filesystem import exists
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import read_as_stored, table_path, write_table
 
+# A run of this many words is, by common practice, too long to recur by chance.
+TELLING_LINE_WORDS = 13
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the labels of these documents, rejects."""
@@ -46,8 +49,14 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or a long line of one.
+
+    Removing repeated lines may have taken the middle out of an item and left its ends behind.
+    """
+    items = read_as_stored(spark, sf_dir, "benchmark").select("item_id", "text")
+    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
+    telling = lines.where(F.regexp_count("text", F.lit(r"\S+")) >= TELLING_LINE_WORDS)
+    return drop_contaminated(docs, items.union(telling))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
