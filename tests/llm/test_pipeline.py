@@ -5,7 +5,7 @@ from tallyhouse.llm.tokenization import load_tokenizer, with_decoded
 from tests.llm.corpus import frame, make_words, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-ITEM, FOOTER = prose(30, "item"), prose(60, "footer")
+ITEM, FOOTER = "\n".join(prose(15, line) for line in "abc"), prose(60, "footer")
 
 
 def wrapped(words, width):
@@ -36,6 +36,7 @@ def test_each_stage_removes_what_it_should_and_a_rerun_resumes(spark, tmp_path,
         103: wrapped(article, 10),
         104: wrapped(article, 25),
         105: f"{prose(90, 105)} {ITEM}",
+        106: f"{prose(90, 106)} {ITEM}",
     }
     labels = [(doc, int(doc in clean)) for doc in range(55)]
     texts = [*(clean | spam | planted).items(), (1, clean[1])]
@@ -52,7 +53,7 @@ def test_each_stage_removes_what_it_should_and_a_rerun_resumes(spark, tmp_path,
         "quality": set(spam),
         "line_dedup": {102},
         "near_dedup": {104},
-        "decontamination": {105},
+        "decontamination": {105, 106},
     }
     decoded = with_decoded(result, load_tokenizer()).collect()
     expected = clean | {100: planted[100], 101: prose(90, 101), 103: planted[103]}
