@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tallyhouse.llm.batches import offsets_of, ranges
@@ -118,12 +119,13 @@ class ShingleSets:
 
 
 def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """Group a block's documents: ``cell``, ``node``, a ``peer`` common to its group, and ``led``.
+    """Group a block's documents: ``cell``, ``node``, its group's first as ``peer``, and ``led``.
 
     The rows that are marked ``searches`` look for partners among all rows, first the one that
     ``leads``. Whatever is ``led``, that is in the leader's group, need not search: a link that
     leaves that group is found from its other end. So a family of near copies costs one search.
     """
+    block = block.take(pc.sort_indices(pc.struct_field(block["node"], "id")))
     count, least = block.num_rows, similarity.min_matches
     signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(count, -1)
     index, sets = CoordinateIndex(signatures), ShingleSets(block["shingles"].combine_chunks())
@@ -136,7 +138,7 @@ def link_block(block: pa.Table, similarity: Similarity) -> pa.Table:
         candidates = index.matches(document, least, wanted=groups != groups[document])
         partners = sets.confirm(document, candidates, similarity.percent)
         joined = np.isin(groups, groups[np.append(partners, document)])
-        groups[joined] = groups[document]
+        groups[joined] = joined.argmax()
         led[joined] = leads[joined].any()
     nodes = block["node"]
     return pa.table({"cell": block["cell"], "node": nodes, "peer": nodes.take(groups), "led": led})

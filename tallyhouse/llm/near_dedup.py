@@ -12,27 +12,31 @@
    not join the leader there then visit every block that can hold a partner, so no link is lost.
 6. Union-find joins what the tasks found.
 
-Shingles are compared by 64-bit hashes.
+Lists and copies are counted before they are shuffled, and every join has one row per key on one
+side, so that Spark splits a hot key on the other. Shingles are compared by 64-bit hashes.
 """
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts
 from tallyhouse.llm.coordinate_index import Similarity, link_block, sketch
 from tallyhouse.llm.rows import document_key, text_of
 from tallyhouse.llm.union_find import find_roots
-from tallyhouse.operators.group_figures import attach_stored, with_group_figures
+from tallyhouse.operators.bloom import maybe_among
+from tallyhouse.operators.group_figures import attach_stored
 from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import frees_scratch, materialize
 
 BLOCK_HASHES = 1 << 20
 
-# The sizes of the sets in one class of an oversized cell differ by this factor at most.
+# The sets of one size class differ in size by this factor at most, so a cell has a few hundred.
 _SIZE_STEP = 1.03
+_CLASS = ("cell", "size_class")
+_SET_FIELDS = ("size", "signature", "shingles")
 _SKETCH_TYPES = {
     "size": "long",
     "digest": "binary",
@@ -88,19 +92,17 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _groups(texts: DataFrame, similarity: Similarity, block_hashes: int) -> DataFrame:
     """``doc``, the ``size`` of its set and the ``root`` of its group."""
     signed = materialize(_sketches(texts, similarity, "size", "digest", "signature"), "signed")
-    first_copy = [F.min("doc").alias("node"), F.count("*").alias("copies")]
-    nodes = materialize(signed.where("size > 0").groupBy("digest").agg(*first_copy), "nodes")
+    nodes = signed.where("size > 0").groupBy("digest").agg(F.min("doc").alias("node"))
 
     loners = _loners(signed, similarity)
     suspects = nodes.withColumn("set", F.xxhash64("digest")).join(loners, "set", "left_anti")
     suspects = materialize(suspects.select(F.col("node").alias("doc")), "suspects")
-    their_texts = attach(texts, suspects, ["doc"], "left_semi").dropDuplicates(["doc"])
-    sets = _sketches(their_texts, similarity, "size", "signature", "shingles")
+    their_texts = attach(maybe_among(texts, suspects, "doc"), suspects, ["doc"], "left_semi")
+    sets = _sketches(their_texts.dropDuplicates(["doc"]), similarity, *_SET_FIELDS)
     sets = materialize(sets.withColumnRenamed("doc", "node"), "sets")
 
     roots = find_roots(_links(_cells(sets, similarity), sets, similarity, block_hashes))
-    rooted = nodes.join(roots, "node", "left")
-    found = with_group_figures(signed.drop("signature"), rooted, ["digest"], "left", "copies")
+    found = attach(signed.drop("signature"), nodes.join(roots, "node", "left"), ["digest"], "left")
     return found.select("doc", "size", F.coalesce("root", "node", "doc").alias("root"))
 
 
@@ -127,29 +129,29 @@ def _loners(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _cells(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``cell``, ``node`` and ``size``; a cell is known by its leader, which is one of its nodes."""
+    """``node`` and its ``size``, once for the leader of each ``cell`` that it follows."""
     postings = _postings(sets.select("node", "size", "signature"))
     shared = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
     by_node = (
-        with_group_figures(postings, shared, ["list"], group_size="length")
+        attach(postings, shared, ["list"])
         .groupBy("node", "size")
         .agg(
             F.sum("length").alias("typicality"),
             F.sort_array(F.collect_list(F.struct("length", "list")))["list"].alias("lists"),
         )
     )
+    # The lists in which a node is alone are its shortest, and fill the front of its prefix.
     prefix_length = F.greatest(F.size("lists") - similarity.min_matches + 1, F.lit(0))
     prefix = F.explode(F.slice("lists", 1, prefix_length))
     prefixes = materialize(by_node.withColumn("list", prefix).drop("lists"), "prefixes")
 
     leader = F.max(F.struct("typicality", "node"))["node"]
-    leaders = prefixes.groupBy("list").agg(leader.alias("cell"), F.count("*").alias("length"))
-    led = with_group_figures(prefixes, leaders.where("length > 1"), ["list"], group_size="length")
-    return materialize(led.select("cell", "node", "size").distinct(), "cells")
+    led = attach(prefixes, prefixes.groupBy("list").agg(leader.alias("cell")), ["list"])
+    return materialize(led.where("node != cell").select("cell", "node", "size").distinct(), "cells")
 
 
 def _links(
-    cells: DataFrame, sets: DataFrame, similarity: Similarity, block_hashes: int
+    followers: DataFrame, sets: DataFrame, similarity: Similarity, block_hashes: int
 ) -> DataFrame:
     """Pairs of nodes, enough of them to connect all near duplicates."""
 
@@ -158,45 +160,41 @@ def _links(
 
     def search(seats: DataFrame, *block: str) -> DataFrame:
         shape = seats.select("cell", "node", F.col("node").alias("peer"), F.lit(True).alias("led"))
-        blocks = attach(seats.drop("size"), sets, ["node"]).groupBy("cell", "size_class", *block)
+        blocks = attach(seats, sets, ["node"]).groupBy(*block)
         return materialize(blocks.applyInArrow(link, shape.schema.toNullable()), "linked")
 
     load = F.sum(F.col("size") + similarity.coordinates) / block_hashes
-    followers, classes = _split(cells.where("node != cell"), load)
-    leaders = classes.withColumns({"node": F.col("cell"), "part": _each_of("parts")})
-    seats = followers.unionByName(leaders, allowMissingColumns=True)
+    classed = followers.withColumn("size_class", F.floor(F.log(_SIZE_STEP, "size")))
+    classes = _oversized_classes(classed, load)
+    is_cut = F.col("parts").isNotNull()
+    seated = attach_stored(classed, classes, _CLASS, "left", group_size="rows").withColumns(
+        {"size_class": F.when(is_cut, F.col("size_class")), "part": _one_of("parts")}
+    )
+
+    block = [*_CLASS, "part"]
+    leaders = seated.select(*block, F.col("cell").alias("node")).distinct()
     roles = {"leads": F.col("node") == F.col("cell"), "searches": F.lit(True)}
-    linked = search(seats.withColumns(roles), "part")
-    if classes.where("oversized").isEmpty():
+    linked = search(seated.select(*block, "node").union(leaders).withColumns(roles), *block)
+    if classes.isEmpty():
         return linked.select("node", "peer")
 
-    residents = followers.where("oversized")
+    residents = seated.where(is_cut)
     strays = residents.join(linked.where(~F.col("led")), ["cell", "node"], "left_semi")
     visits = _visits(strays, residents, classes, sets, similarity.percent)
-    visited = search(_meetings(visits, residents, load), "part", "party")
+    visited = search(_meetings(visits, residents, load), *block, "party")
     return linked.unionByName(visited).select("node", "peer")
 
 
-def _split(followers: DataFrame, load: Column) -> tuple[DataFrame, DataFrame]:
-    """Give each node a ``size_class`` and one of its ``parts``; also return the classes.
-
-    A cell that fits a task is one class of one part.
-    """
-    loads = followers.groupBy("cell").agg((load > 1).alias("oversized"), F.count("*").alias("rows"))
-    size_class = F.when(F.col("oversized"), F.floor(F.log(_SIZE_STEP, "size"))).otherwise(0)
-    classed = with_group_figures(followers, loads, ["cell"], group_size="rows").drop("rows")
-    classed = materialize(classed.withColumn("size_class", size_class), "classed")
-
-    keys = ["cell", "size_class", "oversized"]
-    classes = classed.groupBy(*keys).agg(
+def _oversized_classes(classed: DataFrame, load: Column) -> DataFrame:
+    """The size classes of the cells that exceed a task, with the ``parts`` that each needs."""
+    classes = classed.groupBy(*_CLASS).agg(
+        F.sum(load).over(Window.partitionBy("cell")).alias("cell_load"),
         F.ceil(load).alias("parts"),
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.count("*").alias("rows"),
     )
-    classes = materialize(classes, "classes")
-    seated = attach_stored(classed, classes, keys, group_size="rows")
-    return seated.withColumn("part", F.pmod(F.xxhash64("node"), "parts")), classes
+    return materialize(classes.where("cell_load > 1").drop("cell_load"), "classes")
 
 
 def _visits(
@@ -210,41 +208,41 @@ def _visits(
     held = attach(residents.select("cell", "node"), sets, ["node"])
     owners = (
         held.select("cell", "node", F.explode("shingles").alias("shingle"))
-        .groupBy("cell", "shingle")
+        .groupBy("shingle", "cell")
         .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
     )
     private = owners.where("owners = 1").groupBy("cell", "node").agg(F.count("*").alias("private"))
     strays = strays.select("cell", "node", "size").join(private, ["cell", "node"], "left")
 
-    # Size classes grow geometrically, so a cell has some hundreds of them at most.
-    per_cell = classes.where("oversized").groupBy("cell").agg(
-        F.collect_list(F.struct("size_class", "parts", "smallest", "largest")).alias("classes"),
-        F.sum("rows").alias("rows"),
-    )
+    described = F.struct("size_class", "parts", "smallest", "largest")
+    per_cell = classes.groupBy("cell").agg(F.collect_list(described).alias("classes"))
     size, shareable = F.col("size"), F.col("size") - F.zeroifnull("private")
 
     def within_reach(sizes: Column) -> Column:
         small_enough = 100 * shareable >= percent * (size + sizes.smallest - shareable)
         return small_enough & (100 * F.least(sizes.largest, shareable) >= percent * size)
 
-    offered = with_group_figures(strays, per_cell, ["cell"], group_size="rows")
-    visits = offered.select("cell", "node", "size", F.inline(F.filter("classes", within_reach)))
+    reachable = F.inline(F.filter("classes", within_reach))
+    visits = attach(strays, per_cell, ["cell"]).select("cell", "node", "size", reachable)
     return materialize(visits, "visits")
 
 
 def _meetings(visits: DataFrame, residents: DataFrame, load: Column) -> DataFrame:
     """Seat every ``party`` of a class's visitors with every ``part`` of its residents."""
-    keys = ["cell", "size_class"]
-    parties = materialize(visits.groupBy(*keys).agg(F.ceil(load).alias("parties")), "parties")
-    guests = attach_stored(visits, parties, keys).select(
-        *keys, "node", _each_of("parts"), F.pmod(F.xxhash64("node"), "parties"), F.lit(True)
+    parties = visits.groupBy(*_CLASS).agg(F.ceil(load).alias("parties"))
+    guests = attach(visits, parties, _CLASS).select(
+        *_CLASS, "node", _each_of("parts"), _one_of("parties"), F.lit(True)
     )
-    hosts = attach_stored(residents, parties, keys).select(
-        *keys, "node", "part", _each_of("parties"), F.lit(False)
+    hosts = attach(residents, parties, _CLASS).select(
+        *_CLASS, "node", "part", _each_of("parties"), F.lit(False)
     )
-    seats = guests.union(hosts).toDF(*keys, "node", "part", "party", "searches")
+    seats = guests.union(hosts).toDF(*_CLASS, "node", "part", "party", "searches")
     return seats.withColumn("leads", F.lit(False))
 
 
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
+
 def _each_of(count: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

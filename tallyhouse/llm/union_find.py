@@ -1,14 +1,14 @@
-"""Union-find over a table of links, as rounds of joins.
+"""Union-find over a table of links, as a few passes of joins.
 
-Every node points to a smaller one. In a round, each node keeps its smallest pointer and follows it
+Every node points to smaller ones. In a pass, each node keeps its smallest pointer and follows it
 one step further (path halving), and each of its other pointers becomes a link between the two
-parents (union). Even a long chain is flat after a number of rounds that is about its logarithm.
+parents (union). Even a long chain is flat after a number of passes that is about its logarithm.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.group_figures import attach_stored
+from tallyhouse.operators.joins import attach
 from tallyhouse.sources.scratch import materialize
 
 
@@ -16,29 +16,31 @@ def find_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it can reach, for every node that is not a root.
 
     ``links`` has two columns of one sortable type. Direction, repeats, links of a node to itself
-    and links to null mean nothing. Each round is stored, so a lost executor costs one at most.
+    and links to null mean nothing. Each pass is stored, so a lost executor costs one at most. The
+    links of a hub are never gathered: they only meet its one parent, in a join that Spark splits.
     """
-    one, other = F.col("one"), F.col("other")
-    pointers = _store(links.toDF("one", "other"), one, other, moved=F.lit(True))
-    while not pointers.where("moved").isEmpty():
+    pointers = _store(links.toDF("one", "other"), F.col("one"), F.col("other"))
+    while not _is_flat(pointers):
         pointers = _halve_and_unite(pointers)
-    return pointers.select("node", F.col("target").alias("root"))
+    return pointers.withColumnRenamed("target", "root")
 
 
-def _halve_and_unite(pointers: DataFrame) -> DataFrame:
-    smallest = [F.min("target").alias("parent"), F.count("*").alias("targets")]
-    parents = materialize(pointers.groupBy("node").agg(*smallest), "parents")
-    onward = parents.select(F.col("node").alias("target"), F.col("parent").alias("beyond"))
-    known = attach_stored(pointers, onward, ["target"], "left")
-    known = attach_stored(known, parents, ["node"], group_size="targets")
+def _is_flat(pointers: DataFrame) -> bool:
+    """Whether every node that has a pointer has just one, and is pointed to by none."""
+    ends = pointers.select(F.posexplode(F.array("node", "target")).alias("side", "end"))
+    uses = ends.groupBy("end").agg(F.min("side").alias("side"), F.count("*").alias("uses"))
+    return uses.where("side = 0 AND uses > 1").isEmpty()
+
 
+def _halve_and_unite(pointers: DataFrame) -> DataFrame:
+    parents = pointers.groupBy("node").agg(F.min("target").alias("parent"))
+    known = attach(pointers, parents, ["node"])
+    known = attach(known, parents.toDF("target", "beyond"), ["target"], "left")
     is_kept = F.col("target") == F.col("parent")
     source = F.when(is_kept, F.col("node")).otherwise(F.col("parent"))
-    moved = ~is_kept | F.col("beyond").isNotNull()
-    return _store(known, source, F.coalesce("beyond", "target"), moved)
+    return _store(known, source, F.coalesce("beyond", "target"))
 
 
-def _store(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
+def _store(links: DataFrame, one: Column, other: Column) -> DataFrame:
     ends = [F.greatest(one, other).alias("node"), F.least(one, other).alias("target")]
-    distinct = links.where(one != other).groupBy(*ends).agg(F.max(moved).alias("moved"))
-    return materialize(distinct, "pointers")
+    return materialize(links.where(one != other).select(*ends).distinct(), "pointers")
