@@ -8,25 +8,31 @@
    bounded size and inside the join, so that only true links come out and none is lost.
 4. Union-find turns the links into components, and the first line of each stays.
 
-Shingles are compared by 64-bit hashes, and whole lines by 128-bit hashes.
+Only the lines that repeat or share a bucket are looked at a second time. Shingles are compared by
+64-bit hashes, and a character beyond U+FFFF counts as two.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.rows import document_key, let, text_of
+from tallyhouse.llm.rows import column, document_key, let
 from tallyhouse.llm.union_find import find_roots
-from tallyhouse.operators.group_figures import attach_stored, with_group_figures
+from tallyhouse.operators.bloom import maybe_among
 from tallyhouse.operators.joins import attach
+from tallyhouse.session import with_defaults
 from tallyhouse.sources.scratch import frees_scratch, materialize
 
 TILE_LINES = 512
 
 _BLANKS = " \t\r\f\v"
-# In UTF-32 a character has four bytes, so a shingle is found without walking the line.
-_CHAR_BYTES = 4
+# In an encoding of fixed width, a shingle is found without walking the line.
+_ENCODING, _CHAR_BYTES = "UTF-16LE", 2
+# Every shingle looks up its group; this lets a task's groups fit Spark's faster hash map.
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -70,52 +76,58 @@ def drop_repeated_lines(
     no result depends on it.
     """
     key = document_key(id_column, text_column)
-    rows = docs.select(key, text_of(text_column), F.struct("*")).toDF("doc", "text", "row")
-    survivors = _survivors(rows.drop("row"), similarity, max(min_chars, 1), tile_lines)
-
-    numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-
-    def rewritten(lines: Column) -> Column:
-        return F.struct(
-            F.array_join(F.transform(numbers, lambda number: lines[number]), "\n").alias("text"),
-            F.size(lines).cast("long").alias("n_lines"),
-            (F.size(lines) - F.size(numbers)).cast("long").alias("n_removed"),
-        )
-
-    has_text = F.col("row")[text_column].isNotNull()
-    result = F.when(has_text, let(F.split("text", "\n"), rewritten)).alias("result")
-    columns = {name: F.col("row")[name] for name in docs.columns}
-    columns[text_column] = F.col("result.text")
-    counts = {name: F.zeroifnull(f"result.{name}") for name in ("n_lines", "n_removed")}
-    columns = {name: value for name, value in columns.items() if name.lower() not in counts}
-    joined = rows.join(survivors, "doc", "left").select("row", result)
-    return joined.select(*(value.alias(name) for name, value in (columns | counts).items()))
+    rows = docs.select(key, F.struct("*")).toDF("doc", "row")
+    lines = _lines(docs.select(key, column(text_column)).toDF("doc", "text"), max(min_chars, 1))
+    joined = rows.join(_removals(lines, similarity, tile_lines), "doc", "left")
+
+    def remaining(split: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "numbers")
+        return F.array_join(F.transform(kept, lambda number: split[number]), "\n")
+
+    text, is_intact = F.col("row")[text_column], F.col("numbers").isNull()
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    counts = {"n_lines": breaks + 1, "n_removed": F.array_size("numbers")}
+    columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in counts}
+    columns[text_column] = F.when(is_intact, text).otherwise(let(F.split(text, "\n"), remaining))
+    columns |= {name: F.zeroifnull(count).cast("long") for name, count in counts.items()}
+    return joined.select(*(value.alias(name) for name, value in columns.items()))
+
+
+def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
+    """The ``place``, the trimmed ``line`` and its ``line_id``, for the lines that are compared."""
+    line = F.col("line")
+    # Trimming walks a whole line, and few need it.
+    ends = [is_at(blank) for blank in _BLANKS for is_at in (line.startswith, line.endswith)]
+    trimmed = F.when(reduce(or_, ends), F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+    return (
+        texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .select(F.struct("doc", "number").alias("place"), trimmed.alias("line"))
+        .where(F.substring(line, min_chars, 1) != "")
+        .withColumn("line_id", F.xxhash64(line))
+    )
 
 
 @frees_scratch
-def _survivors(
-    texts: DataFrame, similarity: LineSimilarity, min_chars: int, tile_lines: int
-) -> DataFrame:
-    """``doc`` and the sorted ``numbers`` of its lines that stay."""
-    split = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = split.select(
-        F.struct("doc", "number").alias("place"), F.btrim("line", F.lit(_BLANKS)).alias("line")
-    )
-    is_compared = F.substring("line", min_chars, 1) != ""
-    compared = lines.where(is_compared).withColumn("line_id", F.xxhash64("line"))
-    checked = _check_against_pivots(_cells(_buckets(compared, similarity)), compared, similarity)
+def _removals(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
+    """``doc`` and the ``numbers`` of its lines that go."""
+    with with_defaults(lines.sparkSession, _MANY_GROUPS):
+        signed = materialize(_signed(lines, similarity), "signed")
+    cells = _cells(signed)
+    wanted = signed.where("repeats").select("line_id").union(cells.select("line_id"))
+    suspects = materialize(maybe_among(lines, wanted, "line_id"), "suspects")
+    firsts = suspects.groupBy("line_id", "line").agg(F.min("place").alias("place"))
+    firsts = materialize(firsts, "firsts")
+
+    checked = _check_against_pivots(cells, firsts, similarity)
     links = checked.where("linked").select("place", "pivot")
     absorbed = find_roots(links.union(_links_of_strays(checked, similarity.percent, tile_lines)))
-
-    apart = F.when(~is_compared, F.col("place"))
-    identity = [F.xxhash64(F.lit(half), "line", apart) for half in range(2)]
-    firsts = lines.groupBy(*identity).agg(F.min("place").alias("node"))
-    kept = firsts.join(absorbed, "node", "left_anti").select("node.*")
-    return kept.groupBy("doc").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+    kept = firsts.join(absorbed.withColumnRenamed("node", "place"), "place", "left_anti")
+    removed = suspects.join(kept, "place", "left_anti").select("place.*")
+    return removed.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
 
 
 def _wide(line: str) -> Column:
-    return F.encode(line, "UTF-32")
+    return F.encode(line, _ENCODING)
 
 
 def _shingle_starts(wide: Column, chars: int) -> Column:
@@ -134,8 +146,8 @@ def _shingles(line: str, chars: int) -> Column:
     return let(_wide(line), of)
 
 
-def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line_id`` and ``bucket``, once for each band of each distinct line.
+def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``line_id``, whether it ``repeats``, and its ``buckets``, one for each band.
 
     As in one-permutation hashing, a shingle falls into one bin and competes only for the ``rows``
     minima of that bin, not for the whole signature. A band takes one minimum from each of ``rows``
@@ -143,51 +155,48 @@ def _buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     bands, chars = similarity.bands, similarity.shingle_chars
     wide = F.col("wide")
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    repeats = (F.count("*") > 1).alias("repeats")
+    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), repeats)
     shingled = (
-        distinct.select("line_id", _wide("line").alias("wide"))
+        distinct.select("line_id", "repeats", _wide("line").alias("wide"))
         .withColumn("start", F.explode(_shingle_starts(wide, chars)))
-        .select("line_id", _shingle_at(wide, F.col("start"), chars).alias("shingle"))
+        .select("line_id", "repeats", _shingle_at(wide, F.col("start"), chars).alias("shingle"))
     )
     shingle = F.col("shingle")
     orders = [shingle.bitwiseXOR(F.xxhash64(F.lit(row))) for row in range(similarity.rows)]
     own_bin = F.shiftright(shingle.bitwiseAND(0xFFFF) * bands, 16).cast("int")
-    bins = shingled.groupBy("line_id", own_bin.alias("bin")).agg(
+    bins = shingled.groupBy("line_id", "repeats", own_bin.alias("bin")).agg(
         F.array(*map(F.min, orders)).alias("minima")
     )
 
     def bucket(band: int) -> Column:
         return F.bit_xor(F.get("minima", F.pmod(F.col("bin") - band, bands)))
 
-    banded = bins.groupBy("line_id").agg(F.array(*map(bucket, range(bands))).alias("buckets"))
-    posted = materialize(banded, "bands").select("line_id", F.explode("buckets").alias("bucket"))
-    return posted.where(F.col("bucket").isNotNull())
+    buckets = F.array(*map(bucket, range(bands)))
+    return bins.groupBy("line_id", "repeats").agg(buckets.alias("buckets"))
 
 
-def _cells(buckets: DataFrame) -> DataFrame:
+def _cells(signed: DataFrame) -> DataFrame:
     """``line_id``, the id of one of its pivots as ``cell``, and the ``buckets`` they share."""
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
-    members = with_group_figures(buckets, shared, ["bucket"], group_size="lines")
+    posted = signed.select("line_id", F.explode("buckets").alias("bucket")).dropna()
+    shared = posted.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
+    shared = materialize(shared, "buckets")
+    members = attach(maybe_among(posted, shared, "bucket"), shared, ["bucket"])
     typicality = F.sum("lines").over(Window.partitionBy("line_id"))
     members = materialize(members.withColumn("typicality", typicality).drop("lines"), "members")
 
     pivot = F.max(F.struct("typicality", "line_id"))["line_id"]
-    pivots = members.groupBy("bucket").agg(pivot.alias("cell"), F.count("*").alias("lines"))
-    led = with_group_figures(members, pivots, ["bucket"], group_size="lines")
+    led = attach(members, members.groupBy("bucket").agg(pivot.alias("cell")), ["bucket"])
     cells = led.groupBy("cell", "line_id").agg(F.collect_list("bucket").alias("buckets"))
     return materialize(cells, "cells")
 
 
 def _check_against_pivots(
-    cells: DataFrame, lines: DataFrame, similarity: LineSimilarity
+    cells: DataFrame, firsts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Whether each line of a cell is ``linked`` to its ``pivot``, and their ``difference``."""
-    wanted = attach(lines, cells.select("line_id"), ["line_id"], "left_semi")
-    first = wanted.groupBy("line_id").agg(F.min(F.struct("place", "line")).alias("first"))
-    texts = materialize(first.select("line_id", "first.*"), "candidates")
-    pairs = attach_stored(
-        cells.where("cell != line_id"), texts.toDF("cell", "pivot", "pivot_line"), ["cell"]
-    ).join(texts, "line_id")
+    followers = cells.where("cell != line_id").join(firsts, "line_id")
+    pairs = attach(followers, firsts.toDF("cell", "pivot_line", "pivot"), ["cell"])
 
     passed_on = ["cell", "buckets", "place", "pivot"]
     sets = pairs.select(
@@ -225,8 +234,7 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
         F.ceil(F.count("*") / tile_lines).alias("across"),
         F.ceil(F.count_if(~F.col("linked")) / tile_lines).alias("down"),
     )
-    open_cells = grids.where("down > 0 AND lines > 1")
-    tiled = with_group_figures(checked, open_cells, ["cell"], group_size="lines")
+    tiled = attach(checked, grids.where("down > 0 AND lines > 1"), ["cell"])
 
     def side(lines: DataFrame, dealt: str, copied: str) -> DataFrame:
         tile = {
