@@ -28,6 +28,7 @@ from tallyhouse.sources.scratch import frees_scratch, materialize
 
 TILE_LINES = 512
 
+_TILE = ["cell", "down", "across"]
 _BLANKS = " \t\r\f\v"
 # In an encoding of fixed width, a shingle is found without walking the line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
@@ -241,7 +242,8 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
             dealt: F.pmod(F.xxhash64("place"), dealt),
             copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1)),
         }
-        return lines.withColumns(tile)
+        # Tiles are bounded as they are; left to itself, Spark would cut both sides of each again.
+        return lines.withColumns(tile).repartition(*_TILE)
 
     strays = side(tiled.where(~F.col("linked")), "down", "across").alias("a")
     others = side(tiled, "across", "down").alias("b")
@@ -257,5 +259,5 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
         & F.arrays_overlap("a.buckets", "b.buckets")
         & similar_given(F.size(F.array_intersect("a.difference", "b.difference")))
     )
-    links = strays.join(others, ["cell", "down", "across"]).where(is_link)
+    links = strays.join(others, _TILE).where(is_link)
     return links.select("a.anchor", "b.anchor")
