@@ -32,7 +32,7 @@ _TILE = ["cell", "down", "across"]
 _BLANKS = " \t\r\f\v"
 # In an encoding of fixed width, a shingle is found without walking the line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
-# Every shingle looks up its group; this lets a task's groups fit Spark's faster hash map.
+# Signing and counting buckets make many groups; this lets them fit Spark's faster hash map.
 _MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
@@ -113,7 +113,10 @@ def _removals(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) ->
     """``doc`` and the ``numbers`` of its lines that go."""
     with with_defaults(lines.sparkSession, _MANY_GROUPS):
         signed = materialize(_signed(lines, similarity), "signed")
-    cells = _cells(signed)
+        posted = signed.select("line_id", F.explode("buckets").alias("bucket")).dropna()
+        sizes = posted.groupBy("bucket").agg(F.count("*").alias("lines"))
+        shared = materialize(sizes.where("lines > 1"), "buckets")
+    cells = _cells(posted, shared)
     wanted = signed.where("repeats").select("line_id").union(cells.select("line_id"))
     suspects = materialize(maybe_among(lines, wanted, "line_id"), "suspects")
     firsts = suspects.groupBy("line_id", "line").agg(F.min("place").alias("place"))
@@ -166,7 +169,8 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shingle = F.col("shingle")
     orders = [shingle.bitwiseXOR(F.xxhash64(F.lit(row))) for row in range(similarity.rows)]
     own_bin = F.shiftright(shingle.bitwiseAND(0xFFFF) * bands, 16).cast("int")
-    bins = shingled.groupBy("line_id", "repeats", own_bin.alias("bin")).agg(
+    # As the last key, the bins of a line would take neighbouring slots and crowd out other lines.
+    bins = shingled.groupBy(own_bin.alias("bin"), "repeats", "line_id").agg(
         F.array(*map(F.min, orders)).alias("minima")
     )
 
@@ -177,11 +181,8 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bins.groupBy("line_id", "repeats").agg(buckets.alias("buckets"))
 
 
-def _cells(signed: DataFrame) -> DataFrame:
+def _cells(posted: DataFrame, shared: DataFrame) -> DataFrame:
     """``line_id``, the id of one of its pivots as ``cell``, and the ``buckets`` they share."""
-    posted = signed.select("line_id", F.explode("buckets").alias("bucket")).dropna()
-    shared = posted.groupBy("bucket").agg(F.count("*").alias("lines")).where("lines > 1")
-    shared = materialize(shared, "buckets")
     members = attach(maybe_among(posted, shared, "bucket"), shared, ["bucket"])
     typicality = F.sum("lines").over(Window.partitionBy("line_id"))
     members = materialize(members.withColumn("typicality", typicality).drop("lines"), "members")
@@ -196,10 +197,10 @@ def _check_against_pivots(
     cells: DataFrame, firsts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Whether each line of a cell is ``linked`` to its ``pivot``, and their ``difference``."""
-    followers = cells.where("cell != line_id").join(firsts, "line_id")
-    pairs = attach(followers, firsts.toDF("cell", "pivot_line", "pivot"), ["cell"])
+    pivots = firsts.toDF("cell", "pivot_line", "pivot")
+    pairs = attach(cells.where("cell != line_id"), pivots, ["cell"]).join(firsts, "line_id")
 
-    passed_on = ["cell", "buckets", "place", "pivot"]
+    passed_on = ["line_id", "cell", "buckets", "place", "pivot"]
     sets = pairs.select(
         *passed_on,
         F.array_distinct(_shingles("line", similarity.shingle_chars)).alias("own"),
@@ -219,7 +220,7 @@ def _check_against_pivots(
         (100 * shared >= similarity.percent * union).alias("linked"),
     )
     # Lines with the same anchor are known to be connected and need no comparison.
-    anchor = F.min(F.when(F.col("linked"), F.col("pivot"))).over(Window.partitionBy("place"))
+    anchor = F.min(F.when(F.col("linked"), F.col("pivot"))).over(Window.partitionBy("line_id"))
     anchored = checked.withColumn("anchor", F.coalesce(anchor, "place"))
     return materialize(anchored, "checked")
 
