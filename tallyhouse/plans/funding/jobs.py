@@ -124,7 +124,7 @@ def funding_market_study(
             "funding_duration_groups": lambda: reports.duration_groups(companies),
             "funding_outlier_top_markets": lambda: reports.outlier_top_segments(dated),
             "funding_month_completeness": lambda: reports.month_completeness(companies, repaid),
-            "funding_type_totals": lambda: reports.type_totals(final),
+            "funding_type_totals": lambda: reports.type_totals(final.agg(*reports.type_sums())),
             "funding_growing_markets": lambda: reports.growing_segments(final),
             "funding_returns_by_type": lambda: returns.returns_by_type(repaid),
         }

@@ -1,8 +1,9 @@
 """From the raw company export to the final set: cleaning, segmenting and outlier removal."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midpoint
@@ -143,3 +144,21 @@ def final_set(dated: DataFrame, tally: DataFrame) -> DataFrame:
         .join(active, "mid_year", "left_semi")
         .withColumn("avg_round_usd", F.try_divide(TOTAL, "funding_rounds"))
     )
+
+
+def final_sums(
+    dated: DataFrame, thresholds: Thresholds, by: Sequence[str], sums: Sequence[Column]
+) -> DataFrame:
+    """``sums`` over the final set, per ``mid_year`` and ``by``, from one pass over the companies.
+
+    Whether a year is active is decided afterwards, on its few rows of sums.
+    """
+    measures = {"companies": F.count("*"), "rounds": sum_or_zero("funding_rounds")}
+    activity = F.sum(measures[thresholds.year_measure]).over(Window.partitionBy("mid_year"))
+    return (
+        dated.where(~F.col("is_outlier") & known("mid_year"))
+        .groupBy("mid_year", *by)
+        .agg(*sums, activity.alias("activity"))
+        .where(F.col("activity") >= thresholds.active_year)
+        .drop("activity")
+    )

@@ -4,6 +4,7 @@ Every one of them has to clean the export first. To get several, run the whole s
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Years
 from tallyhouse.operators.profiling import nullity_correlation, row_loss
@@ -23,18 +24,16 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.clean_companies(_export(spark, data_dir))
 
 
-def _final_set(
-    spark: SparkSession, data_dir: str, thresholds: Thresholds, *columns: str
-) -> DataFrame:
-    dated = prepare.dated_companies(_export(spark, data_dir), *columns, thresholds=thresholds)
-    return prepare.final_set(dated, prepare.year_tally(dated, thresholds))
+def _dated(spark: SparkSession, data_dir: str, thresholds: Thresholds, *columns: str) -> DataFrame:
+    return prepare.dated_companies(_export(spark, data_dir), *columns, thresholds=thresholds)
 
 
-def _markets(
+def _segment_years(
     spark: SparkSession, data_dir: str, thresholds: Thresholds, placeholder_market: bool
 ) -> DataFrame:
-    final = _final_set(spark, data_dir, thresholds)
-    return final if placeholder_market else reports.without_placeholder(final)
+    dated = _dated(spark, data_dir, thresholds)
+    sums = prepare.final_sums(dated, thresholds, ["segment"], [F.sum(TOTAL).alias(TOTAL)])
+    return sums if placeholder_market else reports.without_placeholder(sums)
 
 
 def funding_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,24 +105,24 @@ def funding_active_years(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """Which years have enough ordinary companies to be analysed."""
-    dated = prepare.dated_companies(_export(spark, data_dir), thresholds=thresholds)
-    return prepare.year_tally(dated, thresholds)
+    return prepare.year_tally(_dated(spark, data_dir, thresholds), thresholds)
 
 
 def funding_type_totals(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """Which funding types are rare but large, and which frequent but small."""
-    return reports.type_totals(_final_set(spark, data_dir, thresholds, *FUNDING_TYPES))
+    dated = _dated(spark, data_dir, thresholds, *FUNDING_TYPES)
+    return reports.type_totals(prepare.final_sums(dated, thresholds, [], reports.type_sums()))
 
 
 def funding_yearly_activity(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """How the number and the size of rounds have moved over the years."""
-    final = _final_set(spark, data_dir, thresholds)
-    rounds = final.select("mid_year", "funding_rounds", TOTAL, "avg_round_usd")
-    return reports.yearly_activity(materialize(rounds, "final-set"))
+    needed = ("mid_year", "funding_rounds", TOTAL, "is_outlier")
+    dated = materialize(_dated(spark, data_dir, thresholds).select(*needed), "dated")
+    return reports.yearly_activity(prepare.final_set(dated, prepare.year_tally(dated, thresholds)))
 
 
 def funding_growing_markets(
@@ -134,7 +133,7 @@ def funding_growing_markets(
     placeholder_market: bool = True,
 ) -> DataFrame:
     """The mass markets that drew more money in the last of the years than in the first."""
-    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    final = _segment_years(spark, data_dir, thresholds, placeholder_market)
     return reports.growing_segments(final, years)
 
 
@@ -146,7 +145,7 @@ def funding_growing_market_series(
     placeholder_market: bool = True,
 ) -> DataFrame:
     """The history of the growing markets, to tell steady growth from a single good year."""
-    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    final = _segment_years(spark, data_dir, thresholds, placeholder_market)
     return reports.growing_segment_series(final, years)
 
 
@@ -158,7 +157,7 @@ def funding_market_year_pivot(
     placeholder_market: bool = True,
 ) -> DataFrame:
     """Every mass market's funding, with the years side by side."""
-    final = _markets(spark, data_dir, thresholds, placeholder_market)
+    final = _segment_years(spark, data_dir, thresholds, placeholder_market)
     return reports.segment_year_pivot(final, years)
 
 
@@ -171,7 +170,7 @@ def funding_return_ratios(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = USUAL_THRESHOLDS
 ) -> DataFrame:
     """How much of the money invested came back, by year and funding type."""
-    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES, thresholds=thresholds)
+    dated = _dated(spark, data_dir, thresholds, *FUNDING_TYPES)
     return returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
 
 
@@ -189,7 +188,7 @@ def funding_investment_shortlist(
     years: Years = reports.GROWTH_YEARS,
 ) -> DataFrame:
     """Which growing industries to invest in, and through which type of funding."""
-    dated = prepare.dated_companies(_export(spark, data_dir), *FUNDING_TYPES, thresholds=thresholds)
+    dated = _dated(spark, data_dir, thresholds, *FUNDING_TYPES)
     final = prepare.final_set(dated, prepare.year_tally(dated, thresholds))
     ratios = returns.return_ratios(dated, read_table(spark, data_dir, "fund_returns"))
     return investment_shortlist(final, ratios, years)

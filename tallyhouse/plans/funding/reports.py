@@ -141,14 +141,20 @@ def month_completeness(
     )
 
 
-def type_totals(final: DataFrame) -> DataFrame:
-    """The money raised through each funding type and the companies that used it, both ranked."""
+def type_sums() -> list[Column]:
+    """Aggregates of companies: each funding type's money, and how many of them used it."""
+    figures = ("sum({0}) AS {0}", "count_if({0} != 0) AS {0}_users")
+    return [F.expr(figure.format(name)) for name in FUNDING_TYPES for figure in figures]
+
+
+def type_totals(sums: DataFrame) -> DataFrame:
+    """Each funding type's money and companies, both ranked, from rows of :func:`type_sums`."""
     figures = ", ".join(
         f"struct('{name}' AS funding_type, coalesce(sum({name}), 0) AS total_usd,"
-        f" count_if({name} != 0) AS companies)"
+        f" coalesce(sum({name}_users), 0) AS companies)"
         for name in FUNDING_TYPES
     )
-    thirteen_types = final.selectExpr(f"array({figures}) AS types").select(F.inline("types"))
+    thirteen_types = sums.selectExpr(f"array({figures}) AS types").select(F.inline("types"))
     return thirteen_types.withColumns(
         {
             "usd_per_company": F.try_divide("total_usd", "companies"),
