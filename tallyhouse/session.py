@@ -29,7 +29,7 @@ def build_session(
     """Get or start a session; ``settings`` and the cluster's own win over the tuning defaults."""
     chosen = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-    _fill_in(spark, TUNING_DEFAULTS)
+    set_defaults(spark, TUNING_DEFAULTS)
     return spark
 
 
@@ -41,7 +41,7 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give a value to those of the settings that have none."""
-    filled = _fill_in(spark, defaults)
+    filled = set_defaults(spark, defaults)
     try:
         yield
     finally:
@@ -49,7 +49,8 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give a value to those of the settings that have none, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
