@@ -10,10 +10,12 @@ that pair. Two documents have the same sample with a probability equal to their
 similarity: the sum of the smaller weights over the sum of the larger.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.rows import document_key, let, text_of
+from tallyhouse.llm.rows import column, let, text_of
 
 SAMPLES = 64
 
@@ -24,41 +26,48 @@ _REACH = 20
 
 
 def fingerprint_documents(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", samples: int = SAMPLES
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    text_column: str = "text",
+    samples: int = SAMPLES,
 ) -> DataFrame:
-    """Each document's id and ``signature``; its terms are its words, weighted by their counts.
+    """Each document's ``keys`` and ``signature``; its terms are its words, weighted by count.
 
     Equal texts have equal signatures. Null, empty and blank texts share one that is like no
-    other. Repeated rows give one row, rows that only share an id one each; an id may be null.
+    other. Repeated rows give one row, rows that only share their keys one each; keys may be null.
     """
-    key, terms = document_key(id_column, text_column), term_counts(text_of(text_column))
-    signed = weighted_signatures(docs, key, terms, samples)
-    return signed.select(F.col("key.id").alias(id_column), "signature")
+    text = text_of(text_column)
+    identity = [*map(column, keys), F.xxhash64(text)]
+    signed = weighted_signatures(docs, identity, term_counts(text), samples)
+    return signed.drop(f"key{len(keys)}").toDF(*keys, "signature")
 
 
 def weighted_signatures(
-    df: DataFrame, key: Column, terms: Column, samples: int = SAMPLES
+    df: DataFrame, keys: Sequence[Column], terms: Column, samples: int = SAMPLES
 ) -> DataFrame:
-    """``key`` and its ``signature``, for an array of distinct ``term`` and ``weight`` pairs.
+    """``key0``, ``key1`` and so on, and the ``signature`` of distinct ``term``-``weight`` pairs.
 
     Terms may have any type, and weights may be fractions. A term whose weight is not a positive
-    finite number counts as absent. Only the minima are shuffled, never the terms.
+    finite number counts as absent. Only the minima are shuffled, never the terms, and not even
+    those if ``df`` is partitioned by one of the keys.
     """
+    names = [f"key{number}" for number in range(len(keys))]
     present = F.filter(terms, lambda term: (term.weight > 0) & (term.weight < float("inf")))
     total = F.aggregate("terms", F.lit(0.0), lambda so_far, term: so_far + term.weight)
     weighted = (
-        df.select(key.alias("key"), present.alias("terms"))
+        df.select(*keys, present)
+        .toDF(*names, "terms")
         .withColumn("total", total)
-        .select("key", "total", F.inline_outer("terms"))
+        .select(*names, "total", F.inline_outer("terms"))
     )
     bidders = weighted.select(
-        "key",
+        *names,
         F.xxhash64("term").alias("term"),
         F.log("weight").alias("log_weight"),
         (F.col("weight") / F.col("total") * _REACH).alias("reach"),
     )
     lowest_bids = [F.hash(F.min(_bid(sample))) for sample in range(samples)]
-    return bidders.groupBy("key").agg(F.array(*lowest_bids).alias("signature"))
+    return bidders.groupBy(*names).agg(F.array(*lowest_bids).alias("signature"))
 
 
 def _bid(sample: int) -> Column:

@@ -44,7 +44,7 @@ def test_weights_alone_decide_the_collision_rate_of_equal_term_sets(spark, facto
         for side, scale in enumerate((1.0, factor))
     ]
     df = frame(spark, rows, "id int, terms array<struct<term: string, weight: double>>")
-    found = dict(weighted_signatures(df, df.id, df.terms).collect())
+    found = dict(weighted_signatures(df, [df.id], df.terms).collect())
     rate = np.mean([np.equal(found[2 * pair], found[2 * pair + 1]) for pair in range(150)])
     assert rate == pytest.approx(min(factor, 1 / factor), abs=0.02)
 
