@@ -6,17 +6,26 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import set_defaults
+
 CHUNK_BYTES = 1 << 20
 
+# A batch and its result are each held several times over, outside the executor's heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
+
 # Tasks carry this subpackage's code with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def map_texts(texts: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """Apply ``function`` to a column without nulls, in chunks that keep its arrays small."""
+    """Apply ``function`` to a column without nulls, in chunks that keep its arrays small.
+
+    A session that has not chosen a size for Arrow batches is given a small one.
+    """
+    set_defaults(SparkSession.active(), _SMALL_BATCHES)
 
     @F.arrow_udf(returns)
     def in_chunks(batch: pa.Array) -> pa.Array:
