@@ -29,9 +29,15 @@ _DETAILS_TYPE = (
 
 
 def licence_words(text: Column) -> Column:
-    """The words of a text as the scan counts them."""
-    lower = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lower, F.lit(WORD), 0)
+    """The words of a text as the scan counts them, in their own case."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
+
+
+def _folded(word: Column) -> Column:
+    """A to Z in lower case. Translating is slow, so it is kept for the words that need it."""
+    is_ascii = F.length(word) == F.octet_length(word)
+    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), translated).otherwise(word)
 
 
 def find_licences(
@@ -56,15 +62,21 @@ def find_licences(
 
     hits = (
         texts.select("doc", "words", F.posexplode_outer("words").alias("at", "word"))
+        .withColumn("word", _folded(F.col("word")))
         .join(F.broadcast(index), "word")
         .join(F.broadcast(details), "template")
         .withColumn("start", F.col("at") - F.col("offset"))
         .withColumn("first", F.greatest(F.col("start") - slack, F.lit(0)))
     )
     length = F.col("start") + F.size("expected") + slack - F.col("first")
+    # No lambda may come before this grouping, or every hit would be given a copy of all words.
     nearby = F.slice("words", F.col("first") + 1, length).alias("nearby")
     votes = hits.groupBy("doc", "template", "start", "first", nearby).count()
-    candidates = votes.join(F.broadcast(details), "template").where("count >= postings")
+    candidates = (
+        votes.join(F.broadcast(details), "template")
+        .where("count >= postings")
+        .withColumn("nearby", F.transform("nearby", _folded))
+    )
 
     shifts = F.array(*map(F.lit, sorted(range(-slack, slack + 1), key=abs)))
 
@@ -92,7 +104,7 @@ def find_licences(
 def _index(texts: DataFrame, templates: Sequence[Template]) -> tuple[DataFrame, DataFrame]:
     """The postings and the templates as tables, which grow with ``templates`` and nothing else."""
     vocabulary = sorted({word for template in templates for word in template.words})
-    used = F.array_intersect("words", _constant(vocabulary, "array<string>"))
+    used = F.array_intersect(F.transform("words", _folded), _constant(vocabulary, "array<string>"))
     counts = texts.select(F.explode(used).alias("word")).groupBy("word").count()
     documents_with = dict(counts.collect())
 

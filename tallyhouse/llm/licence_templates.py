@@ -4,8 +4,8 @@ import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-# Once A to Z are in lower case, a word is a run of digits, a to z and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and non-ASCII characters; A to Z count as a to z.
+WORD = "[a-zA-Z0-9\x80-\U0010ffff]+"
 
 
 def split_words(text: str) -> list[str]:
