@@ -9,7 +9,7 @@ from tallyhouse.llm.licence_templates import MENTIONS
 from tallyhouse.llm.line_dedup import drop_repeated_lines
 from tallyhouse.llm.near_dedup import near_duplicate_groups
 from tallyhouse.llm.quality import THRESHOLD, fit_quality_model, is_held_out, with_quality
-from tallyhouse.llm.rows import text_of
+from tallyhouse.llm.rows import document_key, text_of
 from tallyhouse.llm.secret_scan import (
     NOVEL,
     SHAPES,
@@ -114,14 +114,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's licences; the three plain mentions are also counted and placed."""
-    docs = _texts(spark, data_dir)
+    """Every document's licences; the three plain mentions are also counted and placed.
+
+    Each row is judged by its own text, even if its id is null or shared.
+    """
+    docs = _texts(spark, data_dir).withColumn("doc", document_key("doc_id", "text"))
     is_mention = F.col("template") < len(MENTIONS)
 
     def listed(label: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(label)), ",")
 
-    found = find_licences(docs).groupBy("doc_id")
+    found = find_licences(docs, "doc").groupBy("doc")
     summary = found.agg(
         F.count_if(is_mention).alias("n_base"),
         F.min(F.when(is_mention, F.col("position"))).alias("first_word"),
@@ -131,8 +134,8 @@ def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("score").alias("score"),
     )
     n_words = F.size(licence_words(text_of("text"))).cast("long")
-    every = docs.select("doc_id", n_words.alias("n_words")).join(summary, "doc_id", "left")
-    return every.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+    every = docs.select("doc", "doc_id", n_words.alias("n_words")).join(summary, "doc", "left")
+    return every.drop("doc").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,20 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import duckdb_sql, queries
 from tallyhouse.llm.licence_templates import split_words
 from tests.comparison import ask_duckdb, assert_matches_sql, assert_rows
+from tests.llm.corpus import frame
 from tests.llm.test_licence_scan import places_of_mentions
 from tests.llm.test_secret_scan import spans_by_shape
 from tests.llm.test_sharding import assert_gapless_runs
 
+UNKEYED = [
+    (None, "under the MIT license"),
+    (1, "cc by nc"),
+    (1, "plain words"),
+    (2, "now CC BY-NC"),
+    (2, "now CC BY-NC"),
+    (3, None),
+]
+
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -25,6 +35,52 @@ def texts(sample_dir):
     return dict(ask_duckdb(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id"))
 
 
+@pytest.fixture(scope="module")
+def unkeyed_dir(spark, tmp_path_factory):
+    """A corpus with a null id, an id of two texts, a repeated row and a null text."""
+    folder = tmp_path_factory.mktemp("unkeyed")
+    documents = [(*row, None, "web") for row in UNKEYED]
+    tables = {
+        "documents": (documents, "doc_id long, text string, lang string, source string"),
+        "labels": ([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, quality int"),
+        "benchmark": ([(1, "plain words"), (None, None)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        frame(spark, *table).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.quality_scores,
+        queries.benchmark_contamination,
+        queries.token_digests,
+        queries.hilbert_shards,
+        queries.secret_spans,
+        queries.deduplicated_lines,
+        queries.near_duplicates,
+    ],
+)
+def test_null_and_repeated_ids_neither_lose_nor_multiply_rows(spark, unkeyed_dir, query):
+    found = query(spark, unkeyed_dir).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc for doc, _ in UNKEYED)
+
+
+def test_a_licence_belongs_to_its_text_and_not_to_the_id(spark, unkeyed_dir):
+    assert_rows(
+        queries.licence_labels(spark, unkeyed_dir).select("doc_id", "n_words", "n_base", "labels"),
+        [
+            (None, 4, 1, "mit"),
+            (1, 3, 1, "cc-by-nc"),
+            (1, 2, 0, ""),
+            (2, 4, 1, "cc-by-nc"),
+            (2, 4, 1, "cc-by-nc"),
+            (3, 0, 0, ""),
+        ],
+    )
+
+
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.benchmark_contamination])
 def test_a_search_equals_exhaustive_sql(spark, sample_dir, query):
     statement = getattr(duckdb_sql, query.__name__.upper())
