@@ -23,11 +23,14 @@ def document_key(id_column: str, text_column: str) -> Column:
 
     Repeated rows share their key. Rows with one id but different texts do not.
     """
-    return F.struct(
-        column(id_column).isNull().alias("nameless"),
-        column(id_column).alias("id"),
-        F.xxhash64(column(text_column)).alias("version"),
-    )
+    fields = {
+        "nameless": column(id_column).isNull(),
+        "id": column(id_column),
+        "version": F.xxhash64(column(text_column)),
+    }
+    # Declared nullable, as they come back from Parquet. Otherwise a join with stored keys would
+    # cast this side, and shuffle it again even if it is partitioned by the key already.
+    return F.struct(*(F.nullif(value, F.lit(None)).alias(name) for name, value in fields.items()))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
