@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import with_position
 
@@ -24,27 +23,24 @@ def typo_candidates(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     and the number of all its ``near_labels``.
     """
     ranked = with_position(labels, [F.desc("label_rows"), "label", *by], "rank")
-    fits = _patterns(ranked, by)
-    shared = (
-        fits.groupBy("head", "tail")
-        .agg(
-            F.min("rank").alias("best"),
-            F.count("*").alias("labels"),
-            F.count_if("fills").alias("filling"),
-            F.count_if("is_extra").alias("longer"),
-        )
-        .where("labels > 1")
-    )
+    # However many labels there are, a pattern fits at most one for each character and one more.
+    pattern = Window.partitionBy("tail", "head")
+    figures = {
+        "best": F.min("rank").over(pattern),
+        "labels": F.count("*").over(pattern),
+        "filling": F.count_if("fills").over(pattern),
+        "longer": F.count_if("is_extra").over(pattern),
+    }
+    shared = _patterns(ranked, by).withColumns(figures).where("labels > 1")
     shorter = F.when(F.col("is_extra"), F.col("labels") - F.col("filling")).otherwise(0)
     others = F.when(F.col("fills"), F.col("filling") - 1 + shorter).otherwise(F.col("longer"))
-    near = (
-        with_group_figures(fits, shared, ["head", "tail"], group_size="labels")
-        .groupBy("rank")
-        .agg(F.min("best").alias("best"), F.sum(others).alias("near_labels"))
+    near = shared.groupBy("rank").agg(
+        F.min("best").alias("best"), F.sum(others).alias("near_labels")
     )
     usual = ranked.select("rank", "label", "label_rows").toDF("best", "usual_label", "usual_rows")
+    # Sorted labels are stored so compactly that Spark would broadcast millions of them.
     return (
-        attach(ranked.join(near, "rank"), usual, ["best"])
+        attach(ranked.join(near.hint("merge"), "rank"), usual.hint("merge"), ["best"])
         .where(F.col("usual_rows") > F.col("label_rows"))
         .select(*by, "label", "label_rows", "usual_label", "usual_rows", "near_labels")
     )
@@ -55,10 +51,15 @@ def _patterns(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Dropping any character of a run gives the same label; only for the first, ``is_extra`` is true.
     """
-    characters = ranked.select(
+    described = ranked.select(
+        "rank", "label", F.xxhash64(*by).alias("group"), F.length("label").alias("length")
+    )
+    # Labels are dealt out whole, in a fixed number of parts: their size hides the work they make.
+    parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = described.repartition(parts, "rank").select(
         "rank",
-        F.xxhash64(*by).alias("group"),
-        F.length("label").alias("length"),
+        "group",
+        "length",
         F.posexplode(F.array_append(F.split("label", ""), "")).alias("at", "character"),
     )
     label, character = Window.partitionBy("rank").orderBy("at"), F.col("character")
