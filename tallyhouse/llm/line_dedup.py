@@ -23,7 +23,7 @@ from tallyhouse.llm.rows import column, document_key, let
 from tallyhouse.llm.union_find import find_roots
 from tallyhouse.operators.bloom import maybe_among
 from tallyhouse.operators.joins import attach
-from tallyhouse.session import with_defaults
+from tallyhouse.session import with_defaults, with_settings
 from tallyhouse.sources.scratch import frees_scratch, materialize
 
 TILE_LINES = 512
@@ -32,8 +32,15 @@ _TILE = ["cell", "down", "across"]
 _BLANKS = " \t\r\f\v"
 # In an encoding of fixed width, a shingle is found without walking the line.
 _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
-# Signing and counting buckets make many groups; this lets them fit Spark's faster hash map.
-_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+# Signing makes a group for every band of every line, and looks one up for every character. That is
+# quick only while a partition's groups fit Spark's faster hash map, so partitions are cut finer.
+_SIGNING_PIECES = 4
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "3m"}
+_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
+# Nearly every bucket occurs once, so neither a dictionary nor a second hash map pays for itself.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -111,9 +118,9 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
 @frees_scratch
 def _removals(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
     """``doc`` and the ``numbers`` of its lines that go."""
-    with with_defaults(lines.sparkSession, _MANY_GROUPS):
-        signed = materialize(_signed(lines, similarity), "signed")
-        posted = signed.select("line_id", F.explode("buckets").alias("bucket")).dropna()
+    signed = _store_in_pieces(_signed(lines, similarity))
+    posted = signed.drop("repeats").unpivot("line_id", None, "band", "bucket").dropna()
+    with with_defaults(lines.sparkSession, _ONE_HASH_MAP):
         sizes = posted.groupBy("bucket").agg(F.count("*").alias("lines"))
         shared = materialize(sizes.where("lines > 1"), "buckets")
     cells = _cells(posted, shared)
@@ -151,7 +158,7 @@ def _shingles(line: str, chars: int) -> Column:
 
 
 def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line_id``, whether it ``repeats``, and its ``buckets``, one for each band.
+    """Each ``line_id``, whether it ``repeats``, and its bucket under the number of each band.
 
     As in one-permutation hashing, a shingle falls into one bin and competes only for the ``rows``
     minima of that bin, not for the whole signature. A band takes one minimum from each of ``rows``
@@ -177,20 +184,36 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def bucket(band: int) -> Column:
         return F.bit_xor(F.get("minima", F.pmod(F.col("bin") - band, bands)))
 
-    buckets = F.array(*map(bucket, range(bands)))
-    return bins.groupBy("line_id", "repeats").agg(buckets.alias("buckets"))
+    buckets = [bucket(band).alias(str(band)) for band in range(bands)]
+    return bins.groupBy("line_id", "repeats").agg(*buckets)
+
+
+def _store_in_pieces(signed: DataFrame) -> DataFrame:
+    """Compute and store signatures in small partitions, several to a task and its file."""
+    spark = signed.sparkSession
+    tasks = int(spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions")))
+    finer = _SMALL_PARTITIONS | {_INITIAL_PARTITIONS: str(tasks * _SIGNING_PIECES)}
+    with with_settings(spark, finer), with_defaults(spark, _MANY_GROUPS | _NO_DICTIONARY):
+        return materialize(signed.coalesce(tasks), "signed")
 
 
 def _cells(posted: DataFrame, shared: DataFrame) -> DataFrame:
-    """``line_id``, the id of one of its pivots as ``cell``, and the ``buckets`` they share."""
+    """``line_id``, the id of one of its pivots as ``cell``, and their ``crowded`` bands.
+
+    Those are the bands in which the two share a bucket with a third line, as one bit each. Beyond
+    64 bands the bits are used again, which only has more lines compared.
+    """
     members = attach(maybe_among(posted, shared, "bucket"), shared, ["bucket"])
     typicality = F.sum("lines").over(Window.partitionBy("line_id"))
-    members = materialize(members.withColumn("typicality", typicality).drop("lines"), "members")
+    members = materialize(members.withColumn("typicality", typicality), "members")
 
-    pivot = F.max(F.struct("typicality", "line_id"))["line_id"]
-    led = attach(members, members.groupBy("bucket").agg(pivot.alias("cell")), ["bucket"])
-    cells = led.groupBy("cell", "line_id").agg(F.collect_list("bucket").alias("buckets"))
-    return materialize(cells, "cells")
+    pivot = F.max(F.struct("typicality", "line_id", "band"))
+    pivots = members.groupBy("bucket").agg(
+        pivot["line_id"].alias("cell"), pivot["band"].cast("int").alias("band")
+    )
+    led = attach(members.drop("band"), pivots, ["bucket"])
+    bit = F.call_function("shiftleft", (F.col("lines") > 2).cast("long"), F.col("band"))
+    return materialize(led.groupBy("cell", "line_id").agg(F.bit_or(bit).alias("crowded")), "cells")
 
 
 def _check_against_pivots(
@@ -200,7 +223,7 @@ def _check_against_pivots(
     pivots = firsts.toDF("cell", "pivot_line", "pivot")
     pairs = attach(cells.where("cell != line_id"), pivots, ["cell"]).join(firsts, "line_id")
 
-    passed_on = ["line_id", "cell", "buckets", "place", "pivot"]
+    passed_on = ["line_id", "cell", "crowded", "place", "pivot"]
     sets = pairs.select(
         *passed_on,
         F.array_distinct(_shingles("line", similarity.shingle_chars)).alias("own"),
@@ -216,7 +239,7 @@ def _check_against_pivots(
     checked = differences.select(
         *passed_on,
         "size",
-        F.concat("added", "missing").alias("difference"),
+        F.when(F.col("crowded") != 0, F.concat("added", "missing")).alias("difference"),
         (100 * shared >= similarity.percent * union).alias("linked"),
     )
     # Lines with the same anchor are known to be connected and need no comparison.
@@ -229,14 +252,16 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
     """Links between a line that failed against a pivot and the other lines of its buckets.
 
     Two lines differ in exactly the shingles in which their differences from the pivot differ, so
-    these short arrays give their exact similarity.
+    these short arrays give their exact similarity. A line that is alone with its pivot has no one
+    else to meet.
     """
-    grids = checked.groupBy("cell").agg(
+    accompanied = checked.where("crowded != 0")
+    grids = accompanied.groupBy("cell").agg(
         F.count("*").alias("lines"),
         F.ceil(F.count("*") / tile_lines).alias("across"),
         F.ceil(F.count_if(~F.col("linked")) / tile_lines).alias("down"),
     )
-    tiled = attach(checked, grids.where("down > 0 AND lines > 1"), ["cell"])
+    tiled = attach(accompanied, grids.where("down > 0 AND lines > 1"), ["cell"])
 
     def side(lines: DataFrame, dealt: str, copied: str) -> DataFrame:
         tile = {
@@ -257,7 +282,7 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
         similar_given(F.least(F.size("a.difference"), F.size("b.difference")))
         & (F.col("b.linked") | (F.col("a.place") < F.col("b.place")))
         & (F.col("a.anchor") != F.col("b.anchor"))
-        & F.arrays_overlap("a.buckets", "b.buckets")
+        & (F.col("a.crowded").bitwiseAND(F.col("b.crowded")) != 0)
         & similar_given(F.size(F.array_intersect("a.difference", "b.difference")))
     )
     links = strays.join(others, _TILE).where(is_link)

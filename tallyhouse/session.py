@@ -49,6 +49,20 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
             spark.conf.unset(key)
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give the settings these values, whatever they had before."""
+    with with_defaults(spark, settings):
+        before = {key: spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Give a value to those of the settings that have none, and return their names."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

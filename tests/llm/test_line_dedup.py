@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_clashes,
 )
-from tests.plan_shapes import settings
+from tests.plan_shapes import explained, inspecting_writes, settings
 
 
 def shingle_set(line):
@@ -102,3 +104,42 @@ def test_null_and_repeated_ids_clashing_columns_and_a_least_length(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_repeated_lines(numbered(spark, [])).collect() == []
+
+
+def seen_in_stored_step(docs, name, look):
+    """What ``look`` makes of the one stored step that has a column of this name."""
+    seen = []
+    with inspecting_writes(lambda step: name in step.columns and seen.append(look(step))):
+        drop_repeated_lines(docs)
+    (only,) = seen
+    return only
+
+
+def test_lines_are_signed_in_finer_partitions_and_the_session_keeps_its_settings(spark):
+    own = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100m",
+    }
+    with settings(spark, own):
+        before = spark.conf.getAll
+        plan = seen_in_stored_step(numbered(spark, ["one\ntwo", "two"]), "repeats", explained)
+        assert spark.conf.getAll == before
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\d+)\)", plan) == [("line_id", "12")]
+    assert "Coalesce 3" in plan
+
+
+def test_differences_are_stored_only_for_lines_that_can_meet_a_third(spark):
+    pair, family = prose(50, "pair"), prose(50, "family")
+    texts = [pair, f"{pair} a", family, f"{family} a", f"{family} b"]
+
+    def stored(step):
+        return step.select(F.col("place.doc.id") > 1, F.col("difference").isNotNull()).collect()
+
+    found = seen_in_stored_step(numbered(spark, texts), "difference", stored)
+    assert sorted(map(tuple, found)) == [(False, False), (True, True), (True, True)]
+
+
+def test_more_bands_than_a_word_has_bits_lose_no_link(spark):
+    texts = tangled_texts()[:25]
+    found = drop_repeated_lines(numbered(spark, texts), similarity=LineSimilarity(bands=70, rows=3))
+    assert_rows(found, expected_rows(texts))
