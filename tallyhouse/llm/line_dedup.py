@@ -37,10 +37,18 @@ _ENCODING, _CHAR_BYTES = "UTF-16LE", 2
 _SIGNING_PIECES = 4
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "3m"}
-_MANY_GROUPS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
-# Nearly every bucket occurs once, so neither a dictionary nor a second hash map pays for itself.
+_MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
+# Most buckets and lines occur once, so neither a dictionary nor a second hash map pays for itself.
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 _ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+# A join needs no sorting if all partitions of one side turn out this small.
+_HASH_JOINS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -86,17 +94,16 @@ def drop_repeated_lines(
     key = document_key(id_column, text_column)
     rows = docs.select(key, F.struct("*")).toDF("doc", "row")
     lines = _lines(docs.select(key, column(text_column)).toDF("doc", "text"), max(min_chars, 1))
-    joined = rows.join(_removals(lines, similarity, tile_lines), "doc", "left")
-
-    def remaining(split: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "numbers")
-        return F.array_join(F.transform(kept, lambda number: split[number]), "\n")
-
-    text, is_intact = F.col("row")[text_column], F.col("numbers").isNull()
-    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    counts = {"n_lines": breaks + 1, "n_removed": F.array_size("numbers")}
+    with with_defaults(docs.sparkSession, _HASH_JOINS | _NO_DICTIONARY):
+        removals = _removals(lines, similarity, tile_lines)
+
+    text, split = F.col("row")[text_column], F.col("split")
+    joined = rows.join(removals, "doc", "left").withColumn("split", F.split(text, "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "numbers")
+    remaining = F.array_join(F.transform(kept, lambda number: split[number]), "\n")
+    counts = {"n_lines": F.array_size(split), "n_removed": F.array_size("numbers")}
     columns = {name: F.col("row")[name] for name in docs.columns if name.lower() not in counts}
-    columns[text_column] = F.when(is_intact, text).otherwise(let(F.split(text, "\n"), remaining))
+    columns[text_column] = F.when(F.col("numbers").isNull(), text).otherwise(remaining)
     columns |= {name: F.zeroifnull(count).cast("long") for name, count in counts.items()}
     return joined.select(*(value.alias(name) for name, value in columns.items()))
 
@@ -119,7 +126,9 @@ def _lines(texts: DataFrame, min_chars: int) -> DataFrame:
 def _removals(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) -> DataFrame:
     """``doc`` and the ``numbers`` of its lines that go."""
     signed = _store_in_pieces(_signed(lines, similarity))
-    posted = signed.drop("repeats").unpivot("line_id", None, "band", "bucket").dropna()
+    buckets = F.array(*map(str, range(similarity.bands)))
+    posted = signed.select("line_id", F.posexplode(buckets).alias("band", "bucket"))
+    posted = posted.where(F.col("bucket").isNotNull())
     with with_defaults(lines.sparkSession, _ONE_HASH_MAP):
         sizes = posted.groupBy("bucket").agg(F.count("*").alias("lines"))
         shared = materialize(sizes.where("lines > 1"), "buckets")
@@ -127,14 +136,18 @@ def _removals(lines: DataFrame, similarity: LineSimilarity, tile_lines: int) ->
     wanted = signed.where("repeats").select("line_id").union(cells.select("line_id"))
     suspects = materialize(maybe_among(lines, wanted, "line_id"), "suspects")
     firsts = suspects.groupBy("line_id", "line").agg(F.min("place").alias("place"))
-    firsts = materialize(firsts, "firsts")
+    # Numbers are cheaper to join and compare than places; once stored, they do not change.
+    firsts = materialize(firsts.withColumn("node", F.monotonically_increasing_id()), "firsts")
 
     checked = _check_against_pivots(cells, firsts, similarity)
-    links = checked.where("linked").select("place", "pivot")
-    absorbed = find_roots(links.union(_links_of_strays(checked, similarity.percent, tile_lines)))
-    kept = firsts.join(absorbed.withColumnRenamed("node", "place"), "place", "left_anti")
+    links = checked.where("linked").select("node", "pivot")
+    roots = find_roots(links.union(_links_of_strays(checked, similarity.percent, tile_lines)))
+    components = firsts.join(roots, "node", "left").groupBy(F.coalesce("root", "node"))
+    kept = components.agg(F.min("place").alias("place"))
     removed = suspects.join(kept, "place", "left_anti").select("place.*")
-    return removed.groupBy("doc").agg(F.collect_set("number").alias("numbers"))
+    # With a number as their first key, the groups are sorted without comparing structs.
+    by_document = removed.groupBy(F.xxhash64("doc").alias("hash"), "doc")
+    return by_document.agg(F.collect_set("number").alias("numbers")).drop("hash")
 
 
 def _wide(line: str) -> Column:
@@ -166,18 +179,19 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     bands, chars = similarity.bands, similarity.shingle_chars
     wide = F.col("wide")
-    repeats = (F.count("*") > 1).alias("repeats")
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), repeats)
+    # A repeated line numbers its bins from `bands` on, which spares every shingle a third key.
+    first_bin = F.when(F.count("*") > 1, bands).otherwise(0).alias("first_bin")
+    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), first_bin)
     shingled = (
-        distinct.select("line_id", "repeats", _wide("line").alias("wide"))
+        distinct.select("line_id", "first_bin", _wide("line").alias("wide"))
         .withColumn("start", F.explode(_shingle_starts(wide, chars)))
-        .select("line_id", "repeats", _shingle_at(wide, F.col("start"), chars).alias("shingle"))
+        .select("line_id", "first_bin", _shingle_at(wide, F.col("start"), chars).alias("shingle"))
     )
     shingle = F.col("shingle")
     orders = [shingle.bitwiseXOR(F.xxhash64(F.lit(row))) for row in range(similarity.rows)]
-    own_bin = F.shiftright(shingle.bitwiseAND(0xFFFF) * bands, 16).cast("int")
+    own_bin = F.col("first_bin") + F.shiftright(shingle.bitwiseAND(0xFFFF) * bands, 16).cast("int")
     # As the last key, the bins of a line would take neighbouring slots and crowd out other lines.
-    bins = shingled.groupBy(own_bin.alias("bin"), "repeats", "line_id").agg(
+    bins = shingled.groupBy(own_bin.alias("bin"), "line_id").agg(
         F.array(*map(F.min, orders)).alias("minima")
     )
 
@@ -185,7 +199,7 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.bit_xor(F.get("minima", F.pmod(F.col("bin") - band, bands)))
 
     buckets = [bucket(band).alias(str(band)) for band in range(bands)]
-    return bins.groupBy("line_id", "repeats").agg(*buckets)
+    return bins.groupBy("line_id").agg((F.max("bin") >= bands).alias("repeats"), *buckets)
 
 
 def _store_in_pieces(signed: DataFrame) -> DataFrame:
@@ -193,7 +207,7 @@ def _store_in_pieces(signed: DataFrame) -> DataFrame:
     spark = signed.sparkSession
     tasks = int(spark.conf.get(_INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions")))
     finer = _SMALL_PARTITIONS | {_INITIAL_PARTITIONS: str(tasks * _SIGNING_PIECES)}
-    with with_settings(spark, finer), with_defaults(spark, _MANY_GROUPS | _NO_DICTIONARY):
+    with with_settings(spark, finer), with_defaults(spark, _MANY_GROUPS):
         return materialize(signed.coalesce(tasks), "signed")
 
 
@@ -209,7 +223,7 @@ def _cells(posted: DataFrame, shared: DataFrame) -> DataFrame:
 
     pivot = F.max(F.struct("typicality", "line_id", "band"))
     pivots = members.groupBy("bucket").agg(
-        pivot["line_id"].alias("cell"), pivot["band"].cast("int").alias("band")
+        pivot["line_id"].alias("cell"), pivot["band"].alias("band")
     )
     led = attach(members.drop("band"), pivots, ["bucket"])
     bit = F.call_function("shiftleft", (F.col("lines") > 2).cast("long"), F.col("band"))
@@ -220,10 +234,10 @@ def _check_against_pivots(
     cells: DataFrame, firsts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
     """Whether each line of a cell is ``linked`` to its ``pivot``, and their ``difference``."""
-    pivots = firsts.toDF("cell", "pivot_line", "pivot")
+    pivots = firsts.select("line_id", "line", "node").toDF("cell", "pivot_line", "pivot")
     pairs = attach(cells.where("cell != line_id"), pivots, ["cell"]).join(firsts, "line_id")
 
-    passed_on = ["line_id", "cell", "crowded", "place", "pivot"]
+    passed_on = ["line_id", "cell", "crowded", "place", "node", "pivot"]
     sets = pairs.select(
         *passed_on,
         F.array_distinct(_shingles("line", similarity.shingle_chars)).alias("own"),
@@ -244,7 +258,7 @@ def _check_against_pivots(
     )
     # Lines with the same anchor are known to be connected and need no comparison.
     anchor = F.min(F.when(F.col("linked"), F.col("pivot"))).over(Window.partitionBy("line_id"))
-    anchored = checked.withColumn("anchor", F.coalesce(anchor, "place"))
+    anchored = checked.withColumn("anchor", F.coalesce(anchor, "node"))
     return materialize(anchored, "checked")
 
 
@@ -279,10 +293,10 @@ def _links_of_strays(checked: DataFrame, percent: int, tile_lines: int) -> DataF
         return (100 + percent) * differing <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
 
     is_link = (
-        similar_given(F.least(F.size("a.difference"), F.size("b.difference")))
-        & (F.col("b.linked") | (F.col("a.place") < F.col("b.place")))
-        & (F.col("a.anchor") != F.col("b.anchor"))
+        (F.col("a.anchor") != F.col("b.anchor"))
         & (F.col("a.crowded").bitwiseAND(F.col("b.crowded")) != 0)
+        & (F.col("b.linked") | (F.col("a.place") < F.col("b.place")))
+        & similar_given(F.least(F.size("a.difference"), F.size("b.difference")))
         & similar_given(F.size(F.array_intersect("a.difference", "b.difference")))
     )
     links = strays.join(others, _TILE).where(is_link)

@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_clashes,
 )
-from tests.plan_shapes import explained, inspecting_writes, settings
+from tests.plan_shapes import explained, final_plan, inspecting_writes, settings
 
 
 def shingle_set(line):
@@ -143,3 +143,30 @@ def test_more_bands_than_a_word_has_bits_lose_no_link(spark):
     texts = tangled_texts()[:25]
     found = drop_repeated_lines(numbered(spark, texts), similarity=LineSimilarity(bands=70, rows=3))
     assert_rows(found, expected_rows(texts))
+
+
+def test_a_shingle_is_looked_up_by_two_keys_and_repeats_are_still_told(spark):
+    docs = numbered(spark, ["one\ntwo", "two"])
+    plan, repeats = seen_in_stored_step(
+        docs, "repeats", lambda step: (explained(step), [row.repeats for row in step.collect()])
+    )
+    (keys,) = re.findall(r"keys=\[([^]]*)\], functions=\[partial_min", plan)
+    assert len(keys.split(", ")) == 2
+    assert sorted(repeats) == [False, True]
+
+
+def test_small_partitions_are_joined_without_sorting(spark):
+    line = prose(50, "line")
+    with settings(spark, NO_BROADCASTS):
+        plan = seen_in_stored_step(numbered(spark, [line, f"{line} a"]), "difference", final_plan)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_are_united_by_number_and_the_first_by_place_stays(spark):
+    families = [prose(50, number) for number in range(8)]
+    texts = {doc: "\n".join(f"{line} {doc}" for line in families) for doc in (None, 9, 3, 5)}
+    roots = []
+    with inspecting_writes(lambda step: "target" in step.columns and roots.extend(step.dtypes)):
+        found = drop_repeated_lines(frame(spark, list(texts.items()), DOCS))
+    assert set(roots) == {("node", "bigint"), ("target", "bigint")}
+    assert_rows(found, [(None, "", 8, 8), (9, "", 8, 8), (3, texts[3], 8, 0), (5, "", 8, 8)])
