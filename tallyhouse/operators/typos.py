Shuffle pieces of labels in source_typo_candidates

Symptom: source_typo_candidates shuffled about nine times the 0.03 GB of its tables.
Evidence: One stage wrote 217 of the 266 MB: 9.8 million edit patterns, two for every character of 317,000 labels.
Fix: Shuffle four-character pieces of labels, and list patterns after the shuffle, only for pieces that met another. Labels that cannot be a typo or a usual spelling skip the last join.
Effect: at 1 GB of input CPU 602 -> 436 s, shuffle 1.99 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 239 -> 122 MB; at 6 GB of input CPU 1139 -> 804 s, shuffle 6.22 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.48 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 206 -> 201 MB; with hot keys, at 1 GB of input CPU 564 -> 457 s, shuffle 1.99 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 239 -> 122 MB.

@@ -1,43 +1,58 @@
 """Labels that are one typing error away from a commoner label.
 
 Two labels are one edit apart if they fit one pattern: the same text before and after a gap that
-holds one character or none. Every label lists its patterns, and the labels of a pattern are only
-counted, never paired. Patterns are running 64-bit hashes, so a label costs in proportion to its
-length however long it is.
+holds one character or none. The labels of a pattern are only counted, never paired.
+
+A label has two patterns for each character, too many to shuffle. It is cut into short pieces
+instead, and a piece is sent to meet those with the same text around them. Patterns are listed
+there, for the pieces that met another. The text around a piece is a running 64-bit hash, so a label
+costs in proportion to its length however long it is.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import attach
 from tallyhouse.operators.ranking import with_position
 
+# Labels that differ only within one piece meet in one task. Longer pieces would shuffle less, but
+# each further character multiplies the most labels that can meet by the size of the alphabet.
+_PIECE_LENGTH = 4
+
 
 def typo_candidates(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     """The distinct ``label`` rows that have a near label with more ``label_rows`` in their group.
 
     Near means that inserting, deleting or replacing one code point turns one into the other. Each
     row gets its commonest near label, the smaller on a tie, as ``usual_label`` with ``usual_rows``,
-    and the number of all its ``near_labels``.
+    and the number of all its ``near_labels``. A null or empty label is near nothing.
     """
     ranked = with_position(labels, [F.desc("label_rows"), "label", *by], "rank")
+    # Rows are dealt out in a fixed number of parts: their size hides the work they make. Pieces
+    # get twice as many, because a task holds them and their patterns at once.
+    parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _pieces(ranked.repartition(parts, "rank"), by).repartition(2 * parts, "around")
+    met = pieces.withColumn("met", F.count("*").over(Window.partitionBy("around"))).where("met > 1")
     # However many labels there are, a pattern fits at most one for each character and one more.
-    pattern = Window.partitionBy("tail", "head")
+    pattern = Window.partitionBy("pattern", "around")
     figures = {
         "best": F.min("rank").over(pattern),
         "labels": F.count("*").over(pattern),
         "filling": F.count_if("fills").over(pattern),
         "longer": F.count_if("is_extra").over(pattern),
     }
-    shared = _patterns(ranked, by).withColumns(figures).where("labels > 1")
+    shared = _patterns(met).withColumns(figures).where("labels > 1")
     shorter = F.when(F.col("is_extra"), F.col("labels") - F.col("filling")).otherwise(0)
     others = F.when(F.col("fills"), F.col("filling") - 1 + shorter).otherwise(F.col("longer"))
-    near = shared.groupBy("rank").agg(
-        F.min("best").alias("best"), F.sum(others).alias("near_labels")
+    near = (
+        shared.groupBy("rank")
+        .agg(F.min("best").alias("best"), F.sum(others).alias("near_labels"))
+        .where(F.col("best") < F.col("rank"))
     )
-    usual = ranked.select("rank", "label", "label_rows").toDF("best", "usual_label", "usual_rows")
+    common = ranked.where(F.col("label_rows") > ranked.agg(F.min("label_rows")).scalar())
+    usual = common.select("rank", "label", "label_rows").toDF("best", "usual_label", "usual_rows")
     # Sorted labels are stored so compactly that Spark would broadcast millions of them.
     return (
         attach(ranked.join(near.hint("merge"), "rank"), usual.hint("merge"), ["best"])
@@ -46,44 +61,84 @@ def typo_candidates(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _patterns(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``head`` and ``tail`` around each character of a label, and around each gap between two.
+def _pieces(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``piece`` of a label, with a hash of the label's group and of the text ``around`` it.
 
-    Dropping any character of a run gives the same label; only for the first, ``is_extra`` is true.
+    A full piece has no room for an empty gap. So it comes once ``whole``, and once with its last
+    character moved into the text after it, as an insertion would move it. ``in_run`` says that it
+    starts with the character that the piece before it ends with.
     """
-    described = ranked.select(
-        "rank", "label", F.xxhash64(*by).alias("group"), F.length("label").alias("length")
-    )
-    # Labels are dealt out whole, in a fixed number of parts: their size hides the work they make.
-    parts = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    characters = described.repartition(parts, "rank").select(
+
+    def cut(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}"), 0)
+
+    described = ranked.where(F.col("label") != "").select(
         "rank",
-        "group",
-        "length",
-        F.posexplode(F.array_append(F.split("label", ""), "")).alias("at", "character"),
+        F.xxhash64(*by).alias("group"),
+        cut(F.col("label")).alias("plain"),
+        cut(F.concat(F.lit(" "), "label")).alias("moved"),
+    )
+    piece = F.coalesce("cut.plain", F.lit(""))
+    hashed = described.select(
+        "rank", "group", F.posexplode(F.arrays_zip("plain", "moved")).alias("at", "cut")
+    ).withColumns(
+        {
+            "piece": piece,
+            "plain": F.when(piece != "", F.xxhash64(piece, "at")).otherwise(0),
+            "moved": F.xxhash64("cut.moved", "at"),
+        }
     )
-    label, character = Window.partitionBy("rank").orderBy("at"), F.col("character")
+    label = Window.partitionBy("rank").orderBy("at")
     earlier = label.rowsBetween(Window.unboundedPreceding, -1)
-    whole = label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    from_start = F.xxhash64(character, "at")
-    from_end = F.xxhash64(character, F.col("length") - F.col("at"))
-    passed = F.zeroifnull(F.bit_xor(from_end).over(earlier))
-    hashed = characters.withColumns(
+    so_far = label.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def later(hashes: str) -> Column:
+        return F.bit_xor(hashes).over(every).bitwiseXOR(F.bit_xor(hashes).over(so_far))
+
+    placed = hashed.withColumns(
         {
-            "head": F.zeroifnull(F.bit_xor(from_start).over(earlier)).bitwiseXOR(F.col("group")),
-            "rest": F.bit_xor(from_end).over(whole).bitwiseXOR(passed),
-            "opens_run": ~character.eqNullSafe(F.lag(character).over(label)),
+            "head": F.zeroifnull(F.bit_xor("plain").over(earlier)).bitwiseXOR(F.col("group")),
+            "tail": later("plain"),
+            "moved_tail": later("moved"),
+            "in_run": F.lag("piece", default="").over(label).endswith(F.substring("piece", 1, 1)),
         }
     )
-    fills = F.col("fills")
+    whole, shortened = F.col("whole"), F.substring("piece", 1, _PIECE_LENGTH - 1)
+    tail = F.when(whole, F.col("tail")).otherwise(F.col("moved_tail"))
+    return (
+        placed.withColumn("whole", F.explode(F.lit([False, True])))
+        .where(whole | (F.length("piece") == _PIECE_LENGTH))
+        .select(
+            F.col("head").bitwiseXOR(tail).alias("around"),
+            "rank",
+            F.when(whole, F.col("piece")).otherwise(shortened).alias("piece"),
+            "whole",
+            "in_run",
+        )
+    )
+
+
+def _patterns(pieces: DataFrame) -> DataFrame:
+    """The ``pattern`` around each character of a whole piece, and each gap of one that has room.
+
+    Dropping any character of a run gives the same label; only for the first, ``is_extra`` is true.
+    """
+    piece, at, fills = F.col("piece"), F.col("at"), F.col("fills")
+    length, character = F.length(piece), F.substring(piece, at + 1, 1)
+    head, tail = F.left(piece, at), F.substr(piece, at + 1 + fills.cast("int"))
+    has_character = F.col("whole") & (at < length)
+    has_gap = (length < _PIECE_LENGTH) & (at <= length)
+    in_run = F.when(at == 0, F.col("in_run")).otherwise(head.endswith(character))
     return (
-        hashed.withColumn("fills", F.explode(F.lit([False, True])))
-        .where(~fills | (character != ""))
+        pieces.withColumn("at", F.explode(F.lit(list(range(_PIECE_LENGTH)))))
+        .withColumn("fills", F.explode(F.lit([False, True])))
+        .where(F.when(fills, has_character).otherwise(has_gap))
         .select(
             "rank",
-            "head",
-            F.col("rest").bitwiseXOR(F.when(fills, from_end).otherwise(0)).alias("tail"),
+            "around",
+            F.xxhash64("around", "at", head, tail).alias("pattern"),
             "fills",
-            (fills & F.col("opens_run")).alias("is_extra"),
+            (fills & ~in_run).alias("is_extra"),
         )
     )

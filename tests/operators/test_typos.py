@@ -1,9 +1,11 @@
 import itertools
+import random
 import re
+import string
 
 from tallyhouse.operators.typos import typo_candidates
 from tests.comparison import assert_rows
-from tests.plan_shapes import final_plan
+from tests.plan_shapes import final_plan, shuffled_bytes
 
 LABELS = "field string, label string, label_rows long"
 
@@ -30,3 +32,30 @@ def test_neither_labels_nor_patterns_are_broadcast(spark):
     labels = spark.createDataFrame([("name", "hello", 2), ("name", "hallo", 1)], LABELS)
     plan = final_plan(typo_candidates(labels, ["field"]))
     assert set(re.findall(r"BroadcastHashJoin \[([^#]+)#", plan)) == {"_slice"}
+
+
+def test_every_edit_is_found_once_wherever_the_label_is_cut(spark):
+    rows, expected = [], []
+    for size in range(1, 14):
+        word = "ab\n😀😀 aaaaa.b"[:size]
+        edits = itertools.product(range(size + 1), ("", "a", " ", "😀"), (0, 1))
+        typos = {word[:at] + put + word[at + dropped :] for at, put, dropped in edits} - {word, ""}
+        rows += [(word, word, 2), *[(word, typo, 1) for typo in typos]]
+        for typo in typos:
+            near = 1 + sum(is_near(typo, other) for other in typos)
+            expected.append((word, typo, 1, word, 2, near))
+    assert_rows(typo_candidates(spark.createDataFrame(rows, LABELS), ["field"]), expected)
+
+
+def test_null_and_empty_labels_are_near_nothing_and_an_uncounted_one_is_only_a_neighbour(spark):
+    counts = {None: 9, "": 5, "a": 1, "b": None, "c": 0}
+    labels = spark.createDataFrame([(None, *each) for each in counts.items()], LABELS)
+    assert_rows(typo_candidates(labels, ["field"]), [(None, "c", 0, "a", 1, 2)])
+    assert_rows(typo_candidates(labels.limit(0), ["field"]), [])
+
+
+def test_less_is_shuffled_than_two_hashes_for_each_pattern(spark):
+    spelt = ["".join(random.Random(at).choices(string.ascii_letters, k=40)) for at in range(2000)]
+    rows = [("name", f"{spelt[0]}s", 2), *[("name", label, 1) for label in spelt]]
+    labels, patterns = spark.createDataFrame(rows, LABELS), 2 * sum(map(len, spelt))
+    assert 0 < shuffled_bytes(lambda: typo_candidates(labels, ["field"])) < 16 * patterns

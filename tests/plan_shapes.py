@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterator
 
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -38,6 +39,26 @@ def final_plan(df: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def shuffled_bytes(build: Callable[[], DataFrame]) -> int:
+    """Build and run a frame, and return what it shuffled, in the tables that it stores too."""
+    frames = []
+    with inspecting_writes(frames.append):
+        frames.append(build())
+
+    def written(step: JavaObject) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return written(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return written(step.plan())
+        own, below = step.metrics().get("shuffleBytesWritten"), step.children()
+        total = sum(written(below.apply(at)) for at in range(below.size()))
+        return total + (own.get().value() if step.nodeName() == "Exchange" else 0)
+
+    # Spark drops from the plan whatever led to no rows, and its shuffles would go uncounted.
+    assert all(df.collect() for df in frames)
+    return sum(written(df._jdf.queryExecution().executedPlan()) for df in frames)
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change some settings of the session for the length of a block."""
