Shuffle row hashes in source_duplicate_audit

Symptom: source_duplicate_audit shuffled about three times the 0.08 GB of its tables.
Evidence: All 4.3 million distinct rows were shuffled with every column only to be counted: 90 MB for investments and 82 MB for delivery_events.
Fix: Shuffle a short hash of each row, and compare in full only the rows that pass a size-capped Bloom filter of the shared hashes. Counts stay exact. Each table is now counted and then scanned twice.
Effect: at 1 GB of input CPU 460 -> 367 s, shuffle 2.52 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.54 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 1374 -> 1353 s, shuffle 15.17 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 9.22 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 422 -> 435 s, shuffle 2.52 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.52 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,15 +1,21 @@
 """Finding rows that repeat, wholly or in some columns; null equals null throughout."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
+from tallyhouse.operators.bloom import MOST_WORDS, maybe_among
 from tallyhouse.operators.group_figures import with_group_figures
 from tallyhouse.sources.names import quoted
 from tallyhouse.sources.scratch import materialize
 
+_LARGEST_LONG = 2**63 - 1
+# With this many keys, the largest Bloom filter lets half of all other keys through.
+_MOST_FILTERED_HASHES = 32 * MOST_WORDS
+
 
 def count_copies(df: DataFrame) -> DataFrame:
     """Each distinct row once, with its number of ``copies``; they merge before the shuffle."""
@@ -17,12 +23,17 @@ def count_copies(df: DataFrame) -> DataFrame:
 
 
 def duplicate_audit(df: DataFrame) -> DataFrame:
-    """One row that counts the exact duplicates: a row that comes three times adds two."""
-    counts = count_copies(df).agg(
-        sum_or_zero("copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
-        sum_or_zero(F.col("copies") - 1).alias("duplicate_rows"),
-        F.coalesce(F.max("copies"), F.lit(0)).alias("largest_group"),
+    """One row that counts the exact duplicates: a row that comes three times adds two.
+
+    Only rows that may repeat are shuffled and compared in full. ``df`` is counted and then read
+    twice, so store it first if it is costly or may change.
+    """
+    rows, surplus = df.count(), sum_or_zero(F.col("copies") - 1)
+    counts = count_copies(_maybe_repeated(df, rows)).agg(
+        F.lit(rows).cast("long").alias("row_count"),
+        (rows - surplus).alias("distinct_rows"),
+        surplus.alias("duplicate_rows"),
+        F.coalesce(F.max("copies"), F.lit(min(rows, 1))).alias("largest_group"),
     )
     return counts.withColumn("duplicate_percent", percent("duplicate_rows", "row_count"))
 
@@ -47,3 +58,21 @@ def duplicates_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = df.groupBy(*keys).agg(F.count("*").alias("group_size"))
     repeated = sizes.where(F.col("group_size") > 1)
     return with_group_figures(df, repeated, keys, group_size="group_size")
+
+
+def _maybe_repeated(df: DataFrame, rows: int) -> DataFrame:
+    """Every copy of every row that repeats in a table of so many ``rows``, and some other rows.
+
+    Only hashes are shuffled to find them. A collision lets another row through, and loses none.
+    """
+    # Spark cannot hash a map, and texts that a collation makes equal may differ in their hashes.
+    hashable = [quoted(name) for name, kind in df.dtypes if not re.search("map<|collate", kind)]
+    # Short hashes shuffle smaller. With this many values, about sqrt(rows) rows collide by chance.
+    values = min(int(rows**1.5) + 1, _LARGEST_LONG)
+    hashed = df.withColumn("_hash", F.pmod(F.xxhash64(F.lit(0), *hashable), F.lit(values)))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    suspects = materialize(shared.select("_hash"), "shared-hashes")
+    # A filter that lets half the rows through, or more, is not worth its broadcast.
+    if suspects.count() > min(rows // 4, _MOST_FILTERED_HASHES):
+        return df
+    return maybe_among(hashed, suspects, "_hash").drop("_hash")

@@ -1,7 +1,10 @@
 import math
 
-from tallyhouse.operators import cleaning, duplicates, foreign_keys, profiling, spellings
+import pytest
+
+from tallyhouse.operators import bloom, cleaning, duplicates, foreign_keys, profiling, spellings
 from tests.comparison import assert_rows
+from tests.plan_shapes import final_plan, shuffled_bytes
 
 
 def test_blanks_become_null_but_spaces_and_zeros_stay(spark):
@@ -26,6 +29,39 @@ def test_a_triple_row_counts_as_two_duplicates(spark):
     assert_rows(audit, [(8, 5, 3, 3, 37.5)])
 
 
+@pytest.mark.parametrize("most_words", [bloom.MOST_WORDS, 1])
+def test_the_audit_is_exact_whatever_passes_for_a_repeat(spark, monkeypatch, most_words):
+    monkeypatch.setattr(bloom, "MOST_WORDS", most_words)
+    # Spark's hash skips nulls, so the first two rows collide.
+    once = [("a", None, 1.0), (None, "a", 1.0), *[("", str(at), None) for at in range(991)]]
+    twice = [("b", "c", 0.0), ("b", "c", -0.0), ("b", "c", math.nan), ("b", "c", -math.nan)]
+    df = spark.createDataFrame(once + twice + [(None,) * 3] * 3, "g string, `h.i` string, x double")
+    assert_rows(duplicates.duplicate_audit(df.repartition(5)), [(1000, 996, 4, 3, 0.4)])
+
+
+def test_the_largest_group_is_one_without_duplicates_and_zero_without_rows(spark):
+    assert_rows(duplicates.duplicate_audit(spark.range(1)), [(1, 1, 0, 1, 0.0)])
+    assert_rows(duplicates.duplicate_audit(spark.range(0)), [(0, 0, 0, 0, None)])
+
+
+@pytest.mark.parametrize("value", ["map(1, id % 99)", "collate(text, 'UTF8_LCASE')"])
+def test_the_audit_compares_values_that_have_no_usable_hash(spark, value):
+    rows = spark.range(100).selectExpr("id", "concat(if(id = 0, 'A', 'a'), id % 99) AS text")
+    for columns in ([f"{value} AS odd"], [f"{value} AS odd", "id % 99 AS plain"]):
+        assert_rows(duplicates.duplicate_audit(rows.selectExpr(*columns)), [(100, 99, 1, 2, 1.0)])
+
+
+def test_the_audit_shuffles_a_fraction_of_a_table_with_few_duplicates(spark):
+    df = spark.range(20_000).selectExpr("sha2(string(id % 19900), 512) AS text")
+    assert 0 < shuffled_bytes(lambda: duplicates.duplicate_audit(df)) < 20_000 * 128 / 4
+
+
+def test_the_audit_broadcasts_nothing_when_most_rows_repeat(spark):
+    audit = duplicates.duplicate_audit(spark.range(1000).selectExpr("id % 500 AS id"))
+    assert "Broadcast" not in final_plan(audit)
+    assert_rows(audit, [(1000, 500, 500, 2, 50.0)])
+
+
 def test_rows_that_only_share_their_hash_do_not_repeat(spark):
     # Spark's hash skips nulls, so the first two rows collide.
     colliding, twice = [("a", None, 1.0), (None, "a", 1.0)], [("b", "c", 0.0), ("b", "c", -0.0)]
