Spread talks over selections after the shuffle in talks_selector_cube

Symptom: talks_selector_cube shuffled about fourteen times the 0.009 GB of its tables.
Evidence: Talks were copied into 16 selections before a 37 MB shuffle, and two distinct counts in one aggregate tripled the rows for shuffles of 45 and 29 MB.
Fix: Bring each speaker's and conference's merged rows together first and copy them into selections there. Count speakers as talks less repeats, and tags from the cube's own rows.
Effect: at 1 GB of input CPU 300 -> 342 s, shuffle 0.77 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 237 -> 103 MB; at 6 GB of input CPU 562 -> 475 s, shuffle 3.23 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.30 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 705 -> 159 MB; with hot keys, at 1 GB of input CPU 252 -> 337 s, shuffle 0.74 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 237 -> 103 MB.

@@ -1,6 +1,6 @@
 """The dashboard's figures for every selection at once, so that a filtered view is a lookup."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
@@ -13,30 +13,64 @@ SELECTORS = ("country", "event_name", "main_tag", "film_year")
 def selector_cube(detail: DataFrame) -> DataFrame:
     """One row for each choice of selectors that a row of the detail dataset passes.
 
-    A selector that is not set is null. Speakers are the one count that needs more than the sums
-    per conference, tag and year, so only they are spread over the selections one by one.
+    A selector that is not set is null. Speakers are counted as the talks less those that bring no
+    new speaker, so a speaker with a single talk in a selection adds nothing to its shuffle.
     """
     rows = tallied(detail).withColumns(
         {"film_year": F.year("film_date"), "talks": F.col("talk_id").isNotNull().cast("int")}
     )
-    sums = merge_tallies(rows, *SELECTORS, "conf_id").withColumn("tag", F.col("main_tag"))
-    speakers = _in_every_selection(rows.select(*SELECTORS, "speaker_id")).groupBy(*SELECTORS)
-    counted = speakers.agg(F.count_distinct("speaker_id").alias("speakers"))
-    return (
-        _in_every_selection(sums)
-        .unionByName(counted, allowMissingColumns=True)
+    # Fixed numbers of parts, or Spark would merge them by their size before the rows multiply.
+    # Speakers bring nearly a row for each talk, so they get more, to keep a task's groups few.
+    parts = int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    surplus_talks = (
+        _tallies_per_selection(rows, "speaker_id", 4 * parts)
+        .select(*SELECTORS, (F.col("talks") - F.col("members")).alias("surplus"))
+        .where(F.col("surplus") != 0)
+    )
+    figures = (
+        _tallies_per_selection(rows, "conf_id", parts)
+        .unionByName(surplus_talks, allowMissingColumns=True)
         .groupBy(*SELECTORS)
         .agg(
-            F.count_distinct("conf_id").alias("conferences"),
+            sum_or_zero("members").alias("conferences"),
             sum_or_zero("talks").alias("talks"),
-            sum_or_zero("speakers").alias("speakers"),
-            F.count_distinct("tag").alias("tags"),
+            (sum_or_zero("talks") - sum_or_zero("surplus")).alias("speakers"),
             F.try_divide(F.sum("duration"), F.sum("timed_talks")).alias("avg_duration"),
             F.max("max_views").alias("max_views"),
             F.sum("laughter_count").alias("laughter"),
             F.sum("applause_count").alias("applause"),
         )
     )
+    # Each tag of a selection has a row of its own, with the other three selectors the same.
+    every_tag = F.count("main_tag").over(Window.partitionBy("country", "event_name", "film_year"))
+    return figures.select(
+        *SELECTORS,
+        "conferences",
+        "talks",
+        "speakers",
+        F.when(F.col("main_tag").isNull(), every_tag).otherwise(1).alias("tags"),
+        "avg_duration",
+        "max_views",
+        "laughter",
+        "applause",
+    )
+
+
+def _tallies_per_selection(rows: DataFrame, member: str, parts: int) -> DataFrame:
+    """The tallies of each ``member`` in each selection that it has rows in; ``members`` is 1.
+
+    A member's rows are brought together first, so their sixteen copies need no shuffle. However
+    many talks it has, it brings at most one row for each combination of the selectors' values.
+    Rows without a member need not meet. They are dealt out under stand-in ids, with ``members`` 0.
+    """
+    keys = (*SELECTORS, member)
+    dealt = (
+        merge_tallies(rows, *keys)
+        .withColumn("members", F.col(member).isNotNull().cast("int"))
+        .withColumn(member, F.coalesce(member, F.hash(*SELECTORS)))
+        .repartition(parts, member)
+    )
+    return merge_tallies(_in_every_selection(dealt), *keys, "members").drop(member)
 
 
 def _in_every_selection(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,21 @@
+import itertools
+from collections import defaultdict
 from datetime import date
 
 import pytest
 
 from tallyhouse.functions.dates import Years
-from tallyhouse.plans.talks import prepare, reports
+from tallyhouse.plans.talks import cube, prepare, reports
 from tallyhouse.plans.talks.prepare import Selection
 from tests.comparison import assert_rows
+from tests.plan_shapes import shuffled_bytes
+
+SAME_MEASURES = (
+    "60 AS duration",
+    "9 AS views_count",
+    "1 AS laughter_count",
+    "int(NULL) AS applause_count",
+)
 
 
 @pytest.fixture
@@ -70,3 +80,43 @@ def test_a_rate_of_laughter_is_over_the_minutes_in_which_it_was_counted(table):
     columns = ("duration", "laughter_count", "views_count")
     talks = table("talks", *[dict(zip(columns, row, strict=True)) for row in rows])
     assert_rows(reports.length_reaction(talks), [(5, 2, 4.0, None, 20.0), (10, 1, 1.0, None, None)])
+
+
+def test_the_cube_counts_each_conference_speaker_and_tag_once_despite_nulls_and_repeats(spark):
+    # The first conference has two names, and shares one of them with the second.
+    conferences = [(1, "North", "Spring"), (1, "North", None), (2, None, "Spring"), (None,) * 3]
+    choices = itertools.product(conferences, ("art", "", None), (2018, 2019, None), (5, 6, None))
+    rows = [(*where, *rest, at % 4 or None) for at, (where, *rest) in enumerate(choices) if at % 5]
+    rows += rows[::7]
+    passing = defaultdict(list)
+    for conference, country, name, tag, year, speaker, talk in rows:
+        for selection in itertools.product(*[{None, each} for each in (country, name, tag, year)]):
+            passing[selection].append((conference, talk, speaker, tag))
+    expected = []
+    for selection, members in passing.items():
+        known = [[each for each in column if each is not None] for column in zip(*members)]
+        conferences, _, speakers, tags = (len(set(column)) for column in known)
+        counts = (conferences, len(known[1]), speakers, tags)
+        expected.append((*selection, *counts, 60.0, 9, len(members), None))
+    detail = spark.createDataFrame(
+        rows,
+        "conf_id long, country string, event_name string, main_tag string, year int, "
+        "speaker_id long, talk_id long",
+    ).selectExpr("*", "make_date(year, 1, 1) AS film_date", *SAME_MEASURES)
+    assert_rows(cube.selector_cube(detail), expected)
+    assert_rows(cube.selector_cube(detail.limit(0)), [])
+
+
+def test_the_cube_does_not_shuffle_a_talk_for_each_of_its_sixteen_selections(spark):
+    detail = spark.range(20_000).selectExpr(
+        "id AS talk_id",
+        "xxhash64(id) AS speaker_id",
+        "1 AS conf_id",
+        "'North' AS country",
+        "'Spring' AS event_name",
+        "'art' AS main_tag",
+        "date'2019-01-01' AS film_date",
+        *SAME_MEASURES,
+    )
+    speaker_ids = 20_000 * 8
+    assert 0 < shuffled_bytes(lambda: cube.selector_cube(detail)) < 8 * speaker_ids
